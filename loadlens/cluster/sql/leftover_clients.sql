@@ -1,0 +1,15 @@
+SELECT job_id,
+    count(*) AS listings,
+    count(*) FILTER (strangers > 0) AS disturbed_listings,
+    max(strangers)::INT AS max_foreign_clients,
+    min(ts) FILTER (strangers > 0) AS first_seen,
+    max(ts) FILTER (strangers > 0) AS last_seen
+FROM (
+    SELECT job_id, poll_id, ts,
+        count(*) FILTER (phase = 'Running' AND labels['job-name'] <> job_name) AS strangers
+    FROM listed_pods
+    WHERE job_name IS NOT NULL
+    GROUP BY ALL
+)
+GROUP BY job_id
+HAVING max(strangers) > 0
