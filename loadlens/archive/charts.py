@@ -11,6 +11,7 @@ from loadlens.archive.files import identify, typed_rows
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN, RUN_PREFIX
 from loadlens.archive.summaries import folder_summaries, of_sequences
 from loadlens.functions.clock import floor_time, seconds
+from loadlens.operators.joins import look_up
 from loadlens.plans.names import describe_sequences
 
 # Room that the charts leave for their legends: above and right of the data, and before its start.
@@ -22,7 +23,7 @@ GPU_PANEL = "gpu_percent"
 
 def panel_series(files: DataFrame) -> DataFrame:
     """One row per live line and panel, in folders that have a results file. Nulls stay as gaps."""
-    lines = typed_rows(files, LIVE).join(_charted_folders(files), list(FOLDER), "left_semi")
+    lines = look_up(typed_rows(files, LIVE), _charted_folders(files), FOLDER, "left_semi")
     points = (
         F.struct(F.lit(panel).alias("panel"), "ts", value.alias("value"))
         for panel, value in _panel_values().items()
@@ -94,7 +95,7 @@ def tradeoff_points(
     files: DataFrame, runs: DataFrame, labels: DataFrame, sequences: Sequence[str]
 ) -> DataFrame:
     """The labelled chart point of each named sequence in ``runs``, and the run's ``x_max``."""
-    wanted = identify(of_sequences(files, sequences)).join(runs, list(RUN), "left_semi")
+    wanted = look_up(identify(of_sequences(files, sequences)), runs, RUN, "left_semi")
     points = describe_sequences(folder_summaries(wanted.select(*files.columns)), labels)
     # A run has at most one point per named sequence, so this window is small.
     slowest = F.max("avg_latency_ms_mean").over(Window.partitionBy(*RUN))

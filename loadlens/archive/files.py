@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.archive.formats import FILE, FOLDER, FORMATS, FileFormat
+from loadlens.execution import with_costly_column
 from loadlens.functions.fields import read_field
 
 OTHER = "other"
@@ -61,8 +62,8 @@ def inspect(files: DataFrame) -> DataFrame:
     )
     return (
         identify(files)
-        .withColumn("_lines", F.array_remove(F.split("content", r"\r?\n"), ""))
-        .withColumn("status", status)
+        .transform(with_costly_column, "_lines", F.array_remove(F.split("content", r"\r?\n"), ""))
+        .transform(with_costly_column, "status", status)
         .withColumn("lines", F.when(F.col("status") == USABLE, data_lines))
         .drop("_lines")
     )
@@ -88,15 +89,14 @@ def unusable_files(audited: DataFrame) -> DataFrame:
 def typed_rows(files: DataFrame, file_format: FileFormat) -> DataFrame:
     """One row per data line of the usable files of a format. A field that doesn't fit is null."""
     current = inspect(latest_copies(of_format(files, file_format)))
-    # A plain posexplode would add a filter on the lines, for which each file is inspected again.
-    lines = current.select(*FILE, F.posexplode_outer("lines").alias("index", "line")).select(
+    lines = current.select(*FILE, F.posexplode("lines").alias("index", "line")).select(
         *FILE, (F.col("index") + 1).alias("line_no"), F.split("line", ",").alias("fields")
     )
     fields = (
         read_field(F.get("fields", position), data_type).alias(name)
         for position, (name, data_type) in enumerate(file_format.fields.items())
     )
-    return lines.where(F.isnotnull("line_no")).select(*FILE, "line_no", *fields)
+    return lines.select(*FILE, "line_no", *fields)
 
 
 def field_values(file_format: FileFormat, name: str) -> Column:

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens.archive import charts, comparisons, downloads, legacy, summaries
 from loadlens.archive.files import audit, of_format, typed_rows, unusable_files
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN_PREFIX, FileFormat
+from loadlens.execution import cached, materialize, together
 from loadlens.operators.slices import time_slices
 from loadlens.performance.repetitions import summarise_repetitions
 from loadlens.plans.names import STANDARD_SEQUENCES
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_optional_table, read_result_files
-from loadlens.storage import cached, materialize
 
 _BY_LINE = Layout(sort_by=(*FILE, "line_no"))
 
@@ -66,7 +66,7 @@ def summarise_result_folders(
     store = Output(spark, output)
     with cached(summaries.file_digests(files)) as digests:
         repetitions = summaries.repetition_means(digests)
-        summary, *_ = store.together(
+        summary, *_ = together(
             lambda: store.replace("folder_summary", summarise_repetitions(repetitions, FOLDER)),
             lambda: store.replace("folder_repetitions", repetitions),
             lambda: store.set_aside("folder_files", summaries.skipped_files(digests)),
@@ -130,7 +130,7 @@ def best_tradeoffs(spark: SparkSession, source: str) -> DataFrame:
 
 def autoscaled_vs_fixed(spark: SparkSession, source: str) -> DataFrame:
     """Weigh autoscaling against each fixed fleet of the same run."""
-    return comparisons.autoscaling_gaps(repetition_summary(spark, source))
+    return comparisons.autoscaling_gaps(materialize(repetition_summary(spark, source)))
 
 
 def run_over_run_change(spark: SparkSession, source: str) -> DataFrame:
@@ -168,7 +168,7 @@ def _store_lines(
     store: Output, name: str, rows: DataFrame, files: DataFrame, file_format: FileFormat
 ) -> DataFrame:
     skipped = unusable_files(audit(of_format(files, file_format)))
-    stored, _ = store.together(
+    stored, _ = together(
         lambda: store.replace(name, rows, _BY_LINE),
         lambda: store.set_aside(f"{file_format.kind}_files", skipped),
     )

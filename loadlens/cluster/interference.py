@@ -1,12 +1,14 @@
-"""Load that a job didn't send but that its measurements include."""
+"""Other jobs that shared the test bed with a job, and may show in its measurements."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.cluster.pods import JOB_LABEL, RUNNING
 from loadlens.functions.clock import seconds_between
 from loadlens.operators.intervals import overlapping_pairs
+from loadlens.operators.joins import look_up
 
 
 def job_overlaps(jobs: DataFrame, polls: DataFrame) -> DataFrame:
@@ -36,18 +38,24 @@ def job_overlaps(jobs: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def foreign_client_exposure(counts: DataFrame) -> DataFrame:
-    """The jobs at whose polls clients of another job were running, from their listing counts."""
-    disturbed = F.col("foreign_clients") > 0
+def lingering_pods(jobs: DataFrame, polls: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The jobs in whose listings client pods of another job still showed.
+
+    Ended pods only mean that clean-up is behind; ``running_pods`` were also sending load.
+    """
+    clients = snapshots.select(
+        "poll_id", "pod_name", "phase", F.col("labels")[JOB_LABEL].alias("owner")
+    ).dropna(subset="owner")
+    polled = look_up(polls.dropDuplicates(["poll_id"]), jobs, ["job_id"])
+    running_pod = F.when(F.col("phase") == RUNNING, F.col("pod_name"))
     return (
-        counts.where(F.isnotnull("foreign_clients"))
+        look_up(clients, polled, ["poll_id"])
+        .where(F.col("owner") != F.col("job_name"))
         .groupBy("job_id")
         .agg(
-            F.count("*").alias("listings"),
-            F.count_if(disturbed).alias("disturbed_listings"),
-            F.max("foreign_clients").alias("max_foreign_clients"),
-            F.min(F.when(disturbed, F.col("ts"))).alias("first_seen"),
-            F.max(F.when(disturbed, F.col("ts"))).alias("last_seen"),
+            F.count_distinct("pod_name").alias("pods"),
+            F.count_distinct(running_pod).alias("running_pods"),
+            F.max("ts").alias("last_seen"),
+            F.max(seconds_between("created_at", "ts")).alias("lingered_s"),
         )
-        .where(F.col("disturbed_listings") > 0)
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import seconds_between, time_block
+from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import MIN, SUM, count_steps, summarise_steps
 
 # The pod labels that mark a job's clients and the inference servers.
@@ -50,29 +51,19 @@ def role_tallies(roles: DataFrame) -> DataFrame:
 def listing_counts(roles: DataFrame, jobs: DataFrame, polls: DataFrame) -> DataFrame:
     """Count the :func:`pod_roles` of each listing.
 
-    Only the polled job's own pods are ``running_clients``; those of other jobs are
-    ``foreign_clients``. Both are null if the poll or its job is unknown.
+    Only the polled job's own pods are ``running_clients``, so that count is null if the poll or its
+    job is unknown.
     """
-    polled = (
-        polls.select("poll_id", "job_id", "ts")
-        .dropDuplicates(["poll_id"])
-        .join(jobs.select("job_id", "job_name"), "job_id", "left")
-    )
-
-    def clients(test: Column) -> Column:
-        pods = F.when(test, F.col("pods")).when(F.isnotnull("job_name"), 0)
-        return F.sum(pods).cast("int")
-
+    polled = look_up(polls.dropDuplicates(["poll_id"]), jobs, ["job_id"], "left")
+    job_name = F.col("job_name")
+    clients = F.when(F.col("client_of") == job_name, F.col("pods")).when(job_name.isNotNull(), 0)
     return (
         role_tallies(roles)
         .join(polled, "poll_id", "left")
-        .groupBy("poll_id")
+        .groupBy("poll_id", "job_id", "ts")
         .agg(
-            F.max("job_id").alias("job_id"),
-            F.max("ts").alias("ts"),
             F.sum("pods").cast("int").alias("pods"),
-            clients(F.col("client_of") == F.col("job_name")).alias("running_clients"),
-            clients(F.col("client_of") != F.col("job_name")).alias("foreign_clients"),
+            F.sum(clients).cast("int").alias("running_clients"),
             F.sum("serving").cast("int").alias("running_servers"),
             F.sum("starting").cast("int").alias("starting_servers"),
         )

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.cluster.interference import foreign_client_exposure, job_overlaps
+from loadlens.cluster.interference import job_overlaps, lingering_pods
 from loadlens.cluster.pods import listing_counts, pod_histories, pod_roles
 from loadlens.cluster.servers import repetition_costs, scaling_reactions
 from loadlens.cluster.status import job_outcomes
-from loadlens.cluster.waits import barrier_waits, server_waits, with_release_lag
+from loadlens.cluster.waits import barrier_waits, server_waits, time_budgets, with_release_lag
 from loadlens.plans.phases import planned_phases
 from loadlens.sources.tables import read_table, read_tables
 
+_LISTING_TABLES = ("client_jobs", "job_polls", "pod_snapshots")
+
 
 def job_completion(spark: SparkSession, source: str) -> DataFrame:
     """Tell whether, how and when each load job ended."""
@@ -20,7 +22,8 @@ def job_completion(spark: SparkSession, source: str) -> DataFrame:
 
 def running_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the clients and servers that were running at each poll."""
-    return _listing_counts(spark, source).drop("foreign_clients", "starting_servers")
+    jobs, polls, snapshots = read_tables(spark, source, *_LISTING_TABLES)
+    return listing_counts(pod_roles(snapshots), jobs, polls).drop("starting_servers")
 
 
 def pod_lifecycle(spark: SparkSession, source: str) -> DataFrame:
@@ -41,15 +44,13 @@ def replica_readiness(spark: SparkSession, source: str) -> DataFrame:
 
 def autoscale_reaction(spark: SparkSession, source: str) -> DataFrame:
     """Show how quickly and how far the autoscaler answered each job's load."""
-    jobs, polls, snapshots = read_tables(spark, source, "client_jobs", "job_polls", "pod_snapshots")
-    return scaling_reactions(jobs, polls, snapshots)
+    return scaling_reactions(*read_tables(spark, source, *_LISTING_TABLES))
 
 
 def gpu_time_cost(spark: SparkSession, source: str) -> DataFrame:
     """Charge each repetition the GPU seconds it held, in all and per 1000 requests."""
     planned = planned_phases(*read_tables(spark, source, "load_runs", "run_plans"))
-    jobs, polls, snapshots = read_tables(spark, source, "client_jobs", "job_polls", "pod_snapshots")
-    return repetition_costs(planned, jobs, polls, snapshots)
+    return repetition_costs(planned, *read_tables(spark, source, *_LISTING_TABLES))
 
 
 def overlapping_jobs(spark: SparkSession, source: str) -> DataFrame:
@@ -57,11 +58,13 @@ def overlapping_jobs(spark: SparkSession, source: str) -> DataFrame:
     return job_overlaps(*read_tables(spark, source, "client_jobs", "job_polls"))
 
 
-def leftover_clients(spark: SparkSession, source: str) -> DataFrame:
-    """Find jobs that were measured while clients of another job were still running."""
-    return foreign_client_exposure(_listing_counts(spark, source))
+def leftover_pods(spark: SparkSession, source: str) -> DataFrame:
+    """Find jobs that began before the pods of another job were cleaned up."""
+    return lingering_pods(*read_tables(spark, source, *_LISTING_TABLES))
 
 
-def _listing_counts(spark: SparkSession, source: str) -> DataFrame:
-    jobs, polls, snapshots = read_tables(spark, source, "client_jobs", "job_polls", "pod_snapshots")
-    return listing_counts(pod_roles(snapshots), jobs, polls)
+def run_time_budget(spark: SparkSession, source: str) -> DataFrame:
+    """Show how much of each run went into restarting servers, gathering clients and the jobs."""
+    jobs, replies = read_tables(spark, source, "client_jobs", "barrier_replies")
+    outcomes, servers = job_completion(spark, source), replica_readiness(spark, source)
+    return time_budgets(jobs, outcomes, servers, barrier_waits(replies, jobs))

@@ -9,6 +9,7 @@ from loadlens.cluster.pods import server_counts
 from loadlens.cluster.status import SUCCEEDED, status_board
 from loadlens.domain import AUTOSCALED, PHASE_KEY, REPETITION_KEY
 from loadlens.functions.clock import seconds_between, time_block
+from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import MIN, SUM, count_steps, summarise_steps
 
 
@@ -18,7 +19,7 @@ def scaling_reactions(jobs: DataFrame, polls: DataFrame, snapshots: DataFrame) -
     listings = (
         polls.dropDuplicates(["poll_id"])
         .join(server_counts(snapshots), "poll_id")
-        .join(autoscaled, "job_id")
+        .transform(look_up, autoscaled, ["job_id"])
     )
     earliest_peak = F.struct((-F.col("running_servers")).alias("minus_servers"), "ts")
     return summarise_steps(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import seconds_between
+from loadlens.operators.joins import look_up
 
 SUCCEEDED = "succeeded"
 
@@ -31,14 +32,14 @@ def finished_jobs(jobs: DataFrame, polls: DataFrame) -> DataFrame:
 
 def open_polls(jobs: DataFrame, polls: DataFrame) -> DataFrame:
     """Each open poll of a known job once, with all columns of its job."""
-    known = polls.dropDuplicates(["poll_id"]).join(jobs, "job_id")
+    known = look_up(polls.dropDuplicates(["poll_id"]), jobs, ["job_id"])
     return known.where(ending().isNull()).select("poll_id", "ts", *jobs.columns)
 
 
 def of_unknown_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     """The rows whose ``job_id`` was never launched, with that as their ``reason``."""
     known = jobs.select("job_id", F.lit(True).alias("_known"))
-    strays = rows.join(known, "job_id", "left").where(F.isnull("_known"))
+    strays = look_up(rows, known, ["job_id"], "left").where(F.isnull("_known"))
     return strays.select(*rows.columns, F.lit("unknown_job").alias("reason"))
 
 
@@ -58,7 +59,7 @@ def status_board(jobs: DataFrame, polls: DataFrame, *also: Column) -> DataFrame:
     first_ending = F.min(F.when(ending().isNotNull(), poll))
     deciding = F.coalesce("_first_ending", "_last")
     return (
-        polls.join(jobs.select("job_id", "n_clients"), "job_id")
+        look_up(polls, jobs.select("job_id", "n_clients"), ["job_id"])
         .groupBy("job_id")
         .agg(first_ending.alias("_first_ending"), F.max(poll).alias("_last"), *also)
         .withColumns(

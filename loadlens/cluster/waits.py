@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import seconds_between
+from loadlens.operators.joins import look_up
 
 # What a waiting client counts in the raw pod list. It searches line by line, hence no line feeds.
 RUNNING_MARK = r'"phase"[ \t\x0B\f\r]*:[ \t\x0B\f\r]*"Running"'
@@ -40,7 +41,7 @@ def barrier_waits(barrier_replies: DataFrame, jobs: DataFrame) -> DataFrame:
     return (
         barrier_replies.select("job_id", "pod_name", "ts", running.alias("running"))
         .distinct()
-        .join(jobs.select("job_id", "n_clients"), "job_id")
+        .transform(look_up, jobs.select("job_id", "n_clients"), ["job_id"])
         .groupBy("job_id", "pod_name")
         .agg(
             F.count("*").alias("replies"),
@@ -56,6 +57,33 @@ def barrier_waits(barrier_replies: DataFrame, jobs: DataFrame) -> DataFrame:
 def with_release_lag(waits: DataFrame) -> DataFrame:
     """Add ``lag_s``: how long after the first client of its job each one was released."""
     leaders = waits.groupBy("job_id").agg(F.min("released_at").alias("first_release"))
-    return waits.join(leaders, "job_id").select(
+    return look_up(waits, leaders, ["job_id"]).select(
         *waits.columns, seconds_between("first_release", "released_at").alias("lag_s")
     )
+
+
+def time_budgets(
+    jobs: DataFrame, outcomes: DataFrame, servers: DataFrame, barriers: DataFrame
+) -> DataFrame:
+    """Add up each run's :func:`server_waits`, :func:`barrier_waits` and job durations.
+
+    A job's barrier time is the longest wait of its clients, and is part of its duration. Waits and
+    jobs that were never seen to end add nothing.
+    """
+    preparation = servers.groupBy("job_id").agg(
+        *(
+            F.sum(F.when(F.col("step") == step, F.col("wait_s"))).alias(f"{step}_s")
+            for step in ("drain", "scale")
+        )
+    )
+    gathering = barriers.groupBy("job_id").agg(F.max("wait_s").alias("barrier_s"))
+    parts = ("drain_s", "scale_s", "barrier_s", "job_s")
+    preparing_s = F.col("drain_s") + F.col("scale_s")
+    return (
+        jobs.join(outcomes.select("job_id", F.col("duration_s").alias("job_s")), "job_id")
+        .join(preparation, "job_id", "left")
+        .join(gathering, "job_id", "left")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("jobs"), *(F.sum(F.zeroifnull(part)).alias(part) for part in parts))
+        .withColumn("preparation_share", F.try_divide(preparing_s, preparing_s + F.col("job_s")))
+    )

@@ -12,6 +12,7 @@ from loadlens.collection.live import live_rows, recomputed_live_rows
 from loadlens.collection.results import client_results, collect_results, resume_results
 from loadlens.collection.summary import split_jobs_by_plan, summarise_sequences
 from loadlens.collection.tables import BY_REPETITION, LIVE_TABLE, RESULT_TABLE
+from loadlens.execution import cached, together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.queries import poll_measures
 from loadlens.measures.replies import decode_replies, rejected_replies
@@ -19,7 +20,6 @@ from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.plans.phases import planned_phases, store_verdicts
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_pod_logs, read_table, read_tables
-from loadlens.storage import cached
 from loadlens.timeseries.proxy import DEFAULT_RELEASE
 from loadlens.timeseries.samples import unusable_deliveries
 
@@ -40,7 +40,7 @@ def run_to_summary(spark: SparkSession, source: str, output: str | None = None)
     with cached(poll_measures(spark, source)) as measures:
         results = client_results(jobs, polls, measures, logs)
         live = live_rows(jobs, polls, roles, measures)
-        stored_results, stored_live, *_ = store.together(
+        stored_results, stored_live, *_ = together(
             lambda: store.replace(RESULT_TABLE, results, BY_REPETITION),
             lambda: store.replace(LIVE_TABLE, live, BY_REPETITION),
             lambda: store_verdicts(plans, store),
@@ -75,7 +75,7 @@ def collect_live_metrics(spark: SparkSession, source: str, output: str | None =
     jobs, polls, roles = _jobs_polls_and_roles(spark, source)
     with cached(decode_replies(read_table(spark, source, "metric_responses"))) as replies:
         live = live_rows(jobs, polls, roles, measures_by_poll(reply_readings(replies)))
-        stored, *_ = store.together(
+        stored, *_ = together(
             lambda: store.append_missing(LIVE_TABLE, live, ["poll_id"], BY_REPETITION),
             lambda: store.set_aside("job_polls", of_unknown_jobs(polls, jobs)),
             lambda: store.set_aside("metric_responses", rejected_replies(replies)),
@@ -99,7 +99,7 @@ def live_metrics_from_samples(
     store, scraped = Output(spark, output), read_table(spark, source, "metric_samples")
     window = SlidingWindow(range_s, step_s)
     live = recomputed_live_rows(*_jobs_polls_and_roles(spark, source), scraped, release, window)
-    stored, _ = store.together(
+    stored, _ = together(
         lambda: store.replace("recomputed_live_metrics", live, BY_REPETITION),
         lambda: store.set_aside("metric_samples", unusable_deliveries(scraped)),
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from loadlens.cluster.status import finished_jobs
 from loadlens.collection.tables import BY_REPETITION, RESULT_TABLE
 from loadlens.domain import CONFIGURATION, PHASE_KEY, REPETITION_KEY
+from loadlens.execution import cached, together
 from loadlens.measures.polls import SAMPLE_STATS, measures_by_poll, reply_readings, sample_stats
 from loadlens.measures.replies import decode_replies, rejected_replies
+from loadlens.operators.joins import look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
-from loadlens.storage import cached
 
 
 def client_results(
@@ -23,11 +24,8 @@ def client_results(
     Failed pods and logs without a report keep their row, with null figures.
     """
     described_jobs = finished_jobs(jobs, polls).join(sample_stats(measures), "job_id", "left")
-    return (
-        log_figures(logs)
-        .join(described_jobs, "job_id")
-        .select(*LOG_KEY, *PHASE_KEY, *CONFIGURATION, *FIGURES, *SAMPLE_STATS)
-    )
+    results = look_up(log_figures(logs), described_jobs, ["job_id"])
+    return results.select(*LOG_KEY, *PHASE_KEY, *CONFIGURATION, *FIGURES, *SAMPLE_STATS)
 
 
 def uncollected_logs(jobs: DataFrame, polls: DataFrame, logs: DataFrame) -> DataFrame:
@@ -35,8 +33,8 @@ def uncollected_logs(jobs: DataFrame, polls: DataFrame, logs: DataFrame) -> Data
     known = jobs.select("job_id", F.lit("unfinished_job").alias("reason"))
     return (
         logs.select(*LOG_KEY, "fetched_at")
-        .join(finished_jobs(jobs, polls), "job_id", "left_anti")
-        .join(known, "job_id", "left")
+        .transform(look_up, finished_jobs(jobs, polls), ["job_id"], "left_anti")
+        .transform(look_up, known, ["job_id"], "left")
         .fillna({"reason": "unknown_job"})
     )
 
@@ -47,7 +45,7 @@ def collect_results(
     """Append the client results that the store lacks, and return all that it then holds."""
     with cached(decode_replies(responses)) as replies:
         results = client_results(jobs, polls, measures_by_poll(reply_readings(replies)), logs)
-        stored, *_ = output.together(
+        stored, *_ = together(
             lambda: output.append_missing(RESULT_TABLE, results, LOG_KEY, BY_REPETITION),
             lambda: output.set_aside("pod_logs", uncollected_logs(jobs, polls, logs)),
             lambda: output.set_aside("metric_responses", rejected_replies(replies)),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.domain import PHASE_KEY, REPETITION_KEY, SEQUENCE_KEY
 from loadlens.functions.numbers import finite
+from loadlens.operators.joins import look_up
 from loadlens.performance.repetitions import summarise_repetitions
 from loadlens.plans.phases import ACCEPTED
 
@@ -14,7 +15,7 @@ from loadlens.plans.phases import ACCEPTED
 def split_jobs_by_plan(jobs: DataFrame, planned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The jobs that carry out an accepted phase, and the others with a ``reason``."""
     verdict = F.coalesce("verdict", F.lit("not_planned"))
-    judged = jobs.join(planned.select(*PHASE_KEY, "verdict"), list(PHASE_KEY), "left")
+    judged = look_up(jobs, planned.select(*PHASE_KEY, "verdict"), PHASE_KEY, "left")
     return (
         judged.where(F.col("verdict") == ACCEPTED).select(*jobs.columns),
         judged.where(verdict != ACCEPTED).select(*jobs.columns, verdict.alias("reason")),

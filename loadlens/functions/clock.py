@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 BLOCK_SECONDS = 600
 
+_SECONDS_BEFORE_1970 = 62_135_596_800
+
 
 def seconds(count: int) -> Column:
     """An interval of whole seconds."""
@@ -27,15 +29,25 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return (_elapsed(start, end).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
+def epoch_second(ts: Column | str) -> Column:
+    """Whole seconds since 1970. The cast cuts towards zero, so it is applied since the year 1."""
+    since_year_1 = _elapsed(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), ts).cast("bigint")
+    return since_year_1 - _SECONDS_BEFORE_1970
+
+
+def from_epoch_second(second: Column) -> Column:
+    """The inverse of :func:`epoch_second`."""
+    return _epoch() + seconds(1) * second
+
+
 def floor_time(ts: Column | str, step_s: int) -> Column:
     """The last multiple of ``step_s`` seconds that is not after ``ts``."""
-    excess = F.pmod(micros_between(_epoch(), ts), F.lit(step_s * 1_000_000))
-    return _column(ts) - _microsecond() * excess
+    return from_epoch_second(time_block(ts, step_s) * step_s)
 
 
 def time_block(ts: Column | str, width_s: int = BLOCK_SECONDS) -> Column:
     """A number that grows with ``ts``, for cutting a long history into short stretches."""
-    return F.floor(_elapsed(_epoch(), ts).cast("bigint") / width_s)
+    return F.floor(epoch_second(ts) / width_s)
 
 
 def to_instant(ts: Column | str) -> Column:

@@ -14,17 +14,17 @@ SAMPLED_MEASURES = ("envoy_overhead", "gpu_util")
 SAMPLE_STATS = tuple(f"{name}_{stat}" for name in SAMPLED_MEASURES for stat in ("avg", "std"))
 
 
-def reply_readings(replies: DataFrame) -> DataFrame:
+def reply_readings(replies: DataFrame, *also: str) -> DataFrame:
     """Reduce each decoded reply to one ``reading``, without a shuffle. Copies stay.
 
     GPU utilisation is the mean over the GPUs; the latencies are sums over the proxy pods. A reply
-    without a value reads null, never 0.
+    without a value reads null, never 0. ``also`` names further columns to keep.
     """
     values = F.col("values")
     is_gpu = F.col("measure") == "gpu_util"
     reading = nan_to_null(F.when(is_gpu, array_mean(values)).otherwise(array_total(values)))
     return replies.withColumn("values", F.array_compact("entries.value")).select(
-        "job_id", *REPLY_KEY, reading.alias("reading")
+        "job_id", *REPLY_KEY, reading.alias("reading"), *also
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.execution import cached, together
 from loadlens.measures.polls import (
     SAMPLED_MEASURES,
     failure_rates,
@@ -14,7 +15,6 @@ from loadlens.measures.polls import (
 from loadlens.measures.replies import decode_replies, rejected_replies, reply_values
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_table
-from loadlens.storage import cached
 
 
 def decode_instant_vector(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def decode_instant_vector(spark: SparkSession, source: str, output: str | None =
     """
     store = Output(spark, output)
     with cached(_replies(spark, source)) as replies:
-        values, _ = store.together(
+        values, _ = together(
             lambda: store.replace("reply_values", reply_values(replies)),
             lambda: store.set_aside("metric_responses", rejected_replies(replies)),
         )

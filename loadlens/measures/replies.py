@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import with_costly_column
 from loadlens.functions.fields import DECIMAL
 
 REPLY_KEY = ("poll_id", "measure")
@@ -55,12 +56,12 @@ def decode_replies(responses: DataFrame) -> DataFrame:
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
     """The decoded replies that are of no use, with their body and reason."""
-    return replies.where(F.isnotnull("reason")).drop("entries")
+    rejected = replies.where(F.isnotnull("reason"))
+    return rejected.select(*REPLY_KEY, "job_id", "ts", "http_status", "body", "reason")
 
 
 def reply_values(replies: DataFrame) -> DataFrame:
     """One row per measured value of the decoded replies; ``entry_no`` is its place in the list."""
-    # A plain posexplode would add a filter on the list, for which the body is parsed once more.
     entries = F.posexplode_outer("entries").alias("entry_no", "entry")
     return (
         replies.select(*REPLY_KEY, "job_id", "ts", entries)
@@ -76,27 +77,25 @@ def _with_parsed_body(responses: DataFrame) -> DataFrame:
     One entry of the wrong shape would spoil its whole list, so the rare body that doesn't fit the
     schema is parsed again entry by entry.
     """
-    typed, loose = F.col("_typed"), F.col("_loose")
-    one_by_one = F.transform(_result(loose), lambda text: F.from_json(text, _ENTRY, _STRICT_JSON))
-    parsed = F.when(typed.misfit.isNull(), _outcome(typed, _result(typed))).otherwise(
-        _outcome(loose, one_by_one)
-    )
-    return (
-        responses.withColumn("_typed", _parse_enveloped(_ENTRY))
-        .withColumn("_loose", F.when(typed.misfit.isNotNull(), _parse_enveloped("string")))
-        .withColumn("parsed", parsed)
-    )
+    typed = F.col("_typed")
+    entry_texts = F.from_json("body", _body_of("string"), _STRICT_JSON).data.result
+    one_by_one = F.transform(entry_texts, lambda text: F.from_json(text, _ENTRY, _STRICT_JSON))
+    parsed = F.when(
+        typed.misfit.isNull(), _outcome(typed, F.get(typed.bodies, 0).data.result)
+    ).otherwise(_outcome(_parse_enveloped("string"), one_by_one))
+    with_typed = responses.withColumn("_typed", _parse_enveloped(_body_of(_ENTRY)))
+    return with_costly_column(with_typed, "parsed", parsed)
 
 
-def _parse_enveloped(entry_type: str) -> Column:
-    """``from_json`` ignores whatever follows the first value; inside an envelope it can't."""
-    text = F.concat(F.lit('{"bodies":['), "body", F.lit('],"sealed":true}'))
-    body = f"struct<data struct<result array<{entry_type}>>>"
-    return F.from_json(text, f"bodies array<{body}>, sealed boolean, misfit string", _STRICT_JSON)
+def _body_of(entry_type: str) -> str:
+    return f"struct<data struct<result array<{entry_type}>>>"
 
 
-def _result(envelope: Column) -> Column:
-    return F.get(envelope.bodies, 0).data.result
+def _parse_enveloped(body_type: str) -> Column:
+    """``from_json`` ignores whatever follows the first value; inside an envelope it can't."""
+    text = F.concat(F.lit('{"bodies":['), "body", F.lit('],"sealed":true}'))
+    envelope = f"bodies array<{body_type}>, sealed boolean, misfit string"
+    return F.from_json(text, envelope, _STRICT_JSON)
 
 
 def _outcome(envelope: Column, entries: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadlens.domain import MEASURES
 from loadlens.functions.numbers import NEGLIGIBLE, is_finite
+from loadlens.operators.joins import look_up
 
 FEWEST_POINTS = 30
 
@@ -27,7 +28,7 @@ _CASE = [*_LOAD, "measure"]
 
 def live_values(live: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row per live row and non-null measure, with the test bed and load that it belongs to."""
-    described = live.join(jobs.select("job_id", "namespace", "mode"), "job_id")
+    described = look_up(live, jobs.select("job_id", "namespace", "mode"), ["job_id"])
     context = ["poll_id", "job_id", "run_id", "ts", "namespace", *_LOAD]
     return described.unpivot(context, list(MEASURES), "measure", "value").dropna(subset="value")
 
@@ -62,8 +63,8 @@ def abnormal_values(values: DataFrame, baselines: DataFrame, threshold: float) -
     own = baselines.where(~is_fleet).select("namespace", *_CASE, usual.alias("own"))
     fleet = baselines.where(is_fleet).select(*_CASE, usual.alias("fleet"))
     return (
-        values.join(own, ["namespace", *_CASE], "left")
-        .join(fleet, _CASE, "left")
+        look_up(values, own, ["namespace", *_CASE], "left")
+        .transform(look_up, fleet, _CASE, "left")
         .withColumn("usual", F.coalesce("own", "fleet"))
         .select(*values.columns, "usual.*")
         .withColumn("score", (F.col("value") - F.col("expected")) / F.col("spread"))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.domain import CONFIGURATION
-from loadlens.storage import materialize
+from loadlens.execution import materialize
+from loadlens.operators.joins import look_up
 
 RESAMPLES = 2000
 JOBS_PER_SHARD = 20_000
@@ -59,7 +60,7 @@ def _shards(performance: DataFrame, jobs_per_shard: int) -> DataFrame:
     sizes = measured.groupBy(*CONFIGURATION).agg(F.count("*").alias("jobs"))
     shard = F.pmod(F.xxhash64("job_id"), F.ceil(F.col("jobs") / jobs_per_shard))
     by_shard = (
-        measured.join(sizes.where(F.col("jobs") >= 2), list(CONFIGURATION))
+        look_up(measured, sizes.where(F.col("jobs") >= 2), CONFIGURATION)
         .withColumn("shard", shard)
         .groupBy(*CONFIGURATION, "shard")
     )

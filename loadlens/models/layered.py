@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import materialize
+from loadlens.operators.joins import look_up
 from loadlens.sinks.output import Output
-from loadlens.storage import materialize
 
 FOLDS = 5
 NONE_HELD_OUT = -1
@@ -50,14 +51,17 @@ class LayeredModel:
         lone_run = examples.agg(F.min("run_id")).first()[0]
         hashed = F.pmod(F.xxhash64("run_id"), F.lit(FOLDS)).cast("int")
         fold = F.when(F.col("run_id") == lone_run, FOLDS).otherwise(hashed)
-        self._fit(examples.withColumn("fold", fold), output)
-        return self._predict(rows, fold, output)
+        return _predict(rows, fold, self._fit(examples.withColumn("fold", fold), output))
+
+    def is_stored(self, output: Output) -> bool:
+        return all(output.exists(f"{self.name}/{layer.name}") for layer in self.layers)
 
     def score(self, rows: DataFrame, output: Output) -> DataFrame:
         """Add the stored model's ``prediction`` to new rows that have the keys and ``x``."""
-        return self._predict(rows, F.lit(NONE_HELD_OUT), output)
+        lines = {layer: output.read(f"{self.name}/{layer.name}") for layer in self.layers}
+        return _predict(rows, F.lit(NONE_HELD_OUT), lines)
 
-    def _fit(self, examples: DataFrame, output: Output) -> None:
+    def _fit(self, examples: DataFrame, output: Output) -> dict[Layer, DataFrame]:
         keys = dict.fromkeys(key for layer in self.layers for key in layer.keys)
         cells = materialize(
             examples.groupBy("fold", *keys, "x").agg(F.count("*").alias("n"), F.avg("y").alias("y"))
@@ -67,15 +71,18 @@ class LayeredModel:
             .where(F.col("held_out") != F.col("fold"))
             .withColumn("prediction", F.lit(None).cast("double"))
         )
+        lines = {}
         for layer in self.layers:
-            lines = output.replace(f"{self.name}/{layer.name}", _fit_lines(fitted, layer))
-            fitted = _add_layer(fitted, layer, lines)
+            lines[layer] = output.replace(f"{self.name}/{layer.name}", _fit_lines(fitted, layer))
+            fitted = _add_layer(fitted, layer, lines[layer])
+        return lines
 
-    def _predict(self, rows: DataFrame, held_out: Column, output: Output) -> DataFrame:
-        scored = rows.withColumns({"held_out": held_out, "prediction": F.lit(None).cast("double")})
-        for layer in self.layers:
-            scored = _add_layer(scored, layer, output.read(f"{self.name}/{layer.name}"))
-        return scored.select(*rows.columns, "prediction")
+
+def _predict(rows: DataFrame, held_out: Column, lines: dict[Layer, DataFrame]) -> DataFrame:
+    scored = rows.withColumns({"held_out": held_out, "prediction": F.lit(None).cast("double")})
+    for layer, its_lines in lines.items():
+        scored = _add_layer(scored, layer, its_lines)
+    return scored.select(*rows.columns, "prediction")
 
 
 def _fit_lines(cells: DataFrame, layer: Layer) -> DataFrame:
@@ -94,7 +101,7 @@ def _fit_lines(cells: DataFrame, layer: Layer) -> DataFrame:
 def _add_layer(rows: DataFrame, layer: Layer, lines: DataFrame) -> DataFrame:
     so_far, correction = F.col("prediction"), F.col("intercept") + F.col("slope") * F.col("x")
     return (
-        rows.join(lines, ["held_out", *layer.keys], "left")
+        look_up(rows, lines, ["held_out", *layer.keys], "left")
         .withColumn("prediction", F.coalesce(F.zeroifnull(so_far) + correction, so_far))
         .drop("intercept", "slope")
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.execution import together
 from loadlens.reports.figures import LOG_KEY, SERVER_STAGES
 
 SHARES = tuple(f"{stage}_share" for stage in SERVER_STAGES)
@@ -35,7 +38,9 @@ def find_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
     if len(few) <= clusters:
         return sorted(row.features for row in few)
 
-    fits = (KMeans(k=clusters, seed=seed, maxIter=100).fit(points) for seed in _SEEDS)
+    vectors = points.withColumn("features", array_to_vector(F.col("features")))
+    attempts = (KMeans(k=clusters, seed=seed, maxIter=100) for seed in _SEEDS)
+    fits = together(*(partial(attempt.fit, vectors) for attempt in attempts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     sizes = best.summary.clusterSizes
     centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), sizes) if size]

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens.cluster.pods import listing_counts, pod_roles
 from loadlens.collection.live import live_rows
+from loadlens.domain import CONFIGURATION, PHASE_KEY
+from loadlens.execution import materialize
 from loadlens.measures.queries import poll_measures
 from loadlens.models import anomalies, job_latency, profiles, scale_up
 from loadlens.models.bootstrap import mean_intervals
 from loadlens.models.change_points import latency_segments
 from loadlens.models.saturation import saturation_curves
 from loadlens.models.testbeds import two_way_effects
+from loadlens.operators.joins import look_up
 from loadlens.performance.queries import job_performance
+from loadlens.plans.phases import ACCEPTED, planned_phases
+from loadlens.plans.progress import phase_outcomes
 from loadlens.reports.figures import client_reports, log_figures
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_pod_logs, read_result_files, read_table, read_tables
-from loadlens.storage import materialize
 
 
 def bootstrap_latency_interval(
@@ -51,6 +56,25 @@ def predict_job_latency(spark: SparkSession, source: str, output: str | None = N
     return job_latency.held_out_latencies(jobs, reports, Output(spark, output))
 
 
+def forecast_missing_phases(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Predict the latency of each valid planned phase that has no result yet.
+
+    Uses the ``latency_model`` in the output, and learns it first if there is none.
+    """
+    store = Output(spark, output)
+    if not job_latency.MODEL.is_stored(store):
+        predict_job_latency(spark, source, store.root.path)
+    runs, plans, jobs, polls = read_tables(
+        spark, source, "load_runs", "run_plans", "client_jobs", "job_polls"
+    )
+    phases = phase_outcomes(planned_phases(runs, plans), jobs, polls, read_pod_logs(spark, source))
+    to_run = phases.where(F.isnotnull("reason") & (F.col("verdict") == ACCEPTED))
+    settings = look_up(to_run, runs, ["run_id"]).select(*PHASE_KEY, "namespace", *CONFIGURATION)
+    return job_latency.score_phases(settings, store)
+
+
 def predict_scale_up(
     spark: SparkSession, source: str, output: str | None = None, horizon_s: int = 30
 ) -> DataFrame:

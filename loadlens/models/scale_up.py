@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadlens.domain import AUTOSCALED
 from loadlens.functions.clock import micros_between, seconds_between
 from loadlens.models.layered import Layer, LayeredModel
+from loadlens.operators.joins import look_up
 from loadlens.sinks.output import Output
 
 MODEL = LayeredModel(
@@ -27,7 +28,8 @@ MODEL = LayeredModel(
 def autoscaled_listings(counts: DataFrame, jobs: DataFrame) -> DataFrame:
     """The listing counts of autoscaled jobs, with the job's run, size and creation time."""
     autoscaled = jobs.where(F.col("mode") == AUTOSCALED)
-    return counts.join(autoscaled.select("job_id", "run_id", "n_clients", "created_at"), "job_id")
+    described = look_up(counts, autoscaled, ["job_id"])
+    return described.select(*counts.columns, "run_id", "n_clients", "created_at")
 
 
 def with_outcome(listings: DataFrame, horizon_s: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.domain import CONFIGURATION
-from loadlens.storage import materialize
+from loadlens.execution import materialize
 
 # The equations of this many configurations fit in 8 MB.
 DIRECT_LIMIT = 1000

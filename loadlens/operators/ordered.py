@@ -63,9 +63,11 @@ def with_running(
     total = combiner.rows("_value")
 
     blocked = rows.withColumns({"_block": block, "_value": value})
+    # If both branches need the same columns, Spark computes their common input only once.
+    others = (F.first(other).alias(other) for other in rows.columns if other not in (*keys, *order))
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(total.alias("_value"))
+        .agg(total.alias("_value"), *others)
         .withColumns({"_value": total.over(across_blocks), "_carried": F.lit(True)})
     )
     return (
@@ -110,6 +112,7 @@ def summarise_steps(
     within_block = Window.partitionBy("_block", *keys).orderBy(after)
     blocks = (
         rows.withColumns({"_block": block, "_after": point})
+        .repartition("_block", *keys)
         .withColumn("_before", F.lag(after).over(within_block))
         .groupBy("_block", *keys)
         .agg(

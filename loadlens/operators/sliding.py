@@ -8,13 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.functions.clock import epoch_second, from_epoch_second
+from loadlens.functions.numbers import array_total
+
 # A block spans this many window lengths, so about one row in twenty lies in two blocks.
 _RANGES_PER_BLOCK = 20
 
 
 @dataclass(frozen=True)
 class SlidingWindow:
-    """Windows that end at every multiple of ``step_s`` and cover the ``range_s`` seconds before."""
+    """Windows that end at every multiple of ``step_s`` and cover the ``range_s`` seconds before.
+
+    Windows are numbered by their end, and grouped into *blocks* of consecutive numbers. Rows are
+    shuffled by block and only then copied into their windows, which can be summed where they lie.
+    Spark's ``window`` function would forget that partitioning and shuffle once more.
+    """
 
     range_s: int = 30
     step_s: int = 5
@@ -23,18 +31,37 @@ class SlidingWindow:
         if not 0 < self.step_s <= self.range_s:
             raise ValueError(f"the step must be above 0 and at most the range: {self}")
 
-    def containing(self, ts: str) -> Column:
-        """One row for each window that holds ``ts``, as a struct of ``start`` and ``end``."""
-        return self._spans(ts, self.range_s, self.step_s)
-
-    def blocks_containing(self, ts: str) -> Column:
-        """Longer spans that overlap just enough for each window to lie whole in exactly one."""
-        stride_s = _RANGES_PER_BLOCK * self.range_s // self.step_s * self.step_s
-        return self._spans(ts, stride_s + self.range_s - self.step_s, stride_s)
-
-    def _spans(self, ts: str, length_s: int, stride_s: int) -> Column:
-        offset_s = -self.range_s % self.step_s
-        return F.window(ts, f"{length_s} seconds", f"{stride_s} seconds", f"{offset_s} seconds")
+    def into_blocks(self, rows: DataFrame) -> DataFrame:
+        """One row per ``block``, of one or two, that has a window around the row's ``ts``."""
+        second = epoch_second("ts")
+        first, last = F.col("_first_window"), F.col("_last_window")
+        blocks = F.sequence(F.floor(first / self._block_size), F.floor(last / self._block_size))
+        return rows.withColumns(
+            {
+                "_first_window": F.floor(second / self.step_s) + 1,
+                "_last_window": F.floor((second + self.range_s) / self.step_s),
+            }
+        ).withColumn("block", F.explode(blocks))
+
+    def into_windows(self, blocked: DataFrame) -> DataFrame:
+        """Copy each row of :meth:`into_blocks` into every ``window_no`` of its block."""
+        block_start = F.col("block") * self._block_size
+        first = F.greatest("_first_window", block_start)
+        last = F.least("_last_window", block_start + (self._block_size - 1))
+        return blocked.withColumn("window_no", F.explode(F.sequence(first, last)))
+
+    def end(self) -> Column:
+        """The ``window_end`` that belongs to ``window_no``."""
+        return from_epoch_second(F.col("window_no") * self.step_s).alias("window_end")
+
+    def in_stream(self, event_time: str) -> Column:
+        """The same windows as the grouping column that a watermark can close."""
+        lengths = (self.range_s, self.step_s, -self.range_s % self.step_s)
+        return F.window(event_time, *(f"{length} seconds" for length in lengths))
+
+    @property
+    def _block_size(self) -> int:
+        return _RANGES_PER_BLOCK * self.range_s // self.step_s
 
 
 DEFAULT_WINDOW = SlidingWindow()
@@ -45,6 +72,12 @@ def counter_step(before: Column, after: Column) -> Column:
     return F.when(after < before, after).otherwise(after - before)
 
 
+def array_increase(readings: Column) -> Column:
+    """A counter's growth over an array of its readings in order of time."""
+    steps = F.transform(readings, lambda now, index: counter_step(F.get(readings, index - 1), now))
+    return array_total(F.array_compact(steps))
+
+
 def sliding_increase(
     readings: DataFrame,
     keys: Sequence[str],
@@ -58,33 +91,27 @@ def sliding_increase(
     a counter column, and ``also`` adds aggregates over the window's readings. The result has
     ``window_end`` and the number of readings as ``samples``.
 
-    A series is sorted in short overlapping blocks, so a long one spreads over many tasks. Readings
-    are copied into their windows only after that shuffle, and are summed where they lie.
+    A series is sorted block by block, so a long one spreads over many tasks.
     """
-    in_order = Window.partitionBy("_block_start", *keys).orderBy("ts")
-    stepped = (
-        readings.withColumn("_block", window.blocks_containing("ts"))
-        .withColumns({"_block_start": F.col("_block.start"), "_block_end": F.col("_block.end")})
-        .select(
-            "*",
-            F.lag("ts").over(in_order).alias("_previous_ts"),
-            *(
-                counter_step(F.lag(counter).over(in_order), F.col(counter)).alias(f"_{name}")
-                for name, counter in counters.items()
-            ),
-        )
+    in_order = Window.partitionBy("block", *keys).orderBy("ts")
+    stepped = window.into_blocks(readings).select(
+        "*",
+        F.lag("_last_window").over(in_order).alias("_last_shared_window"),
+        *(
+            counter_step(F.lag(counter).over(in_order), F.col(counter)).alias(f"_{name}")
+            for name, counter in counters.items()
+        ),
     )
-    start, end = F.col("_window.start"), F.col("_window.end")
-    step_is_inside = F.col("_previous_ts") >= start
+    step_is_inside = F.col("window_no") <= F.col("_last_shared_window")
     return (
-        stepped.withColumn("_window", window.containing("ts"))
-        .where((start >= F.col("_block_start")) & (end <= F.col("_block_end")))
-        .groupBy("_block_start", *keys, end.alias("window_end"))
+        window.into_windows(stepped)
+        .groupBy("block", *keys, "window_no")
         .agg(
+            window.end(),
             F.count("*").alias("samples"),
             *(F.sum(F.when(step_is_inside, F.col(f"_{name}"))).alias(name) for name in counters),
             *also,
         )
         .where(F.col("samples") >= 2)
-        .drop("_block_start")
+        .drop("block", "window_no")
     )

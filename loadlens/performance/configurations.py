@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.domain import BARE, CONFIGURATION
+from loadlens.operators.joins import look_up
 from loadlens.reports.figures import SERVER_STAGES
 
 _LOAD = ["namespace", "n_clients"]
@@ -19,8 +20,7 @@ def time_shares(jobs: DataFrame, reports: DataFrame) -> DataFrame:
     """
     stage_figures = [f"{stage}_us" for stage in SERVER_STAGES]
     totals = (
-        reports.dropna(subset=stage_figures)
-        .join(jobs, "job_id")
+        look_up(reports.dropna(subset=stage_figures), jobs, ["job_id"])
         .groupBy(*CONFIGURATION)
         .agg(
             F.count("*").alias("reports"),
@@ -48,7 +48,7 @@ def latency_percentiles(jobs: DataFrame, reports: DataFrame) -> DataFrame:
     """Percentiles of the clients' average latencies, within 0.01 percent in rank."""
     estimates = F.percentile_approx("avg_latency_us", [p / 100 for p in _PERCENTILES], 10_000)
     return (
-        reports.join(jobs, "job_id")
+        look_up(reports, jobs, ["job_id"])
         .groupBy(*CONFIGURATION)
         .agg(F.count("*").alias("reports"), estimates.alias("estimates"))
         .withColumns({f"p{p}_us": F.col("estimates")[i] for i, p in enumerate(_PERCENTILES)})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.domain import AUTOSCALED, CONFIGURATION, PHASE_KEY, SEQUENCE_KEY
 from loadlens.functions.numbers import finite, is_finite
+from loadlens.operators.joins import look_up
 from loadlens.operators.ranks import values_at_ranks
 from loadlens.performance.repetitions import mean_and_spread
 
@@ -86,7 +87,7 @@ def stragglers(reports: DataFrame, factor: float) -> DataFrame:
     latency, median = F.col("avg_latency_us"), F.col("median_latency_us")
     return (
         reports.select("job_id", "pod_name", latency)
-        .join(medians, "job_id")
+        .transform(look_up, medians, ["job_id"])
         .where(latency > factor * median)
         .withColumn("slowdown", latency / median)
     )

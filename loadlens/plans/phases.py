@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.domain import AUTOSCALED, BARE, CONFIGURATION, PHASE_KEY, SEQUENCE_KEY
+from loadlens.execution import together
+from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import SUM, with_running
 from loadlens.sinks.output import Output
 
@@ -50,7 +52,7 @@ def checked_phases(plans: DataFrame) -> DataFrame:
 def store_verdicts(plans: DataFrame, output: Output) -> DataFrame:
     """Split the phases into ``accepted_phases`` and ``rejected/phases``, and return both."""
     phases = checked_phases(plans).select(*SEQUENCE_KEY, "phase_no", *_SETTINGS, "verdict")
-    accepted, rejected = output.together(
+    accepted, rejected = together(
         lambda: output.replace("accepted_phases", phases.where(F.col("verdict") == ACCEPTED)),
         lambda: output.replace("rejected/phases", phases.where(F.col("verdict") != ACCEPTED)),
     )
@@ -98,7 +100,7 @@ def _scheduled_sequences(runs: DataFrame, plans: DataFrame) -> DataFrame:
         F.coalesce("start_rep", F.lit(DEFAULT_START_REP)).alias("start_rep"),
         F.coalesce("repetitions", F.lit(DEFAULT_REPETITIONS)).alias("repetitions"),
     )
-    return plans.join(schedules.where(F.col("repetitions") >= 1), "run_id")
+    return look_up(plans, schedules.where(F.col("repetitions") >= 1), ["run_id"])
 
 
 def _repeat(phases: DataFrame) -> DataFrame:

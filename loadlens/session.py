@@ -19,8 +19,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Logs and replies compress very well, so a small file can still be a lot of parsing.
+    # Labels, logs and replies compress very well, so few bytes can still be a lot of work.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

@@ -7,11 +7,9 @@ stays until the owner of the folder clears it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from loadlens.sinks.layout import UNSORTED, Layout
@@ -87,16 +85,14 @@ class Output:
         _write(rows, self.root / name, UNSORTED)
         return True
 
+    def append_batch(self, name: str, rows: DataFrame, batch_no: int) -> bool:
+        """Add a stream's batch to a table as its own partition, once. Tells whether it wrote."""
+        return self.write_once(f"{name}/batch={batch_no}", rows)
+
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep input that a job could not use, with its ``reason``, under ``rejected/``."""
         self.replace(f"rejected/{name}", rows)
 
-    def together(self, *writes: Callable[[], object]) -> list:
-        """Run independent writes side by side, and return their results in order."""
-        with ThreadPoolExecutor(len(writes)) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(w)) for w in writes]
-            return [write.result() for write in started]
-
     def _stage(self, rows: DataFrame, layout: Layout) -> Location:
         staged = self.root / "_staged" / uuid.uuid4().hex
         _write(rows, staged, layout)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from loadlens.execution import shuffle_tasks
 from loadlens.storage import Location, task_file_system
 
 _LONGEST_FIELD = 2**31 - 1
@@ -43,7 +44,7 @@ def write_csv_files(lines: DataFrame, root: Location, order: Sequence[str]) -> D
             yield pd.DataFrame(chunk, columns=["file", "records"])
 
     return (
-        lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file")
+        lines.repartition(shuffle_tasks(root.spark), "file")
         .sortWithinPartitions("file", *order)
         .select("file", "line")
         .mapInPandas(write_partition, "file string, records bigint")

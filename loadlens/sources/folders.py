@@ -14,8 +14,9 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import materialize, shuffle_tasks
 from loadlens.functions.clock import from_instant
-from loadlens.storage import Location, materialize, task_file_system
+from loadlens.storage import Location, task_file_system
 
 # This many levels are listed one by one, to share out the deeper ones among all tasks.
 _SHARED_LEVELS = 2
@@ -31,8 +32,7 @@ def read_folder(root: Location, path_pattern: str = "") -> DataFrame:
     """
     if not root.exists():
         raise FileNotFoundError(f"the location {root} does not exist")
-    address = root.qualified()
-    tasks = int(root.spark.conf.get("spark.sql.shuffle.partitions"))
+    address, tasks = root.qualified(), shuffle_tasks(root.spark)
 
     entries = root.spark.sql("SELECT '' AS path, true AS is_folder, 0L AS modified_us")
     for level in range(_SHARED_LEVELS + 1):

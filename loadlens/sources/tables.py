@@ -11,10 +11,20 @@ from loadlens.storage import Location
 
 _LOG_FILE = r"\A(\d{1,18})/([^/]+)\.log\z"
 
+# A lone file of this size has too few row groups to keep the cores busy. That matters only for the
+# JSON replies, which cost far more to parse than to shuffle.
+_FEW_ROW_GROUPS_BYTES = range(512 * 2**10, 32 * 2**20)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One recorded table, by its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, source, name).path)
+    location = table_location(spark, source, name)
+    if not location.exists():
+        raise FileNotFoundError(f"the table {location} does not exist")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(location.path)
+    if name == "metric_responses" and (location.file_size() or 0) in _FEW_ROW_GROUPS_BYTES:
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, "poll_id")
+    return rows
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:

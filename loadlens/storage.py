@@ -6,12 +6,10 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +30,11 @@ class Location:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def file_size(self) -> int | None:
+        """The size in bytes of a file; ``None`` for a folder."""
+        status = self._file_system().getFileStatus(self._hadoop_path())
+        return status.getLen() if status.isFile() else None
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._file_system().makeQualified(self._hadoop_path()).toString()
@@ -84,24 +87,6 @@ def scratch_location(spark: SparkSession) -> Location:
     return Location(spark, shared) / f"loadlens-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = scratch_location(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes need them. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="loadlens-", ignore_cleanup_errors=True)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadlens.archive.files import OTHER, identify, latest_copies, unusable_files
 from loadlens.archive.formats import FOLDER, RUN_PREFIX
 from loadlens.archive.summaries import copy_digests, repetition_means
+from loadlens.execution import together
 from loadlens.performance.repetitions import summarise_repetitions
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
@@ -34,9 +35,9 @@ def follow_folders(copies: DataFrame, output: Output) -> list[DataStreamWriter]:
             .withColumn(WITHDRAWN, F.isnull("repetitions"))
         )
         skipped = unusable_files(arrived)
-        output.together(
+        together(
             lambda: FOLDER_SUMMARIES.apply(output, revised, batch_no),
-            lambda: output.write_once(f"rejected/streamed_files/batch={batch_no}", skipped),
+            lambda: output.append_batch("rejected/streamed_files", skipped, batch_no),
         )
 
     digests = identify(copy_digests(copies)).where(F.col("kind") != OTHER)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadlens.operators.joins import look_up
 from loadlens.sinks.output import Output
 
 # Folders are reused in turn, which bounds their number even if positions are scattered at random.
@@ -71,4 +72,4 @@ class History:
 
 def touched(history: DataFrame, *key: str) -> DataFrame:
     """The rows of the keys that have a new row."""
-    return history.join(history.where("is_new").select(*key).distinct(), list(key), "left_semi")
+    return look_up(history, history.where("is_new").select(*key).distinct(), key, "left_semi")

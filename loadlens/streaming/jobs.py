@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadlens.cluster.status import of_unknown_jobs, status_board
 from loadlens.collection.tables import BY_REPETITION, runs_between
 from loadlens.domain import CONFIGURATION, REPETITION_KEY
+from loadlens.execution import cached
 from loadlens.measures.polls import SAMPLED_MEASURES, reading_of, reply_readings, sample_stats
 from loadlens.measures.replies import REPLY_KEY, decode_replies, rejected_replies
+from loadlens.operators.joins import look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
-from loadlens.storage import cached
 from loadlens.streaming.writers import for_each_batch, set_aside, upsert_updates
 
 JOB_BOARD = UpsertTable("job_board", key=("job_id",))
@@ -46,7 +47,7 @@ def follow_statistics(responses: DataFrame, output: Output) -> list[DataStreamWr
 
 def described_reports(jobs: DataFrame, logs: DataFrame) -> DataFrame:
     """The figures of each log of a known job, finished or not, with the job's settings."""
-    known = log_figures(logs).join(jobs, "job_id")
+    known = look_up(log_figures(logs), jobs, ["job_id"])
     return known.select(*LOG_KEY, *REPETITION_KEY, *CONFIGURATION, *FIGURES)
 
 

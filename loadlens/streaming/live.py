@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.pods import pod_roles
 from loadlens.collection.live import live_rows, running_only
+from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.replies import decode_replies, rejected_replies
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.history import History, touched
-from loadlens.streaming.writers import for_each_batch, set_aside
+from loadlens.streaming.writers import for_each_batch
 
 LIVE_ROWS = UpsertTable("streamed_live_metrics", key=("poll_id",))
 
@@ -29,11 +30,10 @@ def follow_live_rows(
 
     A further piece can only add to a row, so none ever has to be withdrawn.
     """
-    replies = decode_replies(responses)
     kinds = {
         "poll": polls,
         "pod": running_only(pod_roles(snapshots)),
-        "reply": reply_readings(replies),
+        "reply": reply_readings(decode_replies(responses), "ts", "http_status", "reason", "body"),
     }
     pieces = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
@@ -41,15 +41,17 @@ def follow_live_rows(
     )
 
     def rebuild(batch: DataFrame, batch_no: int) -> None:
-        known = touched(_PIECES.add(output, batch, F.col("poll_id"), batch_no), "poll_id")
+        history = _PIECES.add(output, batch, F.col("poll_id"), batch_no)
+        known = touched(history, "poll_id")
         polled, roles, readings = (
             known.where(F.col("piece") == kind).select(*rows.columns)
             for kind, rows in kinds.items()
         )
         rebuilt = live_rows(jobs, polled, roles, measures_by_poll(readings))
-        LIVE_ROWS.apply(output, rebuilt, batch_no)
+        rejected = rejected_replies(history.where("is_new"))
+        together(
+            lambda: LIVE_ROWS.apply(output, rebuilt, batch_no),
+            lambda: output.append_batch("rejected/live_metric_responses", rejected, batch_no),
+        )
 
-    return [
-        for_each_batch(pieces, LIVE_ROWS.name, output, rebuild),
-        set_aside(rejected_replies(replies), "live_metric_responses", output),
-    ]
+    return [for_each_batch(pieces, LIVE_ROWS.name, output, rebuild)]

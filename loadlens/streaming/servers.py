@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.pods import server_sightings
 from loadlens.functions.clock import time_block
+from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import with_previous
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
@@ -28,7 +29,7 @@ def follow_server_changes(
     Only the listings with new pods are counted again, and only those and their successors are
     judged again.
     """
-    placed = polls.join(jobs, "job_id").select("poll_id", "run_id", "ts")
+    placed = look_up(polls.distinct(), jobs, ["job_id"]).select("poll_id", "run_id", "ts")
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         sightings = _SIGHTINGS.add(output, server_sightings(batch), F.col("poll_id"), batch_no)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.execution import together
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
@@ -101,7 +102,7 @@ def compact_samples(spark: SparkSession, source: str, output: str | None = None)
     Writes ``samples`` and ``rejected/metric_samples``.
     """
     scraped, store = _scraped(spark, source), Output(spark, output)
-    stored, _ = store.together(
+    stored, _ = together(
         lambda: retention.merge_samples(scraped, store),
         lambda: store.set_aside("metric_samples", unusable_deliveries(scraped)),
     )

@@ -33,11 +33,7 @@ def unusable_deliveries(scraped: DataFrame) -> DataFrame:
     return scraped.where(~is_finite("value")).withColumn("reason", reason)
 
 
-def one_per_time(delivered: DataFrame, *also_by: str) -> DataFrame:
-    """Reduce deliveries to samples. ``also_by`` names further columns to keep."""
-    return delivered.groupBy(*SERIES, *also_by, "ts").agg(F.max("value").alias("value"))
-
-
 def samples(scraped: DataFrame, *labels: str) -> DataFrame:
     """One row per series and ``ts``, with the named labels as columns."""
-    return one_per_time(deliveries(scraped, *labels), *labels)
+    delivered = deliveries(scraped, *labels)
+    return delivered.groupBy(*SERIES, *labels, "ts").agg(F.max("value").alias("value"))
