@@ -41,8 +41,9 @@ def run_sql(source: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, source: str, sql: str) -> None:
-    """Check names, types and rows."""
+    """Check names, types and rows, of which there must be some."""
     actual, expected = frame.toArrow(), run_sql(source, sql)
+    assert len(expected) > 0
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_tuples(actual), _tuples(expected))

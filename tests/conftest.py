@@ -10,6 +10,7 @@ import pytest
 from loadlens.session import build_session
 from loadlens.sinks.output import Output
 from tests.recordings import Source
+from tests.untidy import untidy_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Tiny tables don't need the large memory pages that each task would otherwise clear.
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Summer time begins here within the recorded weeks. No result may depend on that.
             "spark.sql.session.timeZone": "America/New_York",
@@ -41,6 +44,12 @@ def recorded(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def untidy(spark, tmp_path_factory) -> str:
+    """A small source that is full of faults."""
+    return Source(tmp_path_factory.mktemp("untidy")).add(**untidy_tables(seed=1))
+
+
 @pytest.fixture
 def source(spark, tmp_path) -> Source:
     """A source whose tables are empty until the test fills them."""
