@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.archive.files import identify, typed_rows
-from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN, RUN_PREFIX
+from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN
 from loadlens.archive.summaries import folder_summaries, of_sequences
 from loadlens.functions.clock import floor_time, seconds
 from loadlens.operators.joins import look_up
@@ -80,17 +80,6 @@ def thin(series: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(files: DataFrame) -> DataFrame:
-    """The ``run_name`` of each namespace's newest run folder, whatever that folder holds."""
-    segments = F.split("path", "/")
-    run_name = F.get(segments, 1)
-    return (
-        files.where((F.size(segments) >= 3) & run_name.startswith(RUN_PREFIX))
-        .groupBy(segments[0].alias("namespace"))
-        .agg(F.max(run_name).alias("run_name"))
-    )
-
-
 def tradeoff_points(
     files: DataFrame, runs: DataFrame, labels: DataFrame, sequences: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens.archive import charts, comparisons, downloads, legacy, summaries
 from loadlens.archive.files import audit, of_format, typed_rows, unusable_files
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN_PREFIX, FileFormat
+from loadlens.archive.runs import latest_runs, run_contents
 from loadlens.execution import cached, materialize, together
 from loadlens.operators.slices import time_slices
 from loadlens.performance.repetitions import summarise_repetitions
@@ -28,6 +29,11 @@ def audit_result_files(spark: SparkSession, source: str) -> DataFrame:
     return audit(read_result_files(spark, source))
 
 
+def list_run_folders(spark: SparkSession, source: str) -> DataFrame:
+    """List the run folders with their start time and usable files, and mark the newest."""
+    return run_contents(read_result_files(spark, source))
+
+
 def scan_result_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read all usable results files into one typed table.
 
@@ -85,7 +91,7 @@ def report_latest_run(
     Labels come from a ``sequence_labels`` table if the source has one. Writes ``chart_points``.
     """
     files = read_result_files(spark, source)
-    runs = charts.latest_runs(files)
+    runs = latest_runs(files)
     if runs.isEmpty():
         raise FileNotFoundError(f"{source} holds no run folder NAMESPACE/{RUN_PREFIX}*")
     labels = read_optional_table(spark, source, "sequence_labels")

@@ -46,8 +46,8 @@ def of_unknown_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
 def status_board(jobs: DataFrame, polls: DataFrame, *also: Column) -> DataFrame:
     """One row per polled job, from the first poll that ends it or else from its last poll.
 
-    Only minima and maxima are taken, so repeats and order don't matter and ``polls`` may be a
-    stream. ``also`` adds aggregates over the job's polls.
+    Only minima and maxima are taken, so repeats and order don't matter. ``also`` adds aggregates
+    over the job's polls.
     """
     poll = F.struct(
         "ts",

@@ -11,7 +11,7 @@ from loadlens.collection.export import export_files, planned_files
 from loadlens.collection.live import live_rows, recomputed_live_rows
 from loadlens.collection.results import client_results, collect_results, resume_results
 from loadlens.collection.summary import split_jobs_by_plan, summarise_sequences
-from loadlens.collection.tables import BY_REPETITION, LIVE_TABLE, RESULT_TABLE
+from loadlens.collection.tables import BY_REPETITION, LIVE_TABLE
 from loadlens.execution import cached, together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.queries import poll_measures
@@ -28,8 +28,8 @@ def run_to_summary(spark: SparkSession, source: str, output: str | None = None)
     """Go from the plans to each sequence's latency and GPU utilisation: the main job.
 
     Only jobs that carry out a valid planned phase count. Writes ``accepted_phases``,
-    ``client_results``, ``live_metrics`` and ``sequence_summary``, and what it passed over as
-    ``rejected/phases`` and ``rejected/client_jobs``. A rerun replaces them all.
+    ``planned_results``, ``planned_live_metrics`` and ``sequence_summary``, and what it passed over
+    as ``rejected/phases`` and ``rejected/client_jobs``. A rerun replaces them all.
     """
     store = Output(spark, output)
     runs, plans = read_tables(spark, source, "load_runs", "run_plans")
@@ -41,8 +41,8 @@ def run_to_summary(spark: SparkSession, source: str, output: str | None = None)
         results = client_results(jobs, polls, measures, logs)
         live = live_rows(jobs, polls, roles, measures)
         stored_results, stored_live, *_ = together(
-            lambda: store.replace(RESULT_TABLE, results, BY_REPETITION),
-            lambda: store.replace(LIVE_TABLE, live, BY_REPETITION),
+            lambda: store.replace("planned_results", results, BY_REPETITION),
+            lambda: store.replace("planned_live_metrics", live, BY_REPETITION),
             lambda: store_verdicts(plans, store),
             lambda: store.set_aside("client_jobs", unplanned),
         )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_USUAL_LABELS = 6
+
 
 def label(name: str) -> Column:
     """One entry of the ``labels`` column, under its own name."""
@@ -12,9 +14,18 @@ def label(name: str) -> Column:
 
 
 def label_set() -> Column:
-    """The ``labels`` column as ``name=value,...`` sorted by name. Unlike a map, it can be a key."""
-    pairs = F.transform(
-        F.sort_array(F.map_entries("labels")),
-        lambda entry: F.when(entry.value != "", F.concat(entry.key, F.lit("="), entry.value)),
-    )
-    return F.concat_ws(",", pairs).alias("label_set")
+    """The ``labels`` column as ``name=value,...`` sorted by name. Unlike a map, it can be a key.
+
+    This is most of the work of scanning samples. Spark interprets lambdas but compiles other
+    expressions, so the first labels are spelt out and only any further ones take a lambda.
+    """
+    entries = "sort_array(map_entries(labels))"
+    first = ", ".join(_pair(f"get({entries}, {index})") for index in range(_USUAL_LABELS))
+    others = f"slice({entries}, {_USUAL_LABELS + 1}, size(labels))"
+    further = f"transform({others}, entry -> {_pair('entry')})"
+    rest = f"CASE WHEN size(labels) > {_USUAL_LABELS} THEN {further} END"
+    return F.expr(f"concat_ws(',', {first}, {rest})").alias("label_set")
+
+
+def _pair(entry: str) -> str:
+    return f"CASE WHEN {entry}.value != '' THEN concat({entry}.key, '=', {entry}.value) END"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.domain import MEASURES
@@ -14,35 +14,34 @@ SAMPLED_MEASURES = ("envoy_overhead", "gpu_util")
 SAMPLE_STATS = tuple(f"{name}_{stat}" for name in SAMPLED_MEASURES for stat in ("avg", "std"))
 
 
-def reply_readings(replies: DataFrame, *also: str) -> DataFrame:
-    """Reduce each decoded reply to one ``reading``, without a shuffle. Copies stay.
+def reply_readings(replies: DataFrame) -> DataFrame:
+    """Reduce each decoded reply's entries to one ``reading``, without a shuffle. Copies stay.
 
     GPU utilisation is the mean over the GPUs; the latencies are sums over the proxy pods. A reply
-    without a value reads null, never 0. ``also`` names further columns to keep.
+    without a value reads null, never 0.
     """
     values = F.col("values")
     is_gpu = F.col("measure") == "gpu_util"
     reading = nan_to_null(F.when(is_gpu, array_mean(values)).otherwise(array_total(values)))
-    return replies.withColumn("values", F.array_compact("entries.value")).select(
-        "job_id", *REPLY_KEY, reading.alias("reading"), *also
+    return (
+        replies.withColumn("values", F.array_compact("entries.value"))
+        .withColumn("reading", reading)
+        .drop("entries", "values")
     )
 
 
 def measures_by_poll(readings: DataFrame) -> DataFrame:
     """One row per job and poll, with a column for each measure."""
-    columns = (F.max(reading_of(name)).alias(name) for name in MEASURES)
+    columns = (
+        F.max(F.when(F.col("measure") == name, F.col("reading"))).alias(name) for name in MEASURES
+    )
     return readings.groupBy("job_id", "poll_id").agg(*columns)
 
 
-def reading_of(measure: str) -> Column:
-    """The ``reading`` if it is one of this measure, else null."""
-    return F.when(F.col("measure") == measure, F.col("reading"))
-
-
 def sample_stats(measures: DataFrame) -> DataFrame:
     """Each job's number, mean and population deviation of the non-zero values of two measures.
 
-    An infinite value leaves an infinite mean and no deviation. ``measures`` may be a stream.
+    An infinite value leaves an infinite mean and no deviation.
     """
     counts, moments = [], []
     for name in SAMPLED_MEASURES:

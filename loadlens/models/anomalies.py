@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.domain import MEASURES
+from loadlens.functions.clock import seconds_between
 from loadlens.functions.numbers import NEGLIGIBLE, is_finite
 from loadlens.operators.joins import look_up
+from loadlens.operators.sliding import DEFAULT_WINDOW
 
 FEWEST_POINTS = 30
 
@@ -22,13 +24,19 @@ _MIDDLE_80_WIDTH = 2.563
 # A very steady series is still allowed to wander by this share of its level.
 _LEAST_RELATIVE_SPREAD = 0.02
 
-_LOAD = ["mode", "running_clients", "running_servers"]
+_LOAD = ["mode", "running_clients", "running_servers", "settled"]
 _CASE = [*_LOAD, "measure"]
 
 
 def live_values(live: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One row per live row and non-null measure, with the test bed and load that it belongs to."""
-    described = look_up(live, jobs.select("job_id", "namespace", "mode"), ["job_id"])
+    """One row per live row and non-null measure, with the test bed and load that it belongs to.
+
+    A measure covers a whole window, so early in a job it still shows the load before. Such rows are
+    not yet ``settled``, and are only compared with each other.
+    """
+    settings = jobs.select("job_id", "namespace", "mode", "created_at")
+    settled = seconds_between("created_at", "ts") >= DEFAULT_WINDOW.range_s
+    described = look_up(live, settings, ["job_id"]).withColumn("settled", settled)
     context = ["poll_id", "job_id", "run_id", "ts", "namespace", *_LOAD]
     return described.unpivot(context, list(MEASURES), "measure", "value").dropna(subset="value")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.clock import seconds_between, time_block
+from loadlens.functions.clock import epoch_second, seconds_between
 
 # The cells of each grid are this many times as wide as those of the grid below.
 _GRID_RATIO = 8
@@ -61,4 +61,4 @@ def overlapping_pairs(intervals: DataFrame) -> DataFrame:
 
 
 def _cell_of(ts: str) -> Column:
-    return F.floor(time_block(ts, 1) / F.col("cell_s"))
+    return F.floor(epoch_second(ts) / F.col("cell_s"))

@@ -1,10 +1,11 @@
-"""A many-to-one join for keys that may hold most of the rows."""
+"""Joins with a hot key on one side, or a small batch on one side and a huge table on the other."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
 
@@ -22,5 +23,14 @@ def look_up(
     return _unpartitioned(_unpartitioned(rows).join(_unpartitioned(per_key), list(keys), how))
 
 
+def within_span(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose numeric ``key`` lies between the least and greatest of a batch.
+
+    Ids grow with time, so this spares a stream reading most of a stored table for every batch.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high))
+
+
 def _unpartitioned(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -49,12 +49,18 @@ class Output:
         """Replace only the partition folders that ``rows`` fall in, and return the whole table."""
         if not self.exists(name):
             return self.replace(name, rows, layout)
-        staged = self._stage(rows, layout)
-        for folder in staged.names():
-            if "=" in folder:
-                self._swap_in(staged / folder, f"{name}/{folder}")
+        self.finish_replacing(name)
+        self._swap_in(self._stage(rows, layout), f"_pending/{name}")
+        self.finish_replacing(name)
         return self.read_like(name, rows)
 
+    def finish_replacing(self, name: str) -> None:
+        """Move in the folders that a stopped :meth:`replace_folders` had written but not moved."""
+        pending = self.root / "_pending" / name
+        for folder in pending.names():
+            if "=" in folder:
+                self._swap_in(pending / folder, f"{name}/{folder}")
+
     def append_missing(
         self,
         name: str,
@@ -81,7 +87,7 @@ class Output:
         """Store ``rows`` unless an earlier attempt already did. Tells whether it wrote."""
         if self.is_complete(name):
             return False
-        self._retire(name)
+        self.retire(name)
         _write(rows, self.root / name, UNSORTED)
         return True
 
@@ -93,20 +99,21 @@ class Output:
         """Keep input that a job could not use, with its ``reason``, under ``rejected/``."""
         self.replace(f"rejected/{name}", rows)
 
+    def retire(self, name: str) -> None:
+        """Move a table or one of its folders, if it exists, to ``_replaced/``."""
+        if self.exists(name):
+            edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            (self.root / name).move_to(self.root / "_replaced" / name / edition)
+
     def _stage(self, rows: DataFrame, layout: Layout) -> Location:
         staged = self.root / "_staged" / uuid.uuid4().hex
         _write(rows, staged, layout)
         return staged
 
     def _swap_in(self, staged: Location, name: str) -> None:
-        self._retire(name)
+        self.retire(name)
         staged.move_to(self.root / name)
 
-    def _retire(self, name: str) -> None:
-        if self.exists(name):
-            edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            (self.root / name).move_to(self.root / "_replaced" / name / edition)
-
 
 def _write(rows: DataFrame, target: Location, layout: Layout, mode: str = "errorifexists") -> None:
     layout.arrange(rows).write.mode(mode).partitionBy(*layout.partition_by).parquet(target.path)

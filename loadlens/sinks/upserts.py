@@ -41,6 +41,10 @@ class UpsertTable:
             return False
         self._write(output, changes, version, _CHANGES)
         if len(folders) >= self.snapshot_every:
+            # What the previous snapshot made needless goes now, when no reader still wants it.
+            for folder in (output.root / self.name).names():
+                if folder < folders[-1]:
+                    output.retire(f"{self.name}/{folder}")
             self._write(output, self.read(output), version, _SNAPSHOT)
         return True
 

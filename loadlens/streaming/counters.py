@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadlens.functions.clock import seconds, time_block
+from loadlens.functions.clock import epoch_second, seconds, time_block
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow, sliding_increase
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.history import History
 from loadlens.streaming.writers import for_each_batch
-from loadlens.timeseries.samples import SERIES, deliveries, is_counter
+from loadlens.timeseries.samples import SERIES, is_counter, samples
 
 INCREASES = UpsertTable("counter_increases", key=(*SERIES, "window_end"))
 
@@ -26,18 +26,17 @@ def follow_increases(
     history = History("counter_samples", max(_DAY_SECONDS, window.range_s), reach=window.range_s)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        stored = history.add(output, batch, time_block("ts", 1), batch_no)
+        stored = history.add(output, samples(batch), epoch_second("ts"), batch_no)
         has_new = F.bool_or("is_new").alias("is_new")
-        samples = (
+        merged = (
             _near_new_samples(stored, window.range_s)
             .groupBy(*SERIES, "ts")
             .agg(F.max("value").alias("value"), has_new)
         )
-        windows = sliding_increase(samples, SERIES, {"increase": "value"}, window, also=[has_new])
+        windows = sliding_increase(merged, SERIES, {"increase": "value"}, window, also=[has_new])
         INCREASES.apply(output, windows.where("is_new").drop("is_new"), batch_no)
 
-    counters = deliveries(scraped.where(is_counter())).select(*SERIES, "ts", "value")
-    return [for_each_batch(counters, INCREASES.name, output, revise)]
+    return [for_each_batch(scraped.where(is_counter()), INCREASES.name, output, revise)]
 
 
 def _near_new_samples(stored: DataFrame, range_s: int) -> DataFrame:

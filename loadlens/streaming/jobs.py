@@ -9,40 +9,54 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadlens.cluster.status import of_unknown_jobs, status_board
 from loadlens.collection.tables import BY_REPETITION, runs_between
 from loadlens.domain import CONFIGURATION, REPETITION_KEY
-from loadlens.execution import cached
-from loadlens.measures.polls import SAMPLED_MEASURES, reading_of, reply_readings, sample_stats
-from loadlens.measures.replies import REPLY_KEY, decode_replies, rejected_replies
-from loadlens.operators.joins import look_up
+from loadlens.execution import together
+from loadlens.measures.polls import measures_by_poll, reply_readings, sample_stats
+from loadlens.measures.replies import decode_replies, rejected_replies
+from loadlens.operators.joins import look_up, within_span
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
-from loadlens.streaming.writers import for_each_batch, set_aside, upsert_updates
+from loadlens.streaming.history import History, touched
+from loadlens.streaming.writers import for_each_batch
 
 JOB_BOARD = UpsertTable("job_board", key=("job_id",))
 JOB_STATS = UpsertTable("job_stats", key=("job_id",))
 REPORT_TABLE = "client_reports"
 
+_TELLING_POLLS = History("telling_polls", folder_width=1_000_000)
+_READINGS = History("reply_readings", folder_width=1_000_000)
+
 
 def follow_status(jobs: DataFrame, polls: DataFrame, output: Output) -> list[DataStreamWriter]:
-    """Keep :data:`JOB_BOARD` current. The state is two polls per job."""
-    return [
-        upsert_updates(status_board(jobs, polls), JOB_BOARD, output),
-        set_aside(of_unknown_jobs(polls, jobs), "job_board_polls", output),
-    ]
+    """Keep :data:`JOB_BOARD` current by judging each job with a new poll again."""
+
+    def revise(batch: DataFrame, batch_no: int) -> None:
+        history = _TELLING_POLLS.add(output, _telling_polls(batch), F.col("job_id"), batch_no)
+        launched = within_span(jobs, history, "job_id")
+        board = status_board(launched, touched(history, "job_id"))
+        strays = of_unknown_jobs(batch, launched)
+        together(
+            lambda: JOB_BOARD.apply(output, board, batch_no),
+            lambda: output.append_batch("rejected/job_board_polls", strays, batch_no),
+        )
+
+    return [for_each_batch(polls, JOB_BOARD.name, output, revise)]
 
 
 def follow_statistics(responses: DataFrame, output: Output) -> list[DataStreamWriter]:
-    """Keep :data:`JOB_STATS` current. The state is each reply's key and each job's moments."""
-    replies = decode_replies(responses)
-    samples = (
-        reply_readings(replies)
-        .dropDuplicates(list(REPLY_KEY))
-        .select("job_id", *(reading_of(name).alias(name) for name in SAMPLED_MEASURES))
-    )
-    return [
-        upsert_updates(sample_stats(samples), JOB_STATS, output),
-        set_aside(rejected_replies(replies), "job_stats_responses", output),
-    ]
+    """Keep :data:`JOB_STATS` current. Each reply is parsed once and kept as a single number."""
+
+    def revise(batch: DataFrame, batch_no: int) -> None:
+        history = _READINGS.add(output, batch, F.col("job_id"), batch_no)
+        stats = sample_stats(measures_by_poll(touched(history, "job_id")))
+        rejected = rejected_replies(history.where("is_new"))
+        together(
+            lambda: JOB_STATS.apply(output, stats, batch_no),
+            lambda: output.append_batch("rejected/job_stats_responses", rejected, batch_no),
+        )
+
+    readings = reply_readings(decode_replies(responses))
+    return [for_each_batch(readings, JOB_STATS.name, output, revise)]
 
 
 def described_reports(jobs: DataFrame, logs: DataFrame) -> DataFrame:
@@ -57,12 +71,23 @@ def follow_reports(jobs: DataFrame, logs: DataFrame, output: Output) -> list[Dat
     The table itself tells which logs were seen before, so the stream needs no state.
     """
 
-    def append(batch: DataFrame, _batch_no: int) -> None:
-        with cached(described_reports(jobs, batch)) as rows:
-            runs = rows.agg(F.zeroifnull(F.min("run_id")), F.zeroifnull(F.max("run_id"))).first()
-            output.append_missing(REPORT_TABLE, rows, LOG_KEY, BY_REPETITION, runs_between(*runs))
+    def append(batch: DataFrame, batch_no: int) -> None:
+        launched = within_span(jobs, batch, "job_id")
+        runs = launched.agg(F.zeroifnull(F.min("run_id")), F.zeroifnull(F.max("run_id"))).first()
+        rows, among = described_reports(launched, batch), runs_between(*runs)
+        strays = of_unknown_jobs(batch.drop("log_text"), launched)
+        together(
+            lambda: output.append_missing(REPORT_TABLE, rows, LOG_KEY, BY_REPETITION, among),
+            lambda: output.append_batch("rejected/client_report_logs", strays, batch_no),
+        )
+
+    return [for_each_batch(logs, REPORT_TABLE, output, append)]
 
-    return [
-        for_each_batch(logs, REPORT_TABLE, output, append),
-        set_aside(of_unknown_jobs(logs, jobs), "client_report_logs", output),
-    ]
+
+def _telling_polls(polls: DataFrame) -> DataFrame:
+    """Of a job's polls with the same counts, only the first and the last can ever decide."""
+    moment = F.struct("ts", "poll_id")
+    ends = polls.groupBy("job_id", "succeeded", "failed").agg(
+        F.array(F.min(moment), F.max(moment)).alias("ends")
+    )
+    return ends.select("job_id", "succeeded", "failed", F.inline("ends"))

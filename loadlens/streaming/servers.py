@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.pods import server_sightings
 from loadlens.functions.clock import time_block
-from loadlens.operators.joins import look_up
+from loadlens.operators.joins import look_up, within_span
 from loadlens.operators.ordered import with_previous
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
@@ -29,15 +29,16 @@ def follow_server_changes(
     Only the listings with new pods are counted again, and only those and their successors are
     judged again.
     """
-    placed = look_up(polls.distinct(), jobs, ["job_id"]).select("poll_id", "run_id", "ts")
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         sightings = _SIGHTINGS.add(output, server_sightings(batch), F.col("poll_id"), batch_no)
+        polled = within_span(polls, sightings, "poll_id")
+        placed = look_up(polled.distinct(), within_span(jobs, polled, "job_id"), ["job_id"])
         recounted = (
             touched(sightings, "poll_id")
             .groupBy("poll_id")
             .agg(F.count_distinct("server").cast("int").alias("servers"))
-            .join(placed, "poll_id")
+            .join(placed.select("poll_id", "run_id", "ts"), "poll_id")
         )
         counts = touched(_COUNTS.add(output, recounted, F.col("run_id"), batch_no), "run_id")
         SERVER_CHANGES.apply(output, _revised_changes(counts), batch_no)

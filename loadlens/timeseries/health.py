@@ -25,7 +25,8 @@ _ARRIVAL_BLOCK_SECONDS = 60
 def series_catalogue(scraped: DataFrame, long_gap_s: int = 30) -> DataFrame:
     """One row per series, even one that never had a usable value."""
     value = finite("value")
-    times = scraped.groupBy("namespace", "metric", label_set(), "ts").agg(
+    labelled = scraped.select("*", label_set())
+    times = labelled.groupBy(*SERIES, "ts").agg(
         F.count("*").alias("delivered"),
         F.count(value).alias("usable"),
         F.min(value).alias("lowest"),

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Tiny tables don't need the large memory pages that each task would otherwise clear.
             "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Summer time begins here within the recorded weeks. No result may depend on that.
             "spark.sql.session.timeZone": "America/New_York",

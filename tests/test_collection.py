@@ -57,8 +57,9 @@ def test_the_main_job_summarises_valid_phases_and_reruns_cleanly(spark, recordin
             "repetitions avg_latency_ms_mean gpu_util_percent_mean",
             [(2, 1.5, 30.0)],
         )
-        assert_rows(output.read("client_results"), "job_id", [(1,), (1,), (2,)])
-        assert_rows(output.read("live_metrics"), "poll_id running_clients", [(1, 1), (2, 0)])
+        assert_rows(output.read("planned_results"), "job_id", [(1,), (1,), (2,)])
+        live = output.read("planned_live_metrics")
+        assert_rows(live, "poll_id running_clients", [(1, 1), (2, 0)])
         assert_rows(output.read("rejected/phases"), "mode", [("typo",)])
         assert_rows(
             output.read("rejected/client_jobs"),

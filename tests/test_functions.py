@@ -72,6 +72,14 @@ def test_label_sets_sort_by_name_and_skip_absent_labels(spark):
     assert described == [("Z=x,y,a=1,a-b=2", None), ("", None)]
 
 
+def test_label_sets_of_any_size_are_whole(spark):
+    sizes = range(1, 20)
+    labels = [({f"k{n:02d}": str(n) for n in reversed(range(size))},) for size in sizes]
+    rows = spark.createDataFrame(labels, "labels map<string, string>")
+    expected = [(",".join(f"k{n:02d}={n}" for n in range(size)),) for size in sizes]
+    assert rows.select(label_set()).collect() == expected
+
+
 def test_magnitude_blocks_never_decrease(spark):
     values = [-1e308, -5.0, -1e-300, 0.0, 1e-300, 1.0, 1.01, 1e308]
     rows = spark.createDataFrame([(value,) for value in values], "value double")

@@ -244,13 +244,13 @@ def test_rare_profiles_get_their_own_clusters(spark, source, rare_queues):
     assert {cluster for _, cluster in pairs} == set(range(min(4, len(pairs))))
 
 
-def test_a_value_is_judged_by_its_load_and_test_bed(spark, source):
-    def readings(job_id, clients, latencies):
+def test_a_value_is_judged_by_its_load_test_bed_and_job_age(spark, source):
+    def readings(job_id, clients, latencies, start_s=30):
         for n, latency in enumerate(latencies):
             poll_id = 1000 * job_id + n
             pods = [client(poll_id, f"c{k}", job_id) for k in range(clients)]
             answer = reply(poll_id, "total_latency", str(latency), job_id=job_id)
-            yield poll(poll_id, 5 * n, job_id), pods, answer
+            yield poll(poll_id, start_s + n / 2, job_id), pods, answer
 
     usual = np.linspace(9, 11, 40)
     polls, listings, replies = zip(
@@ -258,9 +258,10 @@ def test_a_value_is_judged_by_its_load_and_test_bed(spark, source):
         *readings(2, 2, [10, *usual * 5]),
         *readings(3, 1, usual * 5),
         *readings(4, 1, [50, 10]),
+        *readings(5, 1, usual * 5, start_s=0),
     )
     path = source.add(
-        client_jobs=[job(1), job(2), job(3, namespace="slow"), job(4, namespace="new")],
+        client_jobs=[job(1), job(2), job(3, namespace="slow"), job(4, namespace="new"), job(5)],
         job_polls=polls,
         pod_snapshots=itertools.chain(*listings),
         metric_responses=replies,

@@ -13,7 +13,7 @@ from loadlens.execution import materialize
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.text_files import write_csv_files
 from loadlens.sinks.upserts import UpsertTable
-from loadlens.storage import scratch_location
+from loadlens.storage import Location, scratch_location
 from tests.comparing import rows_of
 
 BY_PARITY = Layout(folder=("parity", "id % 2"), sort_by=("id",))
@@ -42,6 +42,22 @@ def test_only_the_written_folders_are_replaced(spark, output):
     assert rows_of(stored) == [(1,), (3,), (6,)]
 
 
+def test_a_stop_between_two_moves_is_made_good(spark, output, monkeypatch):
+    move = Location.move_to
+
+    def stop_before_second_folder(folder, target):
+        if folder.path.endswith("_pending/numbers/parity=1"):
+            raise KeyboardInterrupt
+        move(folder, target)
+
+    output.replace_folders("numbers", spark.range(2), BY_PARITY)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", stop_before_second_folder)
+        output.replace_folders("numbers", spark.range(10, 12), BY_PARITY)
+    output.finish_replacing("numbers")
+    assert rows_of(output.read("numbers"), "id") == [(10,), (11,)]
+
+
 def test_appending_adds_only_missing_keys(spark, output):
     output.append_missing("numbers", spark.range(2), ["id"], BY_PARITY)
     stored = output.append_missing("numbers", spark.range(1, 4), ["id"], BY_PARITY)
@@ -76,6 +92,11 @@ def test_a_snapshot_spares_reading_earlier_changes(spark, output):
     folders = {Path(file).parent.name for file in stored.inputFiles()}
     assert folders == {"0000000002-snapshot", "0000000003-changes"}
 
+    table.apply(output, changes(spark, (2, "b", True)))
+    assert rows_of(table.read(output)) == [(3, "c")]
+    assert rows_of(stored) == [(2, "b"), (3, "c")]
+    assert (output.root / "board").names()[0] == "0000000002-snapshot"
+
 
 def test_text_files_cannot_leave_their_folder(spark, output):
     lines = spark.createDataFrame([("../escaped.csv", "x\n")], "file string, line string")
