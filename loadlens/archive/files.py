@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,7 @@ _PATH = rf"\A([^/]+)/([^/]+)/([^/]+)/({_STEMS})(0|[1-9]\d{{0,8}})\.csv\z"
 
 def identify(files: DataFrame) -> DataFrame:
     """Add the ``kind``, folder and ``repetition`` that ``path`` states; nulls for stray files."""
-
-    def part(group: int) -> Column:
-        return F.get(F.regexp_extract_all("path", F.lit(_PATH), group), 0)
-
-    kinds = F.create_map(*(F.lit(text) for f in FORMATS for text in (f.stem, f.kind)))
-    return files.withColumns(
-        {
-            "kind": F.coalesce(kinds[part(4)], F.lit(OTHER)),
-            **{name: part(group) for group, name in enumerate(FOLDER, start=1)},
-            "repetition": part(5).cast("int"),
-        }
-    )
+    return files.withColumns(_identity())
 
 
 def of_format(files: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -105,3 +96,18 @@ def field_values(file_format: FileFormat, name: str) -> Column:
     texts = F.transform("lines", lambda line: F.get(F.split(line, ","), position))
     values = F.transform(texts, lambda text: read_field(text, data_type))
     return F.when(F.col("kind") == file_format.kind, values)
+
+
+@functools.cache
+def _identity() -> dict[str, Column]:
+    """Built once, because a job identifies files at several of its steps."""
+
+    def part(group: int) -> Column:
+        return F.get(F.regexp_extract_all("path", F.lit(_PATH), group), 0)
+
+    kinds = F.create_map(*(F.lit(text) for f in FORMATS for text in (f.stem, f.kind)))
+    return {
+        "kind": F.coalesce(kinds[part(4)], F.lit(OTHER)),
+        **{name: part(group) for group, name in enumerate(FOLDER, start=1)},
+        "repetition": part(5).cast("int"),
+    }

@@ -11,7 +11,7 @@ from loadlens.domain import CONFIGURATION, PHASE_KEY, REPETITION_KEY
 from loadlens.execution import cached, together
 from loadlens.measures.polls import SAMPLE_STATS, measures_by_poll, reply_readings, sample_stats
 from loadlens.measures.replies import decode_replies, rejected_replies
-from loadlens.operators.joins import look_up
+from loadlens.operators.joins import key_span, look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 
@@ -56,10 +56,19 @@ def collect_results(
 def resume_results(
     jobs: DataFrame, polls: DataFrame, responses: DataFrame, logs: DataFrame, output: Output
 ) -> DataFrame:
-    """Complete a stopped collection, and tell per repetition what was kept and what was added."""
+    """Complete a stopped collection, and tell per repetition what was kept and what was added.
+
+    The remaining work is found from keys alone; only that stretch of logs and replies is parsed.
+    """
     # A reader keeps to the files that it found when it was made, so this stays the earlier state.
-    earlier = output.read_like(RESULT_TABLE, jobs.select(*REPETITION_KEY))
-    stored = collect_results(jobs, polls, responses, logs, output)
+    logged = look_up(logs.select(*LOG_KEY), finished_jobs(jobs, polls), ["job_id"])
+    earlier = output.read_like(RESULT_TABLE, logged.select(*LOG_KEY, *REPETITION_KEY))
+    to_do = key_span(logged.join(earlier, list(LOG_KEY), "left_anti"), "job_id")
+
+    measures = measures_by_poll(reply_readings(decode_replies(responses.where(to_do))))
+    results = client_results(jobs.where(to_do), polls.where(to_do), measures, logs.where(to_do))
+    stored = output.append_missing(RESULT_TABLE, results, LOG_KEY, BY_REPETITION, among=to_do)
+
     kept = earlier.groupBy(*REPETITION_KEY).agg(F.count("*").alias("kept"))
     return (
         stored.groupBy(*REPETITION_KEY)

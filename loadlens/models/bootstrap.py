@@ -32,18 +32,18 @@ def mean_intervals(
     shards = _shards(performance, jobs_per_shard)
     draw = F.pandas_udf(_resampled_sums, "array<double>")
     sums = draw("latencies", "offset", "jobs", F.xxhash64(*CONFIGURATION), F.lit(resamples))
-    described = [*CONFIGURATION, "jobs", "latency_ms", "fastest", "slowest"]
+    described = [F.max(name).alias(name) for name in ("jobs", "latency_ms", "fastest", "slowest")]
     tail = int(resamples * (1 - confidence) / 2)
 
     def within_data(value: Column) -> Column:
         return F.least(F.greatest(value, "fastest"), "slowest")
 
     return (
-        shards.select(*described, F.posexplode_outer(sums).alias("resample", "total"))
-        .groupBy(*described, "resample")
-        .agg((F.sum("total") / F.col("jobs")).alias("mean"))
-        .groupBy(*described)
-        .agg(F.sort_array(F.collect_list("mean")).alias("means"))
+        shards.select("*", F.posexplode_outer(sums).alias("resample", "total"))
+        .groupBy(*CONFIGURATION, "resample")
+        .agg(*described, (F.sum("total") / F.max("jobs")).alias("mean"))
+        .groupBy(*CONFIGURATION)
+        .agg(*described, F.sort_array(F.collect_list("mean")).alias("means"))
         .select(
             *CONFIGURATION,
             "jobs",

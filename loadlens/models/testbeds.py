@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadlens.domain import CONFIGURATION
 from loadlens.execution import materialize
+from loadlens.operators.joins import look_up
 
 # The equations of this many configurations fit in 8 MB.
 DIRECT_LIMIT = 1000
@@ -40,13 +41,14 @@ def two_way_effects(performance: DataFrame, direct_limit: int = DIRECT_LIMIT) ->
     few = cells.select("configuration").distinct().limit(direct_limit + 1).toArrow()
     solved = _solve_directly(cells, few) if len(few) <= direct_limit else _solve_iteratively(cells)
 
-    known = cells.join(solved, "configuration")
+    known = look_up(cells, solved, ["configuration"])
     residual = _mean_over_jobs(F.col("log_ms") - F.col("effect"))
     factor = F.exp(F.col("namespace_effect") - F.col("group_level"))
     typical = F.exp(F.col("effect") + F.col("group_level"))
+    by_namespace = known.groupBy("namespace").agg(residual.alias("namespace_effect"))
     return (
-        known.join(known.groupBy("namespace").agg(residual.alias("namespace_effect")), "namespace")
-        .join(known.groupBy("group").agg(residual.alias("group_level")), "group")
+        look_up(known, by_namespace, ["namespace"])
+        .transform(look_up, known.groupBy("group").agg(residual.alias("group_level")), ["group"])
         .select(
             "namespace",
             "configuration.*",
@@ -126,7 +128,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     )
     error, all_jobs = state.agg(F.sum(residual * residual / jobs), F.sum(jobs)).first()
     while error > all_jobs * _TOLERANCE**2:
-        pushed = cells.join(state.select("configuration", direction), "configuration")
+        pushed = look_up(cells, state.select("configuration", direction), ["configuration"])
         responses = _deviations(pushed, "direction").drop("jobs")
         state = materialize(state.join(responses, "configuration"))
         step = error / state.agg(F.sum(direction * response)).first()[0]
@@ -143,7 +145,7 @@ def _deviations(cells: DataFrame, value: str) -> DataFrame:
     means = cells.groupBy("namespace").agg(_mean_over_jobs(F.col(value)).alias("mean"))
     deviation = F.sum(F.col("jobs") * (F.col(value) - F.col("mean")))
     return (
-        cells.join(means, "namespace")
+        look_up(cells, means, ["namespace"])
         .groupBy("configuration")
         .agg(F.sum("jobs").alias("jobs"), deviation.alias("deviation"))
     )
@@ -155,12 +157,12 @@ def _linked_groups(cells: DataFrame) -> DataFrame:
     groups = links.select("configuration", F.col("configuration").alias("group")).distinct()
     while True:
         seen = materialize(
-            links.join(groups, "configuration")
+            look_up(links, groups, ["configuration"])
             .groupBy("namespace")
             .agg(F.min("group").alias("group"), F.max("group").alias("other"))
         )
         groups = (
-            links.join(seen, "namespace")
+            look_up(links, seen, ["namespace"])
             .groupBy("configuration")
             .agg(F.min("group").alias("group"))
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
@@ -23,13 +23,13 @@ def look_up(
     return _unpartitioned(_unpartitioned(rows).join(_unpartitioned(per_key), list(keys), how))
 
 
-def within_span(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose numeric ``key`` lies between the least and greatest of a batch.
+def key_span(batch: DataFrame, key: str) -> Column:
+    """A filter for the values from the least to the greatest numeric ``key`` of a batch.
 
-    Ids grow with time, so this spares a stream reading most of a stored table for every batch.
+    Ids grow with time, so this spares reading most of a table that is joined with the batch.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(low, high))
+    return F.col(key).between(low, high)
 
 
 def _unpartitioned(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+from loadlens.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -81,7 +83,7 @@ def scratch_location(spark: SparkSession) -> Location:
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file:{_local_scratch().name}"
     return Location(spark, shared) / f"loadlens-{uuid.uuid4().hex}"

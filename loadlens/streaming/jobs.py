@@ -12,7 +12,7 @@ from loadlens.domain import CONFIGURATION, REPETITION_KEY
 from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings, sample_stats
 from loadlens.measures.replies import decode_replies, rejected_replies
-from loadlens.operators.joins import look_up, within_span
+from loadlens.operators.joins import key_span, look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
@@ -32,7 +32,7 @@ def follow_status(jobs: DataFrame, polls: DataFrame, output: Output) -> list[Dat
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         history = _TELLING_POLLS.add(output, _telling_polls(batch), F.col("job_id"), batch_no)
-        launched = within_span(jobs, history, "job_id")
+        launched = jobs.where(key_span(history, "job_id"))
         board = status_board(launched, touched(history, "job_id"))
         strays = of_unknown_jobs(batch, launched)
         together(
@@ -72,7 +72,7 @@ def follow_reports(jobs: DataFrame, logs: DataFrame, output: Output) -> list[Dat
     """
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        launched = within_span(jobs, batch, "job_id")
+        launched = jobs.where(key_span(batch, "job_id"))
         runs = launched.agg(F.zeroifnull(F.min("run_id")), F.zeroifnull(F.max("run_id"))).first()
         rows, among = described_reports(launched, batch), runs_between(*runs)
         strays = of_unknown_jobs(batch.drop("log_text"), launched)

@@ -13,7 +13,7 @@ from loadlens.collection.live import live_rows, running_only
 from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.replies import decode_replies, rejected_replies
-from loadlens.operators.joins import within_span
+from loadlens.operators.joins import key_span
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.history import History, touched
@@ -48,7 +48,7 @@ def follow_live_rows(
             known.where(F.col("piece") == kind).select(*rows.columns)
             for kind, rows in kinds.items()
         )
-        launched = within_span(jobs, history, "job_id")
+        launched = jobs.where(key_span(history, "job_id"))
         rebuilt = live_rows(launched, polled, roles, measures_by_poll(readings))
         rejected = rejected_replies(history.where("is_new"))
         together(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.pods import server_sightings
 from loadlens.functions.clock import time_block
-from loadlens.operators.joins import look_up, within_span
+from loadlens.operators.joins import key_span, look_up
 from loadlens.operators.ordered import with_previous
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
@@ -32,8 +32,8 @@ def follow_server_changes(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         sightings = _SIGHTINGS.add(output, server_sightings(batch), F.col("poll_id"), batch_no)
-        polled = within_span(polls, sightings, "poll_id")
-        placed = look_up(polled.distinct(), within_span(jobs, polled, "job_id"), ["job_id"])
+        polled = polls.where(key_span(sightings, "poll_id"))
+        placed = look_up(polled.distinct(), jobs.where(key_span(polled, "job_id")), ["job_id"])
         recounted = (
             touched(sightings, "poll_id")
             .groupBy("poll_id")
