@@ -41,7 +41,7 @@ def mean_intervals(
     return (
         shards.select("*", F.posexplode_outer(sums).alias("resample", "total"))
         .groupBy(*CONFIGURATION, "resample")
-        .agg(*described, (F.sum("total") / F.max("jobs")).alias("mean"))
+        .agg(*described, (_exact_sum("total").cast("double") / F.max("jobs")).alias("mean"))
         .groupBy(*CONFIGURATION)
         .agg(*described, F.sort_array(F.collect_list("mean")).alias("means"))
         .select(
@@ -68,10 +68,11 @@ def _shards(performance: DataFrame, jobs_per_shard: int) -> DataFrame:
     # The windows see one narrow row per shard; the latencies join them afterwards.
     group = Window.partitionBy(*CONFIGURATION).orderBy("shard")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum(_exact_sum("latency_ms")).over(whole_group)
     places = by_shard.agg(
         (F.sum(F.count("*")).over(group) - F.count("*")).alias("offset"),
         F.max("jobs").alias("jobs"),
-        (F.sum(F.sum("latency_ms")).over(whole_group) / F.max("jobs")).alias("latency_ms"),
+        (total.cast("double") / F.max("jobs")).alias("latency_ms"),
         F.min(F.min("latency_ms")).over(whole_group).alias("fastest"),
         F.max(F.max("latency_ms")).over(whole_group).alias("slowest"),
     )
@@ -79,6 +80,11 @@ def _shards(performance: DataFrame, jobs_per_shard: int) -> DataFrame:
     return values.join(places, [*CONFIGURATION, "shard"])
 
 
+def _exact_sum(name: str) -> Column:
+    """Unlike a sum of doubles, this doesn't depend on the order of the rows."""
+    return F.sum(F.col(name).cast("decimal(38,15)"))
+
+
 def _resampled_sums(
     latencies: pd.Series, offset: pd.Series, jobs: pd.Series, seed: pd.Series, resamples: pd.Series
 ) -> pd.Series:

@@ -19,7 +19,7 @@ def expand_plan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def validate_plans(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Judge each planned phase before it costs GPU time.
+    """Check each planned phase before it costs GPU time.
 
     Writes ``accepted_phases`` and ``rejected/phases``.
     """

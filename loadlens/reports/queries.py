@@ -30,7 +30,7 @@ def extract_custom_patterns(
 
 
 def report_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Count each run's complete, partial and blank logs, to judge how far to trust it."""
+    """Count each run's complete, partial and blank logs, to tell how far to trust it."""
     figures = log_figures(read_pod_logs(spark, source))
     return run_log_counts(read_table(spark, source, "client_jobs"), figures)
 

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.storage import Location, scratch_location
 
+# Some clusters turn the marker file off, but here it tells whole writes from broken ones.
+_SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Output:
     """Tables under ``path``, or in a new scratch folder. Each table takes one writer at a time."""
@@ -93,6 +96,8 @@ class Output:
 
     def append_batch(self, name: str, rows: DataFrame, batch_no: int) -> bool:
         """Add a stream's batch to a table as its own partition, once. Tells whether it wrote."""
+        if self.exists(f"{name}/batch={batch_no + 1}"):
+            raise ValueError(f"{self.root / name} is ahead of its stream's checkpoint")
         return self.write_once(f"{name}/batch={batch_no}", rows)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
@@ -116,4 +121,5 @@ class Output:
 
 
 def _write(rows: DataFrame, target: Location, layout: Layout, mode: str = "errorifexists") -> None:
-    layout.arrange(rows).write.mode(mode).partitionBy(*layout.partition_by).parquet(target.path)
+    writer = layout.arrange(rows).write.option(_SUCCESS_MARKER_OPTION, "true")
+    writer.parquet(target.path, mode=mode, partitionBy=list(layout.partition_by))

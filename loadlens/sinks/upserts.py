@@ -31,14 +31,16 @@ class UpsertTable:
     def apply(self, output: Output, changes: DataFrame, version: int | None = None) -> bool:
         """Store at most one change per key, as ``version`` or else as the next version.
 
-        Applying a version again does nothing and returns false.
+        Applying the newest version again does nothing and returns false.
         """
         folders = self._current_folders(output)
         newest = _version_of(folders[0]) if folders else -1
         if version is None:
             version = newest + 1
-        elif version <= newest:
+        elif version == newest:
             return False
+        elif version < newest:
+            raise ValueError(f"{output.root / self.name} is ahead of its stream's checkpoint")
         self._write(output, changes, version, _CHANGES)
         if len(folders) >= self.snapshot_every:
             # What the previous snapshot made needless goes now, when no reader still wants it.

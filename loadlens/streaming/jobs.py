@@ -16,6 +16,7 @@ from loadlens.operators.joins import key_span, look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
+from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
@@ -27,12 +28,12 @@ _TELLING_POLLS = History("telling_polls", folder_width=1_000_000)
 _READINGS = History("reply_readings", folder_width=1_000_000)
 
 
-def follow_status(jobs: DataFrame, polls: DataFrame, output: Output) -> list[DataStreamWriter]:
+def follow_status(jobs: CurrentTable, polls: DataFrame, output: Output) -> list[DataStreamWriter]:
     """Keep :data:`JOB_BOARD` current by judging each job with a new poll again."""
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         history = _TELLING_POLLS.add(output, _telling_polls(batch), F.col("job_id"), batch_no)
-        launched = jobs.where(key_span(history, "job_id"))
+        launched = jobs().where(key_span(history, "job_id"))
         board = status_board(launched, touched(history, "job_id"))
         strays = of_unknown_jobs(batch, launched)
         together(
@@ -65,14 +66,14 @@ def described_reports(jobs: DataFrame, logs: DataFrame) -> DataFrame:
     return known.select(*LOG_KEY, *REPETITION_KEY, *CONFIGURATION, *FIGURES)
 
 
-def follow_reports(jobs: DataFrame, logs: DataFrame, output: Output) -> list[DataStreamWriter]:
+def follow_reports(jobs: CurrentTable, logs: DataFrame, output: Output) -> list[DataStreamWriter]:
     """Append each new log's figures to :data:`REPORT_TABLE`.
 
     The table itself tells which logs were seen before, so the stream needs no state.
     """
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        launched = jobs.where(key_span(batch, "job_id"))
+        launched = jobs().where(key_span(batch, "job_id"))
         runs = launched.agg(F.zeroifnull(F.min("run_id")), F.zeroifnull(F.max("run_id"))).first()
         rows, among = described_reports(launched, batch), runs_between(*runs)
         strays = of_unknown_jobs(batch.drop("log_text"), launched)

@@ -16,6 +16,7 @@ from loadlens.measures.replies import decode_replies, rejected_replies
 from loadlens.operators.joins import key_span
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
+from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
@@ -25,7 +26,7 @@ _PIECES = History("poll_pieces", folder_width=10_000_000)
 
 
 def follow_live_rows(
-    jobs: DataFrame, polls: DataFrame, snapshots: DataFrame, responses: DataFrame, output: Output
+    jobs: CurrentTable, polls: DataFrame, snapshots: DataFrame, responses: DataFrame, output: Output
 ) -> list[DataStreamWriter]:
     """Keep :data:`LIVE_ROWS` current by rebuilding the row of each poll that got a new piece.
 
@@ -48,7 +49,7 @@ def follow_live_rows(
             known.where(F.col("piece") == kind).select(*rows.columns)
             for kind, rows in kinds.items()
         )
-        launched = jobs.where(key_span(history, "job_id"))
+        launched = jobs().where(key_span(history, "job_id"))
         rebuilt = live_rows(launched, polled, roles, measures_by_poll(readings))
         rejected = rejected_replies(history.where("is_new"))
         together(

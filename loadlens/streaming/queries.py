@@ -49,7 +49,7 @@ def stream_client_reports(
     feed = Feed(spark, source, output, inbox, every_s)
     launched, logs = feed.table("client_jobs"), feed.stream("pod_logs")
     feed.run(jobs.follow_reports(launched, logs, feed.output))
-    return feed.output.read_like(jobs.REPORT_TABLE, jobs.described_reports(launched, logs))
+    return feed.output.read_like(jobs.REPORT_TABLE, jobs.described_reports(launched(), logs))
 
 
 def stream_live_metrics(

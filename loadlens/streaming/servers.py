@@ -12,6 +12,7 @@ from loadlens.operators.joins import key_span, look_up
 from loadlens.operators.ordered import with_previous
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
+from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
@@ -22,7 +23,7 @@ _COUNTS = History("server_counts", folder_width=100_000)
 
 
 def follow_server_changes(
-    jobs: DataFrame, polls: DataFrame, snapshots: DataFrame, output: Output
+    jobs: CurrentTable, polls: CurrentTable, snapshots: DataFrame, output: Output
 ) -> list[DataStreamWriter]:
     """Keep :data:`SERVER_CHANGES` current.
 
@@ -32,8 +33,8 @@ def follow_server_changes(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         sightings = _SIGHTINGS.add(output, server_sightings(batch), F.col("poll_id"), batch_no)
-        polled = polls.where(key_span(sightings, "poll_id"))
-        placed = look_up(polled.distinct(), jobs.where(key_span(polled, "job_id")), ["job_id"])
+        polled = polls().where(key_span(sightings, "poll_id"))
+        placed = look_up(polled.distinct(), jobs().where(key_span(polled, "job_id")), ["job_id"])
         recounted = (
             touched(sightings, "poll_id")
             .groupBy("poll_id")

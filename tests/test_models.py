@@ -49,7 +49,7 @@ def test_bootstrap_ends_match_the_exact_resampling_distribution(spark, jobs_per_
     assert intervals[1][4:] == (0.1, 0.1, 0.1)
 
     shuffled = mean_intervals(jobs.repartition(3), jobs_per_shard=jobs_per_shard)
-    assert_rows(shuffled, "", intervals)
+    assert rows_of(shuffled) == intervals
 
 
 def test_shards_share_out_exactly_all_draws():

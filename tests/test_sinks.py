@@ -71,6 +71,8 @@ def test_upserts_insert_replace_and_withdraw(spark, output):
     assert rows_of(table.read(output)) == [(1, None), (3, "c"), (4, "d")]
     assert not table.apply(output, changes(spark, (9, "repeat", False)), version=1)
     assert table.read(output).count() == 3
+    with pytest.raises(ValueError, match="ahead"):
+        table.apply(output, changes(spark, (9, "from a lost checkpoint", False)), version=0)
 
 
 def test_a_half_written_version_is_invisible_and_written_again(spark, output):

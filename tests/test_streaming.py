@@ -11,6 +11,7 @@ from loadlens.catalog import jobs_of
 from loadlens.crosscheck import sql_for
 from loadlens.streaming import closed_windows, queries
 from loadlens.streaming.feed import ARRIVAL_TIME, Feed, run_writers
+from loadlens.streaming.jobs import JOB_BOARD, follow_status
 from loadlens.streaming.writers import for_each_batch
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.recordings import (
@@ -151,6 +152,16 @@ def test_a_finished_replay_is_not_repeated(spark, source, output):
         assert len((output.root / "job_board").names()) == 3
 
 
+def test_a_running_stream_learns_of_new_jobs(spark, source, inbox, output):
+    feed = Feed(spark, source.path, output.root.path, inbox.path)
+    writers = follow_status(feed.table("client_jobs"), feed.stream("job_polls"), output)
+    for job_id in (1, 2):
+        source.add(client_jobs=[job(job_id)])
+        inbox.add(job_polls=[poll(job_id, 5, job_id, succeeded=1)])
+        feed.run(writers)
+    assert_rows(JOB_BOARD.read(output), "job_id status", [(1, "succeeded"), (2, "succeeded")])
+
+
 def test_a_failing_writer_stops_its_companions(spark, source, inbox, output):
     def fail(_batch, _batch_no):
         raise RuntimeError("sink is down")
