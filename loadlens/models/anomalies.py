@@ -52,7 +52,7 @@ def learn_baselines(values: DataFrame) -> DataFrame:
         .groupingSets([["namespace", *_CASE], _CASE], "namespace", *_CASE)
         .agg(
             F.count("*").alias("points"),
-            F.percentile_approx("value", [0.1, 0.5, 0.9]).alias("quantiles"),
+            F.percentile_approx("value", [0.1, 0.5, 0.9], 1000).alias("quantiles"),
         )
         .where(F.col("points") >= FEWEST_POINTS)
         .select("namespace", *_CASE, "points", middle.alias("expected"), spread.alias("spread"))

@@ -74,7 +74,7 @@ def counter_step(before: Column, after: Column) -> Column:
 
 def array_increase(readings: Column) -> Column:
     """A counter's growth over an array of its readings in order of time."""
-    steps = F.transform(readings, lambda now, index: counter_step(F.get(readings, index - 1), now))
+    steps = F.zip_with(readings, F.slice(readings, 2, F.size(readings)), counter_step)
     return array_total(F.array_compact(steps))
 
 

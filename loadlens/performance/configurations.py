@@ -45,8 +45,8 @@ def time_shares(jobs: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(jobs: DataFrame, reports: DataFrame) -> DataFrame:
-    """Percentiles of the clients' average latencies, within 0.01 percent in rank."""
-    estimates = F.percentile_approx("avg_latency_us", [p / 100 for p in _PERCENTILES], 10_000)
+    """Percentiles of the clients' average latencies, within 0.1 percent in rank."""
+    estimates = F.percentile_approx("avg_latency_us", [p / 100 for p in _PERCENTILES], 1000)
     return (
         look_up(reports, jobs, ["job_id"])
         .groupBy(*CONFIGURATION)

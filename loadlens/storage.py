@@ -30,42 +30,43 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._hadoop_path)
 
     def file_size(self) -> int | None:
         """The size in bytes of a file; ``None`` for a folder."""
-        status = self._file_system().getFileStatus(self._hadoop_path())
+        status = self._file_system.getFileStatus(self._hadoop_path)
         return status.getLen() if status.isFile() else None
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        return self._file_system().makeQualified(self._hadoop_path()).toString()
+        return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._hadoop_path())
+        entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         if not self.exists():
-            self._file_system().mkdirs(self._hadoop_path())
+            self._file_system.mkdirs(self._hadoop_path)
 
     def move_to(self, target: Location) -> None:
         """Rename this to ``target``, which must not exist yet."""
         if target.exists():
             raise FileExistsError(f"cannot move {self} onto {target}")
-        file_system, destination = self._file_system(), target._hadoop_path()
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(self._hadoop_path(), destination):
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    @functools.cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @functools.cached_property
     def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
