@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,12 @@ def untidy(spark, tmp_path_factory) -> str:
     return Source(tmp_path_factory.mktemp("untidy")).add(**untidy_tables(seed=1))
 
 
+@pytest.fixture(params=["recorded", "untidy"])
+def either(request) -> str:
+    """The realistic source and the untidy one in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source(spark, tmp_path) -> Source:
     """A source whose tables are empty until the test fills them."""
@@ -60,3 +67,27 @@ def source(spark, tmp_path) -> Source:
 @pytest.fixture
 def output(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes, name):
+    """Call ``check(name)`` for this case of a test that is parametrised by ``name``.
+
+    Small jobs leave most cores idle, so the first case runs all selected cases, a few at a time.
+    Each case then reports its own outcome.
+    """
+
+    def report(check) -> None:
+        if (request.function, name) not in outcomes:
+            cases = (item for item in request.session.items if item.function is request.function)
+            with ThreadPoolExecutor(4) as pool:
+                for each in (case.callspec.params["name"] for case in cases):
+                    outcomes[request.function, each] = pool.submit(check, each)
+        outcomes[request.function, name].result()
+
+    return report

@@ -8,5 +8,8 @@ from loadlens.catalog import all_jobs
 
 
 @pytest.mark.parametrize("name", sorted(all_jobs().keys() - {"report_latest_run"}))
-def test_no_rows(spark, source, name):
-    assert all_jobs()[name](spark, source.path).collect() == []
+def test_no_rows(spark, source, side_by_side):
+    def check(name):
+        assert all_jobs()[name](spark, source.path).collect() == []
+
+    side_by_side(check)

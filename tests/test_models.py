@@ -66,14 +66,12 @@ def test_an_exact_saturation_curve_is_recovered(spark):
     assert_rows(saturation_curves(performance(spark, jobs)), "", [("bed", 4, 10, 4, 2.5, 0)])
 
 
-@pytest.mark.parametrize("recording", ["recorded", "untidy"])
-def test_no_knee_on_a_fine_grid_fits_better(spark, recording, request):
-    path = request.getfixturevalue(recording)
-    jobs = run_sql(path, sql_for("job_performance")).to_pandas()
+def test_no_knee_on_a_fine_grid_fits_better(spark, either):
+    jobs = run_sql(either, sql_for("job_performance")).to_pandas()
     jobs = jobs[(jobs["mode"] == "bare") & (jobs.n_clients > 0) & (jobs.n_servers > 0)]
     jobs = jobs.assign(load=jobs.n_clients / jobs.n_servers)
     beds = {name: group for name, group in jobs.groupby("namespace") if group.load.nunique() >= 3}
-    curves = queries.fit_saturation_curve(spark, path).collect()
+    curves = queries.fit_saturation_curve(spark, either).collect()
     assert {curve.namespace for curve in curves} == beds.keys() and beds
     for curve in curves:
         x, y = beds[curve.namespace][["load", "latency_ms"]].to_numpy().T
@@ -140,12 +138,10 @@ def test_a_long_level_series_is_cut_in_about_linear_time():
     assert time.process_time() - started < 30
 
 
-@pytest.mark.parametrize("recording", ["recorded", "untidy"])
-def test_segments_cover_each_file_at_least_cost(spark, recording, request):
-    path = request.getfixturevalue(recording)
-    lines = run_sql(path, sql_for("scan_live_rows")).to_pandas().sort_values("line_no")
+def test_segments_cover_each_file_at_least_cost(spark, either):
+    lines = run_sql(either, sql_for("scan_live_rows")).to_pandas().sort_values("line_no")
     files = dict(list(lines[lines.total_latency > 0].groupby(FILE)))
-    segments = queries.latency_change_points(spark, path).toPandas().sort_values("first_line")
+    segments = queries.latency_change_points(spark, either).toPandas().sort_values("first_line")
     assert segments.groupby(FILE).ngroups == len(files) > 0
     for key, found in segments.groupby(FILE):
         numbers, latencies = files[key][["line_no", "total_latency"]].to_numpy().T

@@ -54,10 +54,10 @@ def test_fleets_are_compared_under_the_same_load(spark, source):
     assert_rows(queries.smallest_sufficient_fleet(spark, path, 10), fleet, [(3, 0, None, None)])
 
 
-def test_estimated_percentiles_are_values_of_the_right_rank(spark, recorded):
-    reports = run_sql(recorded, sql_for("job_reports")).to_pandas()
+def test_estimated_percentiles_are_values_of_the_right_rank(spark, either):
+    reports = run_sql(either, sql_for("job_reports")).to_pandas()
     exact = dict(list(reports.groupby(["mode", "n_clients", "n_servers"]).avg_latency_us))
-    estimates = queries.approx_latency_percentiles(spark, recorded).collect()
+    estimates = queries.approx_latency_percentiles(spark, either).collect()
     assert {row[:3]: row.reports for row in estimates} == {k: len(v) for k, v in exact.items()}
     for row in estimates:
         values = exact[row[:3]].to_numpy()

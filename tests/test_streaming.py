@@ -43,31 +43,35 @@ def deliver(spark, source, inbox, output):
     return lambda job, **rows: job(spark, source.path, output.root.path, inbox.add(**rows))
 
 
-def forget_last_commit(output) -> None:
+def forget_last_commit(output: Path) -> None:
     """Leave things as after a crash between writing a batch and recording that it is done."""
-    for commits in Path(output.root.path).glob("_checkpoints/*/commits"):
+    for commits in output.glob("_checkpoints/*/commits"):
         last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", jobs_of("streaming"))
-def test_scrambled_batches_and_a_crash_change_nothing(source, output, deliver, name):
+def test_scrambled_batches_and_a_crash_change_nothing(spark, source, tmp_path, side_by_side):
     tables = untidy_tables(seed=2)
     source.add(**tables)
-    if name in NEED_ARRIVAL_ORDER:
-        tables["metric_samples"].sort(key=lambda row: row["received_at"])
-
-    for third in range(3):
-        batch = {
-            table: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
-            for table, rows in tables.items()
-            if table in ARRIVAL_TIME
-        }
-        stored = deliver(jobs_of("streaming")[name], **batch)
-        if third == 1:
-            forget_last_commit(output)
-    assert_matches_sql(stored, source.path, sql_for(name))
+
+    def check(name):
+        streams = {table: list(tables[table]) for table in ARRIVAL_TIME}
+        if name in NEED_ARRIVAL_ORDER:
+            streams["metric_samples"].sort(key=lambda row: row["received_at"])
+        inbox, output = Source(tmp_path / name / "inbox"), tmp_path / name / "output"
+        for third in range(3):
+            batch = {
+                table: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
+                for table, rows in streams.items()
+            }
+            stored = jobs_of("streaming")[name](spark, source.path, str(output), inbox.add(**batch))
+            if third == 1:
+                forget_last_commit(output)
+        assert_matches_sql(stored, source.path, sql_for(name))
+
+    side_by_side(check)
 
 
 def test_a_late_listing_disproves_a_change(source, deliver):

@@ -150,10 +150,10 @@ def test_sketched_percentiles_are_within_a_percent_in_rank(spark):
     assert np.cbrt(estimates) == pytest.approx([0.1, 0.5, 0.9], abs=0.01)
 
 
-def test_recorded_percentiles_are_within_a_percent_in_rank(spark, recorded):
+def test_stored_sketches_are_within_a_percent_in_rank(spark, either):
     gauges = "SELECT namespace, value FROM clean_samples WHERE metric = 'nv_gpu_utilization'"
-    exact = dict(list(run_sql(recorded, standalone(gauges)).to_pandas().groupby("namespace").value))
-    estimates = queries.approx_gpu_percentiles(spark, recorded).collect()
+    exact = dict(list(run_sql(either, standalone(gauges)).to_pandas().groupby("namespace").value))
+    estimates = queries.approx_gpu_percentiles(spark, either).collect()
     assert {row[:2] for row in estimates} == {(name, len(group)) for name, group in exact.items()}
     for row in estimates:
         for level, estimate in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
