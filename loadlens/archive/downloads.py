@@ -1,50 +1,51 @@
-"""A store of the newest copy of every downloaded file."""
+"""A store of the newest copy of every downloaded file.
+
+The time of each path's first copy is a table of its own. An older copy that arrives late changes
+only that, so a merge never has to read or rewrite stored content.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.archive.files import latest_copies
+from loadlens.execution import together
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 
 CURRENT_FILES = UpsertTable("current_files", key=("path",))
+FIRST_COPIES = UpsertTable("first_copies", key=("path",))
 
 
 def merge_copies(copies: DataFrame, output: Output) -> None:
-    """Merge one batch of downloaded copies into the store, in any order and any number of times.
-
-    Only paths that the batch changes are written. A copy older than the stored one can move
-    ``first_copied_at`` but never the content.
-    """
-    candidates = copies.select(
-        "path",
-        "copied_at",
-        F.col("copied_at").alias("first_copied_at"),
-        "content",
-        F.lit(False).alias("is_stored"),
+    """Merge one batch of downloaded copies into the store, in any order and any number of times."""
+    copied_at, stored_at = F.col("copied_at"), F.col("stored_at")
+    earliest = copies.groupBy("path").agg(F.min(copied_at).alias("copied_at"))
+    together(
+        lambda: _store_winners(CURRENT_FILES, latest_copies(copies), copied_at > stored_at, output),
+        lambda: _store_winners(FIRST_COPIES, earliest, copied_at < stored_at, output),
     )
-    if CURRENT_FILES.exists(output):
-        stored = CURRENT_FILES.read(output, keys=copies.select("path").distinct())
-        candidates = candidates.unionByName(stored.withColumn("is_stored", F.lit(True)))
-
-    span = F.struct("first_copied_at", "copied_at")
-    merged = candidates.groupBy("path").agg(
-        F.max("copied_at").alias("copied_at"),
-        F.min("first_copied_at").alias("first_copied_at"),
-        F.max_by("content", "copied_at").alias("content"),
-        F.max(F.when(F.col("is_stored"), span)).alias("stored_span"),
-    )
-    changed = merged.where(~span.eqNullSafe(F.col("stored_span"))).drop("stored_span")
-    CURRENT_FILES.apply(output, changed)
 
 
-def inventory(stored: DataFrame) -> DataFrame:
-    """The stored files with the size and digest of their content in place of it."""
-    return stored.select(
+def inventory(output: Output) -> DataFrame:
+    """The stored files, with the size and digest of their content in place of it."""
+    described = CURRENT_FILES.read(output).select(
         "path",
         "copied_at",
-        "first_copied_at",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
     )
+    first = FIRST_COPIES.read(output).withColumnRenamed("copied_at", "first_copied_at")
+    return described.join(first, "path", "left").select(
+        "path", "copied_at", "first_copied_at", "size_bytes", "sha256"
+    )
+
+
+def _store_winners(table: UpsertTable, rows: DataFrame, wins: Column, output: Output) -> None:
+    """Store the rows whose path is new, or that win against the time stored for it."""
+    if table.exists(output):
+        stored = table.read(output).select("path", F.col("copied_at").alias("stored_at"))
+        compared = rows.join(stored, "path", "left")
+        rows = compared.where(F.isnull("stored_at") | wins).drop("stored_at")
+    table.apply(output, rows)

@@ -157,13 +157,13 @@ def merge_downloaded_results(
 ) -> DataFrame:
     """Merge downloads, batch by batch, into a store of each file's newest copy, and list it.
 
-    Updates ``current_files``.
+    Updates ``current_files`` and ``first_copies``.
     """
     copies, store = read_result_files(spark, source), Output(spark, output)
     batches, batch_no = time_slices(copies, "copied_at")
     for batch in range(batches):
         downloads.merge_copies(copies.where(batch_no == batch), store)
-    return downloads.inventory(downloads.CURRENT_FILES.read(store))
+    return downloads.inventory(store)
 
 
 def _positional_pairs(spark: SparkSession, source: str) -> DataFrame:

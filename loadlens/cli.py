@@ -32,6 +32,11 @@ _OPTION_HELP = {
     "output": "folder for the job's tables (default: a new folder in spark.checkpoint.dir)",
     "inbox": "folder in which new input lands (default: replay the source)",
     "every_s": "keep running, with a batch every so many seconds",
+    "release": "the release label of the proxies under test (default: %(default)s)",
+    "range_s": "seconds that a window covers (default: %(default)s)",
+    "step_s": "seconds from one window to the next (default: %(default)s)",
+    "sequences": "the sequences to include",
+    "patterns": "regular expressions whose first group captures a number",
 }
 
 

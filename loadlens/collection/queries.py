@@ -73,12 +73,13 @@ def collect_live_metrics(spark: SparkSession, source: str, output: str | None =
     """
     store = Output(spark, output)
     jobs, polls, roles = _jobs_polls_and_roles(spark, source)
-    with cached(decode_replies(read_table(spark, source, "metric_responses"))) as replies:
-        live = live_rows(jobs, polls, roles, measures_by_poll(reply_readings(replies)))
+    responses = read_table(spark, source, "metric_responses")
+    with cached(reply_readings(decode_replies(responses))) as readings:
+        live = live_rows(jobs, polls, roles, measures_by_poll(readings))
         stored, *_ = together(
             lambda: store.append_missing(LIVE_TABLE, live, ["poll_id"], BY_REPETITION),
             lambda: store.set_aside("job_polls", of_unknown_jobs(polls, jobs)),
-            lambda: store.set_aside("metric_responses", rejected_replies(replies)),
+            lambda: store.set_aside("metric_responses", rejected_replies(readings)),
         )
     return stored
 

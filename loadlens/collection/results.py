@@ -43,12 +43,12 @@ def collect_results(
     jobs: DataFrame, polls: DataFrame, responses: DataFrame, logs: DataFrame, output: Output
 ) -> DataFrame:
     """Append the client results that the store lacks, and return all that it then holds."""
-    with cached(decode_replies(responses)) as replies:
-        results = client_results(jobs, polls, measures_by_poll(reply_readings(replies)), logs)
+    with cached(reply_readings(decode_replies(responses))) as readings:
+        results = client_results(jobs, polls, measures_by_poll(readings), logs)
         stored, *_ = together(
             lambda: output.append_missing(RESULT_TABLE, results, LOG_KEY, BY_REPETITION),
             lambda: output.set_aside("pod_logs", uncollected_logs(jobs, polls, logs)),
-            lambda: output.set_aside("metric_responses", rejected_replies(replies)),
+            lambda: output.set_aside("metric_responses", rejected_replies(readings)),
         )
     return stored
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +39,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in_defaults(spark)
+    return spark
+
+
+@contextmanager
+def borrowed_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for the time being, the SQL settings that a caller's own session leaves open."""
+    filled = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
     defaults = dict(SQL_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -53,15 +53,13 @@ class UpsertTable:
     def exists(self, output: Output) -> bool:
         return bool(self._current_folders(output))
 
-    def read(self, output: Output, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only those that match one of its rows."""
+    def read(self, output: Output) -> DataFrame:
+        """The current rows. Filters on the key reach the files."""
         paths = [(output.root / self.name / name).path for name in self._current_folders(output)]
         if not paths:
             raise FileNotFoundError(f"nothing has been stored in {output.root / self.name} yet")
         versions = output.spark.read.parquet(*paths)
         columns = [name for name in versions.columns if name not in ("_version", WITHDRAWN)]
-        if keys is not None:
-            versions = versions.join(keys, keys.columns, "left_semi")
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         return (
             versions.withColumn("_age", F.row_number().over(newest_first))

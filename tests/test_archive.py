@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadlens.archive import queries
-from loadlens.archive.downloads import CURRENT_FILES, merge_copies
+from loadlens.archive.downloads import CURRENT_FILES, inventory, merge_copies
 from loadlens.crosscheck import sql_for
 from loadlens.sources.schemas import SCHEMAS
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
@@ -129,9 +129,10 @@ def test_late_and_replayed_downloads_replace_no_content(spark, output):
     ]
     for batch in [*batches, batches[0]]:
         merge_copies(spark.createDataFrame(batch, SCHEMAS["result_files"]), output)
+    assert_rows(CURRENT_FILES.read(output), "path content", [("a", None), ("b", "stays")])
     assert_rows(
-        CURRENT_FILES.read(output),
-        "path first_copied_at copied_at content",
-        [("a", at(1), at(9), None), ("b", at(5), at(5), "stays")],
+        inventory(output),
+        "path first_copied_at copied_at size_bytes",
+        [("a", at(1), at(9), None), ("b", at(5), at(5), 5)],
     )
     assert output.read("current_files/0000000003-changes").isEmpty()

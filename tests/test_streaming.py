@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from loadlens.catalog import jobs_of
 from loadlens.crosscheck import sql_for
 from loadlens.streaming import closed_windows, queries
-from loadlens.streaming.feed import ARRIVAL_TIME, Feed, run_writers
+from loadlens.streaming.feed import ARRIVAL_TIME, Feed
 from loadlens.streaming.jobs import JOB_BOARD, follow_status
 from loadlens.streaming.writers import for_each_batch
 from tests.comparing import assert_matches_sql, assert_rows
@@ -124,7 +124,7 @@ def test_any_timely_row_closes_windows_and_empties_the_state(spark, source, inbo
     assert take(sample("other", 60, None), gauge(900, 0.1, delay=-1)) == 0
     assert output.read("gpu_windows").count() == 6
 
-    run_writers([rejects], availableNow=True)
+    feed.run([rejects])
     assert_rows(output.read("rejected/gpu_samples"), "reason", [("early",), ("late",)])
 
 
@@ -166,6 +166,13 @@ def test_a_running_stream_learns_of_new_jobs(spark, source, inbox, output):
     assert_rows(JOB_BOARD.read(output), "job_id status", [(1, "succeeded"), (2, "succeeded")])
 
 
+def test_a_callers_session_keeps_its_settings(spark, source):
+    session = spark.newSession()
+    before = session.conf.getAll
+    queries.stream_job_completion(session, source.path)
+    assert session.conf.getAll == before
+
+
 def test_a_failing_writer_stops_its_companions(spark, source, inbox, output):
     def fail(_batch, _batch_no):
         raise RuntimeError("sink is down")
