@@ -1,27 +1,31 @@
 """Text files with exact names, written by the executors.
 
 Spark's own writers choose the file names, and renaming millions of files afterwards would be
-serial work.
+serial work. So lines are first dealt out by range, and each task sorts its share into one *spool*
+in the shared folder. A file is then joined up from its pieces of the spools. However large it is,
+the only work left to a single task is moving its bytes.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import itertools
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from operator import attrgetter
+from functools import partial
+from operator import attrgetter, itemgetter
 
 import pandas as pd
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from loadlens.execution import shuffle_tasks
-from loadlens.storage import Location, task_file_system
+from loadlens.storage import Location, scratch_location, task_file_system
 
-_LONGEST_FIELD = 2**31 - 1
+_PIECE = "file string, spool string, start bigint, length bigint"
+_FILES_PER_BATCH = 1000
+_BUFFER_BYTES = 1 << 16
 
 
 def write_csv_files(lines: DataFrame, root: Location, order: Sequence[str]) -> DataFrame:
@@ -31,41 +35,78 @@ def write_csv_files(lines: DataFrame, root: Location, order: Sequence[str]) -> D
     of CSV ``records`` found on reading it back. A file is streamed, never held in memory, and
     appears whole under its name, so a task that runs twice does no harm.
     """
-    address = root.qualified()
-
-    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, base = task_file_system(address)
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        written = (
-            (file, _write_file(file_system, _below(base, file), (row.line for row in group)))
-            for file, group in itertools.groupby(rows, attrgetter("file"))
-        )
-        while chunk := list(itertools.islice(written, 1000)):
-            yield pd.DataFrame(chunk, columns=["file", "records"])
-
+    spools, tasks = scratch_location(root.spark).qualified(), shuffle_tasks(root.spark)
     return (
-        lines.repartition(shuffle_tasks(root.spark), "file")
+        lines.repartitionByRange(tasks, "file", *order)
         .sortWithinPartitions("file", *order)
         .select("file", "line")
-        .mapInPandas(write_partition, "file string, records bigint")
+        .mapInPandas(partial(_spool_lines, spools), _PIECE)
+        .repartition(tasks, "file")
+        .sortWithinPartitions("file", "spool", "start")
+        .mapInPandas(partial(_join_pieces, spools, root.qualified()), "file string, records bigint")
     )
 
 
+def _spool_lines(spools: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Write a task's lines to a spool of its own, and tell where each file's pieces lie in it."""
+    file_system, folder = task_file_system(spools)
+    # Names sort like the ranges, and a second attempt never touches the spool of the first.
+    spool = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(f"{folder}/{spool}", buffer_size=_BUFFER_BYTES) as stream:
+        for batch in batches:
+            pieces = []
+            for file, rows in itertools.groupby(zip(batch.file, batch.line), itemgetter(0)):
+                text = "".join(line for _, line in rows).encode()
+                pieces.append((file, spool, stream.tell(), len(text)))
+                stream.write(text)
+            yield pd.DataFrame(pieces, columns=["file", "spool", "start", "length"])
+
+
+def _join_pieces(spools: str, root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    spool_system, spool_folder = task_file_system(spools)
+    file_system, base = task_file_system(root)
+
+    def join(file: str, pieces: Iterable[tuple]) -> tuple[str, int]:
+        path = _below(base, file)
+        _write_file(file_system, path, _read_pieces(spool_system, spool_folder, pieces))
+        return file, _count_records(file_system, path)
+
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    written = itertools.starmap(join, itertools.groupby(rows, attrgetter("file")))
+    while chunk := list(itertools.islice(written, _FILES_PER_BATCH)):
+        yield pd.DataFrame(chunk, columns=["file", "records"])
+
+
 def _below(base: str, file: str) -> str:
     if {"", ".", ".."} & set(file.split("/")):
         raise ValueError(f"{file!r} does not lie below the output folder")
     return f"{base}/{file}"
 
 
-def _write_file(file_system: FileSystem, path: str, lines: Iterable[str]) -> int:
+def _read_pieces(file_system: FileSystem, folder: str, pieces: Iterable[tuple]) -> Iterator[bytes]:
+    for spool, its_pieces in itertools.groupby(pieces, attrgetter("spool")):
+        with file_system.open_input_file(f"{folder}/{spool}") as spooled:
+            for piece in its_pieces:
+                yield spooled.read_at(piece.length, piece.start)
+
+
+def _write_file(file_system: FileSystem, path: str, chunks: Iterable[bytes]) -> None:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-        for line in lines:
-            stream.write(line.encode())
+    with file_system.open_output_stream(draft) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
     file_system.move(draft, path)
 
-    csv.field_size_limit(_LONGEST_FIELD)
-    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8", newline="") as text:
-        return sum(1 for _ in csv.reader(text))
+
+def _count_records(file_system: FileSystem, path: str) -> int:
+    """A record ends at each line feed outside quotes."""
+    records, quotes = 0, 0
+    with file_system.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(_BUFFER_BYTES):
+            stretches = chunk.split(b'"')
+            records += sum(stretch.count(b"\n") for stretch in stretches[quotes % 2 :: 2])
+            quotes += len(stretches) - 1
+    return records

@@ -100,6 +100,17 @@ def test_a_snapshot_spares_reading_earlier_changes(spark, output):
     assert (output.root / "board").names()[0] == "0000000002-snapshot"
 
 
+def test_a_large_text_file_is_joined_up_in_order_from_many_tasks(spark, output):
+    file = F.when(F.col("id") % 10_000 == 0, "a/small.csv").otherwise("b/large.csv")
+    line = F.format_string('%d,"ü\n""quoted""\n"\r\n', "id")
+    lines = spark.range(100_000).select("id", file.alias("file"), line.alias("line"))
+    written = write_csv_files(lines.repartition(5), output.root, order=["id"])
+
+    assert rows_of(written) == [("a/small.csv", 10), ("b/large.csv", 99_990)]
+    expected = "".join(f'{n},"ü\n""quoted""\n"\r\n' for n in range(100_000) if n % 10_000)
+    assert Path(output.root.path, "b/large.csv").read_bytes() == expected.encode()
+
+
 def test_text_files_cannot_leave_their_folder(spark, output):
     lines = spark.createDataFrame([("../escaped.csv", "x\n")], "file string, line string")
     with pytest.raises(PySparkException, match="does not lie below"):
