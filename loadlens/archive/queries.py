@@ -14,7 +14,7 @@ from loadlens.archive.files import audit, of_format, typed_rows, unusable_files
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN_PREFIX, FileFormat
 from loadlens.archive.runs import latest_runs, run_contents
 from loadlens.execution import cached, materialize, together
-from loadlens.operators.slices import time_slices
+from loadlens.operators.slices import each_slice
 from loadlens.performance.repetitions import summarise_repetitions
 from loadlens.plans.names import STANDARD_SEQUENCES
 from loadlens.sinks.layout import Layout
@@ -159,10 +159,9 @@ def merge_downloaded_results(
 
     Updates ``current_files`` and ``first_copies``.
     """
-    copies, store = read_result_files(spark, source), Output(spark, output)
-    batches, batch_no = time_slices(copies, "copied_at")
-    for batch in range(batches):
-        downloads.merge_copies(copies.where(batch_no == batch), store)
+    store = Output(spark, output)
+    for copies in each_slice(read_result_files(spark, source), "copied_at"):
+        downloads.merge_copies(copies, store)
     return downloads.inventory(store)
 
 

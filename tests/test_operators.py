@@ -15,7 +15,7 @@ from loadlens.operators.intervals import overlapping_pairs
 from loadlens.operators.joins import look_up
 from loadlens.operators.ranks import nearest_rank, values_at_ranks
 from loadlens.operators.skyline import mark_unbeaten
-from loadlens.operators.slices import time_slices
+from loadlens.operators.slices import each_slice, time_slices
 from loadlens.operators.sliding import SlidingWindow, sliding_increase
 from tests.comparing import assert_rows, rows_of
 from tests.recordings import START, at
@@ -162,6 +162,12 @@ def test_time_slices_follow_each_other(points):
     assert all(130 < span[3] < 145 for span in spans) and spans[0][1] < START
 
 
+def test_many_slices_are_filed_apart_and_hold_every_row_once(points):
+    slices = list(each_slice(points, "ts", rows_per_task=10))
+    assert len(slices) == 6 and all("slice=" in file for file in slices[0].inputFiles())
+    assert sorted(row for rows in slices for row in rows_of(rows)) == rows_of(points)
+
+
 def test_a_hot_key_is_split_between_aggregations_by_that_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
