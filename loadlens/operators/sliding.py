@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import epoch_second, from_epoch_second
-from loadlens.functions.numbers import array_total
 
 # A block spans this many window lengths, so about one row in twenty lies in two blocks.
 _RANGES_PER_BLOCK = 20
@@ -59,6 +59,10 @@ class SlidingWindow:
         lengths = (self.range_s, self.step_s, -self.range_s % self.step_s)
         return F.window(event_time, *(f"{length} seconds" for length in lengths))
 
+    def pane_in_stream(self, event_time: str) -> Column:
+        """Like :meth:`in_stream`, for the equal stretches of time that no window's edge cuts."""
+        return F.window(event_time, f"{math.gcd(self.range_s, self.step_s)} seconds")
+
     @property
     def _block_size(self) -> int:
         return _RANGES_PER_BLOCK * self.range_s // self.step_s
@@ -72,12 +76,6 @@ def counter_step(before: Column, after: Column) -> Column:
     return F.when(after < before, after).otherwise(after - before)
 
 
-def array_increase(readings: Column) -> Column:
-    """A counter's growth over an array of its readings in order of time."""
-    steps = F.zip_with(readings, F.slice(readings, 2, F.size(readings)), counter_step)
-    return array_total(F.array_compact(steps))
-
-
 def sliding_increase(
     readings: DataFrame,
     keys: Sequence[str],

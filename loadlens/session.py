@@ -25,6 +25,14 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# On a cluster a stream's state may outgrow the heap, so it is kept where it can spill to disk.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
@@ -58,6 +66,8 @@ def _fill_in_defaults(spark: SparkSession) -> list[str]:
     defaults = dict(SQL_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults.update(CLUSTER_DEFAULTS)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

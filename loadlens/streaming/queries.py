@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.streaming import closed_windows, counters, folders, jobs, live, servers
 from loadlens.streaming.feed import Feed
+from loadlens.timeseries.proxy import DEFAULT_RELEASE
 
 
 def stream_job_completion(
@@ -99,10 +101,12 @@ def stream_increase(
     output: str | None = None,
     inbox: str | None = None,
     every_s: int | None = None,
+    range_s: int = DEFAULT_WINDOW.range_s,
+    step_s: int = DEFAULT_WINDOW.step_s,
 ) -> DataFrame:
     """Publish counter increases at once, and correct them when late samples come."""
-    feed = Feed(spark, source, output, inbox, every_s)
-    feed.run(counters.follow_increases(feed.stream("metric_samples"), feed.output))
+    feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
+    feed.run(counters.follow_increases(feed.stream("metric_samples"), feed.output, window))
     return counters.INCREASES.read(feed.output)
 
 
@@ -112,10 +116,15 @@ def stream_overhead(
     output: str | None = None,
     inbox: str | None = None,
     every_s: int | None = None,
+    release: str = DEFAULT_RELEASE,
+    range_s: int = DEFAULT_WINDOW.range_s,
+    step_s: int = DEFAULT_WINDOW.step_s,
+    patience_s: int = closed_windows.PATIENCE_SECONDS,
 ) -> DataFrame:
-    """Publish each window's proxy overhead for good, 30 seconds after the window ends."""
-    feed = Feed(spark, source, output, inbox, every_s)
-    feed.run(closed_windows.follow_overhead(feed.stream("metric_samples"), feed.output))
+    """Publish each window's proxy overhead for good, ``patience_s`` after the window ends."""
+    feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
+    scraped = feed.stream("metric_samples")
+    feed.run(closed_windows.follow_overhead(scraped, feed.output, release, window, patience_s))
     return feed.output.read(closed_windows.OVERHEAD_TABLE).drop("batch")
 
 
@@ -125,8 +134,12 @@ def stream_gpu_util(
     output: str | None = None,
     inbox: str | None = None,
     every_s: int | None = None,
+    range_s: int = DEFAULT_WINDOW.range_s,
+    step_s: int = DEFAULT_WINDOW.step_s,
+    patience_s: int = closed_windows.PATIENCE_SECONDS,
 ) -> DataFrame:
-    """Publish each window's GPU utilisation for good, 30 seconds after the window ends."""
-    feed = Feed(spark, source, output, inbox, every_s)
-    feed.run(closed_windows.follow_utilisation(feed.stream("metric_samples"), feed.output))
+    """Publish each window's GPU utilisation for good, ``patience_s`` after the window ends."""
+    feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
+    scraped = feed.stream("metric_samples")
+    feed.run(closed_windows.follow_utilisation(scraped, feed.output, window, patience_s))
     return feed.output.read(closed_windows.GPU_TABLE).drop("batch")

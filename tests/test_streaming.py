@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from loadlens.catalog import jobs_of
 from loadlens.crosscheck import sql_for
+from loadlens.session import CLUSTER_DEFAULTS
 from loadlens.streaming import closed_windows, queries
 from loadlens.streaming.feed import ARRIVAL_TIME, Feed
 from loadlens.streaming.jobs import JOB_BOARD, follow_status
 from loadlens.streaming.writers import for_each_batch
-from tests.comparing import assert_matches_sql, assert_rows
+from loadlens.timeseries.queries import window_gpu_util, window_overhead
+from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows, rows_of
 from tests.recordings import (
     Source,
     at,
@@ -26,6 +28,7 @@ from tests.recordings import (
     results_file,
     sample,
     servers,
+    twins,
 )
 from tests.untidy import untidy_tables
 
@@ -117,7 +120,7 @@ def test_any_timely_row_closes_windows_and_empties_the_state(spark, source, inbo
         inbox.add(metric_samples=rows)
         query = windows.trigger(availableNow=True).start()
         query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal
+        return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
 
     assert take(gauge(0, 0.5), gauge(1, 0.9, delay=30.5), sample("other", 39.999, None)) == 5
     assert_rows(output.read("gpu_windows"), "window_end gpu_util", [(at(5), 0.5)])
@@ -128,6 +131,26 @@ def test_any_timely_row_closes_windows_and_empties_the_state(spark, source, inbo
     assert_rows(output.read("rejected/gpu_samples"), "reason", [("early",), ("late",)])
 
 
+@pytest.mark.parametrize(
+    ("stream", "batch"),
+    [(queries.stream_overhead, window_overhead), (queries.stream_gpu_util, window_gpu_util)],
+)
+def test_uneven_windows_and_conflicting_deliveries_with_state_on_disk(spark, source, stream, batch):
+    rows = [sample("closes_all_windows", 100, None)]
+    for second in range(0, 24, 2):
+        for value in range(second % 10 + 1):
+            rows += [gauge(second, value / 10), *twins("down", second, 7.0 * value, second)]
+            rows += twins("up", second, value, second)
+    path = source.add(metric_samples=rows)
+
+    session = spark.newSession()
+    for name, value in {**CLUSTER_DEFAULTS, "spark.sql.shuffle.partitions": "2"}.items():
+        session.conf.set(name, value)
+    streamed = rows_of(stream(session, path, range_s=7, step_s=3, patience_s=1))
+    assert len(streamed) > 5
+    assert_same_rows(streamed, rows_of(batch(spark, path, range_s=7, step_s=3)))
+
+
 @pytest.mark.parametrize(
     ("name", "table", "reason"),
     [
