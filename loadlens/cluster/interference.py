@@ -7,28 +7,13 @@ from pyspark.sql import functions as F
 
 from loadlens.cluster.pods import JOB_LABEL, RUNNING
 from loadlens.functions.clock import seconds_between
-from loadlens.operators.intervals import overlapping_pairs
+from loadlens.operators.intervals import overlap_counts, overlapping_pairs
 from loadlens.operators.joins import look_up
 
 
 def job_overlaps(jobs: DataFrame, polls: DataFrame) -> DataFrame:
-    """Pairs of jobs from different runs that were under way in one namespace at the same time.
-
-    A job lasts from its creation to its last poll.
-    """
-    last_polls = polls.groupBy("job_id").agg(F.max("ts").alias("end"))
-    lifetimes = (
-        jobs.join(last_polls, "job_id")
-        .where(F.col("end") > F.col("created_at"))
-        .select(
-            F.col("job_id").alias("id"),
-            F.col("namespace").alias("scope"),
-            F.col("run_id").alias("owner"),
-            F.col("created_at").alias("start"),
-            "end",
-        )
-    )
-    return overlapping_pairs(lifetimes).select(
+    """Pairs of jobs from different runs that were under way in one namespace at the same time."""
+    return overlapping_pairs(_lifetimes(jobs, polls)).select(
         F.least("earlier_id", "later_id").alias("job_id"),
         F.greatest("earlier_id", "later_id").alias("other_job_id"),
         F.col("scope").alias("namespace"),
@@ -38,6 +23,12 @@ def job_overlaps(jobs: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
+def rival_counts(jobs: DataFrame, polls: DataFrame) -> DataFrame:
+    """With how many ``rival_jobs`` each job appears in :func:`job_overlaps`."""
+    counts = overlap_counts(_lifetimes(jobs, polls))
+    return counts.withColumnsRenamed({"id": "job_id", "overlaps": "rival_jobs"})
+
+
 def lingering_pods(jobs: DataFrame, polls: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The jobs in whose listings client pods of another job still showed.
 
@@ -59,3 +50,19 @@ def lingering_pods(jobs: DataFrame, polls: DataFrame, snapshots: DataFrame) -> D
             F.max(seconds_between("created_at", "ts")).alias("lingered_s"),
         )
     )
+
+
+def _lifetimes(jobs: DataFrame, polls: DataFrame) -> DataFrame:
+    """Jobs as intervals. A job lasts from its creation to its last poll."""
+    last_polls = polls.groupBy("job_id").agg(F.max("ts").alias("end"))
+    return (
+        jobs.join(last_polls, "job_id")
+        .where(F.col("end") > F.col("created_at"))
+        .select(
+            F.col("job_id").alias("id"),
+            F.col("namespace").alias("scope"),
+            F.col("run_id").alias("owner"),
+            F.col("created_at").alias("start"),
+            "end",
+        )
+    )

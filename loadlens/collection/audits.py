@@ -1,4 +1,4 @@
-"""Checks on the live series: what it lost, and whether the raw samples bear it out."""
+"""Checks on the live series: what it lost, what skews it, and whether raw samples bear it out."""
 
 from __future__ import annotations
 
@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.cluster.status import open_polls
-from loadlens.collection.live import is_kept, with_polled_measures, with_recomputed_measures
+from loadlens.collection.live import (
+    is_kept,
+    is_settled,
+    with_polled_measures,
+    with_recomputed_measures,
+)
 from loadlens.domain import MEASURES
 from loadlens.functions.clock import seconds_between, time_block
 from loadlens.functions.numbers import finite
@@ -33,6 +38,30 @@ def lost_rows(jobs: DataFrame, polls: DataFrame, measures: DataFrame) -> DataFra
     )
 
 
+def warm_up_effects(jobs: DataFrame, polls: DataFrame, measures: DataFrame) -> DataFrame:
+    """Per job and measure, the mean of all finite non-zero samples and of the settled ones alone.
+
+    A job's first measures still show the load before it. ``bias`` is how far they move its mean,
+    and is null for a job that ended before it settled.
+    """
+    value = F.col("value")
+    settled_value = F.when(F.col("settled"), value)
+    return (
+        with_polled_measures(open_polls(jobs, polls), measures)
+        .withColumn("settled", is_settled())
+        .unpivot(["job_id", "settled"], list(MEASURES), "measure", "value")
+        .where(finite(value) != 0)
+        .groupBy("job_id", "measure")
+        .agg(
+            F.count("*").alias("samples"),
+            F.count(settled_value).alias("settled_samples"),
+            F.avg(value).alias("mean"),
+            F.avg(settled_value).alias("settled_mean"),
+        )
+        .withColumn("bias", F.col("mean") - F.col("settled_mean"))
+    )
+
+
 def measure_agreement(
     jobs: DataFrame, polls: DataFrame, measures: DataFrame, scraped: DataFrame
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadlens.cluster.pods import role_tallies
 from loadlens.cluster.status import open_polls
 from loadlens.domain import AUTOSCALED, MEASURES, REPETITION_KEY
-from loadlens.functions.clock import floor_time
+from loadlens.functions.clock import floor_time, seconds_between
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.timeseries.gpu import sliding_utilisation
 from loadlens.timeseries.proxy import DEFAULT_RELEASE, namespace_latencies, series_traffic
@@ -27,6 +27,11 @@ def is_kept() -> Column:
     return (F.col("mode") != AUTOSCALED) | (missing == 0)
 
 
+def is_settled() -> Column:
+    """Whether the window behind a poll's measures lies wholly after its job's ``created_at``."""
+    return seconds_between("created_at", "ts") >= DEFAULT_WINDOW.range_s
+
+
 def running_only(roles: DataFrame) -> DataFrame:
     """The pod roles that can add to a live row."""
     return roles.where(F.col("serving") | F.isnotnull("client_of"))

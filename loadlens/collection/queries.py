@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.cluster.pods import pod_roles
 from loadlens.cluster.status import of_unknown_jobs
-from loadlens.collection.audits import lost_rows, measure_agreement
+from loadlens.collection.audits import lost_rows, measure_agreement, warm_up_effects
 from loadlens.collection.export import export_files, planned_files
 from loadlens.collection.live import live_rows, recomputed_live_rows
 from loadlens.collection.results import client_results, collect_results, resume_results
 from loadlens.collection.summary import split_jobs_by_plan, summarise_sequences
 from loadlens.collection.tables import BY_REPETITION, LIVE_TABLE
+from loadlens.collection.validity import judge_jobs
 from loadlens.execution import cached, together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.queries import poll_measures
@@ -134,6 +135,20 @@ def reconcile_live_measures(spark: SparkSession, source: str) -> DataFrame:
     return measure_agreement(jobs, polls, poll_measures(spark, source), scraped)
 
 
+def warm_up_bias(spark: SparkSession, source: str) -> DataFrame:
+    """Show how far each job's polled means are pulled by the load that came before it."""
+    jobs, polls = read_tables(spark, source, "client_jobs", "job_polls")
+    return warm_up_effects(jobs, polls, poll_measures(spark, source))
+
+
+def job_validity(spark: SparkSession, source: str, max_spread_s: float = 5.0) -> DataFrame:
+    """Tell which jobs ran as launched and undisturbed, and what spoiled each of the others."""
+    recorded = read_tables(
+        spark, source, "client_jobs", "job_polls", "pod_snapshots", "barrier_replies"
+    )
+    return judge_jobs(*recorded, read_pod_logs(spark, source), max_spread_s)
+
+
 def _jobs_polls_and_roles(spark: SparkSession, source: str) -> list[DataFrame]:
     jobs, polls, snapshots = read_tables(spark, source, "client_jobs", "job_polls", "pod_snapshots")
     return [jobs, polls, pod_roles(snapshots)]

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.collection.live import is_settled
 from loadlens.domain import MEASURES
-from loadlens.functions.clock import seconds_between
 from loadlens.functions.numbers import NEGLIGIBLE, is_finite
 from loadlens.operators.joins import look_up
-from loadlens.operators.sliding import DEFAULT_WINDOW
 
 FEWEST_POINTS = 30
 
@@ -35,8 +34,7 @@ def live_values(live: DataFrame, jobs: DataFrame) -> DataFrame:
     not yet ``settled``, and are only compared with each other.
     """
     settings = jobs.select("job_id", "namespace", "mode", "created_at")
-    settled = seconds_between("created_at", "ts") >= DEFAULT_WINDOW.range_s
-    described = look_up(live, settings, ["job_id"]).withColumn("settled", settled)
+    described = look_up(live, settings, ["job_id"]).withColumn("settled", is_settled())
     context = ["poll_id", "job_id", "run_id", "ts", "namespace", *_LOAD]
     return described.unpivot(context, list(MEASURES), "measure", "value").dropna(subset="value")
 

@@ -1,11 +1,12 @@
-"""A self-join of time intervals whose work follows the number of overlaps."""
+"""Overlaps between time intervals, found without comparing all pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.clock import epoch_second, seconds_between
+from loadlens.functions.clock import epoch_second, seconds_between, time_block
+from loadlens.operators.ordered import SUM, with_running
 
 # The cells of each grid are this many times as wide as those of the grid below.
 _GRID_RATIO = 8
@@ -60,5 +61,38 @@ def overlapping_pairs(intervals: DataFrame) -> DataFrame:
     )
 
 
+def overlap_counts(intervals: DataFrame) -> DataFrame:
+    """Each ``id`` with the number of its :func:`overlapping_pairs`, as ``overlaps``.
+
+    No pair is formed, so the work stays linear however crowded a scope is. An interval overlaps
+    those that start before it ends, less those that have ended when it starts. Running totals count
+    both for the whole scope, and again with the opposite sign for the interval's own owner.
+    """
+    either = F.explode(F.lit([False, True]))
+    own_only, counts_starts, is_start = map(F.col, ("own_only", "counts_starts", "is_start"))
+    edges = (
+        intervals.withColumn("own_only", either)
+        .withColumn("counts_starts", either)
+        .withColumn("is_start", either)
+        .select(
+            *("id", "scope", own_only, counts_starts, is_start),
+            F.when(own_only, F.col("owner")).alias("owner"),
+            F.when(is_start, F.col("start")).otherwise(F.col("end")).alias("ts"),
+        )
+    )
+    is_counted = is_start == counts_starts
+    swept = with_running(
+        edges,
+        "passed",
+        SUM,
+        F.when(is_counted, F.when(counts_starts == own_only, -1).otherwise(1)),
+        keys=["scope", "own_only", "owner", "counts_starts"],
+        # At one instant ends come before starts, because touching is no overlap.
+        order=["ts", "is_start"],
+        block=time_block("ts"),
+    )
+    return swept.where(~is_counted).groupBy("id").agg(F.sum("passed").alias("overlaps"))
+
+
 def _cell_of(ts: str) -> Column:
     return F.floor(epoch_second(ts) / F.col("cell_s"))

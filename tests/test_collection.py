@@ -12,7 +12,21 @@ from loadlens.collection import queries
 from loadlens.collection.tables import RESULT_TABLE, read_run
 from loadlens.crosscheck import standalone
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.recordings import client, gauge, job, log, phase, plan, poll, reply, report, run, twins
+from tests.recordings import (
+    at,
+    client,
+    gauge,
+    job,
+    log,
+    phase,
+    plan,
+    poll,
+    reply,
+    report,
+    run,
+    servers,
+    twins,
+)
 
 FAR_RUN = 250_000
 
@@ -161,3 +175,51 @@ def test_exports_are_ordered_replaced_and_stay_inside_the_output(spark, source,
         ("a", "", "0"),
         ('b,\n"', "", "0"),
     ]
+
+
+def test_a_job_is_judged_by_its_first_fault(spark, source):
+    starts = {1: 0, 2: 100, 3: 200, 4: 300, 5: 400, 6: 410}
+    released = [(5, "a", 401), (5, "b", 406.5), (6, "a", 411), (6, "b", 416)]
+    path = source.add(
+        client_jobs=[*(job(n, start, run_id=n) for n, start in starts.items()), job(7, 305)],
+        job_polls=[
+            *(poll(n, start + 10, n, succeeded=1) for n, start in starts.items() if n != 1),
+            poll(7, 320, 7, failed=1),
+        ],
+        pod_logs=[log("a", "no report", 2), *(report("a", 9, n) for n in range(3, 8))],
+        pod_snapshots=[*servers(2, 0), *servers(3, 2), *servers(6, 1)],
+        barrier_replies=[
+            {"job_id": n, "pod_name": name, "ts": at(second), "body": '"phase":"Running"'}
+            for n, name, second in released
+        ],
+    )
+    assert_rows(
+        queries.job_validity(spark, path),
+        "job_id rival_jobs verdict",
+        [
+            (1, 0, "not_succeeded"),
+            (2, 0, "missing_reports"),
+            (3, 0, "wrong_fleet"),
+            (4, 1, "shared_test_bed"),
+            (5, 0, "ragged_start"),
+            (6, 0, "ok"),
+            (7, 1, "not_succeeded"),
+        ],
+    )
+
+
+def test_polls_settle_one_window_after_the_job_began(spark, source):
+    utilisations = {29.5: "0.2", 30: "0.8", 35: "0.0", 40: "+Inf"}
+    path = source.add(
+        client_jobs=[job()],
+        job_polls=[poll(n, second) for n, second in enumerate(utilisations)],
+        metric_responses=[
+            *(reply(n, "gpu_util", text) for n, text in enumerate(utilisations.values())),
+            reply(0, "total_latency", "7"),
+        ],
+    )
+    assert_rows(
+        queries.warm_up_bias(spark, path),
+        "measure samples settled_samples bias",
+        [("gpu_util", 2, 1, -0.3), ("total_latency", 1, 0, None)],
+    )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadlens.operators import ordered
-from loadlens.operators.intervals import overlapping_pairs
+from loadlens.operators.intervals import overlap_counts, overlapping_pairs
 from loadlens.operators.joins import look_up
 from loadlens.operators.ranks import nearest_rank, values_at_ranks
 from loadlens.operators.skyline import mark_unbeaten
@@ -130,6 +130,9 @@ def test_overlaps_are_found_for_intervals_of_any_length(spark):
     result = overlapping_pairs(spark.createDataFrame(rows, schema))
     assert_rows(result, "earlier_id later_id start end", expected)
 
+    partners = [(row[0], sum(row[0] in pair[:2] for pair in expected)) for row in rows]
+    assert_rows(overlap_counts(spark.createDataFrame(rows, schema)), "id overlaps", partners)
+
 
 @pytest.mark.parametrize(("range_s", "step_s"), [(30, 5), (7, 3), (10, 10)])
 def test_sliding_increase_matches_each_window_taken_alone(points, series, range_s, step_s):
