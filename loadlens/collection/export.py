@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from loadlens.archive.formats import FORMATS, LIVE, RESULTS, RUN_PREFIX, FileFormat
 from loadlens.domain import REPETITION_KEY
+from loadlens.operators.joins import look_up
+from loadlens.sinks.output import Output
 from loadlens.sinks.text_files import write_csv_files
-from loadlens.storage import Location
+
+EXPORT_FOLDER = "results"
 
 _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -52,7 +55,7 @@ def planned_files(runs: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def export_files(
-    files: DataFrame, results: DataFrame, live: DataFrame, root: Location
+    files: DataFrame, results: DataFrame, live: DataFrame, output: Output
 ) -> DataFrame:
     """List ``files`` with the ``data_rows`` read back from each. Computing the list writes them."""
     result_lines = _lines(
@@ -63,10 +66,11 @@ def export_files(
     # The header has none of the order columns, and nulls sort first.
     lines = (
         result_lines.unionByName(live_lines, allowMissingColumns=True)
-        .join(files.select(*file_key, "file"), file_key)
+        .transform(look_up, files.select(*file_key, "file"), file_key)
         .unionByName(files.select("file", F.col("header").alias("line")), allowMissingColumns=True)
     )
-    written = write_csv_files(lines, root, order=["phase_no", "pod_name", "ts", "poll_id"])
+    order = ["phase_no", "pod_name", "ts", "poll_id"]
+    written = write_csv_files(lines, output, EXPORT_FOLDER, order)
     return files.join(written, "file").select(
         *file_key, "path", (F.col("records") - 1).alias("data_rows")
     )

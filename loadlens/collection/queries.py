@@ -119,8 +119,7 @@ def export_run_folders(spark: SparkSession, source: str, output: str | None = No
     with cached(poll_measures(spark, source)) as measures:
         results = client_results(jobs, polls, measures, read_pod_logs(spark, source))
         live = live_rows(jobs, polls, roles, measures)
-        listing = export_files(files, results, live, store.root / "results")
-        return store.replace("exported_files", listing)
+        return store.replace("exported_files", export_files(files, results, live, store))
 
 
 def live_row_loss(spark: SparkSession, source: str) -> DataFrame:

@@ -79,6 +79,8 @@ class Output:
         """
         missing = rows
         if self.exists(name):
+            # Hadoop would publish the finished tasks of a killed write along with this one's.
+            self.retire(f"{name}/_temporary")
             stored = self.read_like(name, layout.arrange(rows))
             if among is not None:
                 stored = stored.where(among)
@@ -110,8 +112,12 @@ class Output:
             edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             (self.root / name).move_to(self.root / "_replaced" / name / edition)
 
+    def staging_folder(self) -> Location:
+        """An unused place under ``_staged/``, for what is not part of any table yet."""
+        return self.root / "_staged" / uuid.uuid4().hex
+
     def _stage(self, rows: DataFrame, layout: Layout) -> Location:
-        staged = self.root / "_staged" / uuid.uuid4().hex
+        staged = self.staging_folder()
         _write(rows, staged, layout)
         return staged
 

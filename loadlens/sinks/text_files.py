@@ -1,9 +1,9 @@
 """Text files with exact names, written by the executors.
 
 Spark's own writers choose the file names, and renaming millions of files afterwards would be
-serial work. So lines are first dealt out by range, and each task sorts its share into one *spool*
-in the shared folder. A file is then joined up from its pieces of the spools. However large it is,
-the only work left to a single task is moving its bytes.
+serial work. So lines are first dealt out by range, and each task sorts its share into a staged
+*spool*. A file is then joined up from its pieces of the spools. However large it is, the only work
+left to a single task is moving its bytes.
 """
 
 from __future__ import annotations
@@ -21,21 +21,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from loadlens.execution import shuffle_tasks
-from loadlens.storage import Location, scratch_location, task_file_system
+from loadlens.sinks.output import Output
+from loadlens.storage import task_file_system
 
 _PIECE = "file string, spool string, start bigint, length bigint"
 _FILES_PER_BATCH = 1000
 _BUFFER_BYTES = 1 << 16
 
 
-def write_csv_files(lines: DataFrame, root: Location, order: Sequence[str]) -> DataFrame:
-    """Write each ``line``, with its own line ending, to its ``file`` below ``root``.
+def write_csv_files(lines: DataFrame, output: Output, name: str, order: Sequence[str]) -> DataFrame:
+    """Write each ``line``, with its own line ending, to its ``file`` in the folder ``name``.
 
     The files are written when the result is computed. It has one row per ``file``, with the number
     of CSV ``records`` found on reading it back. A file is streamed, never held in memory, and
     appears whole under its name, so a task that runs twice does no harm.
     """
-    spools, tasks = scratch_location(root.spark).qualified(), shuffle_tasks(root.spark)
+    spools, root = output.staging_folder().qualified(), (output.root / name).qualified()
+    tasks = shuffle_tasks(output.spark)
     return (
         lines.repartitionByRange(tasks, "file", *order)
         .sortWithinPartitions("file", *order)
@@ -43,7 +45,7 @@ def write_csv_files(lines: DataFrame, root: Location, order: Sequence[str]) -> D
         .mapInPandas(partial(_spool_lines, spools), _PIECE)
         .repartition(tasks, "file")
         .sortWithinPartitions("file", "spool", "start")
-        .mapInPandas(partial(_join_pieces, spools, root.qualified()), "file string, records bigint")
+        .mapInPandas(partial(_join_pieces, spools, root), "file string, records bigint")
     )
 
 

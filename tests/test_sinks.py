@@ -64,6 +64,16 @@ def test_appending_adds_only_missing_keys(spark, output):
     assert rows_of(stored) == [(0,), (1,), (2,), (3,)]
 
 
+def test_the_tasks_of_a_killed_append_are_not_published_by_the_next(spark, output):
+    output.append_missing("numbers", spark.range(2), ["id"], BY_PARITY)
+    # Where a finished task's files wait for the end of their job.
+    waiting = output.root / "numbers/_temporary/0/task_0_0001_m_000000"
+    spark.range(2, 3).write.parquet((waiting / "parity=0").path)
+
+    stored = output.append_missing("numbers", spark.range(4), ["id"], BY_PARITY)
+    assert rows_of(stored) == [(0,), (1,), (2,), (3,)]
+
+
 def test_upserts_insert_replace_and_withdraw(spark, output):
     table = UpsertTable("board", ("id",))
     table.apply(output, changes(spark, (1, "a", False), (2, "b", False), (3, "c", False)))
@@ -104,17 +114,17 @@ def test_a_large_text_file_is_joined_up_in_order_from_many_tasks(spark, output):
     file = F.when(F.col("id") % 10_000 == 0, "a/small.csv").otherwise("b/large.csv")
     line = F.format_string('%d,"ü\n""quoted""\n"\r\n', "id")
     lines = spark.range(100_000).select("id", file.alias("file"), line.alias("line"))
-    written = write_csv_files(lines.repartition(5), output.root, order=["id"])
+    written = write_csv_files(lines.repartition(5), output, "texts", order=["id"])
 
     assert rows_of(written) == [("a/small.csv", 10), ("b/large.csv", 99_990)]
     expected = "".join(f'{n},"ü\n""quoted""\n"\r\n' for n in range(100_000) if n % 10_000)
-    assert Path(output.root.path, "b/large.csv").read_bytes() == expected.encode()
+    assert Path(output.root.path, "texts/b/large.csv").read_bytes() == expected.encode()
 
 
 def test_text_files_cannot_leave_their_folder(spark, output):
     lines = spark.createDataFrame([("../escaped.csv", "x\n")], "file string, line string")
     with pytest.raises(PySparkException, match="does not lie below"):
-        write_csv_files(lines, output.root, order=[]).collect()
+        write_csv_files(lines, output, "texts", order=[]).collect()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
