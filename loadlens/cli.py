@@ -35,6 +35,7 @@ _OPTION_HELP = {
     "release": "the release label of the proxies under test (default: %(default)s)",
     "range_s": "seconds that a window covers (default: %(default)s)",
     "step_s": "seconds from one window to the next (default: %(default)s)",
+    "patience_s": "seconds by which a sample may be late (default: %(default)s)",
     "sequences": "the sequences to include",
     "patterns": "regular expressions whose first group captures a number",
 }

@@ -34,7 +34,7 @@ def follow_folders(copies: DataFrame, output: Output) -> list[DataStreamWriter]:
             .join(summarise_repetitions(repetitions, FOLDER), list(FOLDER), "left")
             .withColumn(WITHDRAWN, F.isnull("repetitions"))
         )
-        skipped = unusable_files(arrived)
+        skipped = unusable_files(arrived).distinct()
         together(
             lambda: FOLDER_SUMMARIES.apply(output, revised, batch_no),
             lambda: output.append_batch("rejected/streamed_files", skipped, batch_no),

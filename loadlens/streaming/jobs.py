@@ -50,7 +50,7 @@ def follow_statistics(responses: DataFrame, output: Output) -> list[DataStreamWr
     def revise(batch: DataFrame, batch_no: int) -> None:
         history = _READINGS.add(output, batch, F.col("job_id"), batch_no)
         stats = sample_stats(measures_by_poll(touched(history, "job_id")))
-        rejected = rejected_replies(history.where("is_new"))
+        rejected = rejected_replies(history.where("is_new")).distinct()
         together(
             lambda: JOB_STATS.apply(output, stats, batch_no),
             lambda: output.append_batch("rejected/job_stats_responses", rejected, batch_no),

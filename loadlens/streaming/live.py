@@ -51,7 +51,7 @@ def follow_live_rows(
         )
         launched = jobs().where(key_span(history, "job_id"))
         rebuilt = live_rows(launched, polled, roles, measures_by_poll(readings))
-        rejected = rejected_replies(history.where("is_new"))
+        rejected = rejected_replies(history.where("is_new")).distinct()
         together(
             lambda: LIVE_ROWS.apply(output, rebuilt, batch_no),
             lambda: output.append_batch("rejected/live_metric_responses", rejected, batch_no),

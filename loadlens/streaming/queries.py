@@ -106,6 +106,7 @@ def stream_increase(
 ) -> DataFrame:
     """Publish counter increases at once, and correct them when late samples come."""
     feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
+    feed.keep_to(counters.INCREASES.name, range_s=range_s, step_s=step_s)
     feed.run(counters.follow_increases(feed.stream("metric_samples"), feed.output, window))
     return counters.INCREASES.read(feed.output)
 
@@ -123,9 +124,10 @@ def stream_overhead(
 ) -> DataFrame:
     """Publish each window's proxy overhead for good, ``patience_s`` after the window ends."""
     feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
-    scraped = feed.stream("metric_samples")
+    scraped, table = feed.stream("metric_samples"), closed_windows.OVERHEAD_TABLE
+    feed.keep_to(table, release=release, range_s=range_s, step_s=step_s, patience_s=patience_s)
     feed.run(closed_windows.follow_overhead(scraped, feed.output, release, window, patience_s))
-    return feed.output.read(closed_windows.OVERHEAD_TABLE).drop("batch")
+    return feed.output.read(table).drop("batch")
 
 
 def stream_gpu_util(
@@ -140,6 +142,7 @@ def stream_gpu_util(
 ) -> DataFrame:
     """Publish each window's GPU utilisation for good, ``patience_s`` after the window ends."""
     feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
-    scraped = feed.stream("metric_samples")
+    scraped, table = feed.stream("metric_samples"), closed_windows.GPU_TABLE
+    feed.keep_to(table, range_s=range_s, step_s=step_s, patience_s=patience_s)
     feed.run(closed_windows.follow_utilisation(scraped, feed.output, window, patience_s))
-    return feed.output.read(closed_windows.GPU_TABLE).drop("batch")
+    return feed.output.read(table).drop("batch")

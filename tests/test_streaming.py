@@ -170,6 +170,18 @@ def test_unusable_input_is_set_aside(source, output, deliver, name, table, reaso
     )
     assert_rows(output.read(f"rejected/{table}"), "reason", [(reason,)])
 
+    Path(output.root.path, "rejected", table, "batch=0", "_SUCCESS").unlink()
+    forget_last_commit(Path(output.root.path))
+    deliver(jobs_of("streaming")[name])
+    assert output.is_complete(f"rejected/{table}/batch=0")
+    assert_rows(output.read(f"rejected/{table}"), "reason", [(reason,)])
+
+
+def test_a_table_is_not_carried_on_with_other_windows(spark, source, output):
+    Feed(spark, source.path, output.root.path).keep_to("counter_increases", range_s=60, step_s=5)
+    with pytest.raises(ValueError, match="begun with range_s=60"):
+        queries.stream_increase(spark, source.path, output.root.path)
+
 
 def test_a_finished_replay_is_not_repeated(spark, source, output):
     source.add(client_jobs=[job()], job_polls=[poll(n, 5 * n) for n in range(9)])
