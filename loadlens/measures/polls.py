@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.domain import MEASURES
 from loadlens.functions.numbers import array_mean, array_total, nan_to_null
-from loadlens.measures.replies import REPLY_KEY
+from loadlens.measures.replies import REPLY_KEY, decode_replies
 
 # The measures that are summarised per job, and the columns that hold their mean and spread.
 SAMPLED_MEASURES = ("envoy_overhead", "gpu_util")
@@ -52,6 +52,12 @@ def sample_stats(measures: DataFrame) -> DataFrame:
     return measures.groupBy("job_id").agg(*counts, *moments)
 
 
+def response_stats(responses: DataFrame) -> DataFrame:
+    """The :func:`sample_stats` of raw responses. Those of other measures are never parsed."""
+    sampled = responses.where(F.col("measure").isin(*SAMPLED_MEASURES))
+    return sample_stats(measures_by_poll(reply_readings(decode_replies(sampled))))
+
+
 def failure_rates(replies: DataFrame) -> DataFrame:
     """Count each day's decoded replies per measure by what, if anything, was wrong with them."""
     has_value = F.exists("entries.value", lambda value: value.isNotNull())

@@ -10,11 +10,11 @@ from loadlens.measures.polls import (
     failure_rates,
     measures_by_poll,
     reply_readings,
-    sample_stats,
+    response_stats,
 )
 from loadlens.measures.replies import decode_replies, rejected_replies, reply_values
 from loadlens.sinks.output import Output
-from loadlens.sources.tables import read_table
+from loadlens.sources.tables import read_table, read_tables
 
 
 def decode_instant_vector(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -38,8 +38,8 @@ def poll_measures(spark: SparkSession, source: str) -> DataFrame:
 
 def job_sample_stats(spark: SparkSession, source: str) -> DataFrame:
     """Give each job the mean and spread of its polled overhead and GPU utilisation."""
-    jobs = read_table(spark, source, "client_jobs").select("job_id")
-    stats = jobs.join(sample_stats(poll_measures(spark, source)), "job_id", "left")
+    jobs, responses = read_tables(spark, source, "client_jobs", "metric_responses")
+    stats = jobs.select("job_id").join(response_stats(responses), "job_id", "left")
     return stats.fillna(0, [f"{name}_n" for name in SAMPLED_MEASURES])
 
 

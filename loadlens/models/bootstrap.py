@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.domain import CONFIGURATION
-from loadlens.execution import materialize
+from loadlens.execution import materialize, shuffle_tasks
 from loadlens.operators.joins import look_up
 
 RESAMPLES = 2000
@@ -29,7 +29,8 @@ def mean_intervals(
     """The percentile interval of each configuration with two or more jobs; the same every time."""
     if not 0 < confidence < 1:
         raise ValueError(f"confidence must lie between 0 and 1, not {confidence}")
-    shards = _shards(performance, jobs_per_shard)
+    tasks = shuffle_tasks(performance.sparkSession)
+    shards = _shards(performance, jobs_per_shard).repartition(tasks, *CONFIGURATION, "shard")
     draw = F.pandas_udf(_resampled_sums, "array<double>")
     sums = draw("latencies", "offset", "jobs", F.xxhash64(*CONFIGURATION), F.lit(resamples))
     described = [F.max(name).alias(name) for name in ("jobs", "latency_ms", "fastest", "slowest")]

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.measures.polls import sample_stats
-from loadlens.measures.queries import poll_measures
+from loadlens.measures.polls import response_stats
 from loadlens.measures.replies import decode_replies, reply_values
 from loadlens.performance import configurations
 from loadlens.performance.jobs import (
@@ -25,7 +24,7 @@ def job_performance(spark: SparkSession, source: str) -> DataFrame:
 
 def phase_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each phase on its own, since a sequence's mean is ruled by its busiest phase."""
-    stats = sample_stats(poll_measures(spark, source))
+    stats = response_stats(read_table(spark, source, "metric_responses"))
     return performance_by_phase(job_performance(spark, source), stats)
 
 
