@@ -89,15 +89,21 @@ def balance(lengths: Sequence[int], count: int) -> list[Window]:
 
 
 def fill_windows(lengths: Sequence[int], capacity: int, most_windows: int) -> list[Window] | None:
-    """Balance pieces over more and more windows until none overflows, or else give ``None``."""
+    """Balance pieces over more and more windows until none overflows.
+
+    Gives ``None`` if even ``most_windows`` overflow.
+    """
+    roomiest = balance(lengths, most_windows)
+    if any(load > capacity for load, _ in roomiest):
+        return None
     count = -(-sum(lengths) // capacity)
-    while count <= most_windows:
+    while count < most_windows:
         windows = balance(lengths, count)
         overflow = sum(load - capacity for load, _ in windows if load > capacity)
         if not overflow:
             return windows
         count += -(-overflow // capacity)
-    return None
+    return roomiest
 
 
 def _plan(
@@ -119,7 +125,7 @@ def _plan(
         if windows is not None:
             full = np.flatnonzero(in_rest < 0)[:, None].tolist()
             return lengths, full + [loose[sorted(pieces)].tolist() for _, pieces in windows]
-        longest = longest * 3 // 4
+        longest //= 2
 
 
 def _pieces(
