@@ -115,7 +115,7 @@ def scan_secrets(
         "redacted": F.when(F.isnotnull("text"), _redacted(least_score)),
     }
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return rows.select(*kept, *(value.alias(name) for name, value in added.items()))
+    return rows.withColumns(added).select(*kept, *added)
 
 
 def features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
