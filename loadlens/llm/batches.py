@@ -92,7 +92,7 @@ def rows_to_binary(matrix: np.ndarray) -> pa.Array:
 def text_slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches evenly between rows, so that no ``text`` begins beyond ``most_bytes`` in a part."""
+    """Cut batches evenly between rows, into parts with about ``most_bytes`` of ``text``."""
     for batch in filter(len, batches):
         # A row costs some memory even if its text is empty.
         sizes = np.asarray(pc.binary_length(batch["text"]).fill_null(0), np.int64) + 16
@@ -103,7 +103,9 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
-def per_worker(spark: SparkSession, build: Callable[[str], Tool], recipe: str) -> Callable[[], Tool]:
+def per_worker(
+    spark: SparkSession, build: Callable[[str], Tool], recipe: str
+) -> Callable[[], Tool]:
     """A function for tasks that returns ``build(recipe)``, built once in each Python worker.
 
     A worker keeps a broadcast value from one task to the next, and with it whatever the tool has

@@ -198,8 +198,8 @@ def _compare_tiles(tiles: pa.RecordBatch, index: Index, percent: int) -> Iterato
         on_left, on_right = np.nonzero(differ.outer(groups[left], groups[right]))
         one, other = left[on_left], right[on_right]
 
-        is_near = (signatures[one] != signatures[other]).sum(axis=1, dtype=np.uint8) <= most_distance
-        one, other = one[is_near], other[is_near]
+        distances = (signatures[one] != signatures[other]).sum(axis=1, dtype=np.uint8)
+        one, other = one[distances <= most_distance], other[distances <= most_distance]
         unshared = _parity_distances(parities, lengths, one, other)
         may_link = unshared * (100 + percent) <= (sizes[one] + sizes[other]) * (100 - percent)
         if may_link.any():

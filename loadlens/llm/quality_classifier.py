@@ -62,7 +62,8 @@ def train_quality_model(
     Numeric metadata count by their order of magnitude. Without any label, every score is 0.5.
     """
     tags = _metadata_features(docs, metadata)
-    inputs = docs.select("doc_id", "text", tags.alias("tags"), F.xxhash64("text", tags).alias("draw"))
+    draw = F.xxhash64("text", tags).alias("draw")
+    inputs = docs.select("doc_id", "text", tags.alias("tags"), draw)
     sample = _drawn_labels(inputs, labels, most_docs, most_bytes)
     examples = inputs.drop("doc_id").join(F.broadcast(sample), "draw").dropDuplicates(["draw"])
 
@@ -103,7 +104,9 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return score("text", _metadata_features(docs, model.metadata))
 
 
-def _drawn_labels(inputs: DataFrame, labels: DataFrame, most_docs: int, most_bytes: int) -> DataFrame:
+def _drawn_labels(
+    inputs: DataFrame, labels: DataFrame, most_docs: int, most_bytes: int
+) -> DataFrame:
     """``draw`` and ``label`` of the training sample: at most ``most_docs`` rows."""
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
@@ -125,8 +128,8 @@ def _metadata_features(docs: DataFrame, metadata: Sequence[str]) -> Column:
         value = F.col(name)
         if isinstance(docs.schema[name].dataType, NumericType):
             value = F.rint(F.asinh(value))
-        slot = F.pmod(F.hash(F.lit(name), value.cast("string")), F.lit(_FIRST_WORD - _FIRST_METADATA))
-        return _FIRST_METADATA + slot
+        hashed = F.hash(F.lit(name), value.cast("string"))
+        return _FIRST_METADATA + F.pmod(hashed, F.lit(_FIRST_WORD - _FIRST_METADATA))
 
     return F.array(*map(feature, metadata)).cast("array<int>")
 

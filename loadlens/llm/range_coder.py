@@ -95,7 +95,7 @@ class _Mixture:
     """For every lane, the share of 2^30 that each id has of coming next.
 
     The ids lie in ascending order. Each has its weighted frequency, and the two guessed ids have
-    the weights of their orders in front of that. Row 0 of an array is for order 1, row 1 for order 2.
+    the weights of their orders in front of that. Arrays with two rows are for orders 1 and 2.
     """
 
     def __init__(self, alphabet: int, lanes: int) -> None:

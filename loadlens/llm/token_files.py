@@ -52,12 +52,12 @@ def write_token_files(
     target.make_folder()
     qualified, encoder = target.qualified(), library_encoder(spark, tokenizer_path)
 
+    def tokenize(part: pa.RecordBatch) -> tuple[pa.Array, Ragged]:
+        return part["doc_id"], encoder().encode(part["text"]).ending_with(end_id)
+
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = text_slices(batches, block_bytes)
-        yield from _write_shard(
-            qualified,
-            ((part["doc_id"], encoder().encode(part["text"]).ending_with(end_id)) for part in parts),
-        )
+        return _write_shard(qualified, map(tokenize, parts))
 
     order = F.col("doc_id"), F.xxhash64("text")
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)

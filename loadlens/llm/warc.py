@@ -24,7 +24,9 @@ from loadlens.storage import Location, task_file_system
 
 # The name that the WARC 1.1 standard gives to a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _MANIFEST = "file string, size bigint"
 

@@ -37,7 +37,8 @@ def test_signatures_within_the_sure_distance_always_share_a_key(distance):
     random, keys = np.random.default_rng(0), hamming_index(distance).keys
     one = random.integers(256, size=(500, 128), dtype=np.uint8)
     # The worst case spreads the errors evenly, and a single further one spoils the last chunk.
-    turn = random.permuted(np.tile(np.arange(8), (500, 16, 1)), axis=2) * 16 + np.arange(16)[:, None]
+    within_chunk = random.permuted(np.tile(np.arange(8), (500, 16, 1)), axis=2)
+    turn = within_chunk * 16 + np.arange(16)[:, None]
     for errors, meet in ((distance, True), (distance + 1, False)):
         other = one + (turn.reshape(500, 128) < errors)
         assert ((keys(one) == keys(other)).any(axis=1) == meet).all()

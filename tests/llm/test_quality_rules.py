@@ -70,7 +70,8 @@ def test_filtering_keeps_columns_and_repeats_and_runs_no_python(spark):
     go = [(1, prose(1, 19)), (None, None), (3, "")]
     kept = filter_documents(documents(spark, stay + go, "identity", "row"))
     assert_rows(kept, "doc_id text identity row", [(*row, "mine", "mine") for row in stay])
-    assert not re.search("Python|Arrow|Pandas", kept._jdf.queryExecution().executedPlan().toString())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_an_empty_table(spark):
@@ -79,7 +80,8 @@ def test_an_empty_table(spark):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.random.default_rng(0).lognormal(0, 2, 3000)
-    rows = table(spark, "part int, value double", [(n % 7, v) for n, v in enumerate([*values, None])])
+    parts = [(number % 7, value) for number, value in enumerate([*values, None])]
+    rows = table(spark, "part int, value double", parts)
     sketches = quantile_sketch.sketch(rows, ["part"], F.col("value"))
     count, *found = quantile_sketch.quantiles(sketches, [], {"low": 0.1, "high": 0.9}).first()
     exact = np.quantile(values, [0.1, 0.9], method="inverted_cdf")
