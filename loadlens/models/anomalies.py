@@ -2,12 +2,13 @@
 
 What is usual is described by a median and a spread taken from quantiles, which the abnormal values
 themselves hardly move. A test bed with enough history is its own yardstick, so that slow hardware
-isn't flagged all the time; otherwise the whole fleet is.
+isn't flagged all the time. Otherwise the whole fleet is, and for a rare load ever broader kinds of
+load are, so that every value is judged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.collection.live import is_settled
@@ -15,6 +16,7 @@ from loadlens.domain import MEASURES
 from loadlens.functions.numbers import NEGLIGIBLE, is_finite
 from loadlens.operators.joins import look_up
 
+# A baseline with fewer points gives way to the next broader one.
 FEWEST_POINTS = 30
 
 # The middle 80 percent of a bell curve is this many standard deviations wide.
@@ -24,7 +26,15 @@ _MIDDLE_80_WIDTH = 2.563
 _LEAST_RELATIVE_SPREAD = 0.02
 
 _LOAD = ["mode", "running_clients", "running_servers", "settled"]
-_CASE = [*_LOAD, "measure"]
+
+# What the values of each baseline have in common, from the narrowest to the broadest.
+BASELINES = {
+    "namespace": ("measure", "crowding", *_LOAD, "namespace"),
+    "fleet": ("measure", "crowding", *_LOAD),
+    "crowding": ("measure", "crowding", "mode", "settled"),
+    "mode": ("measure", "mode"),
+    "measure": ("measure",),
+}
 
 
 def live_values(live: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -40,39 +50,49 @@ def live_values(live: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def learn_baselines(values: DataFrame) -> DataFrame:
-    """The ``expected`` value and ``spread`` per load: by namespace, and under null for all."""
+    """The ``expected`` value and ``spread`` of each group of each ``baseline``, in one pass."""
     low, middle, high = (F.col("quantiles")[index] for index in range(3))
     spread = F.greatest(
         (high - low) / _MIDDLE_80_WIDTH, F.abs(middle) * _LEAST_RELATIVE_SPREAD, F.lit(NEGLIGIBLE)
     )
+    columns = BASELINES["namespace"]
+    names_by_width = F.create_map(
+        *(F.lit(part) for name, keys in BASELINES.items() for part in (len(keys), name))
+    )
     return (
         values.where(is_finite("value"))
-        .groupingSets([["namespace", *_CASE], _CASE], "namespace", *_CASE)
+        .withColumn("crowding", _crowding())
+        .groupingSets(list(map(list, BASELINES.values())), *columns)
         .agg(
+            names_by_width[len(columns) - F.bit_count(F.grouping_id())].alias("baseline"),
             F.count("*").alias("points"),
             F.percentile_approx("value", [0.1, 0.5, 0.9], 1000).alias("quantiles"),
         )
-        .where(F.col("points") >= FEWEST_POINTS)
-        .select("namespace", *_CASE, "points", middle.alias("expected"), spread.alias("spread"))
+        .where((F.col("points") >= FEWEST_POINTS) | (F.col("baseline") == "measure"))
+        .select("baseline", *columns, "points", middle.alias("expected"), spread.alias("spread"))
     )
 
 
-def abnormal_values(values: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
-    """The values more than ``threshold`` spreads from their baseline, and all infinite ones.
-
-    ``score`` is that signed distance. Finite values under a load that is too rare to have a
-    baseline can't be judged and are not returned.
-    """
-    is_fleet = F.isnull("namespace")
-    scope = F.when(is_fleet, "fleet").otherwise("namespace").alias("baseline")
-    usual = F.struct(scope, "expected", "spread")
-    own = baselines.where(~is_fleet).select("namespace", *_CASE, usual.alias("own"))
-    fleet = baselines.where(is_fleet).select(*_CASE, usual.alias("fleet"))
+def scored_values(values: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add each value's narrowest ``baseline`` and its ``score``: the signed distance in spreads."""
+    rows, usual = values.withColumn("crowding", _crowding()), ("baseline", "expected", "spread")
+    for name, keys in BASELINES.items():
+        level = baselines.where(F.col("baseline") == name)
+        rows = look_up(rows, level.select(*keys, F.struct(*usual).alias(f"_{name}")), keys, "left")
     return (
-        look_up(values, own, ["namespace", *_CASE], "left")
-        .transform(look_up, fleet, _CASE, "left")
-        .withColumn("usual", F.coalesce("own", "fleet"))
+        rows.withColumn("usual", F.coalesce(*(f"_{name}" for name in BASELINES)))
         .select(*values.columns, "usual.*")
         .withColumn("score", (F.col("value") - F.col("expected")) / F.col("spread"))
-        .where((F.abs("score") > threshold) | ~is_finite("value"))
     )
+
+
+def abnormal_values(values: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    """The values more than ``threshold`` spreads from their baseline, and all infinite ones."""
+    scored = scored_values(values, baselines)
+    return scored.where((F.abs("score") > threshold) | ~is_finite("value"))
+
+
+def _crowding() -> Column:
+    """The running clients per server, in bands that double."""
+    per_server = F.greatest("running_clients", F.lit(1)) / F.greatest("running_servers", F.lit(1))
+    return F.round(F.log2(per_server)).cast("int")

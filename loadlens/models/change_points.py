@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,9 +11,12 @@ from loadlens.archive.files import field_values, inspect, latest_copies, of_form
 from loadlens.archive.formats import FILE, LIVE
 from loadlens.functions.numbers import array_mean
 
+# The segment ends that are settled together.
+_BLOCK = 64
+
 
 def latency_segments(files: DataFrame, penalty: float) -> DataFrame:
-    """The best split of each live file's positive latencies, judged on their logarithms.
+    """A nearly best split of each live file's positive latencies, judged on their logarithms.
 
     A file is one stored value to begin with, so its series is cut where it lies; its lines are
     neither spread out nor gathered again.
@@ -52,42 +53,69 @@ def latency_segments(files: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def best_cuts(values: np.ndarray, penalty: float) -> list[int]:
-    """The segment ends that minimise squared error plus ``penalty`` per segment.
+def best_cuts(values: np.ndarray, penalty: float, slack: float = 0.005) -> list[int]:
+    """Segment ends whose squared error plus ``penalty`` each is within ``1 + slack`` of the least.
 
-    This is optimal partitioning with functional pruning (Maidstone et al., 2017). ``bands`` divides
-    the possible levels of the last segment by which start suits them best. A start that is best for
-    no level is forgotten, which keeps the search exact and close to linear.
+    This is optimal partitioning, a block of ends at a time. The cost up to a start never falls, and
+    of starts whose costs lie within ``slack * penalty`` only the last is kept. It makes a segment
+    shorter, so each segment loses at most that share of its own penalty. This keeps the starts few
+    on a smooth drift, as :func:`_still_in_play` does on noise.
     """
     if not len(values):
         return []
     values = values - values.mean()
-    sums = [0.0, *np.cumsum(values).tolist()]
-    squares = [0.0, *np.cumsum(values * values).tolist()]
-    bottom, top = float(values.min()) - 1, float(values.max()) + 1
-
-    least, last_start = [0.0], [0]
-    bands = [(bottom, top, 0)]
-    for end in range(1, len(values) + 1):
-        fits = {}
-        for _, _, start in bands:
-            level = (sums[end] - sums[start]) / (end - start)
-            error = squares[end] - squares[start] - level * level * (end - start)
-            fits[start] = (least[start] + penalty + error, level)
-        last_start.append(min(fits, key=fits.get))
-        least.append(fits[last_start[end]][0])
-
-        kept, edge = [], bottom
-        for low, high, start in bands:
-            cost, level = fits[start]
-            reach = math.sqrt(max(least[end] + penalty - cost, 0) / (end - start))
-            low, high = max(low, level - reach), min(high, level + reach)
-            if low < high:
-                kept += [(edge, low, end), (low, high, start)]
-                edge = high
-        bands = [band for band in (*kept, (edge, top, end)) if band[0] < band[1]]
+    sums, squares = (np.concatenate([[0], np.cumsum(values**power)]) for power in (1, 2))
+    least, last_start = np.zeros(len(sums)), np.zeros(len(sums), int)
+
+    starts = np.empty(0, int)
+    for first in range(0, len(values), _BLOCK):
+        ends = np.arange(first + 1, min(first + _BLOCK, len(values)) + 1)
+        offered = np.concatenate([starts, ends - 1])
+        costs = _segments(sums, squares, offered, ends)[2] + penalty
+        least[ends] = np.inf
+        # A start within the block is of use only once the cost up to it has settled.
+        while True:
+            totals = least[offered, None] + costs
+            if np.array_equal(best := totals.min(axis=0), least[ends]):
+                break
+            least[ends] = best
+        last_start[ends] = offered[totals.argmin(axis=0)]
+
+        is_last_of_its_cost = np.diff(least[first : ends[-1] + 1] // (slack * penalty)) != 0
+        starts = np.concatenate([starts, ends[is_last_of_its_cost] - 1])
+        starts = starts[_still_in_play(sums, squares, starts, least[starts])]
 
     cuts = [len(values)]
     while last_start[cuts[-1]]:
-        cuts.append(last_start[cuts[-1]])
+        cuts.append(int(last_start[cuts[-1]]))
     return cuts[::-1]
+
+
+def _segments(
+    sums: np.ndarray, squares: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length, level and error from each start to each end; backwards it is infinite."""
+    starts = starts[:, None]
+    lengths = np.maximum(ends - starts, 1)
+    levels = (sums[ends] - sums[starts]) / lengths
+    errors = np.maximum(squares[ends] - squares[starts] - levels**2 * lengths, 0)
+    return lengths, levels, np.where(ends > starts, errors, np.inf)
+
+
+def _still_in_play(
+    sums: np.ndarray, squares: np.ndarray, starts: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
+    """Which starts may be the best for some level of the last segment (Maidstone et al., 2017).
+
+    An earlier start beats a later one on an interval of levels, whatever follows. A start needs a
+    level within its intervals against all later starts and outside those of all earlier ones.
+    """
+    lengths, levels, errors = _segments(sums, squares, starts, starts)
+    reach = np.sqrt(np.maximum(costs - costs[:, None] - errors, 0) / lengths)
+    lows, highs, is_pair = levels - reach, levels + reach, np.isfinite(errors)
+    low = lows.max(axis=1, where=is_pair, initial=-np.inf)
+    high = highs.min(axis=1, where=is_pair, initial=np.inf)
+    for _ in range(2):
+        low = np.maximum(low, highs.max(axis=0, where=is_pair & (lows <= low), initial=-np.inf))
+        high = np.minimum(high, lows.min(axis=0, where=is_pair & (highs >= high), initial=np.inf))
+    return low < high

@@ -41,9 +41,11 @@ def separate_testbed_effects(spark: SparkSession, source: str) -> DataFrame:
     return two_way_effects(job_performance(spark, source))
 
 
-def latency_change_points(spark: SparkSession, source: str, penalty: float = 0.25) -> DataFrame:
+def latency_change_points(
+    spark: SparkSession, source: str, penalty: float = 0.25, namespace: str | None = None
+) -> DataFrame:
     """Recover the phases of each live file from the steps in its latency."""
-    return latency_segments(read_result_files(spark, source), penalty)
+    return latency_segments(read_result_files(spark, source, namespace), penalty)
 
 
 def predict_job_latency(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -2,17 +2,14 @@
 
 A job's log latency is modelled as a namespace effect plus a configuration effect, by least squares.
 Given the configuration effects, a namespace's effect is just its mean residual, so the namespaces,
-however many, drop out and one equation per configuration is left. A few of those are solved
-directly; any larger number by conjugate gradients over DataFrames.
+however many, drop out and one equation per configuration is left. Those are solved by conjugate
+gradients over DataFrames.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,28 +17,26 @@ from loadlens.domain import CONFIGURATION
 from loadlens.execution import materialize
 from loadlens.operators.joins import look_up
 
-# The equations of this many configurations fit in 8 MB.
-DIRECT_LIMIT = 1000
-
 # Iteration stops when the configurations' mean log residuals are about this small.
 _TOLERANCE = 1e-12
 
+# A predicted error this far below the last is mostly rounding, and is measured instead.
+_CANCELLED = 1e-8
+
 
-def two_way_effects(performance: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def two_way_effects(performance: DataFrame, most_steps: int = 500) -> DataFrame:
     """The observed and fitted latency of each namespace and configuration that has a job.
 
     Effects are only comparable within a ``group`` of namespaces linked by shared configurations.
-    In each group the namespace effects are made to average 0 over the jobs.
+    In each group the namespace effects are made to average 0 over the jobs. Raises
+    ``ArithmeticError`` if ``most_steps`` don't reach the solution.
     """
     cells = materialize(
         performance.groupBy("namespace", F.struct(*CONFIGURATION).alias("configuration")).agg(
             F.count("*").alias("jobs"), F.avg(F.log("latency_ms")).alias("log_ms")
         )
     )
-    few = cells.select("configuration").distinct().limit(direct_limit + 1).toArrow()
-    solved = _solve_directly(cells, few) if len(few) <= direct_limit else _solve_iteratively(cells)
-
-    known = look_up(cells, solved, ["configuration"])
+    known = look_up(cells, _configuration_effects(cells, most_steps), ["configuration"])
     residual = _mean_over_jobs(F.col("log_ms") - F.col("effect"))
     factor = F.exp(F.col("namespace_effect") - F.col("group_level"))
     typical = F.exp(F.col("effect") + F.col("group_level"))
@@ -65,55 +60,7 @@ def _mean_over_jobs(value: Column) -> Column:
     return F.sum(F.col("jobs") * value) / F.sum("jobs")
 
 
-def _solve_directly(cells: DataFrame, configurations: pa.Table) -> DataFrame:
-    """Each task adds up its namespaces' share of the equations; only the sum is fetched."""
-    spark, size = cells.sparkSession, len(configurations)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        equations = np.zeros((size, size + 1))
-        for batch in batches:
-            for at, jobs, log_ms in batch.itertuples(index=False):
-                equations[np.ix_(at, at)] += np.diag(jobs) - np.outer(jobs, jobs / jobs.sum())
-                equations[at, size] += jobs * (log_ms - np.average(log_ms, weights=jobs))
-        row, column = equations.nonzero()
-        yield pd.DataFrame({"row": row, "column": column, "value": equations[row, column]})
-
-    numbered = spark.createDataFrame(configurations.append_column("at", [np.arange(size)]))
-    entries = (
-        cells.join(numbered, "configuration")
-        .groupBy("namespace")
-        .agg(F.collect_list(F.struct("at", "jobs", "log_ms")).alias("cells"))
-        .select("cells.at", "cells.jobs", "cells.log_ms")
-        .mapInPandas(add_up, "row bigint, column bigint, value double")
-        .groupBy("row", "column")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    equations = np.zeros((size, size + 1))
-    equations[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["value"].to_numpy()
-    matrix, target = equations[:, :size], equations[:, size]
-
-    group = _first_linked(matrix != 0)
-    # Each group's level is free. Adding 1 to the diagonal at its first member pins that one to 0.
-    effect = np.linalg.solve(matrix + np.diag(group == np.arange(size)), target)
-    return spark.createDataFrame(
-        configurations.append_column("group", [group]).append_column("effect", [effect])
-    )
-
-
-def _first_linked(linked: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the lowest node that it can reach."""
-    size = len(linked)
-    linked = linked | np.eye(size, dtype=bool)
-    lowest = np.arange(size)
-    while True:
-        nearer = np.where(linked, lowest, size).min(axis=1, initial=size)
-        if (nearer == lowest).all():
-            return lowest
-        lowest = nearer[nearer]
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
+def _configuration_effects(cells: DataFrame, most_steps: int) -> DataFrame:
     """Conjugate gradients, preconditioned by each configuration's number of jobs."""
     jobs, effect, residual = F.col("jobs"), F.col("effect"), F.col("residual")
     direction, response = F.col("direction"), F.col("deviation")
@@ -127,16 +74,30 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
         )
     )
     error, all_jobs = state.agg(F.sum(residual * residual / jobs), F.sum(jobs)).first()
-    while error > all_jobs * _TOLERANCE**2:
+    steps = 0
+    while all_jobs and not error <= all_jobs * _TOLERANCE**2:
+        if (steps := steps + 1) > most_steps or math.isnan(error):
+            raise ArithmeticError(f"the effects did not converge in {steps - 1} steps")
         pushed = look_up(cells, state.select("configuration", direction), ["configuration"])
         responses = _deviations(pushed, "direction").drop("jobs")
         state = materialize(state.join(responses, "configuration"))
-        step = error / state.agg(F.sum(direction * response)).first()[0]
+        # One pass gives both the step and the error that it will leave.
+        products = (residual * residual, residual * response, response * response)
+        curvature, before, cross, square = state.agg(
+            F.sum(direction * response), *(F.sum(product / jobs) for product in products)
+        ).first()
+        step = before / curvature
+        error = before - 2 * step * cross + step**2 * square
+        left = residual - step * response
         state = state.withColumns(
-            {"effect": effect + step * direction, "residual": residual - step * response}
+            {
+                "effect": effect + step * direction,
+                "residual": left,
+                "direction": left / jobs + error / before * direction,
+            }
         ).drop("deviation")
-        earlier_error, error = error, state.agg(F.sum(residual * residual / jobs)).first()[0]
-        state = state.withColumn("direction", residual / jobs + error / earlier_error * direction)
+        if error < before * _CANCELLED:
+            error = state.agg(F.sum(residual * residual / jobs)).first()[0]
     return state.select("configuration", effect).join(_linked_groups(cells), "configuration")
 
 

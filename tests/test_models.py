@@ -22,7 +22,7 @@ from loadlens.models.profiles import SHARES
 from loadlens.models.saturation import saturation_curves
 from loadlens.models.testbeds import two_way_effects
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.recordings import at, client, job, log, phase, plan, poll, reply, report, run
+from tests.recordings import at, client, job, log, phase, plan, poll, reply, report, run, servers
 
 FILE = ["namespace", "run_name", "sequence", "repetition"]
 
@@ -82,12 +82,11 @@ def test_no_knee_on_a_fine_grid_fits_better(spark, either):
         assert error <= ((fits - y) ** 2).sum(axis=1).min() + 1e-9
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0], ids=["direct", "iterative"])
-def test_testbed_effects_are_centred_in_each_linked_group(spark, direct_limit):
+def test_testbed_effects_are_centred_in_each_linked_group(spark):
     chain = [("a", 1, 1), ("b", 1, 2), ("b", 2, 6), ("c", 2, 12)]
     apart = [("d", 3, 5), ("d", 3, 20), ("d", 4, 7)]
     assert_rows(
-        two_way_effects(performance(spark, chain + apart), direct_limit),
+        two_way_effects(performance(spark, chain + apart)),
         "namespace n_clients observed_ms testbed_factor typical_ms",
         [
             *[("a", 1, 1, 0.5, 2), ("b", 1, 2, 1, 2), ("b", 2, 6, 1, 6), ("c", 2, 12, 2, 6)],
@@ -96,6 +95,12 @@ def test_testbed_effects_are_centred_in_each_linked_group(spark, direct_limit):
     )
 
 
+def test_testbed_effects_that_do_not_converge_raise(spark):
+    chain = [("a", 1, 1), ("b", 1, 2), ("b", 2, 6), ("c", 2, 12), ("c", 3, 1), ("c", 3, 2)]
+    with pytest.raises(ArithmeticError, match="converge"):
+        two_way_effects(performance(spark, chain), most_steps=1)
+
+
 def test_testbed_effects_match_dense_least_squares(spark, recorded):
     jobs = run_sql(recorded, sql_for("job_performance")).to_pandas()
     configuration = jobs[list(CONFIGURATION)].astype(str).agg("/".join, axis=1)
@@ -138,6 +143,24 @@ def test_a_long_level_series_is_cut_in_about_linear_time():
     assert time.process_time() - started < 30
 
 
+@pytest.mark.parametrize("noise", [0, 0.01, 0.1, 0.5])
+def test_longer_series_stay_within_the_slack(noise):
+    random = np.random.default_rng(0)
+    for drift in (np.linspace(0, 1, 400), np.cumsum(random.normal(0, 0.02, 400)), np.zeros(400)):
+        values = random.normal(drift, noise)
+        assert split_cost(values, best_cuts(values, 0.25)) <= 1.005 * least_cost(values)
+
+
+@pytest.mark.parametrize("noise", [0, 0.002])
+def test_a_long_smooth_ramp_is_cut_in_seconds(noise):
+    values = np.random.default_rng(0).normal(np.log(np.linspace(10, 10.1, 100_000)), noise)
+    started = time.process_time()
+    cuts = best_cuts(values, 0.25)
+    assert time.process_time() - started < 30
+    assert cuts[-1] == 100_000
+    assert split_cost(values, cuts) <= 1.005 * split_cost(values, [50_000, 100_000])
+
+
 def test_segments_cover_each_file_at_least_cost(spark, either):
     lines = run_sql(either, sql_for("scan_live_rows")).to_pandas().sort_values("line_no")
     files = dict(list(lines[lines.total_latency > 0].groupby(FILE)))
@@ -272,3 +295,27 @@ def test_a_value_is_judged_by_its_load_test_bed_and_job_age(spark, source):
             (4000, "fleet", True),
         ],
     )
+
+
+def test_a_spike_under_a_rare_load_is_flagged_and_every_value_is_judged(spark, source):
+    loads = [(2, latency) for latency in np.linspace(9, 11, 40)]
+    loads += [(3, 10)] * 4 + [(3, 90), (9, 10)]
+    path = source.add(
+        client_jobs=[job()],
+        job_polls=[poll(n, 30 + n) for n in range(len(loads))],
+        pod_snapshots=[
+            listed
+            for n, (pods, _) in enumerate(loads)
+            for listed in [*(client(n, f"c{k}") for k in range(pods)), *servers(n, min(pods, 3))]
+        ],
+        metric_responses=[
+            *(reply(n, "total_latency", str(latency)) for n, (_, latency) in enumerate(loads)),
+            reply(0, "gpu_util", "0.5"),
+        ],
+    )
+    assert_rows(queries.latency_anomalies(spark, path), "value baseline", [(90, "crowding")])
+    assert_rows(
+        queries.latency_anomalies(spark, path, threshold=-1).groupBy("baseline").count(),
+        "baseline count",
+        [("namespace", 40), ("crowding", 5), ("mode", 1), ("measure", 1)],
+    )
