@@ -30,18 +30,24 @@ def rival_counts(jobs: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def lingering_pods(jobs: DataFrame, polls: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The jobs in whose listings client pods of another job still showed.
+    """The jobs in whose listings client pods of an earlier job still showed.
 
-    Ended pods only mean that clean-up is behind; ``running_pods`` were also sending load.
+    Ended pods only mean that clean-up is behind; ``running_pods`` were also sending load. A pod
+    whose job is unknown counts; one of a job that was launched later is no leftover.
     """
     clients = snapshots.select(
         "poll_id", "pod_name", "phase", F.col("labels")[JOB_LABEL].alias("owner")
     ).dropna(subset="owner")
     polled = look_up(polls.dropDuplicates(["poll_id"]), jobs, ["job_id"])
+    launches = jobs.groupBy("namespace", F.col("job_name").alias("owner")).agg(
+        F.min("created_at").alias("owner_created_at")
+    )
     running_pod = F.when(F.col("phase") == RUNNING, F.col("pod_name"))
     return (
         look_up(clients, polled, ["poll_id"])
         .where(F.col("owner") != F.col("job_name"))
+        .transform(look_up, launches, ["namespace", "owner"], "left")
+        .where(F.isnull("owner_created_at") | (F.col("owner_created_at") <= F.col("created_at")))
         .groupBy("job_id")
         .agg(
             F.count_distinct("pod_name").alias("pods"),

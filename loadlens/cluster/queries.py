@@ -34,12 +34,12 @@ def pod_lifecycle(spark: SparkSession, source: str) -> DataFrame:
 def barrier_release(spark: SparkSession, source: str) -> DataFrame:
     """Show when each client left the start barrier, and how evenly its job started."""
     replies, jobs = read_tables(spark, source, "barrier_replies", "client_jobs")
-    return with_release_lag(barrier_waits(replies, jobs))
+    return with_release_lag(barrier_waits(replies, jobs).drop("first_asked_at", "last_asked_at"))
 
 
 def replica_readiness(spark: SparkSession, source: str) -> DataFrame:
     """Time the draining and the start of the servers before each job."""
-    return server_waits(read_table(spark, source, "replica_polls"))
+    return server_waits(read_table(spark, source, "replica_polls")).drop("last_read_at")
 
 
 def autoscale_reaction(spark: SparkSession, source: str) -> DataFrame:
@@ -65,6 +65,7 @@ def leftover_pods(spark: SparkSession, source: str) -> DataFrame:
 
 def run_time_budget(spark: SparkSession, source: str) -> DataFrame:
     """Show how much of each run went into restarting servers, gathering clients and the jobs."""
-    jobs, replies = read_tables(spark, source, "client_jobs", "barrier_replies")
-    outcomes, servers = job_completion(spark, source), replica_readiness(spark, source)
-    return time_budgets(jobs, outcomes, servers, barrier_waits(replies, jobs))
+    jobs, polls, replicas, replies = read_tables(
+        spark, source, "client_jobs", "job_polls", "replica_polls", "barrier_replies"
+    )
+    return time_budgets(jobs, polls, server_waits(replicas), barrier_waits(replies, jobs))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.cluster.status import status_board
 from loadlens.functions.clock import seconds_between
 from loadlens.operators.joins import look_up
 
@@ -26,6 +27,7 @@ def server_waits(replica_polls: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             F.min("ts").alias("started_at"),
             F.min(F.when(is_ready, F.col("ts"))).alias("ready_at"),
+            F.max("ts").alias("last_read_at"),
         )
         .withColumn("wait_s", seconds_between("started_at", "ready_at"))
     )
@@ -48,9 +50,9 @@ def barrier_waits(barrier_replies: DataFrame, jobs: DataFrame) -> DataFrame:
             F.max("running").alias("max_running"),
             F.min("ts").alias("first_asked_at"),
             F.min(F.when(sees_all, F.col("ts"))).alias("released_at"),
+            F.max("ts").alias("last_asked_at"),
         )
         .withColumn("wait_s", seconds_between("first_asked_at", "released_at"))
-        .drop("first_asked_at")
     )
 
 
@@ -63,27 +65,42 @@ def with_release_lag(waits: DataFrame) -> DataFrame:
 
 
 def time_budgets(
-    jobs: DataFrame, outcomes: DataFrame, servers: DataFrame, barriers: DataFrame
+    jobs: DataFrame, polls: DataFrame, servers: DataFrame, barriers: DataFrame
 ) -> DataFrame:
     """Add up each run's :func:`server_waits`, :func:`barrier_waits` and job durations.
 
-    A job's barrier time is the longest wait of its clients, and is part of its duration. Waits and
-    jobs that were never seen to end add nothing.
+    A job's barrier time is the longest wait of its clients, and is part of its duration. What was
+    never seen to end counts up to its last reading, so its time is a lower bound. ``unended_jobs``,
+    ``unended_server_waits`` and ``unreleased_pods`` tell how often that was so.
     """
+    waited_s = seconds_between("started_at", F.coalesce("ready_at", "last_read_at"))
     preparation = servers.groupBy("job_id").agg(
-        *(
-            F.sum(F.when(F.col("step") == step, F.col("wait_s"))).alias(f"{step}_s")
-            for step in ("drain", "scale")
-        )
+        F.sum(F.when(F.col("step") == "drain", waited_s)).alias("drain_s"),
+        F.sum(F.when(F.col("step") == "scale", waited_s)).alias("scale_s"),
+        F.count_if(F.isnull("ready_at")).alias("unended_server_waits"),
+    )
+    held_s = seconds_between("first_asked_at", F.coalesce("released_at", "last_asked_at"))
+    gathering = barriers.groupBy("job_id").agg(
+        F.max(held_s).alias("barrier_s"),
+        F.count_if(F.isnull("released_at")).alias("unreleased_pods"),
     )
-    gathering = barriers.groupBy("job_id").agg(F.max("wait_s").alias("barrier_s"))
-    parts = ("drain_s", "scale_s", "barrier_s", "job_s")
+
+    def totals(*names: str) -> list[Column]:
+        return [F.sum(F.zeroifnull(name)).alias(name) for name in names]
+
+    last_known = F.coalesce("finished_at", "last_poll_at")
     preparing_s = F.col("drain_s") + F.col("scale_s")
     return (
-        jobs.join(outcomes.select("job_id", F.col("duration_s").alias("job_s")), "job_id")
+        jobs.join(status_board(jobs, polls), "job_id", "left")
+        .withColumn("job_s", seconds_between("created_at", last_known))
         .join(preparation, "job_id", "left")
         .join(gathering, "job_id", "left")
         .groupBy("run_id")
-        .agg(F.count("*").alias("jobs"), *(F.sum(F.zeroifnull(part)).alias(part) for part in parts))
+        .agg(
+            F.count("*").alias("jobs"),
+            *totals("drain_s", "scale_s", "barrier_s", "job_s"),
+            F.count_if(F.isnull("finished_at")).alias("unended_jobs"),
+            *totals("unended_server_waits", "unreleased_pods"),
+        )
         .withColumn("preparation_share", F.try_divide(preparing_s, preparing_s + F.col("job_s")))
     )

@@ -3,7 +3,10 @@ WITH evidence AS (
         (SELECT count(*) FROM job_reports AS r WHERE r.job_id = job.job_id) AS reports,
         (SELECT count(*) FROM overlapping_jobs AS o WHERE job.job_id IN (o.job_id, o.other_job_id))
             AS rival_jobs,
-        (SELECT max(lag_s) FROM barrier_release AS b WHERE b.job_id = job.job_id) AS start_spread_s
+        (SELECT date_diff('microsecond', min(released_at), max(left_at)) / 1e6
+            FROM barrier_stays AS b WHERE b.job_id = job.job_id) AS start_spread_s,
+        (SELECT count(*) FROM barrier_stays AS b
+            WHERE b.job_id = job.job_id AND released_at IS NULL) AS unreleased_pods
     FROM client_jobs AS job
 ), fleets AS (
     SELECT job_id, min(running_servers) AS fewest_servers, max(running_servers) AS most_servers
@@ -11,6 +14,7 @@ WITH evidence AS (
     GROUP BY job_id
 )
 SELECT job_id, run_id, reports, fewest_servers, most_servers, rival_jobs, start_spread_s,
+    unreleased_pods,
     CASE
         WHEN status <> 'succeeded' THEN 'not_succeeded'
         WHEN reports < n_clients THEN 'missing_reports'

@@ -30,12 +30,15 @@ def judge_jobs(
     * ``shared_test_bed``: a job of another run loaded the namespace at the same time.
     * ``ragged_start``: clients left the start barrier more than ``max_spread_s`` apart.
 
-    A job without listings or barrier replies isn't faulted for that.
+    Each of the ``unreleased_pods``, which were never seen to leave the barrier, started no earlier
+    than its last reply. A job without listings or barrier replies isn't faulted for that.
     """
     outcomes = status_board(jobs, polls).select("job_id", "status")
     reported = client_reports(logs).groupBy("job_id").agg(F.count("*").alias("reports"))
-    spread = seconds_between(F.min("released_at"), F.max("released_at")).alias("start_spread_s")
-    starts = barrier_waits(barrier_replies, jobs).groupBy("job_id").agg(spread)
+    last_start = F.max(F.coalesce("released_at", "last_asked_at"))
+    spread = seconds_between(F.min("released_at"), last_start).alias("start_spread_s")
+    held = F.count_if(F.isnull("released_at")).alias("unreleased_pods")
+    starts = barrier_waits(barrier_replies, jobs).groupBy("job_id").agg(spread, held)
 
     asked_for = F.col("n_servers")
     off_size = (F.col("fewest_servers") != asked_for) | (F.col("most_servers") != asked_for)
@@ -54,8 +57,8 @@ def judge_jobs(
         .join(_fleet_ranges(polls, snapshots), "job_id", "left")
         .join(rival_counts(jobs, polls), "job_id", "left")
         .join(starts, "job_id", "left")
-        .fillna(0, ["reports", "rival_jobs"])
-        .select("job_id", "run_id", *evidence, verdict.alias("verdict"))
+        .fillna(0, ["reports", "rival_jobs", "unreleased_pods"])
+        .select("job_id", "run_id", *evidence, "unreleased_pods", verdict.alias("verdict"))
     )
 
 

@@ -80,27 +80,40 @@ def _with_parsed_body(responses: DataFrame) -> DataFrame:
     typed = F.col("_typed")
     entry_texts = F.from_json("body", _body_of("string"), _STRICT_JSON).data.result
     one_by_one = F.transform(entry_texts, lambda text: F.from_json(text, _ENTRY, _STRICT_JSON))
+    retried = _parse_enveloped("string").bodies
     parsed = F.when(
-        typed.misfit.isNull(), _outcome(typed, F.get(typed.bodies, 0).data.result)
-    ).otherwise(_outcome(_parse_enveloped("string"), one_by_one))
+        typed.misfit.isNull(), _outcome(typed.bodies.seal, F.get(typed.bodies, 1).data.result)
+    ).otherwise(_outcome(F.transform(retried, _stated_seal), one_by_one))
     with_typed = responses.withColumn("_typed", _parse_enveloped(_body_of(_ENTRY)))
     return with_costly_column(with_typed, "parsed", parsed)
 
 
 def _body_of(entry_type: str) -> str:
-    return f"struct<data struct<result array<{entry_type}>>>"
+    return f"struct<data struct<result array<{entry_type}>>, seal string>"
 
 
 def _parse_enveloped(body_type: str) -> Column:
-    """``from_json`` ignores whatever follows the first value; inside an envelope it can't."""
-    text = F.concat(F.lit('{"bodies":['), "body", F.lit('],"sealed":true}'))
-    envelope = f"bodies array<{body_type}>, sealed boolean, misfit string"
-    return F.from_json(text, envelope, _STRICT_JSON)
+    """Parse the body as the middle one of three ``bodies``, between two seals.
+
+    ``from_json`` ignores whatever follows the first value; inside a list it can't. The seal is a
+    hash of the body, so a body that closes the list early can't forge the missing one.
+    """
+    seal = F.concat(F.lit('{"seal":"'), _seal(), F.lit('"}'))
+    text = F.concat(F.lit('{"bodies":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    return F.from_json(text, f"bodies array<{body_type}>, misfit string", _STRICT_JSON)
+
+
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
+def _stated_seal(text: Column) -> Column:
+    return F.get_json_object(text, "$.seal")
 
 
-def _outcome(envelope: Column, entries: Column) -> Column:
-    is_json = (envelope.sealed & (F.size(envelope.bodies) == 1)).eqNullSafe(True)
-    return F.struct(is_json.alias("is_json"), entries.alias("entries"))
+def _outcome(seals: Column, entries: Column) -> Column:
+    is_sealed = (F.size(seals) == 3) & (F.get(seals, 0) == _seal()) & (F.get(seals, 2) == _seal())
+    return F.struct(is_sealed.eqNullSafe(True).alias("is_json"), entries.alias("entries"))
 
 
 def _measured(text: Column) -> Column:

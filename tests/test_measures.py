@@ -38,6 +38,14 @@ def test_unusable_replies_are_set_aside_with_a_reason(spark, source, output):
     )
 
 
+def test_a_body_cannot_pass_by_closing_its_envelope(spark, source):
+    tails = ['],"x":[1', '],"sealed":true}', "]}", ",{}", ",{}]}", '],"bodies":[{},{}']
+    bodies = [vector("1") + tail for tail in [" \n", *tails]]
+    replies = [reply(n, "gpu_util", body=body) for n, body in enumerate(bodies)]
+    decoded = queries.decode_instant_vector(spark, source.add(metric_responses=replies))
+    assert_rows(decoded, "poll_id value", [(0, 1.0)])
+
+
 def test_latencies_add_up_and_utilisation_is_averaged(spark, source):
     replies = [
         *[reply(1, "envoy_overhead", "3", "-1")] * 2,
