@@ -1,7 +1,7 @@
 """A store of the newest copy of every downloaded file.
 
 The time of each path's first copy is a table of its own. An older copy that arrives late changes
-only that, so a merge never has to read or rewrite stored content.
+only that, so merging it doesn't read or rewrite stored content.
 """
 
 from __future__ import annotations
@@ -22,24 +22,20 @@ def merge_copies(copies: DataFrame, output: Output) -> None:
     """Merge one batch of downloaded copies into the store, in any order and any number of times."""
     copied_at, stored_at = F.col("copied_at"), F.col("stored_at")
     earliest = copies.groupBy("path").agg(F.min(copied_at).alias("copied_at"))
+    newest = latest_copies(copies).withColumns(
+        {"size_bytes": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    )
     together(
-        lambda: _store_winners(CURRENT_FILES, latest_copies(copies), copied_at > stored_at, output),
+        lambda: _store_winners(CURRENT_FILES, newest, copied_at > stored_at, output),
         lambda: _store_winners(FIRST_COPIES, earliest, copied_at < stored_at, output),
     )
 
 
 def inventory(output: Output) -> DataFrame:
     """The stored files, with the size and digest of their content in place of it."""
-    described = CURRENT_FILES.read(output).select(
-        "path",
-        "copied_at",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
     first = FIRST_COPIES.read(output).withColumnRenamed("copied_at", "first_copied_at")
-    return described.join(first, "path", "left").select(
-        "path", "copied_at", "first_copied_at", "size_bytes", "sha256"
-    )
+    listed = CURRENT_FILES.read(output).join(first, "path", "left")
+    return listed.select("path", "copied_at", "first_copied_at", "size_bytes", "sha256")
 
 
 def _store_winners(table: UpsertTable, rows: DataFrame, wins: Column, output: Output) -> None:

@@ -10,6 +10,7 @@ from loadlens.cluster.status import open_polls
 from loadlens.domain import AUTOSCALED, MEASURES, REPETITION_KEY
 from loadlens.functions.clock import floor_time, seconds_between
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
+from loadlens.sinks.upserts import WITHDRAWN
 from loadlens.timeseries.gpu import sliding_utilisation
 from loadlens.timeseries.proxy import DEFAULT_RELEASE, namespace_latencies, series_traffic
 
@@ -53,10 +54,14 @@ def recomputed_live_rows(
     release: str = DEFAULT_RELEASE,
     window: SlidingWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """The live rows with measures from scraped samples, and the ``window_end`` they are from."""
-    counted = _with_running_pods(open_polls(jobs, polls), roles)
-    measured = with_recomputed_measures(counted, scraped, release, window)
-    return measured.where(is_kept()).select(*_POLL, "window_end", *_VALUES)
+    """The live rows with measures from scraped samples, and the ``window_end`` they are from.
+
+    A poll that gives no row is marked as withdrawn, since it may have had one before.
+    """
+    polled = open_polls(jobs, polls)
+    needed = window.only_at(polled.select("namespace", "ts"))
+    measured = with_recomputed_measures(_with_running_pods(polled, roles), scraped, release, needed)
+    return measured.select(*_POLL, "window_end", *_VALUES, (~is_kept()).alias(WITHDRAWN))
 
 
 def with_polled_measures(polls: DataFrame, measures: DataFrame) -> DataFrame:
@@ -72,12 +77,12 @@ def with_recomputed_measures(
 ) -> DataFrame:
     """Add the three measures of the namespace's last window that had ended by each poll."""
     moment = ["namespace", "window_end"]
+    placed = polls.withColumn("window_end", floor_time("ts", window.step_s))
     latencies = namespace_latencies(series_traffic(scraped, release, window))
-    return (
-        polls.withColumn("window_end", floor_time("ts", window.step_s))
-        .join(latencies.select(*moment, "envoy_overhead", "total_latency"), moment, "left")
-        .join(sliding_utilisation(scraped, window).select(*moment, "gpu_util"), moment, "left")
-    )
+    utilisation = sliding_utilisation(scraped, window)
+    return placed.join(
+        latencies.select(*moment, "envoy_overhead", "total_latency"), moment, "left"
+    ).join(utilisation.select(*moment, "gpu_util"), moment, "left")
 
 
 def _with_running_pods(polls: DataFrame, roles: DataFrame) -> DataFrame:

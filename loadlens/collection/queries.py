@@ -11,7 +11,7 @@ from loadlens.collection.export import export_files, planned_files
 from loadlens.collection.live import live_rows, recomputed_live_rows
 from loadlens.collection.results import client_results, collect_results, resume_results
 from loadlens.collection.summary import split_jobs_by_plan, summarise_sequences
-from loadlens.collection.tables import BY_REPETITION, LIVE_TABLE
+from loadlens.collection.tables import LIVE, RECOMPUTED_LIVE, RESULTS
 from loadlens.collection.validity import judge_jobs
 from loadlens.execution import cached, together
 from loadlens.measures.polls import measures_by_poll, reply_readings
@@ -22,7 +22,8 @@ from loadlens.plans.phases import planned_phases, store_verdicts
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_pod_logs, read_table, read_tables
 from loadlens.timeseries.proxy import DEFAULT_RELEASE
-from loadlens.timeseries.samples import unusable_deliveries
+from loadlens.timeseries.retention import keep_unusable
+from loadlens.timeseries.selection import Selection
 
 
 def run_to_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -42,8 +43,8 @@ def run_to_summary(spark: SparkSession, source: str, output: str | None = None)
         results = client_results(jobs, polls, measures, logs)
         live = live_rows(jobs, polls, roles, measures)
         stored_results, stored_live, *_ = together(
-            lambda: store.replace("planned_results", results, BY_REPETITION),
-            lambda: store.replace("planned_live_metrics", live, BY_REPETITION),
+            lambda: store.replace("planned_results", results, RESULTS.layout),
+            lambda: store.replace("planned_live_metrics", live, LIVE.layout),
             lambda: store_verdicts(plans, store),
             lambda: store.set_aside("client_jobs", unplanned),
         )
@@ -55,7 +56,7 @@ def collect_client_results(
 ) -> DataFrame:
     """Store a result row for each client of each finished job.
 
-    Appends what is new to ``client_results``. Writes ``rejected/pod_logs`` and
+    Adds what is new or changed to ``client_results``. Writes ``rejected/pod_logs`` and
     ``rejected/metric_responses``.
     """
     return collect_results(*_result_inputs(spark, source), Output(spark, output))
@@ -69,7 +70,7 @@ def resume_collection(spark: SparkSession, source: str, output: str | None = Non
 def collect_live_metrics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the running pods and polled measures of each open poll.
 
-    Appends what is new to ``live_metrics``. Writes ``rejected/job_polls`` and
+    Adds what is new or changed to ``live_metrics``. Writes ``rejected/job_polls`` and
     ``rejected/metric_responses``.
     """
     store = Output(spark, output)
@@ -78,7 +79,7 @@ def collect_live_metrics(spark: SparkSession, source: str, output: str | None =
     with cached(reply_readings(decode_replies(responses))) as readings:
         live = live_rows(jobs, polls, roles, measures_by_poll(readings))
         stored, *_ = together(
-            lambda: store.append_missing(LIVE_TABLE, live, ["poll_id"], BY_REPETITION),
+            lambda: LIVE.merge(store, live),
             lambda: store.set_aside("job_polls", of_unknown_jobs(polls, jobs)),
             lambda: store.set_aside("metric_responses", rejected_replies(readings)),
         )
@@ -92,18 +93,25 @@ def live_metrics_from_samples(
     release: str = DEFAULT_RELEASE,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Rebuild the live series from scraped samples, with no metrics server involved.
 
-    Writes ``recomputed_live_metrics`` and ``rejected/metric_samples``. A late sample can change,
-    add or remove a row, so a rerun replaces the table.
+    Updates ``recomputed_live_metrics`` and ``rejected/metric_samples``. A late sample can change,
+    add or remove a row, and a rerun does just that. It can keep to the polls of one ``namespace``
+    or from ``since`` to before ``until``, and read a ``compacted`` table of samples.
     """
-    store, scraped = Output(spark, output), read_table(spark, source, "metric_samples")
-    window = SlidingWindow(range_s, step_s)
-    live = recomputed_live_rows(*_jobs_polls_and_roles(spark, source), scraped, release, window)
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    store, scraped = Output(spark, output), chosen.scraped(spark, source, range_s + step_s)
+    jobs, polls, roles = _jobs_polls_and_roles(spark, source)
+    live = recomputed_live_rows(
+        chosen.in_namespace(jobs), chosen.in_time(polls, "ts"), roles, scraped, release, window
+    )
     stored, _ = together(
-        lambda: store.replace("recomputed_live_metrics", live, BY_REPETITION),
-        lambda: store.set_aside("metric_samples", unusable_deliveries(scraped)),
+        lambda: RECOMPUTED_LIVE.merge(store, live), lambda: keep_unusable(scraped, store)
     )
     return stored
 

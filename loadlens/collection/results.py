@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.cluster.status import finished_jobs
-from loadlens.collection.tables import BY_REPETITION, RESULT_TABLE
+from loadlens.collection.tables import RESULTS
 from loadlens.domain import CONFIGURATION, PHASE_KEY, REPETITION_KEY
-from loadlens.execution import cached, together
+from loadlens.execution import cached, materialize, together
 from loadlens.measures.polls import SAMPLE_STATS, measures_by_poll, reply_readings, sample_stats
 from loadlens.measures.replies import decode_replies, rejected_replies
-from loadlens.operators.joins import key_span, look_up
+from loadlens.operators.joins import look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 
@@ -42,11 +42,14 @@ def uncollected_logs(jobs: DataFrame, polls: DataFrame, logs: DataFrame) -> Data
 def collect_results(
     jobs: DataFrame, polls: DataFrame, responses: DataFrame, logs: DataFrame, output: Output
 ) -> DataFrame:
-    """Append the client results that the store lacks, and return all that it then holds."""
+    """Add the client results that the store lacks, and return all that it then holds.
+
+    Stored rows that late replies have changed are replaced, so all pods of a job agree.
+    """
     with cached(reply_readings(decode_replies(responses))) as readings:
         results = client_results(jobs, polls, measures_by_poll(readings), logs)
         stored, *_ = together(
-            lambda: output.append_missing(RESULT_TABLE, results, LOG_KEY, BY_REPETITION),
+            lambda: RESULTS.merge(output, results),
             lambda: output.set_aside("pod_logs", uncollected_logs(jobs, polls, logs)),
             lambda: output.set_aside("metric_responses", rejected_replies(readings)),
         )
@@ -56,20 +59,11 @@ def collect_results(
 def resume_results(
     jobs: DataFrame, polls: DataFrame, responses: DataFrame, logs: DataFrame, output: Output
 ) -> DataFrame:
-    """Complete a stopped collection, and tell per repetition what was kept and what was added.
-
-    The remaining work is found from keys alone; only that stretch of logs and replies is parsed.
-    """
-    logged = look_up(logs.select(*LOG_KEY), finished_jobs(jobs, polls), ["job_id"])
-    # A reader keeps to the files that it found when it was made, so this stays the earlier state.
-    earlier = output.read_like(RESULT_TABLE, logged.select(*LOG_KEY, *REPETITION_KEY))
-    to_do = key_span(logged.join(earlier, list(LOG_KEY), "left_anti"), "job_id")
-
-    measures = measures_by_poll(reply_readings(decode_replies(responses.where(to_do))))
-    results = client_results(jobs.where(to_do), polls.where(to_do), measures, logs.where(to_do))
-    stored = output.append_missing(RESULT_TABLE, results, LOG_KEY, BY_REPETITION, among=to_do)
-
-    kept = earlier.groupBy(*REPETITION_KEY).agg(F.count("*").alias("kept"))
+    """Complete a stopped collection, and tell per repetition what was kept and what was added."""
+    output.finish_replacing(RESULTS.name)
+    earlier = output.read_like(RESULTS.name, jobs.select(*REPETITION_KEY))
+    kept = materialize(earlier.groupBy(*REPETITION_KEY).agg(F.count("*").alias("kept")))
+    stored = collect_results(jobs, polls, responses, logs, output)
     return (
         stored.groupBy(*REPETITION_KEY)
         .agg(

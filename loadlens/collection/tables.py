@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from loadlens.domain import REPETITION_KEY
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
+from loadlens.sinks.upserts import UpsertTable
 
 RESULT_TABLE = "client_results"
 LIVE_TABLE = "live_metrics"
 
 RUNS_PER_FOLDER = 100_000
 
-BY_REPETITION = Layout(
-    folder=("run_block", f"run_id div {RUNS_PER_FOLDER}"),
-    cluster_by=("run_block",),
-    sort_by=(*REPETITION_KEY, "job_id"),
-)
+
+def by_repetition(row_key: str) -> Layout:
+    """Files that each hold a narrow range of runs. ``row_key`` lets even one job be split."""
+    folder = ("run_block", f"run_id div {RUNS_PER_FOLDER}")
+    return Layout(folder=folder, sort_by=(*REPETITION_KEY, "job_id", row_key), in_ranges=True)
+
+
+RESULTS = UpsertTable(RESULT_TABLE, ("job_id", "pod_name"), by_repetition("pod_name"))
+LIVE = UpsertTable(LIVE_TABLE, ("poll_id",), by_repetition("poll_id"))
+RECOMPUTED_LIVE = UpsertTable("recomputed_live_metrics", LIVE.key, LIVE.layout)
 
 
 def runs_between(first: int, last: int) -> Column:

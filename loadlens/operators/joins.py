@@ -1,11 +1,10 @@
-"""Joins with a hot key on one side, or a small batch on one side and a huge table on the other."""
+"""Joins with a hot key on one side."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**30
 
@@ -23,14 +22,5 @@ def look_up(
     return _unpartitioned(_unpartitioned(rows).join(_unpartitioned(per_key), list(keys), how))
 
 
-def key_span(batch: DataFrame, key: str) -> Column:
-    """A filter for the values from the least to the greatest numeric ``key`` of a batch.
-
-    Ids grow with time, so this spares reading most of a table that is joined with the batch.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(low, high)
-
-
 def _unpartitioned(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,22 +26,34 @@ class SlidingWindow:
 
     range_s: int = 30
     step_s: int = 5
+    wanted_blocks: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not 0 < self.step_s <= self.range_s:
             raise ValueError(f"the step must be above 0 and at most the range: {self}")
 
+    def only_at(self, moments: DataFrame) -> SlidingWindow:
+        """These windows, in just the blocks that hold the last one to end by a moment's ``ts``.
+
+        The other columns of ``moments``, such as a namespace, tell whose windows are wanted.
+        """
+        block = F.floor(F.floor(epoch_second("ts") / self.step_s) / self._block_size)
+        return replace(self, wanted_blocks=moments.withColumn("block", block).drop("ts").distinct())
+
     def into_blocks(self, rows: DataFrame) -> DataFrame:
         """One row per ``block``, of one or two, that has a window around the row's ``ts``."""
         second = epoch_second("ts")
         first, last = F.col("_first_window"), F.col("_last_window")
         blocks = F.sequence(F.floor(first / self._block_size), F.floor(last / self._block_size))
-        return rows.withColumns(
+        blocked = rows.withColumns(
             {
                 "_first_window": F.floor(second / self.step_s) + 1,
                 "_last_window": F.floor((second + self.range_s) / self.step_s),
             }
         ).withColumn("block", F.explode(blocks))
+        if self.wanted_blocks is None:
+            return blocked
+        return blocked.join(self.wanted_blocks, self.wanted_blocks.columns, "left_semi")
 
     def into_windows(self, blocked: DataFrame) -> DataFrame:
         """Copy each row of :meth:`into_blocks` into every ``window_no`` of its block."""

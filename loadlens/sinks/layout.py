@@ -15,11 +15,13 @@ class Layout:
     A folder per run or per metric would mean millions of tiny files. Instead, ``folder`` names one
     coarse partition column and the SQL that computes it. Rows equal in ``cluster_by`` share files,
     and files are sorted by ``sort_by``, so filters on those columns skip by Parquet statistics.
+    With ``in_ranges``, each file instead holds a range of ``sort_by`` that no other file overlaps.
     """
 
     sort_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     folder: tuple[str, str] | None = None
+    in_ranges: bool = False
 
     @property
     def partition_by(self) -> tuple[str, ...]:
@@ -30,7 +32,9 @@ class Layout:
         if self.folder:
             name, expression = self.folder
             rows = rows.withColumn(name, F.expr(expression))
-        if self.cluster_by:
+        if self.in_ranges:
+            rows = rows.repartitionByRange(*self.sort_by)
+        elif self.cluster_by:
             rows = rows.hint("rebalance", *self.cluster_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -7,10 +7,12 @@ stays until the owner of the folder clears it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.storage import Location, scratch_location
@@ -45,46 +47,58 @@ class Output:
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNSORTED) -> DataFrame:
         """Store ``rows`` as the whole table and return it. A failed write leaves the old one."""
-        self._swap_in(self._stage(rows, layout), name)
+        staged = self.stage(rows, layout)
+        self.retire(name)
+        staged.move_to(self.root / name)
         return self.read_like(name, rows)
 
     def replace_folders(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """Replace only the partition folders that ``rows`` fall in, and return the whole table."""
         if not self.exists(name):
             return self.replace(name, rows, layout)
+        staged = self.stage(rows, layout)
+        self.replace_files(name, [folder for folder in staged.names() if "=" in folder], [staged])
+        return self.read_like(name, rows)
+
+    def replace_files(self, name: str, outdated: Iterable[str], staged: Sequence[Location]) -> None:
+        """Take the ``outdated`` files or folders out of a table, and move the ``staged`` ones in.
+
+        One rename records the whole exchange, so that :meth:`finish_replacing` can complete it.
+        """
         self.finish_replacing(name)
-        self._swap_in(self._stage(rows, layout), f"_pending/{name}")
+        exchange = self.staging_folder()
+        for path in outdated:
+            (exchange / "out" / quote(path, safe="")).make_folder()
+        for folder in staged:
+            folder.move_to(exchange / "in" / folder.name)
+        exchange.move_to(self.root / "_pending" / name)
         self.finish_replacing(name)
-        return self.read_like(name, rows)
 
     def finish_replacing(self, name: str) -> None:
-        """Move in the folders that a stopped :meth:`replace_folders` had written but not moved."""
+        """Complete an exchange of files that was recorded and then stopped, if there is one."""
         pending = self.root / "_pending" / name
-        for folder in pending.names():
-            if "=" in folder:
-                self._swap_in(pending / folder, f"{name}/{folder}")
+        if not pending.exists():
+            return
+        for note in (pending / "out").names():
+            self.retire(f"{name}/{unquote(note)}")
+            (pending / "out" / note).move_to(pending / "done" / note)
+        for folder in (pending / "in").names():
+            _move_parquet_files(pending / "in" / folder, self.root / name)
+        pending.move_to(self.staging_folder())
 
     def append_missing(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        layout: Layout = UNSORTED,
-        among: Column | None = None,
+        self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = UNSORTED
     ) -> DataFrame:
         """Add the rows whose ``key`` the table lacks, and return the whole table.
 
         Files appear whole or not at all, so calling this again completes a write that was cut off.
-        ``among`` narrows the stored rows that could hold these keys, to spare reading the rest.
         """
         missing = rows
         if self.exists(name):
             # Hadoop would publish the finished tasks of a killed write along with this one's.
             self.retire(f"{name}/_temporary")
-            stored = self.read_like(name, layout.arrange(rows))
-            if among is not None:
-                stored = stored.where(among)
-            missing = rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+            stored = self.read_like(name, rows.select(*key))
+            missing = rows.join(stored, list(key), "left_anti").select(*rows.columns)
         _write(missing, self.root / name, layout, mode="append")
         return self.read_like(name, rows)
 
@@ -103,8 +117,13 @@ class Output:
         return self.write_once(f"{name}/batch={batch_no}", rows)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Keep input that a job could not use, with its ``reason``, under ``rejected/``."""
-        self.replace(f"rejected/{name}", rows)
+        """Keep input that a job could not use, with its ``reason``, under ``rejected/``.
+
+        It replaces what an earlier run set aside, unless that is just the same.
+        """
+        table = f"rejected/{name}"
+        if not self.exists(table) or _checksum(self.read_like(table, rows)) != _checksum(rows):
+            self.replace(table, rows)
 
     def retire(self, name: str) -> None:
         """Move a table or one of its folders, if it exists, to ``_replaced/``."""
@@ -116,14 +135,24 @@ class Output:
         """An unused place under ``_staged/``, for what is not part of any table yet."""
         return self.root / "_staged" / uuid.uuid4().hex
 
-    def _stage(self, rows: DataFrame, layout: Layout) -> Location:
+    def stage(self, rows: DataFrame, layout: Layout = UNSORTED) -> Location:
+        """Write ``rows`` to a new :meth:`staging_folder`."""
         staged = self.staging_folder()
         _write(rows, staged, layout)
         return staged
 
-    def _swap_in(self, staged: Location, name: str) -> None:
-        self.retire(name)
-        staged.move_to(self.root / name)
+
+def _move_parquet_files(source: Location, target: Location) -> None:
+    for name in source.names():
+        if name.endswith(".parquet"):
+            (source / name).move_to(target / name)
+        elif "=" in name:
+            _move_parquet_files(source / name, target / name)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    hashes = F.xxhash64(F.struct("*").cast("string")).cast("decimal(28, 0)")
+    return rows.agg(F.count("*"), F.sum(hashes)).first()
 
 
 def _write(rows: DataFrame, target: Location, layout: Layout, mode: str = "errorifexists") -> None:

@@ -1,88 +1,116 @@
-"""Tables whose rows are inserted, replaced and withdrawn by key.
+"""Plain Parquet tables whose rows are inserted, replaced and withdrawn by key.
 
-Parquet can't change a row in place, and rewriting a table for each batch doesn't scale. So each
-batch of changes is a folder of its own, and reading keeps the newest row of each key. A folder
-counts only once it is complete, so a stop at any moment leaves the table as it was.
+Parquet can't change a row in place. So a change looks its keys up in the table's key columns, and
+only the files that hold one of them are written again. New rows get files of their own, apart from
+the older rows that are carried over, because the next change is likeliest to concern them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import materialize
+from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.sinks.output import Output
+from loadlens.sinks.table_files import files_with_keys, small_files
 
 # A change with this column set to true takes its key out of the table.
 WITHDRAWN = "withdrawn"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Sums that differ by no more than this share were merely added up in another order.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table. A snapshot after every ``snapshot_every`` batches keeps reading it cheap."""
+    """A keyed table in an output. A stop during a change is made good by the next call."""
 
     name: str
     key: tuple[str, ...]
-    snapshot_every: int = 200
+    layout: Layout = UNSORTED
 
-    def apply(self, output: Output, changes: DataFrame, version: int | None = None) -> bool:
-        """Store at most one change per key, as ``version`` or else as the next version.
+    def apply(self, output: Output, changes: DataFrame, batch_no: int | None = None) -> None:
+        """Put ``changes`` in place of the stored rows with their keys. Doing so twice is harmless.
 
-        Applying the newest version again does nothing and returns false.
+        A stream gives its ``batch_no``. An earlier batch than the last is then refused, and the
+        small files that batches leave are merged from time to time.
         """
-        folders = self._current_folders(output)
-        newest = _version_of(folders[0]) if folders else -1
-        if version is None:
-            version = newest + 1
-        elif version == newest:
-            return False
-        elif version < newest:
-            raise ValueError(f"{output.root / self.name} is ahead of its stream's checkpoint")
-        self._write(output, changes, version, _CHANGES)
-        if len(folders) >= self.snapshot_every:
-            # What the previous snapshot made needless goes now, when no reader still wants it.
-            for folder in (output.root / self.name).names():
-                if folder < folders[-1]:
-                    output.retire(f"{self.name}/{folder}")
-            self._write(output, self.read(output), version, _SNAPSHOT)
-        return True
+        if batch_no is not None:
+            self._note_batch(output, batch_no)
+        if not self.exists(output):
+            output.replace(self.name, _standing(changes), self.layout)
+            return
+
+        if WITHDRAWN in changes.columns:
+            changes = materialize(changes)
+        additions = _standing(changes)
+        staged = [output.stage(additions, self.layout)]
+        reader, table = output.spark.read.schema(additions.schema), output.root / self.name
+        computed = changes if WITHDRAWN in changes.columns else reader.parquet(staged[0].path)
+        keys = computed.select(*self.key)
+
+        outdated = files_with_keys(table, reader.parquet(table.path), keys)
+        outdated |= small_files(table, batch_no)
+        if outdated:
+            earlier = reader.parquet(*((table / file).path for file in outdated))
+            carried = earlier.join(keys, list(self.key), "left_anti").select(*additions.columns)
+            staged.append(output.stage(carried, self.layout))
+        output.replace_files(self.name, outdated, staged)
+
+    def merge(self, output: Output, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """:meth:`apply` just the rows that differ from what is stored, and return the table.
+
+        ``among`` narrows the stored rows that could be the same, to spare reading the rest.
+        """
+        model = _standing(rows)
+        if not self.exists(output):
+            return output.replace(self.name, model, self.layout)
+        stored = output.read_like(self.name, self.layout.arrange(model)).where(among).alias("old")
+        same = [_same(name, kind, name in self.key) for name, kind in model.dtypes]
+        changes = model.alias("new").join(stored, same, "left_anti")
+        if WITHDRAWN in rows.columns:
+            gone = rows.where(WITHDRAWN).join(stored, list(self.key), "left_semi")
+            changes = changes.withColumn(WITHDRAWN, F.lit(False)).unionByName(gone)
+        changes = materialize(changes)
+        if not changes.isEmpty():
+            self.apply(output, changes)
+        return output.read_like(self.name, model)
 
     def exists(self, output: Output) -> bool:
-        return bool(self._current_folders(output))
+        output.finish_replacing(self.name)
+        return output.exists(self.name)
 
     def read(self, output: Output) -> DataFrame:
-        """The current rows. Filters on the key reach the files."""
-        paths = [(output.root / self.name / name).path for name in self._current_folders(output)]
-        if not paths:
+        if not self.exists(output):
             raise FileNotFoundError(f"nothing has been stored in {output.root / self.name} yet")
-        versions = output.spark.read.parquet(*paths)
-        columns = [name for name in versions.columns if name not in ("_version", WITHDRAWN)]
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        return (
-            versions.withColumn("_age", F.row_number().over(newest_first))
-            .where((F.col("_age") == 1) & ~F.col(WITHDRAWN))
-            .select(*columns)
-        )
-
-    def _write(self, output: Output, rows: DataFrame, version: int, kind: str) -> None:
-        if WITHDRAWN not in rows.columns:
-            rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        output.write_once(f"{self.name}/{version:010d}-{kind}", rows)
-
-    def _current_folders(self, output: Output) -> list[str]:
-        """The complete folders from the newest back to the last snapshot."""
-        current = []
-        for folder in reversed((output.root / self.name).names()):
-            if output.is_complete(f"{self.name}/{folder}"):
-                current.append(folder)
-                if folder.endswith(_SNAPSHOT):
-                    break
-        return current
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
+        return output.read(self.name)
+
+    def _note_batch(self, output: Output, batch_no: int) -> None:
+        notes = output.root / "_last_batch" / self.name
+        last = max(map(int, notes.names()), default=None)
+        if last is None:
+            (notes / str(batch_no)).make_folder()
+        elif last < batch_no:
+            (notes / str(last)).move_to(notes / str(batch_no))
+        elif last > batch_no:
+            raise ValueError(f"{output.root / self.name} is ahead of its stream's checkpoint")
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    if WITHDRAWN not in changes.columns:
+        return changes
+    return changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+
+def _same(name: str, kind: str, is_key: bool) -> Column:
+    new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+    if is_key:
+        return new == old
+    if kind.startswith("map"):
+        return F.map_entries(new).eqNullSafe(F.map_entries(old))
+    if kind != "double":
+        return new.eqNullSafe(old)
+    return new.eqNullSafe(old) | (F.abs(new - old) < _ROUNDING * F.least(F.abs(new), F.abs(old)))

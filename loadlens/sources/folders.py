@@ -21,7 +21,9 @@ from loadlens.storage import Location, task_file_system
 # This many levels are listed one by one, to share out the deeper ones among all tasks.
 _SHARED_LEVELS = 2
 _ENTRY = "path string, is_folder boolean, modified_us bigint"
-_FILES_PER_BATCH = 256
+
+# A task hands on the files that it has read once they hold this much.
+BYTES_PER_BATCH = 16 * 2**20
 
 
 def read_folder(root: Location, path_pattern: str = "") -> DataFrame:
@@ -71,9 +73,13 @@ def _descend(
 def _load(address: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     file_system, base = task_file_system(address)
     for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            files = batch.iloc[start : start + _FILES_PER_BATCH]
-            yield files.assign(content=[_bytes_of(file_system, f"{base}/{p}") for p in files.path])
+        contents, size = [], 0
+        for end, path in enumerate(batch.path, start=1):
+            contents.append(_bytes_of(file_system, f"{base}/{path}"))
+            size += len(contents[-1] or b"")
+            if size >= BYTES_PER_BATCH or end == len(batch):
+                yield batch.iloc[end - len(contents) : end].assign(content=contents)
+                contents, size = [], 0
 
 
 def _bytes_of(file_system: FileSystem, path: str) -> bytes | None:

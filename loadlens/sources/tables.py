@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.archive.formats import RUN_PREFIX
 from loadlens.sources.folders import read_folder
 from loadlens.sources.schemas import SCHEMAS
 from loadlens.storage import Location
 
-_LOG_FILE = r"\A(\d{1,18})/([^/]+)\.log\z"
+_LOG_FILE = r"\A(-?\d+)/([^/]+)\.log\z"
+_RUN_FILE = r"\A([^/]+/){3}[^/]+_rep\d+\.csv\z"
 
-# A lone file of this size has too few row groups to keep the cores busy. That matters only for the
-# JSON replies, which cost far more to parse than to shuffle.
-_FEW_ROW_GROUPS_BYTES = range(512 * 2**10, 32 * 2**20)
+_logger = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -21,10 +23,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     location = table_location(spark, source, name)
     if not location.exists():
         raise FileNotFoundError(f"the table {location} does not exist")
-    rows = spark.read.schema(SCHEMAS[name]).parquet(location.path)
-    if name == "metric_responses" and (location.file_size() or 0) in _FEW_ROW_GROUPS_BYTES:
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, "poll_id")
-    return rows
+    return spark.read.schema(SCHEMAS[name]).parquet(location.path)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -47,32 +46,52 @@ def read_pod_logs(spark: SparkSession, source: str) -> DataFrame:
     """The client logs, each as one whole text.
 
     Without a ``pod_logs`` table they are read from files named ``JOB_ID/POD_NAME.log``, which lie
-    in the folder ``pod_logs`` of the source or in the source itself.
+    in the folder ``pod_logs`` of the source or in the source itself. Other ``.log`` files there
+    are skipped with a warning.
     """
     if table_location(spark, source, "pod_logs").exists():
         return read_table(spark, source, "pod_logs")
     root = Location(spark, source)
-    files = read_folder(root / "pod_logs" if (root / "pod_logs").exists() else root, _LOG_FILE)
+    files = read_folder(root / "pod_logs" if (root / "pod_logs").exists() else root, r"\.log\z")
+    job_id = F.regexp_extract("path", _LOG_FILE, 1).try_cast("bigint")
+    skipped, example = files.where(job_id.isNull()).agg(F.count("*"), F.min("path")).first()
+    if skipped:
+        _logger.warning("skipped %d files not named JOB_ID/POD.log, such as %s", skipped, example)
+    files = files.where(job_id.isNotNull())
     if files.isEmpty():
         raise FileNotFoundError(f"{source} holds neither a pod_logs table nor log files")
     return files.select(
-        F.regexp_extract("path", _LOG_FILE, 1).cast("bigint").alias("job_id"),
+        job_id.alias("job_id"),
         F.regexp_extract("path", _LOG_FILE, 2).alias("pod_name"),
         F.col("modified_at").alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("log_text"),
     )
 
 
-def read_result_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files of run folders.
+def read_result_files(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
+    """The files of run folders, of all namespaces or of one.
 
-    Without a ``result_files`` table the source itself is taken for a results folder that holds
-    ``NAMESPACE/RUN/SEQUENCE/FILE``. A file that can't be read as UTF-8 has null content.
+    Without a ``result_files`` table the source itself is taken for a folder that holds
+    ``NAMESPACE/RUN/SEQUENCE/FILE``. Given a ``namespace``, it may also be that one's own results
+    folder, or one of its run folders. A file that can't be read as UTF-8 has null content.
     """
     if table_location(spark, source, "result_files").exists():
-        return read_table(spark, source, "result_files")
-    return read_folder(Location(spark, source)).select(
-        "path",
+        files = read_table(spark, source, "result_files")
+        return files.where(F.col("path").startswith(f"{namespace}/")) if namespace else files
+
+    root, prefix = Location(spark, source), f"{namespace}/" if namespace else ""
+    if namespace and (root / namespace).exists():
+        root = root / namespace
+    elif namespace and root.name.startswith(RUN_PREFIX):
+        prefix += f"{root.name}/"
+    files = read_folder(root).select(
+        F.concat(F.lit(prefix), "path").alias("path"),
         F.col("modified_at").alias("copied_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
+    if files.where(F.col("path").rlike(_RUN_FILE)).isEmpty():
+        raise FileNotFoundError(
+            f"{source} holds no file NAMESPACE/RUN/SEQUENCE/*_repN.csv;"
+            " give a namespace to read one test bed's results folder or one run folder"
+        )
+    return files

@@ -29,13 +29,17 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.qualified().rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes of a file; ``None`` for a folder."""
-        status = self._file_system.getFileStatus(self._hadoop_path)
-        return status.getLen() if status.isFile() else None
+    def file_sizes(self) -> dict[str, int]:
+        """The size in bytes of each file in this folder, by name."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""

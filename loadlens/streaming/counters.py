@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadlens.functions.clock import epoch_second, seconds, time_block
+from loadlens.functions.clock import seconds, time_block
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow, sliding_increase
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
@@ -16,17 +16,17 @@ from loadlens.timeseries.samples import SERIES, is_counter, samples
 
 INCREASES = UpsertTable("counter_increases", key=(*SERIES, "window_end"))
 
-_DAY_SECONDS = 86_400
+_SAMPLES = History("counter_samples")
 
 
 def follow_increases(
     scraped: DataFrame, output: Output, window: SlidingWindow = DEFAULT_WINDOW
 ) -> list[DataStreamWriter]:
     """Keep :data:`INCREASES` current by recomputing just the windows that got a new sample."""
-    history = History("counter_samples", max(_DAY_SECONDS, window.range_s), reach=window.range_s)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        stored = history.add(output, samples(batch), epoch_second("ts"), batch_no)
+        own, *nearby = _stretches(window.range_s)
+        stored = _SAMPLES.add(output, samples(batch), own, batch_no, nearby)
         has_new = F.bool_or("is_new").alias("is_new")
         merged = (
             _near_new_samples(stored, window.range_s)
@@ -39,11 +39,14 @@ def follow_increases(
     return [for_each_batch(scraped.where(is_counter()), INCREASES.name, output, revise)]
 
 
+def _stretches(range_s: int) -> list[Column]:
+    """The stretch of time in which a row lies, and those a window's length before and after it."""
+    shifts = (0, -range_s, range_s)
+    return [time_block(F.col("ts") + seconds(shift), 4 * range_s) for shift in shifts]
+
+
 def _near_new_samples(stored: DataFrame, range_s: int) -> DataFrame:
     """At least the rows within ``range_s`` of a new row of their series."""
-    width_s = 4 * range_s
-    edges = (time_block(F.col("ts") + seconds(shift), width_s) for shift in (-range_s, range_s))
-    wanted = stored.where("is_new").select(*SERIES, F.explode(F.array(*edges)).alias("block"))
-    return stored.withColumn("block", time_block("ts", width_s)).join(
-        wanted.distinct(), [*SERIES, "block"], "left_semi"
-    )
+    own, *nearby = _stretches(range_s)
+    wanted = stored.where("is_new").select(*SERIES, F.explode(F.array(*nearby)).alias("block"))
+    return stored.withColumn("block", own).join(wanted.distinct(), [*SERIES, "block"], "left_semi")

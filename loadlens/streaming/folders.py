@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.archive.files import OTHER, identify, latest_copies, unusable_files
-from loadlens.archive.formats import FOLDER, RUN_PREFIX
+from loadlens.archive.formats import FOLDER
 from loadlens.archive.summaries import copy_digests, repetition_means
 from loadlens.execution import together
 from loadlens.performance.repetitions import summarise_repetitions
@@ -18,14 +18,14 @@ from loadlens.streaming.writers import for_each_batch
 
 FOLDER_SUMMARIES = UpsertTable("streamed_folder_summary", key=FOLDER)
 
-_DIGESTS = History("file_digests", folder_width=100)
+_DIGESTS = History("file_digests")
 
 
 def follow_folders(copies: DataFrame, output: Output) -> list[DataStreamWriter]:
     """Keep :data:`FOLDER_SUMMARIES` current. Each copy is parsed once, as it arrives."""
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        history = _DIGESTS.add(output, batch, _run_date(), batch_no)
+        history = _DIGESTS.add(output, batch, F.xxhash64(*FOLDER), batch_no)
         arrived = history.where("is_new")
         repetitions = repetition_means(latest_copies(touched(history, *FOLDER)))
         revised = (
@@ -42,9 +42,3 @@ def follow_folders(copies: DataFrame, output: Output) -> list[DataStreamWriter]:
 
     digests = identify(copy_digests(copies)).where(F.col("kind") != OTHER)
     return [for_each_batch(digests, FOLDER_SUMMARIES.name, output, revise)]
-
-
-def _run_date() -> Column:
-    """The run's date as the number YYYYmmdd, so a month shares a folder; 0 for a renamed run."""
-    stated = F.regexp_extract("run_name", rf"\A{RUN_PREFIX}(\d{{8}})", 1)
-    return F.zeroifnull(stated.try_cast("bigint"))

@@ -1,13 +1,18 @@
 """Earlier input of a stream that accepts rows however late they come.
 
 With no limit on lateness there is no watermark, and Spark's state store would have to hold all
-input for ever. It is kept in a Parquet table instead, and a batch reads back only its own
-surroundings to recompute what it touches. A batch that runs twice stores its rows twice, so what is
-computed from a history must not mind repeats.
+input for ever. It is kept in a Parquet table instead, and a batch reads back only the files that
+hold one of its keys. A batch that runs twice stores its rows twice, so what is computed from a
+history must not mind repeats.
+
+Keys may come in any order. Each row has a narrow *bucket* of its key's hash, by which files are
+sorted, so the search for a batch's keys skips the files and pages without any of their buckets.
+For a batch with keys in most buckets, the search reads just those two columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,61 +20,60 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.joins import look_up
 from loadlens.sinks.output import Output
+from loadlens.sinks.table_files import files_with_keys, small_files
 
-# Folders are reused in turn, which bounds their number even if positions are scattered at random.
-_MOST_FOLDERS = 4096
+_BUCKETS = 2**15
 
 
 @dataclass(frozen=True)
 class History:
-    """Rows filed by a *position*: a whole number, such as a time or an id, that tends to grow.
-
-    A folder holds ``folder_width`` consecutive positions. A row can affect results that also
-    depend on rows up to ``reach`` positions away.
-    """
+    """Rows filed by a whole number, such as an id, a hash or a stretch of time."""
 
     name: str
-    folder_width: int
-    reach: int = 0
-
-    def add(self, output: Output, rows: DataFrame, position: Column, batch_no: int) -> DataFrame:
-        """Store a batch and return at least all stored rows within reach, marked if ``is_new``."""
-        table = output.root / "_history" / self.name
-        at, extent = F.col("_position"), Observation()
-        filed = rows.withColumns({"_position": position, "_batch": F.lit(batch_no).cast("bigint")})
-        nearby_folders = (
-            F.collect_set(self._folder(at + shift)) for shift in {-self.reach, 0, self.reach}
-        )
-        (
-            filed.withColumn("folder", self._folder(at))
-            .sortWithinPartitions("folder", at)
-            .observe(
-                extent,
-                F.min(at).alias("low"),
-                F.max(at).alias("high"),
-                F.concat(*nearby_folders).alias("folders"),
-            )
-            .write.mode("append")
-            .partitionBy("folder")
-            .parquet(table.path)
-        )
 
-        seen = extent.get
-        folders = (table / f"folder={number}" for number in set(seen["folders"]))
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return rows.limit(0).withColumn("is_new", F.lit(False))
-        return (
-            output.spark.read.schema(filed.schema)
-            .parquet(*paths)
-            .where(at.between(seen["low"] - self.reach, seen["high"] + self.reach))
-            .select(*rows.columns, (F.col("_batch") == batch_no).alias("is_new"))
+    def add(
+        self,
+        output: Output,
+        rows: DataFrame,
+        key: Column,
+        batch_no: int,
+        nearby: Sequence[Column] = (),
+    ) -> DataFrame:
+        """Store a batch, and return at least all rows with its keys, marked if ``is_new``.
+
+        ``nearby`` gives further keys whose rows a new row needs.
+        """
+        name, seen = f"_history/{self.name}", Observation()
+        table, wanted = output.root / name, [each.cast("bigint") for each in (key, *nearby)]
+        filed = rows.withColumns(
+            {"_key": wanted[0], "_bucket": _bucket(wanted[0]), "_batch": F.lit(batch_no)}
         )
+        reader = output.spark.read.schema(filed.schema)
 
-    def _folder(self, position: Column) -> Column:
-        return F.pmod(F.floor(position / self.folder_width), F.lit(_MOST_FOLDERS))
+        def read(files: set[str]) -> DataFrame:
+            return reader.parquet(*((table / file).path for file in files))
+
+        output.finish_replacing(name)
+        if small := small_files(table, batch_no):
+            merged = read(small).hint("rebalance").sortWithinPartitions("_bucket")
+            output.replace_files(name, small, [output.stage(merged)])
+
+        buckets = F.array_distinct(F.concat(*(F.collect_set(_bucket(each)) for each in wanted)))
+        listed = F.array_join(buckets.cast("array<string>"), ",").alias("buckets")
+        staged = output.stage(filed.sortWithinPartitions("_bucket").observe(seen, listed))
+        files = {file for file in staged.names() if file.endswith(".parquet")}
+        if table.exists() and seen.get["buckets"]:
+            keys = reader.parquet(staged.path).select(F.explode(F.array(*wanted)).alias("_key"))
+            earlier = reader.parquet(table.path).where(f"_bucket IN ({seen.get['buckets']})")
+            files |= files_with_keys(table, earlier, keys)
+        output.replace_files(name, set(), [staged])
+        return read(files).select(*rows.columns, (F.col("_batch") == batch_no).alias("is_new"))
 
 
 def touched(history: DataFrame, *key: str) -> DataFrame:
     """The rows of the keys that have a new row."""
     return look_up(history, history.where("is_new").select(*key).distinct(), key, "left_semi")
+
+
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.hash(key), F.lit(_BUCKETS))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.status import of_unknown_jobs, status_board
-from loadlens.collection.tables import BY_REPETITION, runs_between
+from loadlens.collection.tables import RESULTS
 from loadlens.domain import CONFIGURATION, REPETITION_KEY
 from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings, sample_stats
 from loadlens.measures.replies import decode_replies, rejected_replies
-from loadlens.operators.joins import key_span, look_up
+from loadlens.operators.joins import look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
@@ -24,8 +24,8 @@ JOB_BOARD = UpsertTable("job_board", key=("job_id",))
 JOB_STATS = UpsertTable("job_stats", key=("job_id",))
 REPORT_TABLE = "client_reports"
 
-_TELLING_POLLS = History("telling_polls", folder_width=1_000_000)
-_READINGS = History("reply_readings", folder_width=1_000_000)
+_TELLING_POLLS = History("telling_polls")
+_READINGS = History("reply_readings")
 
 
 def follow_status(jobs: CurrentTable, polls: DataFrame, output: Output) -> list[DataStreamWriter]:
@@ -33,7 +33,7 @@ def follow_status(jobs: CurrentTable, polls: DataFrame, output: Output) -> list[
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         history = _TELLING_POLLS.add(output, _telling_polls(batch), F.col("job_id"), batch_no)
-        launched = jobs().where(key_span(history, "job_id"))
+        launched = jobs()
         board = status_board(launched, touched(history, "job_id"))
         strays = of_unknown_jobs(batch, launched)
         together(
@@ -73,12 +73,11 @@ def follow_reports(jobs: CurrentTable, logs: DataFrame, output: Output) -> list[
     """
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        launched = jobs().where(key_span(batch, "job_id"))
-        runs = launched.agg(F.zeroifnull(F.min("run_id")), F.zeroifnull(F.max("run_id"))).first()
-        rows, among = described_reports(launched, batch), runs_between(*runs)
+        launched = jobs()
+        rows = described_reports(launched, batch)
         strays = of_unknown_jobs(batch.drop("log_text"), launched)
         together(
-            lambda: output.append_missing(REPORT_TABLE, rows, LOG_KEY, BY_REPETITION, among),
+            lambda: output.append_missing(REPORT_TABLE, rows, LOG_KEY, RESULTS.layout),
             lambda: output.append_batch("rejected/client_report_logs", strays, batch_no),
         )
 

@@ -13,7 +13,6 @@ from loadlens.collection.live import live_rows, running_only
 from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.replies import decode_replies, rejected_replies
-from loadlens.operators.joins import key_span
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.feed import CurrentTable
@@ -22,7 +21,7 @@ from loadlens.streaming.writers import for_each_batch
 
 LIVE_ROWS = UpsertTable("streamed_live_metrics", key=("poll_id",))
 
-_PIECES = History("poll_pieces", folder_width=10_000_000)
+_PIECES = History("poll_pieces")
 
 
 def follow_live_rows(
@@ -49,8 +48,7 @@ def follow_live_rows(
             known.where(F.col("piece") == kind).select(*rows.columns)
             for kind, rows in kinds.items()
         )
-        launched = jobs().where(key_span(history, "job_id"))
-        rebuilt = live_rows(launched, polled, roles, measures_by_poll(readings))
+        rebuilt = live_rows(jobs(), polled, roles, measures_by_poll(readings))
         rejected = rejected_replies(history.where("is_new")).distinct()
         together(
             lambda: LIVE_ROWS.apply(output, rebuilt, batch_no),

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.pods import server_sightings
 from loadlens.functions.clock import time_block
-from loadlens.operators.joins import key_span, look_up
+from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import with_previous
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
@@ -18,8 +18,8 @@ from loadlens.streaming.writers import for_each_batch
 
 SERVER_CHANGES = UpsertTable("server_changes", key=("poll_id",))
 
-_SIGHTINGS = History("server_sightings", folder_width=10_000_000)
-_COUNTS = History("server_counts", folder_width=100_000)
+_SIGHTINGS = History("server_sightings")
+_COUNTS = History("server_counts")
 
 
 def follow_server_changes(
@@ -33,14 +33,14 @@ def follow_server_changes(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         sightings = _SIGHTINGS.add(output, server_sightings(batch), F.col("poll_id"), batch_no)
-        polled = polls().where(key_span(sightings, "poll_id"))
-        placed = look_up(polled.distinct(), jobs().where(key_span(polled, "job_id")), ["job_id"])
-        recounted = (
+        listings = (
             touched(sightings, "poll_id")
             .groupBy("poll_id")
             .agg(F.count_distinct("server").cast("int").alias("servers"))
-            .join(placed.select("poll_id", "run_id", "ts"), "poll_id")
         )
+        polled = look_up(polls().select("poll_id", "job_id", "ts"), listings, ["poll_id"])
+        placed = look_up(polled.distinct(), jobs(), ["job_id"])
+        recounted = placed.select("poll_id", "servers", "run_id", "ts")
         counts = touched(_COUNTS.add(output, recounted, F.col("run_id"), batch_no), "run_id")
         SERVER_CHANGES.apply(output, _revised_changes(counts), batch_no)
 

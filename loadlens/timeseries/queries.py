@@ -1,6 +1,8 @@
 """Scraped samples: sliding-window measures, long-term storage and data health.
 
-Windows end at every multiple of ``step_s`` seconds and cover the ``range_s`` seconds before.
+Windows end at every multiple of ``step_s`` seconds and cover the ``range_s`` seconds before. A
+window job can keep to one ``namespace`` and to the windows that end from ``since`` to before
+``until``, and can read the ``compacted`` table that :func:`compact_samples` stored in that folder.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_table
 from loadlens.timeseries import counters, gpu, health, proxy, retention, sketches
-from loadlens.timeseries.samples import is_counter, samples, unusable_deliveries
+from loadlens.timeseries.samples import is_counter, samples
+from loadlens.timeseries.selection import Selection
 
 
 def window_increase(
@@ -22,10 +25,15 @@ def window_increase(
     source: str,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Measure every counter's growth in each sliding window, across restarts."""
-    counter_samples = samples(_scraped(spark, source).where(is_counter()))
-    return counters.counter_increases(counter_samples, SlidingWindow(range_s, step_s))
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    counter_samples = samples(chosen.scraped(spark, source, range_s).where(is_counter()))
+    return chosen.in_time(counters.counter_increases(counter_samples, window))
 
 
 def window_request_rate(
@@ -34,11 +42,16 @@ def window_request_rate(
     release: str = proxy.DEFAULT_RELEASE,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Estimate the requests per second that each proxy took in each sliding window."""
-    traffic = proxy.inference_traffic(_scraped(spark, source), release)
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    traffic = proxy.inference_traffic(chosen.scraped(spark, source, range_s), release)
     requests = samples(traffic.where(F.col("metric") == proxy.DOWNSTREAM_REQUESTS))
-    return counters.request_rates(requests, SlidingWindow(range_s, step_s))
+    return chosen.in_time(counters.request_rates(requests, window))
 
 
 def window_mean_latency(
@@ -47,10 +60,15 @@ def window_mean_latency(
     release: str = proxy.DEFAULT_RELEASE,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Measure each proxy series' time per request in each sliding window."""
-    traffic = proxy.series_traffic(_scraped(spark, source), release, SlidingWindow(range_s, step_s))
-    return traffic.select(
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    traffic = proxy.series_traffic(chosen.scraped(spark, source, range_s), release, window)
+    return chosen.in_time(traffic).select(
         *("namespace", "side", "label_set", "window_end", "pod", "time_ms", "requests"),
         proxy.mean_latency().alias("mean_latency_ms"),
     )
@@ -62,11 +80,15 @@ def window_total_latency(
     release: str = proxy.DEFAULT_RELEASE,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Measure each namespace's latency per sliding window, summed and weighted by requests."""
-    downstream = _scraped(spark, source).where(proxy.is_downstream())
-    traffic = proxy.series_traffic(downstream, release, SlidingWindow(range_s, step_s))
-    return proxy.total_latencies(traffic)
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    downstream = chosen.scraped(spark, source, range_s).where(proxy.is_downstream())
+    return chosen.in_time(proxy.total_latencies(proxy.series_traffic(downstream, release, window)))
 
 
 def window_overhead(
@@ -75,10 +97,15 @@ def window_overhead(
     release: str = proxy.DEFAULT_RELEASE,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Measure the milliseconds that a namespace's proxies add in each sliding window."""
-    traffic = proxy.series_traffic(_scraped(spark, source), release, SlidingWindow(range_s, step_s))
-    return proxy.overheads(traffic)
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    traffic = proxy.series_traffic(chosen.scraped(spark, source, range_s), release, window)
+    return chosen.in_time(proxy.overheads(traffic))
 
 
 def window_gpu_util(
@@ -86,9 +113,14 @@ def window_gpu_util(
     source: str,
     range_s: int = DEFAULT_WINDOW.range_s,
     step_s: int = DEFAULT_WINDOW.step_s,
+    namespace: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Measure how busy each namespace's GPUs were in each sliding window."""
-    return gpu.sliding_utilisation(_scraped(spark, source), SlidingWindow(range_s, step_s))
+    chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
+    return chosen.in_time(gpu.sliding_utilisation(chosen.scraped(spark, source, range_s), window))
 
 
 def idle_gpu_spells(spark: SparkSession, source: str, max_gap_s: int = 30) -> DataFrame:
@@ -99,24 +131,24 @@ def idle_gpu_spells(spark: SparkSession, source: str, max_gap_s: int = 30) -> Da
 def compact_samples(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge scraped rows into a clean table with one value per series and time.
 
-    Writes ``samples`` and ``rejected/metric_samples``.
+    Updates ``samples``, ``sample_arrivals`` and ``rejected/metric_samples``.
     """
     scraped, store = _scraped(spark, source), Output(spark, output)
-    stored, _ = together(
+    (stored, _), _ = together(
         lambda: retention.merge_samples(scraped, store),
-        lambda: store.set_aside("metric_samples", unusable_deliveries(scraped)),
+        lambda: retention.keep_unusable(scraped, store),
     )
-    return stored.drop("last_received_at")
+    return stored.drop(proxy.LISTENER_LABEL)
 
 
 def downsample_samples(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Shrink every series to one row per minute, keeping its extremes and its growth.
 
-    Writes ``sample_minutes``.
+    Updates ``sample_minutes`` for the days of the source. It merges the rows into ``samples``
+    first, so that a few late rows complete their day instead of replacing it.
     """
-    minutes = retention.minute_rollup(samples(_scraped(spark, source)))
-    layout = retention.by_day_and_metric("minute_start")
-    return Output(spark, output).replace(retention.MINUTE_TABLE, minutes, layout)
+    store = Output(spark, output)
+    return retention.merge_minutes(*retention.merge_samples(_scraped(spark, source), store), store)
 
 
 def series_health(spark: SparkSession, source: str, long_gap_s: int = 30) -> DataFrame:
@@ -134,13 +166,14 @@ def approx_gpu_percentiles(
 ) -> DataFrame:
     """Estimate each namespace's percentiles of GPU utilisation from daily sketches.
 
-    Writes ``gpu_sketches``, any days of which ``sketches.utilisation_percentiles`` can combine.
+    Updates ``gpu_sketches`` for the days of the source, by way of ``samples``. Any of its days can
+    be combined with ``sketches.utilisation_percentiles``.
     """
-    daily = sketches.daily_utilisation_sketches(_scraped(spark, source))
-    layout = Layout(cluster_by=("day",), sort_by=("day", "namespace"))
-    return sketches.utilisation_percentiles(
-        Output(spark, output).replace("gpu_sketches", daily, layout)
-    )
+    store = Output(spark, output)
+    stored, in_load = retention.merge_samples(gpu.utilisation_rows(_scraped(spark, source)), store)
+    daily = sketches.daily_utilisation_sketches(stored.where(in_load))
+    layout = Layout(folder=("day", "day"), cluster_by=("day",), sort_by=("namespace",))
+    return sketches.utilisation_percentiles(store.replace_folders("gpu_sketches", daily, layout))
 
 
 def approx_series_cardinality(spark: SparkSession, source: str) -> DataFrame:

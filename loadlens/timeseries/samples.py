@@ -22,9 +22,14 @@ def is_counter() -> Column:
 
 
 def deliveries(scraped: DataFrame, *labels: str) -> DataFrame:
-    """The rows with a finite value, with ``label_set`` and the named labels in place of the map."""
+    """The rows with a finite value, with ``label_set`` and the named labels in place of the map.
+
+    Rows of the compacted table bring their ``label_set`` along.
+    """
     usable = scraped.where(is_finite("value"))
-    return usable.select("*", label_set(), *map(label, labels)).drop("labels")
+    if "label_set" not in usable.columns:
+        usable = usable.select("*", label_set())
+    return usable.select("*", *map(label, labels)).drop("labels")
 
 
 def unusable_deliveries(scraped: DataFrame) -> DataFrame:

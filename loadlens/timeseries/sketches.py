@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.labels import label, label_set
 from loadlens.timeseries.gpu import utilisation_rows
-from loadlens.timeseries.samples import samples
 
 # A KLL sketch of this size is off by under 0.3 percent in rank, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 1024
@@ -16,10 +15,10 @@ _QUANTILE_SKETCH_SIZE = 1024
 _DISTINCT_SKETCH_BITS = 14
 
 
-def daily_utilisation_sketches(scraped: DataFrame) -> DataFrame:
+def daily_utilisation_sketches(samples: DataFrame) -> DataFrame:
     """One quantile ``sketch`` of GPU utilisation per namespace and day."""
     return (
-        samples(utilisation_rows(scraped))
+        utilisation_rows(samples)
         .groupBy("namespace", F.to_date("ts").alias("day"))
         .agg(
             F.count("*").alias("samples"),

@@ -16,8 +16,8 @@ def plan_of(spark, recorded):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
 
-    def final_plan(name: str) -> str:
-        result = all_jobs()[name](session, recorded)
+    def final_plan(name: str, **options: str) -> str:
+        result = all_jobs()[name](session, recorded, **options)
         result.collect()
         return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
@@ -70,3 +70,11 @@ def test_the_metric_filter_reaches_the_files(plan_of):
 def test_unused_figures_are_not_extracted(plan_of):
     plan = plan_of("approx_latency_percentiles")
     assert "Avg latency" in plan and "Throughput" not in plan
+
+
+def test_a_time_range_reaches_the_files(plan_of):
+    chosen = {"namespace": "shared-gpu", "since": "2025-03-03", "until": "2025-04-01"}
+    plan = plan_of("window_overhead", **chosen)
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan)
+    assert "GreaterThanOrEqual(ts,2025-03-02T23:59:30)" in pushed and "LessThan(ts," in pushed
+    assert "EqualTo(namespace,shared-gpu)" in pushed

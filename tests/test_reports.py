@@ -67,3 +67,13 @@ def test_messages_are_grouped_without_their_numbers(spark, source):
         "level wording lines pods jobs",
         [("ERROR", "port #", 3, 2, 2), ("WARN", "", 1, 1, 1)],
     )
+
+
+def test_log_folders_take_any_id_and_report_what_they_skip(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr("loadlens.sources.folders.BYTES_PER_BATCH", 1)
+    for folder in (2**63 - 1, -5, 2**63, "notes"):
+        (tmp_path / str(folder)).mkdir()
+        (tmp_path / str(folder) / "a.log").write_text("Batch size: 4")
+    reports = queries.extract_client_report(spark, str(tmp_path))
+    assert_rows(reports, "job_id batch_size", [(2**63 - 1, 4), (-5, 4)])
+    assert "skipped 2 files" in caplog.text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loadlens.collection.tables import LIVE
 from loadlens.execution import materialize
 from loadlens.sinks.layout import Layout
+from loadlens.sinks.output import Output
+from loadlens.sinks.table_files import BATCHES_BETWEEN_MERGES
 from loadlens.sinks.text_files import write_csv_files
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.storage import Location, scratch_location
@@ -46,7 +50,7 @@ def test_a_stop_between_two_moves_is_made_good(spark, output, monkeypatch):
     move = Location.move_to
 
     def stop_before_second_folder(folder, target):
-        if folder.path.endswith("_pending/numbers/parity=1"):
+        if "_pending" in folder.path and "parity=1" in target.path:
             raise KeyboardInterrupt
         move(folder, target)
 
@@ -76,38 +80,60 @@ def test_the_tasks_of_a_killed_append_are_not_published_by_the_next(spark, outpu
 
 def test_upserts_insert_replace_and_withdraw(spark, output):
     table = UpsertTable("board", ("id",))
-    table.apply(output, changes(spark, (1, "a", False), (2, "b", False), (3, "c", False)))
-    table.apply(output, changes(spark, (1, None, False), (2, "b", True), (4, "d", False)))
-    assert rows_of(table.read(output)) == [(1, None), (3, "c"), (4, "d")]
-    assert not table.apply(output, changes(spark, (9, "repeat", False)), version=1)
-    assert table.read(output).count() == 3
+    table.apply(output, changes(spark, (1, "a", False), (2, "b", False), (3, "c", False)), 0)
+    for _ in range(2):
+        table.apply(output, changes(spark, (1, None, False), (2, "b", True), (4, "d", False)), 1)
+        assert rows_of(table.read(output)) == [(1, None), (3, "c"), (4, "d")]
     with pytest.raises(ValueError, match="ahead"):
-        table.apply(output, changes(spark, (9, "from a lost checkpoint", False)), version=0)
+        table.apply(output, changes(spark, (9, "from a lost checkpoint", False)), 0)
 
 
-def test_a_half_written_version_is_invisible_and_written_again(spark, output):
-    table = UpsertTable("board", ("id",))
-    table.apply(output, changes(spark, (1, "a", False)), version=0)
-    table.apply(output, changes(spark, (1, "half", False)), version=1)
-    Path(output.root.path, "board", "0000000001-changes", "_SUCCESS").unlink()
-    assert rows_of(table.read(output)) == [(1, "a")]
-    assert table.apply(output, changes(spark, (2, "whole", False)), version=1)
-    assert rows_of(table.read(output)) == [(1, "a"), (2, "whole")]
-
-
-def test_a_snapshot_spares_reading_earlier_changes(spark, output):
-    table = UpsertTable("board", ("id",), snapshot_every=2)
-    for row in [(1, "a", False), (2, "b", False), (1, "a", True), (3, "c", False)]:
-        table.apply(output, changes(spark, row))
-    stored = table.read(output)
-    assert rows_of(stored) == [(2, "b"), (3, "c")]
-    folders = {Path(file).parent.name for file in stored.inputFiles()}
-    assert folders == {"0000000002-snapshot", "0000000003-changes"}
-
-    table.apply(output, changes(spark, (2, "b", True)))
-    assert rows_of(table.read(output)) == [(3, "c")]
-    assert rows_of(stored) == [(2, "b"), (3, "c")]
-    assert (output.root / "board").names()[0] == "0000000002-snapshot"
+@pytest.mark.parametrize("moves_before_stop", [0, 3, 4, 6])
+def test_a_stopped_upsert_is_applied_wholly_or_not_at_all(
+    spark, output, monkeypatch, moves_before_stop
+):
+    table, move, moves = UpsertTable("board", ("id",)), Location.move_to, itertools.count()
+    before, after = [(1, "a"), (2, "b")], [(1, "a"), (2, "new"), (3, "new")]
+
+    def stopping(folder, target):
+        if next(moves) == moves_before_stop:
+            raise KeyboardInterrupt
+        move(folder, target)
+
+    table.apply(output, changes(spark, (1, "a", False), (2, "b", False)).coalesce(1))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", stopping)
+        table.apply(output, changes(spark, (2, "new", False), (3, "new", False)))
+    assert rows_of(table.read(output)) == (after if moves_before_stop else before)
+
+
+def test_an_upsert_leaves_files_without_its_keys_alone(spark, output):
+    table = UpsertTable("numbers", ("id",), BY_PARITY)
+    table.apply(output, spark.range(0, 100, numPartitions=5).withColumn("value", F.lit("old")))
+    before = set(table.read(output).inputFiles())
+    table.apply(output, spark.range(7, 8).withColumn("value", F.lit("new")))
+    assert len(before) == 10 and len(before - set(table.read(output).inputFiles())) == 1
+    assert rows_of(table.read(output).groupBy("value").count()) == [("new", 1), ("old", 99)]
+
+
+def test_a_stream_merges_its_small_files_now_and_then(spark, output):
+    table = UpsertTable("numbers", ("id",))
+    table.apply(output, spark.range(0, 60, numPartitions=30), 0)
+    table.apply(output, spark.range(60, 61), BATCHES_BETWEEN_MERGES)
+    assert len(table.read(output).inputFiles()) < 15 and table.read(output).count() == 61
+
+
+def test_collected_files_hold_narrow_ranges_of_runs(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    run_id = F.when(F.col("id") % 3 == 0, 100).otherwise(F.pmod(F.hash("id"), F.lit(200)))
+    rows = session.range(9000).withColumn("run_id", run_id)
+    rows = rows.selectExpr("id poll_id", "run_id", "'seq' sequence", "0 repetition", "1 job_id")
+    stored = LIVE.merge(Output(session, output.root.path), rows)
+    by_file = stored.groupBy("_metadata.file_name")
+    spans = rows_of(by_file.agg(F.min("run_id"), F.max("run_id"), F.count("*")).drop("file_name"))
+    assert len(spans) == 8 and max(count for *_, count in spans) < 2000
+    assert all(one[1] <= other[0] for one, other in itertools.pairwise(spans))
 
 
 def test_a_large_text_file_is_joined_up_in_order_from_many_tasks(spark, output):

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loadlens.catalog import jobs_of
 from loadlens.crosscheck import sql_for
 from loadlens.session import CLUSTER_DEFAULTS
+from loadlens.sinks.table_files import BATCHES_BETWEEN_MERGES
 from loadlens.streaming import closed_windows, queries
 from loadlens.streaming.feed import ARRIVAL_TIME, Feed
+from loadlens.streaming.history import History, touched
 from loadlens.streaming.jobs import JOB_BOARD, follow_status
 from loadlens.streaming.writers import for_each_batch
 from loadlens.timeseries.queries import window_gpu_util, window_overhead
@@ -103,10 +107,12 @@ def test_a_newer_broken_copy_withdraws_its_sequence(output, deliver):
 
 def test_a_late_sample_rewrites_only_its_windows_even_across_midnight(output, deliver):
     earlier = [sample("x_sum", second, float(second)) for second in range(0, 600, 10)]
-    deliver(queries.stream_increase, metric_samples=earlier)
-    deliver(queries.stream_increase, metric_samples=[sample("x_sum", 612, 1.0, delay=1e6)])
+    before = set(deliver(queries.stream_increase, metric_samples=earlier).inputFiles())
+    late = [sample("x_sum", 612, 1.0, delay=1e6)]
+    after = set(deliver(queries.stream_increase, metric_samples=late).inputFiles())
+    assert before < after
     assert_rows(
-        output.read("counter_increases/0000000001-changes"),
+        output.spark.read.parquet(*after - before),
         "window_end samples increase",
         [(at(615), 2, 1.0), (at(620), 2, 1.0)],
     )
@@ -188,7 +194,7 @@ def test_a_finished_replay_is_not_repeated(spark, source, output):
     for _ in range(2):
         board = queries.stream_job_completion(spark, source.path, output.root.path)
         assert_rows(board, "status last_poll_at", [("incomplete", at(40))])
-        assert len((output.root / "job_board").names()) == 3
+        assert (output.root / "_last_batch/job_board").names() == ["2"]
 
 
 def test_a_running_stream_learns_of_new_jobs(spark, source, inbox, output):
@@ -218,3 +224,42 @@ def test_a_failing_writer_stops_its_companions(spark, source, inbox, output):
     with pytest.raises(StreamingQueryException, match="sink is down"):
         feed.run([healthy, for_each_batch(polls, "failing", output, fail)])
     assert spark.streams.active == []
+
+
+def test_a_batch_reads_no_more_as_history_grows_although_ids_are_shuffled(spark, output):
+    history, read = History("pieces"), []
+    for batch_no in range(10):
+        # Each batch shares five of its scattered ids with the one before.
+        rows = spark.range(45 * batch_no, 45 * batch_no + 50, numPartitions=1)
+        known = history.add(output, rows, F.xxhash64("id"), batch_no)
+        read.append((len(known.inputFiles()), known.count()))
+    assert read == [(1, 50)] + [(2, 100)] * 9
+
+    known = history.add(output, spark.range(45, 46), F.xxhash64("id"), BATCHES_BETWEEN_MERGES)
+    assert rows_of(touched(known, "id")) == [(45, False), (45, False), (45, True)]
+    assert len(output.read("_history/pieces").inputFiles()) <= 3
+
+
+def test_a_backlog_is_taken_in_bounded_batches_in_order(spark, source, inbox, output, monkeypatch):
+    monkeypatch.setattr("loadlens.streaming.feed.BATCH_BYTES_PER_TASK", 1)
+    for start in (0, 50, 100):
+        seconds = range(start, start + 50, 10)
+        rows = [row for n in seconds for row in twins("down", n, n * n, n) + twins("up", n, n, n)]
+        source.add(metric_samples=rows)
+        inbox.add(metric_samples=rows)
+    inbox.add(metric_samples=[sample("closes_all_windows", 500, None)])
+    for age, file in enumerate(sorted(inbox.root.glob("metric_samples.parquet/*"), reverse=True)):
+        os.utime(file, (file.stat().st_mtime - age,) * 2)
+
+    streamed = queries.stream_overhead(spark, source.path, output.root.path, inbox.path)
+    assert_same_rows(rows_of(streamed), rows_of(window_overhead(spark, source.path)))
+    assert output.read("overhead_windows").select("batch").distinct().count() >= 4
+
+
+def test_a_reading_is_in_the_state_once(spark, source, inbox, output):
+    feed = Feed(spark, source.path, output.root.path, inbox.path)
+    inbox.add(metric_samples=[row for n in range(50) for row in twins("up", 0, 1, 1, pod=f"p{n}")])
+    windows, _ = closed_windows.follow_overhead(feed.stream("metric_samples"), output)
+    query = windows.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [50 + 5]

@@ -177,3 +177,18 @@ def test_small_cardinalities_are_exact(spark, untidy):
         FROM labelled_rows GROUP BY ALL
     """
     assert_matches_sql(queries.approx_series_cardinality(spark, untidy), untidy, standalone(exact))
+
+
+def test_windows_can_keep_to_a_time_range_and_read_compacted_samples(spark, untidy, output):
+    queries.compact_samples(spark, untidy, output.root.path)
+    for job in (queries.window_increase, queries.window_overhead, queries.window_gpu_util):
+        everything = job(spark, untidy).collect()
+        namespace = max(row.namespace for row in everything)
+        own = [row for row in everything if row.namespace == namespace]
+        ends = sorted({row.window_end for row in own})
+        since, until = ends[len(ends) // 3], ends[-1]
+        expected = [row for row in own if since <= row.window_end < until]
+        chosen = {"namespace": namespace, "since": str(since), "until": str(until)}
+        for compacted in (None, output.root.path):
+            found = job(spark, untidy, compacted=compacted, **chosen)
+            assert_rows(found, " ".join(found.columns), expected)
