@@ -12,7 +12,7 @@ from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN
 from loadlens.archive.summaries import folder_summaries, of_sequences
 from loadlens.functions.clock import floor_time, seconds
 from loadlens.operators.joins import look_up
-from loadlens.plans.names import describe_sequences
+from loadlens.plans.names import Naming, describe_sequences
 
 # Room that the charts leave for their legends: above and right of the data, and before its start.
 HEADROOM = 1.2
@@ -81,11 +81,11 @@ def thin(series: DataFrame) -> DataFrame:
 
 
 def tradeoff_points(
-    files: DataFrame, runs: DataFrame, labels: DataFrame, sequences: Sequence[str]
+    files: DataFrame, runs: DataFrame, labels: DataFrame, sequences: Sequence[str], naming: Naming
 ) -> DataFrame:
     """The labelled chart point of each named sequence in ``runs``, and the run's ``x_max``."""
     wanted = look_up(identify(of_sequences(files, sequences)), runs, RUN, "left_semi")
-    points = describe_sequences(folder_summaries(wanted.select(*files.columns)), labels)
+    points = describe_sequences(folder_summaries(wanted.select(*files.columns)), labels, naming)
     # A run has at most one point per named sequence, so this window is small.
     slowest = F.max("avg_latency_ms_mean").over(Window.partitionBy(*RUN))
     return points.withColumn("x_max", slowest * HEADROOM)

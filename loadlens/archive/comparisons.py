@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.archive.formats import FOLDER, RUN, RUN_PREFIX
-from loadlens.domain import AUTOSCALED
 from loadlens.functions.numbers import guarded_ratio
 from loadlens.operators.ordered import with_previous
 from loadlens.operators.ranks import nearest_rank, values_at_ranks
 from loadlens.operators.skyline import mark_unbeaten
-from loadlens.plans.names import FIXED_PREFIX
+from loadlens.plans.names import Naming
 
 # Means are compared to this many decimals, so that summation order can't break a tie.
 _COMPARED_DECIMALS = 6
@@ -32,7 +31,7 @@ def best_points(summaries: DataFrame) -> DataFrame:
     return mark_unbeaten(in_run, "best_in_namespace", keys=["namespace"], **goals)
 
 
-def autoscaling_gaps(repetitions: DataFrame) -> DataFrame:
+def autoscaling_gaps(repetitions: DataFrame, naming: Naming) -> DataFrame:
     """Autoscaling minus each fixed fleet of the same run, with Welch's t for the latency gap."""
     sequences = repetitions.groupBy(*FOLDER).agg(
         F.struct(
@@ -41,13 +40,13 @@ def autoscaling_gaps(repetitions: DataFrame) -> DataFrame:
             F.avg("gpu_util_percent").alias("gpu"),
         ).alias("means")
     )
-    baselines = sequences.where(F.col("sequence") == AUTOSCALED).select(
+    baselines = sequences.where(F.col("sequence") == naming.autoscaled).select(
         *RUN, F.col("means").alias("autoscaled")
     )
     autoscaled, fixed = F.col("autoscaled"), F.col("means")
     gap = autoscaled.latency - fixed.latency
     return (
-        sequences.where(F.col("sequence").startswith(FIXED_PREFIX))
+        sequences.where(F.col("sequence").startswith(naming.fixed_prefix))
         .join(baselines, list(RUN))
         .select(
             *FOLDER,

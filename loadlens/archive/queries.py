@@ -1,6 +1,8 @@
 """Run folders: read, summarise, compare and chart the CSV files of earlier runs.
 
 ``source`` holds the ``result_files`` table, or is itself a folder of ``NAMESPACE/RUN/SEQUENCE/``.
+A job that is given a ``namespace`` keeps to it, and then also takes that test bed's own results
+folder, or one of its run folders, as its source.
 """
 
 from __future__ import annotations
@@ -8,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens.archive import charts, comparisons, downloads, legacy, summaries
-from loadlens.archive.files import audit, of_format, typed_rows, unusable_files
+from loadlens.archive.files import audit, identify, of_format, typed_rows, unusable_files
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN_PREFIX, FileFormat
 from loadlens.archive.runs import latest_runs, run_contents
+from loadlens.domain import AUTOSCALED
 from loadlens.execution import cached, materialize, together
 from loadlens.operators.slices import each_slice
 from loadlens.performance.repetitions import summarise_repetitions
-from loadlens.plans.names import STANDARD_SEQUENCES
+from loadlens.plans.names import FIXED_PREFIX, Naming
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_optional_table, read_result_files
@@ -24,38 +28,43 @@ from loadlens.sources.tables import read_optional_table, read_result_files
 _BY_LINE = Layout(sort_by=(*FILE, "line_no"))
 
 
-def audit_result_files(spark: SparkSession, source: str) -> DataFrame:
+def audit_result_files(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Tell what each downloaded file is and whether it can be used."""
-    return audit(read_result_files(spark, source))
+    return audit(read_result_files(spark, source, namespace))
 
 
-def list_run_folders(spark: SparkSession, source: str) -> DataFrame:
+def list_run_folders(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """List the run folders with their start time and usable files, and mark the newest."""
-    return run_contents(read_result_files(spark, source))
+    return run_contents(read_result_files(spark, source, namespace))
 
 
-def scan_result_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scan_result_rows(
+    spark: SparkSession, source: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Read all usable results files into one typed table.
 
     Writes ``result_rows`` and ``rejected/results_files``.
     """
-    files = read_result_files(spark, source)
+    files = read_result_files(spark, source, namespace)
     rows = typed_rows(files, RESULTS)
     return _store_lines(Output(spark, output), "result_rows", rows, files, RESULTS)
 
 
-def scan_live_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def scan_live_rows(
+    spark: SparkSession, source: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Read all usable live files into one typed table.
 
     Writes ``live_rows`` and ``rejected/live_files``.
     """
-    files = read_result_files(spark, source)
+    files = read_result_files(spark, source, namespace)
     return _store_lines(Output(spark, output), "live_rows", typed_rows(files, LIVE), files, LIVE)
 
 
-def repetition_summary(spark: SparkSession, source: str) -> DataFrame:
+def repetition_summary(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Average the latency and GPU utilisation of each repetition with two usable files."""
-    return summaries.repetition_means(summaries.file_digests(read_result_files(spark, source)))
+    files = read_result_files(spark, source, namespace)
+    return summaries.repetition_means(summaries.file_digests(files))
 
 
 def summarise_result_folders(
@@ -63,12 +72,13 @@ def summarise_result_folders(
     source: str,
     output: str | None = None,
     sequences: Sequence[str] | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Summarise each sequence folder, or only the named ``sequences``, over its repetitions.
 
     Writes ``folder_repetitions``, ``folder_summary`` and ``rejected/folder_files``.
     """
-    files = summaries.of_sequences(read_result_files(spark, source), sequences)
+    files = summaries.of_sequences(read_result_files(spark, source, namespace), sequences)
     store = Output(spark, output)
     with cached(summaries.file_digests(files)) as digests:
         repetitions = summaries.repetition_means(digests)
@@ -84,89 +94,139 @@ def report_latest_run(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    sequences: Sequence[str] = STANDARD_SEQUENCES,
+    sequences: Sequence[str] | None = None,
+    namespace: str | None = None,
+    fixed_prefix: str = FIXED_PREFIX,
+    autoscaled_name: str = AUTOSCALED,
 ) -> DataFrame:
     """Prepare the chart of GPU utilisation against latency for each namespace's newest run.
 
-    Labels come from a ``sequence_labels`` table if the source has one. Writes ``chart_points``.
+    Without ``sequences`` it shows one to ten fixed servers against autoscaling. Labels come from a
+    ``sequence_labels`` table if the source has one. Writes ``chart_points``.
     """
-    files = read_result_files(spark, source)
+    files = read_result_files(spark, source, namespace)
     runs = latest_runs(files)
     if runs.isEmpty():
         raise FileNotFoundError(f"{source} holds no run folder NAMESPACE/{RUN_PREFIX}*")
     labels = read_optional_table(spark, source, "sequence_labels")
-    points = charts.tradeoff_points(files, runs, labels, sequences)
+    naming = Naming(fixed_prefix, autoscaled_name)
+    wanted = naming.standard_sequences() if sequences is None else sequences
+    points = charts.tradeoff_points(files, runs, labels, wanted, naming)
     return Output(spark, output).replace("chart_points", points)
 
 
-def timeline_panels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def timeline_panels(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    namespace: str | None = None,
+    run_name: str | None = None,
+    sequences: Sequence[str] | None = None,
+) -> DataFrame:
     """Prepare the curves of clients, servers, latency and GPU utilisation over time.
 
     Writes ``panel_series`` and ``rejected/live_files``.
     """
-    files = read_result_files(spark, source)
+    files = _of_run(read_result_files(spark, source, namespace), run_name, sequences)
     series = charts.panel_series(files)
     return _store_lines(Output(spark, output), "panel_series", series, files, LIVE)
 
 
-def panel_bounds(spark: SparkSession, source: str) -> DataFrame:
+def panel_bounds(
+    spark: SparkSession,
+    source: str,
+    namespace: str | None = None,
+    run_name: str | None = None,
+    sequences: Sequence[str] | None = None,
+) -> DataFrame:
     """Give each time panel its axis limits."""
-    return charts.panel_limits(read_result_files(spark, source))
+    files = _of_run(read_result_files(spark, source, namespace), run_name, sequences)
+    return charts.panel_limits(files)
 
 
-def thin_panel_series(spark: SparkSession, source: str) -> DataFrame:
+def thin_panel_series(
+    spark: SparkSession,
+    source: str,
+    namespace: str | None = None,
+    run_name: str | None = None,
+    sequences: Sequence[str] | None = None,
+) -> DataFrame:
     """Reduce the curves to one row per minute, so that long runs draw quickly."""
-    return charts.thin(charts.panel_series(read_result_files(spark, source)))
+    files = _of_run(read_result_files(spark, source, namespace), run_name, sequences)
+    return charts.thin(charts.panel_series(files))
 
 
-def pair_files_by_position(spark: SparkSession, source: str) -> DataFrame:
+def pair_files_by_position(
+    spark: SparkSession, source: str, namespace: str | None = None
+) -> DataFrame:
     """Show how older reports paired each folder's files, and where they went wrong."""
-    return _positional_pairs(spark, source).drop("avg_latency_ms", "gpu_util_percent")
+    return _positional_pairs(spark, source, namespace).drop("avg_latency_ms", "gpu_util_percent")
 
 
-def legacy_sequence_summary(spark: SparkSession, source: str) -> DataFrame:
+def legacy_sequence_summary(
+    spark: SparkSession, source: str, namespace: str | None = None
+) -> DataFrame:
     """Summarise each sequence folder as older reports did, mistakes included."""
-    return legacy.positional_summaries(_positional_pairs(spark, source))
+    return legacy.positional_summaries(_positional_pairs(spark, source, namespace))
 
 
-def best_tradeoffs(spark: SparkSession, source: str) -> DataFrame:
+def best_tradeoffs(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
     """Mark the sequences with the best balance of low latency and busy GPUs."""
-    return comparisons.best_points(summaries.folder_summaries(read_result_files(spark, source)))
+    files = read_result_files(spark, source, namespace)
+    return comparisons.best_points(summaries.folder_summaries(files))
 
 
-def autoscaled_vs_fixed(spark: SparkSession, source: str) -> DataFrame:
+def autoscaled_vs_fixed(
+    spark: SparkSession,
+    source: str,
+    namespace: str | None = None,
+    fixed_prefix: str = FIXED_PREFIX,
+    autoscaled_name: str = AUTOSCALED,
+) -> DataFrame:
     """Weigh autoscaling against each fixed fleet of the same run."""
-    return comparisons.autoscaling_gaps(materialize(repetition_summary(spark, source)))
+    repetitions = materialize(repetition_summary(spark, source, namespace))
+    return comparisons.autoscaling_gaps(repetitions, Naming(fixed_prefix, autoscaled_name))
 
 
-def run_over_run_change(spark: SparkSession, source: str) -> DataFrame:
+def run_over_run_change(
+    spark: SparkSession, source: str, namespace: str | None = None
+) -> DataFrame:
     """Show how each sequence changed since its previous run, to catch regressions."""
-    files = read_result_files(spark, source)
+    files = read_result_files(spark, source, namespace)
     return comparisons.changes_between_runs(summaries.folder_summaries(files))
 
 
-def load_response_table(spark: SparkSession, source: str) -> DataFrame:
+def load_response_table(
+    spark: SparkSession, source: str, namespace: str | None = None
+) -> DataFrame:
     """Relate latency and GPU utilisation to the clients and servers actually running."""
-    live = typed_rows(read_result_files(spark, source), LIVE)
+    live = typed_rows(read_result_files(spark, source, namespace), LIVE)
     needed = ("namespace", "running_clients", "running_servers", "total_latency", "gpu_util")
     return comparisons.response_by_load(materialize(live.select(*needed)))
 
 
 def merge_downloaded_results(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Merge downloads, batch by batch, into a store of each file's newest copy, and list it.
 
     Updates ``current_files`` and ``first_copies``.
     """
     store = Output(spark, output)
-    for copies in each_slice(read_result_files(spark, source), "copied_at"):
+    for copies in each_slice(read_result_files(spark, source, namespace), "copied_at"):
         downloads.merge_copies(copies, store)
     return downloads.inventory(store)
 
 
-def _positional_pairs(spark: SparkSession, source: str) -> DataFrame:
-    return legacy.positional_pairs(summaries.file_digests(read_result_files(spark, source)))
+def _of_run(files: DataFrame, run_name: str | None, sequences: Sequence[str] | None) -> DataFrame:
+    if run_name is not None:
+        files = identify(files).where(F.col("run_name") == run_name).select(*files.columns)
+    return summaries.of_sequences(files, sequences)
+
+
+def _positional_pairs(spark: SparkSession, source: str, namespace: str | None) -> DataFrame:
+    files = read_result_files(spark, source, namespace)
+    return legacy.positional_pairs(summaries.file_digests(files))
 
 
 def _store_lines(

@@ -36,6 +36,13 @@ _OPTION_HELP = {
     "range_s": "seconds that a window covers (default: %(default)s)",
     "step_s": "seconds from one window to the next (default: %(default)s)",
     "patience_s": "seconds by which a sample may be late (default: %(default)s)",
+    "namespace": "keep to this test bed",
+    "since": "the first UTC time to include, such as 2025-03-03T12:00",
+    "until": "the first UTC time to leave out",
+    "compacted": "read the samples from this output of compact_samples",
+    "run_name": "keep to the run folder of this name",
+    "fixed_prefix": "how the names of sequences with a fixed fleet begin (default: %(default)s)",
+    "autoscaled_name": "the name of the autoscaled sequence (default: %(default)s)",
     "sequences": "the sequences to include",
     "patterns": "regular expressions whose first group captures a number",
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +11,34 @@ from loadlens.domain import AUTOSCALED
 
 FIXED_PREFIX = "fixed_"
 
-# The sequences of the standard comparison: one to ten fixed servers against autoscaling.
-STANDARD_SEQUENCES = ("fixed_1server", *(f"fixed_{n}servers" for n in range(2, 11)), AUTOSCALED)
-
 # Where a label sits beside its point unless told otherwise, in typographic points.
 DEFAULT_LABEL_DX = 8
 DEFAULT_LABEL_DY = -20
 
 
-def describe_sequences(rows: DataFrame, labels: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Naming:
+    """How a team names its sequences with a fixed fleet, and the one that is autoscaled."""
+
+    fixed_prefix: str = FIXED_PREFIX
+    autoscaled: str = AUTOSCALED
+
+    def standard_sequences(self) -> list[str]:
+        """The usual comparison: one to ten fixed servers against autoscaling."""
+        fleets = ["1server", *(f"{count}servers" for count in range(2, 11))]
+        return [*(self.fixed_prefix + fleet for fleet in fleets), self.autoscaled]
+
+
+def describe_sequences(rows: DataFrame, labels: DataFrame, naming: Naming) -> DataFrame:
     """Add ``family``, ``n_servers``, ``label``, ``dx`` and ``dy`` for the ``sequence`` column.
 
     Only the ``fixed`` family has a server count; it is 0 if the name doesn't state one.
     """
     name = F.col("sequence")
-    is_fixed = name.startswith(FIXED_PREFIX)
-    family = F.when(is_fixed, "fixed").when(name == AUTOSCALED, AUTOSCALED).otherwise("other")
-    stated = F.regexp_extract(name, rf"{FIXED_PREFIX}(\d+)", 1).try_cast("int")
+    is_fixed = name.startswith(naming.fixed_prefix)
+    is_autoscaled = name == naming.autoscaled
+    family = F.when(is_fixed, "fixed").when(is_autoscaled, AUTOSCALED).otherwise("other")
+    stated = F.regexp_extract(name, rf"\Q{naming.fixed_prefix}\E(\d+)", 1).try_cast("int")
     return rows.join(labels, "sequence", "left").select(
         *rows.columns,
         family.alias("family"),

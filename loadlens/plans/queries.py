@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.domain import PHASE_KEY, SEQUENCE_KEY
-from loadlens.plans.names import describe_sequences
+from loadlens.domain import AUTOSCALED, PHASE_KEY, SEQUENCE_KEY
+from loadlens.plans.names import FIXED_PREFIX, Naming, describe_sequences
 from loadlens.plans.phases import planned_phases, run_order, store_verdicts
 from loadlens.plans.progress import phase_outcomes, restart_arguments
 from loadlens.sinks.output import Output
@@ -38,10 +38,16 @@ def resume_points(spark: SparkSession, source: str) -> DataFrame:
     return restart_arguments(_outcomes(spark, source))
 
 
-def classify_sequences(spark: SparkSession, source: str) -> DataFrame:
+def classify_sequences(
+    spark: SparkSession,
+    source: str,
+    fixed_prefix: str = FIXED_PREFIX,
+    autoscaled_name: str = AUTOSCALED,
+) -> DataFrame:
     """List the sequence names in use, with their family, size and chart label."""
     plans, labels = read_tables(spark, source, "run_plans", "sequence_labels")
-    return describe_sequences(plans.groupBy("sequence").agg(F.count("*").alias("runs")), labels)
+    in_use = plans.groupBy("sequence").agg(F.count("*").alias("runs"))
+    return describe_sequences(in_use, labels, Naming(fixed_prefix, autoscaled_name))
 
 
 def _outcomes(spark: SparkSession, source: str) -> DataFrame:

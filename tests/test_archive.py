@@ -136,3 +136,24 @@ def test_late_and_replayed_downloads_replace_no_content(spark, output):
         [("a", at(1), at(9), None), ("b", at(5), at(5), 5)],
     )
     assert output.read("current_files/0000000003-changes").isEmpty()
+
+
+def test_one_test_beds_folder_or_one_run_is_read_under_a_namespace(spark, tmp_path):
+    copies = []
+    for folder, latency in {"bed/multiseq_1/seq": 1000, "bed/multiseq_2/seq": 2000}.items():
+        copies += [results_file(0, latency, folder=folder), live_file(0, 1, folder=folder)]
+    root = write_folder(tmp_path, copies)
+    both = [("bed", "multiseq_1", 1.0), ("bed", "multiseq_2", 2.0)]
+    for below, expected in {"": both, "/bed": both, "/bed/multiseq_2": both[1:]}.items():
+        summary = queries.summarise_result_folders(spark, root + below, namespace="bed")
+        assert_rows(summary, "namespace run_name avg_latency_ms_mean", expected)
+    with pytest.raises(FileNotFoundError, match="give a namespace"):
+        queries.summarise_result_folders(spark, f"{root}/bed")
+
+
+def test_panels_can_keep_to_one_run_and_some_sequences(spark, source):
+    folders = ["a/one/x", "a/one/y", "a/two/x", "ab/one/x"]
+    copies = [file(0, 1, folder=folder) for folder in folders for file in (results_file, live_file)]
+    path = source.add(result_files=copies)
+    bounds = queries.panel_bounds(spark, path, namespace="a", run_name="one", sequences=["x"])
+    assert_rows(bounds, "namespace run_name sequence", [("a", "one", "x")] * 4)
