@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadlens.sources.schemas import SCHEMAS
-
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of a DataFrame, or of some of its columns."""
@@ -33,10 +31,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a source."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(source) / f"{name}.parquet"
+        for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
