@@ -8,8 +8,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadlens.llm.batches import Ragged, enumerate_runs, text_slices
 from loadlens.llm.tokenizing import TOKENIZING_SLICE_BYTES, library_encoder
@@ -50,15 +50,16 @@ def pack_documents(
     encoder = library_encoder(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << 32
+        packed = 0
         for pool in text_slices(batches, pool_bytes):
             ids = encoder().encode(pool["text"]).ending_with(end_id)
             lengths, windows = _plan(ids.lengths, capacity, most_padding)
-            yield _pieces(pool["doc_id"], ids, lengths, windows, next_sequence)
-            next_sequence += len(windows)
+            first_id = (pool["partition"][0].as_py() << 32) + packed
+            yield _pieces(pool["doc_id"], ids, lengths, windows, first_id)
+            packed += len(windows)
 
     ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(pack, _PIECES)
+    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
 def balance(lengths: Sequence[int], count: int) -> list[Window]:

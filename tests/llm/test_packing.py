@@ -73,5 +73,10 @@ def test_a_task_packs_alike_whatever_the_order_of_its_rows(spark):
     assert layouts[1] == layouts[-1]
 
 
+def test_sequence_ids_stay_unique_when_the_result_is_coalesced(spark):
+    docs = documents(spark, [(n, prose(n, 50)) for n in range(30)])
+    assert len(loads_of(pack_documents(docs, BYTE_BPE, end_id=0).coalesce(1).collect())) >= 3
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), BYTE_BPE, end_id=0).collect() == []
