@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.archive.formats import FOLDER, RUN, RUN_PREFIX
+from loadlens.archive.formats import FOLDER, RUN
+from loadlens.domain import RUN_PREFIX
 from loadlens.functions.numbers import guarded_ratio
 from loadlens.operators.ordered import with_previous
 from loadlens.operators.ranks import nearest_rank, values_at_ranks

@@ -9,9 +9,6 @@ from loadlens.domain import MEASURES
 from loadlens.measures.polls import SAMPLE_STATS
 from loadlens.reports.figures import FIGURE_TYPES
 
-# A run folder is named with this prefix and its start time, so that names sort by age.
-RUN_PREFIX = "multiseq_"
-
 RUN = ("namespace", "run_name")
 FOLDER = (*RUN, "sequence")
 FILE = (*FOLDER, "repetition")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from loadlens.archive import charts, comparisons, downloads, legacy, summaries
 from loadlens.archive.files import audit, identify, of_format, typed_rows, unusable_files
-from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN_PREFIX, FileFormat
+from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, FileFormat
 from loadlens.archive.runs import latest_runs, run_contents
-from loadlens.domain import AUTOSCALED
+from loadlens.domain import AUTOSCALED, RUN_PREFIX
 from loadlens.execution import cached, materialize, together
 from loadlens.operators.slices import each_slice
 from loadlens.performance.repetitions import summarise_repetitions

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.archive.files import OTHER, USABLE, audit
-from loadlens.archive.formats import RUN, RUN_PREFIX
+from loadlens.archive.formats import RUN
+from loadlens.domain import RUN_PREFIX
 from loadlens.functions.fields import read_field
 from loadlens.operators.joins import look_up
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.archive.formats import FORMATS, LIVE, RESULTS, RUN_PREFIX, FileFormat
-from loadlens.domain import REPETITION_KEY
+from loadlens.archive.formats import FORMATS, LIVE, RESULTS, FileFormat
+from loadlens.domain import REPETITION_KEY, RUN_PREFIX
 from loadlens.operators.joins import look_up
 from loadlens.sinks.output import Output
 from loadlens.sinks.text_files import write_csv_files

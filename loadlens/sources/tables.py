@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.archive.formats import RUN_PREFIX
+from loadlens.domain import RUN_PREFIX
 from loadlens.sources.folders import read_folder
 from loadlens.sources.schemas import SCHEMAS
 from loadlens.storage import Location

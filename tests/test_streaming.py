@@ -253,7 +253,12 @@ def test_a_backlog_is_taken_in_bounded_batches_in_order(spark, source, inbox, ou
 
     streamed = queries.stream_overhead(spark, source.path, output.root.path, inbox.path)
     assert_same_rows(rows_of(streamed), rows_of(window_overhead(spark, source.path)))
-    assert output.read("overhead_windows").select("batch").distinct().count() >= 4
+    # Each file is a batch, and a batch closes windows by the watermark of the one before.
+    assert_rows(
+        output.read("overhead_windows").groupBy("batch").agg(F.max("window_end").alias("last")),
+        "batch last",
+        [(3, at(60)), (4, at(110)), (5, at(160))],
+    )
 
 
 def test_a_reading_is_in_the_state_once(spark, source, inbox, output):
