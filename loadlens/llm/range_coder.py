@@ -132,12 +132,13 @@ class _Mixture:
         size = self._weight * self._frequencies.take(places) + own[0] + own[1]
 
         self._learn_successors(ids, is_hit)
-        self._recent_ids.append(places)
-        highest_right = np.maximum(is_hit[0], is_hit[1] * np.uint8(2))
-        self._recent_credits.append(self._situations * 3 + highest_right)
         self._step += 1
-        if self._step.bit_count() == 1:
-            self._reweigh()
+        if self._step <= _LANE_LENGTH // 2:
+            self._recent_ids.append(places)
+            highest_right = np.maximum(is_hit[0], is_hit[1] * np.uint8(2))
+            self._recent_credits.append(self._situations * 3 + highest_right)
+            if self._step.bit_count() == 1:
+                self._reweigh()
         pairs = self._contexts[0] * _PAIR_MULTIPLIER + places
         self._contexts[0], self._contexts[1] = places, self._alphabet + (pairs & _PAIR_SLOTS - 1)
         self._predict()
@@ -156,7 +157,9 @@ class _Mixture:
         """A hit earns trust and a miss costs one. A guess without any gives way to the id seen."""
         trust = np.minimum(self._trust + is_hit * np.int32(_TRUST_PER_HIT + 1) - 1, _MOST_TRUST)
         guesses = self._guesses + (ids - self._guesses) * (trust < 0)
-        self._successors.put(self._contexts, guesses << _TRUST_BITS | np.maximum(trust, 0))
+        entries = guesses << _TRUST_BITS | np.maximum(trust, 0)
+        # Of lanes that share a context, the last one's entry stays.
+        self._successors[self._contexts.ravel()] = entries.ravel()
 
     def _reweigh(self) -> None:
         """Bring frequencies and weights up to date. Done whenever the ids seen have doubled."""

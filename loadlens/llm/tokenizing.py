@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
-from collections.abc import Callable, Sequence
+import struct
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,6 +31,7 @@ TOKENIZING_SLICE_BYTES = 2**22
 
 _MEMORY_BYTES = 160 * 2**20
 _BYTES_PER_ENTRY = 120
+_WORDS_PER_CALL = 32
 
 # The steps of a tokenizer's definition that are known not to look across the edge of a chunk.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,7 +85,7 @@ class ChunkedEncoder:
         texts = Ragged.from_binary(texts)
         edges = self._edges(texts)
         chunks = Ragged(texts.values, edges).to_binary().dictionary_encode()
-        ids_of_distinct = self._look_up(_as_bytes(chunks.dictionary))
+        ids_of_distinct = self._look_up(chunks.dictionary)
         ids = Ragged.from_binary(ids_of_distinct.take(chunks.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, texts.offsets)])
 
@@ -96,33 +101,52 @@ class ChunkedEncoder:
         is_edge[texts.offsets] = True
         return np.flatnonzero(is_edge)
 
-    def _look_up(self, chunks: list[bytes]) -> pa.Array:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = list(filterfalse(self._known.__contains__, chunks))
-        for start in range(0, len(new), 512):
-            self._learn(new[start : start + 512])
-        return pa.array(list(map(self._known.__getitem__, chunks)), pa.large_binary())
+        found = pa.array(list(map(self._known.get, _as_bytes(chunks))), pa.large_binary())
+        new = _as_bytes(chunks.filter(found.is_null()))
+        learnt = (self._learn(new[start : start + 512]) for start in range(0, len(new), 512))
+        filling = pa.array(chain.from_iterable(learnt), found.type)
+        return pc.replace_with_mask(found, found.is_null(), filling)
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        encoded = self._encode_chunks([chunk.decode(errors="replace") for chunk in chunks])
-        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        packed = Ragged.of_lengths(ids, list(map(len, encoded))).to_binary()
-        self._known.update(zip(chunks, _as_bytes(packed)))
-        self._known_bytes += ids.nbytes + sum(map(len, chunks)) + _BYTES_PER_ENTRY * len(chunks)
+    def _learn(self, chunks: list[bytes]) -> list[bytes]:
+        encoded = self._encode_chunks([chunk.decode("utf-8", "replace") for chunk in chunks])
+        packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        self._known.update(zip(chunks, packed))
+        self._known_bytes += sum(map(len, chunks + packed)) + _BYTES_PER_ENTRY * len(chunks)
+        return packed
 
 
 def _build_library_encoder(definition: str) -> ChunkedEncoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, parsed = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    can_join = _works_word_by_word(parsed)
 
     def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        words = [each for each in chunks if can_join and each[0] == " " and each[1:].isalpha()]
+        ids: dict[str, list[int]] = {}
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            ids.update(_encode_together(tokenizer, words[start : start + _WORDS_PER_CALL]))
+        others = list(filterfalse(ids.__contains__, chunks))
+        singly = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids.update(zip(others, (each.ids for each in singly)))
+        return list(map(ids.get, chunks))
 
-    return ChunkedEncoder(json.loads(definition), encode_chunks)
+    return ChunkedEncoder(parsed, encode_chunks)
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> Iterable[tuple[str, list[int]]]:
+    """Each word with its ids, at half the cost of a call each; nothing if one was split further."""
+    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+    ids, owners = encoding.ids, encoding.word_ids
+    if owners[-1:] != [len(words) - 1]:
+        return ()
+    edges = [bisect_left(owners, number) for number in range(len(words) + 1)]
+    return zip(words, [ids[start:end] for start, end in pairwise(edges)])
 
 
 def _as_bytes(array: pa.Array) -> list[bytes]:
@@ -147,6 +171,7 @@ def _works_word_by_word(definition: dict) -> bool:
         any(among(step, _WORD_SPLITTERS) for step in steps)
         and all(among(step, harmless) for step in steps)
         and not any(token[option] for token in definition["added_tokens"] for option in options)
+        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
 
 
@@ -159,7 +184,7 @@ def _byte_roles(definition: dict) -> bytes:
     letters, within_added = set(string.ascii_letters.encode()), set(b"".join(added))
     holders = {
         _LETTER: letters,
-        _SPACE: set(string.whitespace.encode()) - within_added,
+        _SPACE: set(string.whitespace.encode()),
         _ENDS_LETTERS: set(range(128)) - letters - within_added,
         _ENDS_SPACE: set(range(256)) - set(_SPACE_LEADS) - {token[0] for token in added},
     }

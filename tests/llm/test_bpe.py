@@ -12,7 +12,7 @@ from loadlens.llm import bpe, tokenizing
 from tests.comparing import assert_rows
 from tests.llm.corpora import BYTE_BPE, ODD_TEXTS, WORD_BPE, documents, odd_rows, prose, table
 
-PIECES = [*"aZé1'.<|> \n\t  ̸́\x1cΣ", "'s", "the", "<|endoftext|>", "  "]
+PIECES = [*"aZé1'.<|> \n\t  ̸́\x1cΣ", "'s", " the", " é", "<|endoftext|>", "  "]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2)).map("".join), max_size=4)
 
 
@@ -31,6 +31,19 @@ def test_ids_and_decoded_texts_are_those_of_the_library(pair, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(each, False) for each in expected]
 
 
+@pytest.fixture(scope="module", params=[WORD_BPE, BYTE_BPE], ids=["words", "bytes"])
+def chunked(request, spark):
+    return tokenizing.library_encoder(spark, request.param)(), Tokenizer.from_file(request.param)
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=TEXTS)
+def test_encoding_chunk_by_chunk_changes_no_id(chunked, texts):
+    encoder, library = chunked
+    ids = [row.tolist() for row in encoder.encode(pa.array(texts, pa.string()))]
+    assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_unknown_ids_and_cut_characters_decode_as_in_the_library(pair):
     codec, library = pair
     lists = [[10**6, 300, 60_000, 301], [127], [10**6], []]
