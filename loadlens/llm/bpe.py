@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from loadlens.llm.batches import Ragged, per_worker, text_slices
+from loadlens.llm.tables import ids_and_texts
 from loadlens.llm.tokenizing import TOKENIZING_SLICE_BYTES, ChunkedEncoder, read_definition
 
 # For a pair of ids, the rank of their merge and the id that it gives.
@@ -43,7 +44,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for part in text_slices(batches, TOKENIZING_SLICE_BYTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": codec().encode(part["text"])})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return ids_and_texts(docs).mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -68,7 +69,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "decoded": decoded})
 
     schema = "doc_id bigint, ids array<int>, decoded string"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return ids_and_texts(docs).mapInArrow(run, schema)
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:

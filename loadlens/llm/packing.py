@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm.batches import Ragged, enumerate_runs, text_slices
+from loadlens.llm.tables import ids_and_texts
 from loadlens.llm.tokenizing import TOKENIZING_SLICE_BYTES, library_encoder
 
 # The tokens in a window, and the numbers of its pieces.
@@ -58,7 +59,7 @@ def pack_documents(
             yield _pieces(pool["doc_id"], ids, lengths, windows, first_id)
             packed += len(windows)
 
-    ordered = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 

@@ -91,31 +91,28 @@ def scan_secrets(
     all others kept. A null text has no candidates and stays null. Each row is scanned alone and
     whole, however long or often repeated, and an empty table gives no rows.
     """
-    origin = F.col(path) if path else F.lit(None).cast("string")
-    rows = docs.select(F.struct("*").alias("row"), "text", origin.alias("path"))
-    text, candidates, gaps = F.coalesce("text", F.lit("")), F.col("candidates"), F.col("gaps")
-
-    def measure(candidate: Column, at: Column) -> Column:
-        before = F.concat_ws("", F.get(candidates, at - 1), gaps[at])
-        return features(candidate, before, gaps[at + 1], F.col("path"))
-
-    # A text is its gaps with a candidate between each and the next.
-    steps = {
-        "candidates": F.regexp_extract_all(text, F.lit(_CANDIDATE), 0),
-        "gaps": F.when(F.size(candidates) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text)),
-        "features": F.transform(candidates, measure),
-        "scores": F.expr(f"transform(features, each -> {forest.to_sql('each')})"),
-    }
-    for name, value in steps.items():
-        rows = with_costly_column(rows, name, value)
-
     added = {
-        "n_candidates": F.size(candidates).cast("bigint"),
+        "n_candidates": F.size("candidates").cast("bigint"),
         "secrets": F.filter(_spans(), lambda span: span["score"] >= least_score),
-        "redacted": F.when(F.isnotnull("text"), _redacted(least_score)),
+        "redacted": _redacted(least_score),
     }
-    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return rows.withColumns(added).select(*kept, *added)
+    kept = (_own(docs, name).alias(name) for name in docs.columns if name.lower() not in added)
+    return _scored(docs, forest, path).withColumns(added).select(*kept, *added)
+
+
+def redact_secrets(
+    docs: DataFrame, forest: Forest, path: str | None = "source", least_score: float = 0.5
+) -> DataFrame:
+    """The same rows and columns, with each ``text`` as :func:`scan_secrets` redacts it.
+
+    A column ``n_chars`` is corrected where a text has changed.
+    """
+    columns = {name: _own(docs, name) for name in docs.columns} | {"text": F.col("redacted")}
+    if "n_chars" in columns:
+        new_length = F.when(F.array_max("scores") >= least_score, F.length("redacted"))
+        columns["n_chars"] = new_length.otherwise(columns["n_chars"])
+    rows = _scored(docs, forest, path).withColumn("redacted", _redacted(least_score))
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def features(candidate: Column, before: Column, after: Column, path: Column) -> Column:
@@ -165,6 +162,34 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
     return bind(F.struct(*filled), measure)
 
 
+def _own(docs: DataFrame, name: str) -> Column:
+    """One of the caller's columns, which go by number during a scan so that no name can clash."""
+    return F.col(f"own{docs.columns.index(name)}")
+
+
+def _scored(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
+    """Each row's :func:`_own` columns, its ``candidates``, their ``scores`` and the ``gaps``."""
+    origin = _own(docs, path) if path else F.lit(None).cast("string")
+    rows = docs.toDF(*(f"own{place}" for place in range(len(docs.columns))))
+    rows = rows.withColumns({"text": _own(docs, "text"), "path": origin})
+    text, candidates, gaps = F.coalesce("text", F.lit("")), F.col("candidates"), F.col("gaps")
+
+    def measure(candidate: Column, at: Column) -> Column:
+        before = F.concat_ws("", F.get(candidates, at - 1), gaps[at])
+        return features(candidate, before, gaps[at + 1], F.col("path"))
+
+    # A text is its gaps with a candidate between each and the next.
+    steps = {
+        "candidates": F.regexp_extract_all(text, F.lit(_CANDIDATE), 0),
+        "gaps": F.when(F.size(candidates) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text)),
+        "features": F.transform(candidates, measure),
+        "scores": F.expr(f"transform(features, each -> {forest.to_sql('each')})"),
+    }
+    for name, value in steps.items():
+        rows = with_costly_column(rows, name, value)
+    return rows
+
+
 def _spans() -> Column:
     """The ``start``, ``length`` and ``score`` of every candidate."""
     candidates = F.col("candidates")
@@ -182,4 +207,4 @@ def _redacted(least_score: float) -> Column:
         is_secret = F.get("scores", at) >= least_score
         return F.concat_ws("", gap, F.when(is_secret, MARKER).otherwise(F.get("candidates", at)))
 
-    return F.array_join(F.transform("gaps", with_candidate), "")
+    return F.when(F.isnotnull("text"), F.array_join(F.transform("gaps", with_candidate), ""))

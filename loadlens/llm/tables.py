@@ -9,7 +9,7 @@ from loadlens.sources.tables import table_location
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint",
     "pages": "page_id bigint, url string, html string",
 }
 
@@ -19,6 +19,11 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, source, name).path)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just the two columns that most operators need, in the types that they expect."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def fold(count: int) -> Column:
     """In which of ``count`` folds a row's ``doc_id`` lies; null if it has none."""
     return F.crc32(F.col("doc_id").cast("string")) % count

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from loadlens.execution import materialize, shuffle_tasks
 from loadlens.llm import range_coder
 from loadlens.llm.batches import Ragged, text_slices
+from loadlens.llm.tables import ids_and_texts
 from loadlens.llm.tokenizing import ID_TYPE, library_encoder
 from loadlens.operators.ordered import SUM, with_running
 from loadlens.storage import Location, task_file_system
@@ -60,7 +61,7 @@ def write_token_files(
         return _write_shard(qualified, map(tokenize, parts))
 
     order = F.col("doc_id"), F.xxhash64("text")
-    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = materialize(ordered.mapInArrow(write_shard, _BLOCKS))
     placed = with_running(
         blocks, "start", SUM, F.col("n_tokens"), keys=[], order=["position"], block=F.col("shard")
