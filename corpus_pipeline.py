@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept, and the source folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor repeats a part
-of one stage at most. All stages but the last return just the columns of ``documents``.
+of one stage at most. All stages but the last return the columns that they were given.
 
 Null, empty and very short texts go in the first stage, though every stage accepts them. Nulls in
 other columns pass through, long texts are taken whole, a repeated row stays once, and no documents
@@ -12,19 +12,16 @@ give no sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadlens.execution import materialize, releasing_shuffles
 from loadlens.llm import near_duplicates, quality_classifier, quality_rules, queries, secret_scan
 from loadlens.llm.secret_examples import starter_findings
 from loadlens.llm.tables import read_corpus_table
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive, or far out for its language and source."""
-    return quality_rules.filter_documents(docs.select(*COLUMNS))
+    return quality_rules.filter_documents(docs)
 
 
 def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,21 +30,18 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     It learns from the source's documents, since the rules have left too few bad ones in ``docs``.
     """
     model = queries.corpus_quality_model(spark, sf_dir)
-    return quality_classifier.filter_documents(docs.select(*COLUMNS), model, queries.LEAST_QUALITY)
+    return quality_classifier.filter_documents(docs, model, queries.LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80 percent of their five-word shingles."""
-    return near_duplicates.drop_duplicates(docs.select(*COLUMNS))
+    return near_duplicates.drop_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker, and correct ``n_chars`` where a text has changed."""
     forest = secret_scan.train_secret_filter(starter_findings(spark))
-    redacted = F.col("redacted")
-    n_chars = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
-    scanned = secret_scan.scan_secrets(docs.select(*COLUMNS), forest)
-    return scanned.withColumns({"text": redacted, "n_chars": n_chars}).select(*COLUMNS)
+    return secret_scan.redact_secrets(docs, forest)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
