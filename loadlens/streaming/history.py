@@ -22,7 +22,7 @@ from loadlens.operators.joins import look_up
 from loadlens.sinks.output import Output
 from loadlens.sinks.table_files import files_with_keys, small_files
 
-_BUCKETS = 2**15
+_BUCKETS = 2**12
 
 
 @dataclass(frozen=True)

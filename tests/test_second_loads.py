@@ -32,13 +32,18 @@ CUMULATIVE = ("collect_client_results", "resume_collection", "collect_live_metri
 
 
 def visible_files(output: Path) -> set[Path]:
-    return {file for file in output.glob("[!_]*/**/*.parquet")}
+    return set(output.glob("[!_]*/**/*.parquet"))
 
 
 def stored_rows(spark, output: Path) -> dict[str, list[tuple]]:
     folders = {*output.glob("[!_]*"), *output.glob("rejected/*")} - {output / "rejected"}
     names = (str(folder.relative_to(output)) for folder in folders)
-    return {name: rows_of(Output(spark, str(output)).read(name).drop("labels")) for name in names}
+    tables = {name: Output(spark, str(output)).read(name) for name in names}
+    # A rejected sample's digest stands for its whole row, whose map and NaN don't compare.
+    return {
+        name: rows_of(rows.drop("labels", "value") if "row_digest" in rows.columns else rows)
+        for name, rows in tables.items()
+    }
 
 
 @pytest.mark.parametrize("name", PART_BY_PART + CUMULATIVE)
