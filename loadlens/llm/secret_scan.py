@@ -63,7 +63,7 @@ def train_secret_filter(
     """Fit the forest to at most ``most_findings`` distinct labelled findings, drawn by a hash.
 
     Findings without a label or a candidate are skipped, and there must be some others. Only their
-    features reach the driver, never the candidates themselves.
+    features are collected, never the candidates themselves.
     """
     columns = "candidate", "before", "after", "path", "is_secret"
     usable = findings.where(F.isnotnull("is_secret") & (F.length("candidate") > 0))

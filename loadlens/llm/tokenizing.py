@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word tokenized only once per worker.
+"""Token ids of whole texts, from a memory of the words that a worker has already tokenized.
 
 Texts are cut into *chunks* at places where the tokenizer would cut them anyway. The ids of a text
 are those of its chunks in a row, and nearly all chunks have been seen before.

@@ -159,7 +159,7 @@ def _page_record(
     head = _HTTP_HEAD.format(size).encode()
     if original is None or original["page_id"] == page_id:
         return fields, head + payload
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": f"<{response_id.urn}>",
@@ -167,7 +167,7 @@ def _page_record(
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return fields | reference, head
+    return fields | revisit, head
 
 
 def _target_uri(url: str | None) -> str:
