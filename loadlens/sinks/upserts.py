@@ -26,11 +26,15 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table in an output. A stop during a change is made good by the next call."""
+    """A keyed table in an output. A stop during a change is made good by the next call.
+
+    If a column of the key is named as ``time``, a change skips the files outside its own times.
+    """
 
     name: str
     key: tuple[str, ...]
     layout: Layout = UNSORTED
+    time: str | None = None
 
     def apply(self, output: Output, changes: DataFrame, batch_no: int | None = None) -> None:
         """Put ``changes`` in place of the stored rows with their keys. Doing so twice is harmless.
@@ -52,8 +56,12 @@ class UpsertTable:
         computed = changes if WITHDRAWN in changes.columns else reader.parquet(staged[0].path)
         keys = computed.select(*self.key)
 
-        outdated = files_with_keys(table, reader.parquet(table.path), keys)
-        outdated |= small_files(table, batch_no)
+        stored = reader.parquet(table.path)
+        if self.time:
+            span = keys.agg(*(end(self.time).cast("string") for end in (F.min, F.max))).first()
+            first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
+            stored = stored.where(F.col(self.time).between(first, last))
+        outdated = files_with_keys(table, stored, keys) | small_files(table, batch_no)
         if outdated:
             earlier = reader.parquet(*((table / file).path for file in outdated))
             carried = earlier.join(keys, list(self.key), "left_anti").select(*additions.columns)

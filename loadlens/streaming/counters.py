@@ -14,7 +14,7 @@ from loadlens.streaming.history import History
 from loadlens.streaming.writers import for_each_batch
 from loadlens.timeseries.samples import SERIES, is_counter, samples
 
-INCREASES = UpsertTable("counter_increases", key=(*SERIES, "window_end"))
+INCREASES = UpsertTable("counter_increases", key=(*SERIES, "window_end"), time="window_end")
 
 _SAMPLES = History("counter_samples")
 
