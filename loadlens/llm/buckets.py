@@ -3,7 +3,7 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Each member is first tried
 against one central *hub*, which connects a family of near copies with one check per member. Only
 members that are then still in different groups are compared, in tiles of a bounded size, and only
-the pairs that could still be similar leave their task.
+the likeliest pairs leave their task. Those usually join the groups, which settles the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.execution import shuffle_tasks
-from loadlens.llm.batches import Ragged
+from loadlens.llm.batches import Ragged, enumerate_runs
 from loadlens.operators.joins import look_up
 
 SYMBOLS = 128
@@ -96,17 +96,18 @@ def hub_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(
-    members: DataFrame, sketches: DataFrame, index: Index, least_percent: int
+    members: DataFrame, sketches: DataFrame, index: Index, least_percent: int, quota: int
 ) -> DataFrame:
     """``one`` and ``other`` for nodes of different groups that share a bucket and may be similar.
 
     ``members`` has ``key``, ``node`` and ``group``. ``sketches`` has each node's ``signature``, and
-    the ``size`` and :func:`parity` of its set.
+    the ``size`` and :func:`parity` of its set. A tile gives ``quota`` pairs per member at most.
+    If it has more, its pairs name their bucket as ``unsettled``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _compare_tiles(batch, index, least_percent)
+            yield from _compare_tiles(batch, index, least_percent, quota)
 
     entry = F.struct("slice", "node", "group", "size", "signature", "parity")
     tiles = (
@@ -114,7 +115,7 @@ def remaining_pairs(
         .groupBy("key", "low", "high")
         .agg(F.collect_list(entry).alias("entries"))
     )
-    return tiles.mapInArrow(compare, "one bigint, other bigint").distinct()
+    return tiles.mapInArrow(compare, "one bigint, other bigint, unsettled bigint").distinct()
 
 
 def parity(hashes: np.ndarray) -> bytes:
@@ -183,7 +184,9 @@ def _tile_places(members: DataFrame) -> DataFrame:
     return placed.select("key", "node", "group", "slice", low.alias("low"), high.alias("high"))
 
 
-def _compare_tiles(tiles: pa.RecordBatch, index: Index, percent: int) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    tiles: pa.RecordBatch, index: Index, percent: int, quota: int
+) -> Iterator[pa.RecordBatch]:
     entries = pa.RecordBatch.from_struct_array(pc.list_flatten(tiles["entries"]))
     slices, nodes, groups, sizes = (np.asarray(column) for column in entries.columns[:4])
     signatures = index.signatures(entries["signature"])
@@ -192,7 +195,8 @@ def _compare_tiles(tiles: pa.RecordBatch, index: Index, percent: int) -> Iterato
     counts = np.asarray(pc.list_value_length(tiles["entries"]))
     rows_by_tile = Ragged.of_lengths(np.arange(len(entries)), counts)
 
-    for rows, low, high in zip(rows_by_tile, np.asarray(tiles["low"]), np.asarray(tiles["high"])):
+    places = (np.asarray(tiles[name]) for name in ("key", "low", "high"))
+    for rows, key, low, high in zip(rows_by_tile, *places):
         left, right = rows[slices[rows] == low], rows[slices[rows] == high]
         differ = np.less if low == high else np.not_equal
         on_left, on_right = np.nonzero(differ.outer(groups[left], groups[right]))
@@ -201,10 +205,23 @@ def _compare_tiles(tiles: pa.RecordBatch, index: Index, percent: int) -> Iterato
         distances = (signatures[one] != signatures[other]).sum(axis=1, dtype=np.uint8)
         one, other = one[distances <= most_distance], other[distances <= most_distance]
         unshared = _parity_distances(parities, lengths, one, other)
-        may_link = unshared * (100 + percent) <= (sizes[one] + sizes[other]) * (100 - percent)
-        if may_link.any():
-            pairs = np.sort([nodes[one[may_link]], nodes[other[may_link]]], axis=0)
-            yield pa.record_batch({"one": pairs[0], "other": pairs[1]})
+        total = sizes[one] + sizes[other]
+        chosen = np.flatnonzero(unshared * (100 + percent) <= total * (100 - percent))
+        if is_cut := len(chosen) > quota * len(rows):
+            chosen = chosen[np.argsort(unshared[chosen] / total[chosen])]
+            chosen = chosen[np.minimum(_turns(one[chosen]), _turns(other[chosen])) < quota]
+        if len(chosen):
+            pairs = np.sort([nodes[one[chosen]], nodes[other[chosen]]], axis=0)
+            unsettled = pa.repeat(pa.scalar(key if is_cut else None, pa.int64()), len(chosen))
+            yield pa.record_batch({"one": pairs[0], "other": pairs[1], "unsettled": unsettled})
+
+
+def _turns(values: np.ndarray) -> np.ndarray:
+    """How often each value has occurred before."""
+    turns = np.empty(len(values), np.int64)
+    counts = np.unique(values, return_counts=True)[1]
+    turns[np.argsort(values, kind="stable")] = enumerate_runs(counts)[1]
+    return turns
 
 
 def _hopeless_distance(percent: int) -> int:

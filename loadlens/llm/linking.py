@@ -23,6 +23,7 @@ from loadlens.operators.joins import look_up
 
 _ORIGIN = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
 _SIEVE_WORDS = 2**20
+_FIRST_QUOTA = 4
 
 
 def origin() -> Column:
@@ -69,13 +70,21 @@ def _forest(
     sets = materialize(_sets(docs, materialize(candidates.drop("digest")), width))
 
     spokes = _confirmed(buckets.hub_pairs(shared), sets, least_percent)
-    stars = components.flatten(spokes.toDF("node", "parent"))
-
-    members = materialize(
-        components.to_roots(shared.withColumn("group", F.col("node")), stars, "group")
-    )
-    others = buckets.remaining_pairs(members, sets.drop("shingles"), index, least_percent)
-    return components.connect(stars, _confirmed(materialize(others), sets, least_percent))
+    forest = components.flatten(spokes.toDF("node", "parent"))
+
+    # A bucket is looked at again, with a larger quota, until none of its pairs is held back.
+    unsettled, quota = shared, _FIRST_QUOTA
+    while True:
+        members = components.to_roots(unsettled.withColumn("group", F.col("node")), forest, "group")
+        pairs = materialize(
+            buckets.remaining_pairs(materialize(members), sets, index, least_percent, quota)
+        )
+        links = _confirmed(pairs.select("one", "other").distinct(), sets, least_percent)
+        forest = components.connect(forest, links)
+        open_keys = pairs.select(F.col("unsettled").alias("key")).dropna()
+        if open_keys.isEmpty():
+            return forest
+        unsettled, quota = look_up(shared, open_keys.distinct(), ["key"], "left_semi"), 4 * quota
 
 
 def _signed(docs: DataFrame, index: buckets.Index, width: int) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -87,9 +89,27 @@ def test_tiles_cover_all_pairs_of_different_groups_that_could_be_similar(spark,
         "node bigint, signature binary, size bigint, parity binary",
         [(node, bytes(128), len(each), buckets.parity(each)) for node, each in enumerate(sets)],
     )
-    assert rows_of(buckets.remaining_pairs(members, sketches, hamming_index(31), 80)) == [
-        (one, other) for one in range(38) for other in range(38) if groups[one] < groups[other]
-    ]
+    expected = [pair for pair in combinations(range(38), 2) if groups[pair[0]] != groups[pair[1]]]
+    found = buckets.remaining_pairs(members, sketches, hamming_index(31), 80, quota=9)
+    assert rows_of(found) == [(*pair, None) for pair in expected]
+
+
+def test_a_crowd_without_a_centre_is_settled_without_checking_all_its_links(spark, monkeypatch):
+    # Each text has three edits, so two are linked only if some of their edits lie close together.
+    texts = [edited(prose(1, 200), seed, 3) for seed in range(400)]
+    confirm, checked = linking._confirmed, []
+
+    def counting(pairs, *others):
+        checked.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(linking, "_confirmed", counting)
+    monkeypatch.setattr(linking, "_FIRST_QUOTA", 1)
+    found = duplicate_classes(documents(spark, enumerate(texts)), width=4)
+    assert_rows(found, "doc_id component_id", enumerate(classes_by_all_pairs(texts, 4)))
+    sets = [set(map(hash, shingles_of(text, 4))) for text in texts]
+    links = sum(5 * len(one & two) >= 4 * len(one | two) for one, two in combinations(sets, 2))
+    assert len(checked) > 2 and sum(checked) < links / 3
 
 
 def test_a_long_shuffled_path_becomes_one_component(spark):
