@@ -66,6 +66,8 @@ class UpsertTable:
             earlier = reader.parquet(*((table / file).path for file in outdated))
             carried = earlier.join(keys, list(self.key), "left_anti").select(*additions.columns)
             staged.append(output.stage(carried, self.layout))
+        elif keys.isEmpty():
+            return
         output.replace_files(self.name, outdated, staged)
 
     def merge(self, output: Output, rows: DataFrame, among: Column | str = "true") -> DataFrame:

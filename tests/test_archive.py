@@ -127,15 +127,17 @@ def test_late_and_replayed_downloads_replace_no_content(spark, output):
         [copy_of("a", None, 9)],
         [copy_of("a", "oldest", 1)],
     ]
+    stored_files = []
     for batch in [*batches, batches[0]]:
         merge_copies(spark.createDataFrame(batch, SCHEMAS["result_files"]), output)
+        stored_files.append(set(CURRENT_FILES.read(output).inputFiles()))
     assert_rows(CURRENT_FILES.read(output), "path content", [("a", None), ("b", "stays")])
     assert_rows(
         inventory(output),
         "path first_copied_at copied_at size_bytes",
         [("a", at(1), at(9), None), ("b", at(5), at(5), 5)],
     )
-    assert output.read("current_files/0000000003-changes").isEmpty()
+    assert stored_files[1] == stored_files[2] == stored_files[3]
 
 
 def test_one_test_beds_folder_or_one_run_is_read_under_a_namespace(spark, tmp_path):
