@@ -111,7 +111,7 @@ def _words_in_repeats(windows: Column) -> Column:
         def fresh_words(start: Column, at: Column) -> Column:
             return F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(starts, fresh_words), F.lit(0), lambda sum, n: sum + n)
+        return F.aggregate(F.transform(starts, fresh_words), F.lit(0), lambda total, n: total + n)
 
     placed = F.transform(windows, lambda each, at: F.struct(each.alias("hash"), at.alias("start")))
     in_repeats = bind(bind(F.sort_array(placed), repeated_starts), covered)

@@ -10,24 +10,24 @@ from loadlens.llm import (
     fingerprints,
     language,
     near_duplicates,
-    packing,
     quality_classifier,
     quality_rules,
     secret_scan,
     token_files,
     warc,
 )
+from loadlens.llm.production import (
+    LEAST_QUALITY,
+    STORED_END_ID,
+    WORD_TOKENIZER,
+    corpus_quality_model,
+    packed_pieces,
+)
 from loadlens.llm.secret_examples import starter_findings
 from loadlens.llm.tables import fold, read_corpus_table
 from loadlens.llm.tokenizing import tokenizer_file
 from loadlens.storage import scratch_location
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-STORED_END_ID = 2
-PACKED_END_ID = 0
-LEAST_QUALITY = 0.3
-
 
 def find_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Give each document the spans of its credentials, and its text without them."""
@@ -116,18 +116,3 @@ def score_quality(spark: SparkSession, source: str) -> DataFrame:
         "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
     )
-
-
-def corpus_quality_model(spark: SparkSession, source: str) -> quality_classifier.QualityModel:
-    """The classifier that a source's labels give, without those that are held out."""
-    docs, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
-    return quality_classifier.train_quality_model(docs, labels.where(fold(5) != 0), ["n_chars"])
-
-
-def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 1,024 tokens, with their ids and a checksum."""
-    pieces = packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER, tokenizers), PACKED_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from loadlens.llm.production import BYTE_TOKENIZER, WORD_TOKENIZER
 from loadlens.llm.tables import SCHEMAS
 from loadlens.llm.tokenizing import tokenizer_file
 
