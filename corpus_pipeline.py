@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.execution import materialize, releasing_shuffles
-from loadlens.llm import near_duplicates, quality_classifier, quality_rules, queries, secret_scan
+from loadlens.llm import near_duplicates, production, quality_classifier, quality_rules, secret_scan
 from loadlens.llm.secret_examples import starter_findings
 from loadlens.llm.tables import read_corpus_table
 
@@ -29,8 +29,8 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     It learns from the source's documents, since the rules have left too few bad ones in ``docs``.
     """
-    model = queries.corpus_quality_model(spark, sf_dir)
-    return quality_classifier.filter_documents(docs, model, queries.LEAST_QUALITY)
+    model = production.corpus_quality_model(spark, sf_dir)
+    return quality_classifier.filter_documents(docs, model, production.LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into pieces that fill sequences of 1,024."""
-    return queries.packed_pieces(docs)
+    return production.packed_pieces(docs)
 
 
 STAGES = [
