@@ -126,7 +126,7 @@ class Codec:
         without_model = {**parsed, "model": {**model, "vocab": {}, "merges": []}}
         text_steps = Tokenizer.from_str(json.dumps({**without_model, "added_tokens": []}))
         self._normalizer, self._splitter = text_steps.normalizer, text_steps.pre_tokenizer
-        self._encoder = ChunkedEncoder(parsed, lambda chunks: list(map(self._ids_of, chunks)))
+        self._encoder = ChunkedEncoder(parsed, self._ids_of)
 
         self._decodes_bytes = parsed["decoder"] is not None
         self._spellings = _spellings({**self._ids, **self._added}, self._decodes_bytes)

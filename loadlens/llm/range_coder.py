@@ -115,7 +115,7 @@ class _Mixture:
         """The ids in whose shares these points lie."""
         if self._id_of_slot is None:
             self._id_of_slot = np.arange(self._alphabet, dtype=np.int32).repeat(self._frequencies)
-        guess_starts = self._weight * self._starts.take(self._guesses)
+        guess_starts = self._weight * _look_up(self._starts, self._guesses)
         is_swapped = self._guesses[1] < self._guesses[0]
         guess_starts[0] += self._bonuses[1] * is_swapped
         guess_starts[1] += self._bonuses[0] * ~is_swapped
@@ -128,8 +128,8 @@ class _Mixture:
         is_hit = self._guesses == ids
         below, own = self._bonuses * (self._guesses < ids), self._bonuses * is_hit
         places = ids.astype(np.intp)
-        start = self._weight * self._starts.take(places) + below[0] + below[1]
-        size = self._weight * self._frequencies.take(places) + own[0] + own[1]
+        start = self._weight * _look_up(self._starts, places) + below[0] + below[1]
+        size = self._weight * _look_up(self._frequencies, places) + own[0] + own[1]
 
         self._learn_successors(ids, is_hit)
         self._step += 1
@@ -145,12 +145,12 @@ class _Mixture:
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def _predict(self) -> None:
-        entries = self._successors.take(self._contexts)
+        entries = _look_up(self._successors, self._contexts)
         self._guesses, self._trust = entries >> _TRUST_BITS, entries & _MOST_TRUST
         both_trusts = self._trust[0] << _TRUST_BITS | self._trust[1]
         agree = self._guesses[0] == self._guesses[1]
         self._situations = (both_trusts * 2 + agree).astype(np.intp)
-        weights = self._weights.take(self._situations, axis=1)
+        weights = _look_up(self._weights, self._situations)
         self._weight, self._bonuses = weights[0], weights[1:] << _FREQUENCY_BITS
 
     def _learn_successors(self, ids: np.ndarray, is_hit: np.ndarray) -> None:
@@ -174,6 +174,11 @@ class _Mixture:
         self._id_of_slot = None
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at places that are known to exist. Not checking that halves the time."""
+    return table.take(places, axis=-1, mode="wrap")
+
+
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
     """Scale counts along the last axis to at least 1 each and at most 2^bits together."""
     spare = 2**bits - counts.shape[-1]

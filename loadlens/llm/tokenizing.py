@@ -10,10 +10,8 @@ import json
 import os
 import re
 import string
-import struct
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, filterfalse, pairwise
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +29,9 @@ TOKENIZING_SLICE_BYTES = 2**22
 
 _MEMORY_BYTES = 160 * 2**20
 _BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 32
+
+# Latin, Greek and Cyrillic, whose letters never merge with their neighbours when normalised.
+_ALPHABETS = range(0x530)
 
 # The steps of a tokenizer's definition that are known not to look across the edge of a chunk.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,8 +51,6 @@ _SPACE_SQUEEZER = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _SPACE_LEADS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _LETTER, _SPACE, _ENDS_LETTERS, _ENDS_SPACE = 1, 2, 4, 8
 
-EncodeChunks = Callable[[list[str]], Sequence[Sequence[int]]]
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -69,14 +67,14 @@ def library_encoder(spark: SparkSession, path: str) -> Callable[[], ChunkedEncod
 
 
 class ChunkedEncoder:
-    """Applies ``encode_chunks`` to the new chunks of texts, and remembers a bounded number.
+    """Applies ``encode_chunk`` to the new chunks of texts, and remembers a bounded number.
 
     A tokenizer with steps that might look across the edge of a chunk is given whole texts.
     """
 
-    def __init__(self, definition: dict, encode_chunks: EncodeChunks) -> None:
+    def __init__(self, definition: dict, encode_chunk: Callable[[str], list[int]]) -> None:
         self._roles = _byte_roles(definition) if _works_word_by_word(definition) else bytes(256)
-        self._encode_chunks = encode_chunks
+        self._encode_chunk = encode_chunk
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -106,15 +104,13 @@ class ChunkedEncoder:
             self._known, self._known_bytes = {}, 0
         found = pa.array(list(map(self._known.get, _as_bytes(chunks))), pa.large_binary())
         new = _as_bytes(chunks.filter(found.is_null()))
-        learnt = (self._learn(new[start : start + 512]) for start in range(0, len(new), 512))
-        filling = pa.array(chain.from_iterable(learnt), found.type)
+        filling = pa.array(list(map(self._learn, new)), found.type)
+        self._known_bytes += filling.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
         return pc.replace_with_mask(found, found.is_null(), filling)
 
-    def _learn(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = self._encode_chunks([chunk.decode("utf-8", "replace") for chunk in chunks])
-        packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
-        self._known.update(zip(chunks, packed))
-        self._known_bytes += sum(map(len, chunks + packed)) + _BYTES_PER_ENTRY * len(chunks)
+    def _learn(self, chunk: bytes) -> bytes:
+        ids = self._encode_chunk(chunk.decode("utf-8", "replace"))
+        packed = self._known[chunk] = array("I", ids).tobytes()
         return packed
 
 
@@ -124,33 +120,38 @@ def _build_library_encoder(definition: str) -> ChunkedEncoder:
     tokenizer, parsed = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    can_join = _works_word_by_word(parsed)
+    letters, spaces = _spellings(tokenizer) if _works_word_by_word(parsed) else ({}, {})
+    word_pattern = f"[{''.join(spaces)}]?[{''.join(letters)}]+" if letters and spaces else "(?!)"
+    is_plain_word, spelling = re.compile(word_pattern).fullmatch, str.maketrans(letters | spaces)
+    tokenize = tokenizer.model.tokenize
+
+    def encode_chunk(chunk: str) -> list[int]:
+        # The steps before the model take most of the time, and a plain word can skip them.
+        if is_plain_word(chunk):
+            return [token.id for token in tokenize(chunk.translate(spelling))]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
+
+    return ChunkedEncoder(parsed, encode_chunk)
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        words = [each for each in chunks if can_join and each[0] == " " and each[1:].isalpha()]
-        ids: dict[str, list[int]] = {}
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            ids.update(_encode_together(tokenizer, words[start : start + _WORDS_PER_CALL]))
-        others = list(filterfalse(ids.__contains__, chunks))
-        singly = tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        ids.update(zip(others, (each.ids for each in singly)))
-        return list(map(ids.get, chunks))
 
-    return ChunkedEncoder(parsed, encode_chunks)
+def _spellings(tokenizer: Tokenizer) -> tuple[dict[str, str], dict[str, str]]:
+    """What the model sees of each letter within a word, and of each space before one."""
 
+    def spelt(characters: Iterable[str], lead: str) -> Iterator[tuple[str, str]]:
+        for character in characters:
+            text = f"{lead}{character}a"
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            (word, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            if not others:
+                yield character, word[len(lead) : -1]
 
-def _encode_together(tokenizer: Tokenizer, words: list[str]) -> Iterable[tuple[str, list[int]]]:
-    """Each word with its ids, at half the cost of a call each; nothing if one was split further."""
-    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
-    ids, owners = encoding.ids, encoding.word_ids
-    if owners[-1:] != [len(words) - 1]:
-        return ()
-    edges = [bisect_left(owners, number) for number in range(len(words) + 1)]
-    return zip(words, [ids[start:end] for start, end in pairwise(edges)])
+    letters = filter(str.isalpha, map(chr, _ALPHABETS))
+    return dict(spelt(letters, lead="a")), dict(spelt(" \n", lead=""))
 
 
-def _as_bytes(array: pa.Array) -> list[bytes]:
-    return array.to_numpy(zero_copy_only=False).tolist()
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -166,12 +167,12 @@ def _works_word_by_word(definition: dict) -> bool:
 
     # How white space is squeezed is of no account where the splitter throws it away.
     harmless = (*_LOCAL_STEPS, _SPACE_SQUEEZER) if _WORD_SPLITTERS[1] in steps else _LOCAL_STEPS
-    options = ("single_word", "lstrip", "rstrip", "normalized")
+    added, options = definition["added_tokens"], ("single_word", "lstrip", "rstrip", "normalized")
     return (
         any(among(step, _WORD_SPLITTERS) for step in steps)
         and all(among(step, harmless) for step in steps)
-        and not any(token[option] for token in definition["added_tokens"] for option in options)
-        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
+        and not any(token[option] for token in added for option in options)
+        and not any(re.search(r"\s|^\w+$", token["content"]) for token in added)
     )
 
 
