@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,31 @@ from loadlens.storage import scratch_location
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    path = scratch_location(spark).path
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = scratch_location(spark)
+    if clean_up := _clean_up.get():
+        clean_up.callback(table.discard)
+    rows.write.parquet(table.path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and free all that it materialized on the way.
+
+    Calls can be nested: the outcome of an inner one lasts until that of the outer one is written.
+    """
+    with ExitStack() as clean_up, releasing_shuffles(spark):
+        outer = _clean_up.set(clean_up)
+        try:
+            outcome = steps()
+        finally:
+            _clean_up.reset(outer)
+        return materialize(outcome)
 
 
 @contextmanager

@@ -73,6 +73,16 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class Scratch(Location):
+    """A place under a fresh name in a shared folder. It is the only kind that can be discarded."""
+
+    def __init__(self, shared: Location) -> None:
+        super().__init__(shared.spark, f"{shared}/loadlens-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
 def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
     """Open a :meth:`Location.qualified` path inside a Python task, which has no JVM to ask."""
     if qualified_path.startswith("file:"):
@@ -80,7 +90,7 @@ def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified_path), safe=":/@"))
 
 
-def scratch_location(spark: SparkSession) -> Location:
+def scratch_location(spark: SparkSession) -> Scratch:
     """An unused place in the shared folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may leave that unset. It gets a temporary folder that lasts as long as
@@ -91,7 +101,7 @@ def scratch_location(spark: SparkSession) -> Location:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file:{_local_scratch().name}"
-    return Location(spark, shared) / f"loadlens-{uuid.uuid4().hex}"
+    return Scratch(Location(spark, shared))
 
 
 @functools.cache
