@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.execution import materialize, releasing_shuffles
+from loadlens.execution import materialize_outcome
 from loadlens.llm import near_duplicates, production, quality_classifier, quality_rules, secret_scan
 from loadlens.llm.secret_examples import starter_findings
 from loadlens.llm.tables import read_corpus_table
@@ -59,9 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the source's ``documents``, and return the packed pieces."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            rows = materialize(stage(spark, rows, sf_dir))
-    return rows
+    """Apply the stages to the source's ``documents``, and return the packed pieces.
+
+    A stage's table is freed once the next one is written, so at most two of them exist at a time.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return materialize_outcome(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

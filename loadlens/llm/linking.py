@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.execution import materialize, releasing_shuffles
+from loadlens.execution import materialize, materialize_outcome
 from loadlens.llm import buckets, components
 from loadlens.llm.batches import Ragged, rows_to_binary, text_slices
 from loadlens.llm.shingles import min_hashes, shingle_sets, word_hashes
@@ -45,21 +46,25 @@ def link_documents(
     """Each row's ``origin`` and ``n_shingles``, and as ``leader`` the least origin in its class."""
     if width < 1 or not 0 < least_percent <= 100:
         raise ValueError("width must be positive, and least_percent from 1 to 100")
-    with releasing_shuffles(docs.sparkSession):
-        signed = materialize(_signed(docs, index, width))
-        nodes = materialize(
-            signed.where(F.col("n_shingles") > 0)
-            .groupBy("digest")
-            .agg(F.min("origin").alias("origin"), F.first("signature").alias("signature"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        forest = _forest(docs, nodes, index, width, least_percent)
-        rooted = components.to_roots(nodes.drop("signature"), forest, "node")
-        leaders = rooted.groupBy("node").agg(F.min("origin").alias("leader"))
-        classes = look_up(rooted, leaders, ["node"]).select("digest", "leader")
-        return look_up(signed, classes, ["digest"], "left").select(
-            "origin", "n_shingles", F.coalesce("leader", "origin").alias("leader")
-        )
+    steps = partial(_linked, docs, index, width, least_percent)
+    return materialize_outcome(docs.sparkSession, steps)
+
+
+def _linked(docs: DataFrame, index: buckets.Index, width: int, least_percent: int) -> DataFrame:
+    signed = materialize(_signed(docs, index, width))
+    nodes = materialize(
+        signed.where(F.col("n_shingles") > 0)
+        .groupBy("digest")
+        .agg(F.min("origin").alias("origin"), F.first("signature").alias("signature"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    forest = _forest(docs, nodes, index, width, least_percent)
+    rooted = components.to_roots(nodes.drop("signature"), forest, "node")
+    leaders = rooted.groupBy("node").agg(F.min("origin").alias("leader"))
+    classes = look_up(rooted, leaders, ["node"]).select("digest", "leader")
+    return look_up(signed, classes, ["digest"], "left").select(
+        "origin", "n_shingles", F.coalesce("leader", "origin").alias("leader")
+    )
 
 
 def _forest(
