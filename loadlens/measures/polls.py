@@ -24,9 +24,9 @@ def reply_readings(replies: DataFrame) -> DataFrame:
     is_gpu = F.col("measure") == "gpu_util"
     reading = nan_to_null(F.when(is_gpu, array_mean(values)).otherwise(array_total(values)))
     return (
-        replies.withColumn("values", F.array_compact("entries.value"))
+        replies.withColumn("values", F.array_compact("values"))
         .withColumn("reading", reading)
-        .drop("entries", "values")
+        .drop("labels", "values")
     )
 
 
@@ -60,7 +60,7 @@ def response_stats(responses: DataFrame) -> DataFrame:
 
 def failure_rates(replies: DataFrame) -> DataFrame:
     """Count each day's decoded replies per measure by what, if anything, was wrong with them."""
-    has_value = F.exists("entries.value", lambda value: value.isNotNull())
+    has_value = F.exists("values", lambda value: value.isNotNull())
     outcome = F.coalesce("reason", F.when(has_value, "usable").otherwise("no_value"))
     outcomes = ("usable", "no_value", "no_reply", "http_error", "no_body", "malformed_json")
     return (

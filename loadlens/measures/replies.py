@@ -14,35 +14,45 @@ REPLY_KEY = ("poll_id", "measure")
 IDLE_MARKERS = ("NaN", "0")
 INFINITIES = ("+Inf", "-Inf")
 
-_ENTRY = "struct<metric struct<pod string, gpu string>, value array<string>>"
+_METRIC = "struct<pod string, gpu string>"
+_ENTRY = f"struct<metric {_METRIC}, value array<string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# The compact form in which the metrics server writes a good reply. A body that matches is valid
+# JSON with no quote, brace or bracket inside a string, so its parts can be cut out directly.
+_STRING = r'"[^"\\{}\[\]\x00-\x1f]*+"'
+_LABELS = rf"\{{(?:{_STRING}:{_STRING}(?:,{_STRING}:{_STRING})*+)?+\}}"
+_SECONDS = r"(?:0|[1-9]\d{0,18}+)(?:\.\d{1,9}+)?+"
+_COMPACT_ENTRY = rf'\{{"metric":{_LABELS},"value":\[{_SECONDS},{_STRING}\]\}}'
+_COMPACT_REPLY = (
+    r'\A\{"status":"success","data":\{"resultType":"vector","result":'
+    rf"\[(?:{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+)?+\]\}}\}}\z"
+)
+
 
 def decode_replies(responses: DataFrame) -> DataFrame:
-    """Give each response its ``entries``, or else the ``reason`` why it is of no use.
+    """Give each response its entries' ``labels`` and ``values``, or the ``reason`` it has none.
 
-    An entry is a struct of ``pod``, ``gpu`` and ``value``. The value is null for an idle marker or
-    anything else that is no number. Only a rejected response keeps its ``body``. Copies stay.
+    Labels are structs of ``pod`` and ``gpu``. A value is null for an idle marker or anything else
+    that is no number. Only a rejected response keeps its ``body``. Copies stay.
     """
-    status, parsed = F.col("http_status"), F.col("parsed")
+    status, parsed, is_compact = F.col("http_status"), F.col("parsed"), F.col("is_compact")
     reason = (
         F.when(status.isNull(), "no_reply")
         .when(status >= 400, "http_error")
         .when(F.isnull("body"), "no_body")
-        .when(~parsed.is_json, "malformed_json")
-    )
-    entries = F.transform(
-        parsed.entries,
-        lambda entry: F.struct(
-            entry.metric.pod.alias("pod"),
-            entry.metric.gpu.alias("gpu"),
-            _measured(F.get(entry.value, 1)).alias("value"),
-        ),
+        .when(~is_compact & ~parsed.is_json, "malformed_json")
     )
+    label_texts = F.regexp_extract_all("body", F.lit(r'\{"metric":(\{[^}]*+\})'))
+    cut_labels = F.transform(label_texts, lambda text: F.from_json(text, _METRIC))
+    labels = F.when(is_compact, cut_labels).otherwise(parsed.entries.metric)
+    cut_texts = F.regexp_extract_all("body", F.lit(r'\[[\d.]++,"([^"]*+)'))
+    parsed_texts = F.transform(parsed.entries, lambda entry: F.get(entry.value, 1))
+    values = F.transform(F.when(is_compact, cut_texts).otherwise(parsed_texts), _measured)
     return _with_parsed_body(responses).select(
         *REPLY_KEY,
         "job_id",
@@ -50,7 +60,8 @@ def decode_replies(responses: DataFrame) -> DataFrame:
         "http_status",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("body")).alias("body"),
-        F.when(reason.isNull(), entries).alias("entries"),
+        F.when(reason.isNull(), labels).alias("labels"),
+        F.when(reason.isNull(), values).alias("values"),
     )
 
 
@@ -62,17 +73,18 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
 
 def reply_values(replies: DataFrame) -> DataFrame:
     """One row per measured value of the decoded replies; ``entry_no`` is its place in the list."""
-    entries = F.posexplode_outer("entries").alias("entry_no", "entry")
+    entries = F.posexplode_outer(F.arrays_zip("labels", "values")).alias("entry_no", "entry")
+    value = F.col("entry.values")
     return (
         replies.select(*REPLY_KEY, "job_id", "ts", entries)
-        .where(F.isnotnull("entry.value"))
-        .select(*REPLY_KEY, "entry_no", "job_id", "ts", "entry.*")
+        .where(value.isNotNull())
+        .select(*REPLY_KEY, "entry_no", "job_id", "ts", "entry.labels.*", value.alias("value"))
         .distinct()
     )
 
 
 def _with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Add ``parsed``: whether the body ``is_json``, and its raw ``entries``.
+    """Add whether the body ``is_compact``, and for others ``parsed``: ``is_json`` and ``entries``.
 
     One entry of the wrong shape would spoil its whole list, so the rare body that doesn't fit the
     schema is parsed again entry by entry.
@@ -84,8 +96,12 @@ def _with_parsed_body(responses: DataFrame) -> DataFrame:
     parsed = F.when(
         typed.misfit.isNull(), _outcome(typed.bodies.seal, F.get(typed.bodies, 1).data.result)
     ).otherwise(_outcome(F.transform(retried, _stated_seal), one_by_one))
-    with_typed = responses.withColumn("_typed", _parse_enveloped(_body_of(_ENTRY)))
-    return with_costly_column(with_typed, "parsed", parsed)
+    needs_parser = ~F.col("is_compact")
+    return (
+        with_costly_column(responses, "is_compact", F.col("body").rlike(_COMPACT_REPLY))
+        .withColumn("_typed", F.when(needs_parser, _parse_enveloped(_body_of(_ENTRY))))
+        .transform(with_costly_column, "parsed", F.when(needs_parser, parsed))
+    )
 
 
 def _body_of(entry_type: str) -> str:

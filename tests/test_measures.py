@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from math import inf
+from random import Random
 
 from loadlens.measures import queries
+from loadlens.measures.replies import decode_replies
+from loadlens.sources.tables import read_table
 from tests.comparing import assert_rows
 from tests.recordings import job, reply, vector
 
@@ -46,6 +50,36 @@ def test_a_body_cannot_pass_by_closing_its_envelope(spark, source):
     assert_rows(decoded, "poll_id value", [(0, 1.0)])
 
 
+def test_compact_bodies_decode_as_the_json_parser_decodes_them(spark, source):
+    random = Random(3)
+    label_sets = [{}, {"pod": "p"}, {"gpu": "0", "pod": "é"}, {"metric": "", "pod": '[1,"7"]}'}]
+
+    def body() -> str:
+        entries = [
+            {"metric": random.choice(label_sets), "value": [10.5, random.choice(["0", "2e1", ""])]}
+            for _ in range(random.randint(0, 3))
+        ]
+        whole = {"status": "success", "data": {"resultType": "vector", "result": entries}}
+        text = json.dumps(whole, separators=(",", ":"), ensure_ascii=False)
+        at, stray = random.randrange(len(text)), random.choice(["", "", "", *'",:0.\\{}[]\n'])
+        return text[:at] + stray + text[at + random.randint(0, 1) :]
+
+    many = ",".join(['{"metric":{"pod":"a","pod":"b"},"value":[1,"1"]}'] * 20_000)
+    bodies = [body() for _ in range(3000)]
+    bodies.append('{"status":"success","data":{"resultType":"vector","result":[' + many + "]}}")
+    # A trailing blank changes nothing in JSON, but such a body is never compact.
+    replies = [
+        reply(n, measure, body=text + tail)
+        for n, text in enumerate(bodies)
+        for measure, tail in (("as_sent", ""), ("padded", " "))
+    ]
+    responses = read_table(spark, source.add(metric_responses=replies), "metric_responses")
+    decoded = decode_replies(responses).orderBy("measure", "poll_id")
+    rows = decoded.select("reason", "labels", "values").collect()
+    assert rows[: len(bodies)] == rows[len(bodies) :]
+    assert {row.reason for row in rows} == {None, "malformed_json"}
+
+
 def test_latencies_add_up_and_utilisation_is_averaged(spark, source):
     replies = [
         *[reply(1, "envoy_overhead", "3", "-1")] * 2,
