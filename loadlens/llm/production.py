@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import packing, quality_classifier
+from loadlens.execution import with_costly_column
+from loadlens.llm import packing, quality_classifier, whitening
 from loadlens.llm.tables import fold, read_corpus_table
 from loadlens.llm.tokenizing import tokenizer_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 STORED_END_ID = 2
 PACKED_END_ID = 0
 LEAST_QUALITY = 0.3
 
+# Embeddings are whitened in fixed point, where their sums are exact: the steps in 1, and the zero.
+FIXED_POINT_STEPS = 1024
+FIXED_POINT_ZERO = 100_000
+
 
 def corpus_quality_model(spark: SparkSession, source: str) -> quality_classifier.QualityModel:
     """The classifier that a source's labels give, without those that are held out."""
@@ -29,3 +35,15 @@ def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+def fixed_point_vectors(embeddings: DataFrame) -> DataFrame:
+    """The ``vec_id`` and whole-number ``vector`` of the embeddings that are finite and fit that."""
+
+    def in_steps(entry: Column) -> Column:
+        return F.floor(entry * FIXED_POINT_STEPS) + FIXED_POINT_ZERO
+
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    fits = whitening.is_complete(F.col("embedding")) & (largest < 2**62 / FIXED_POINT_STEPS)
+    rows = with_costly_column(embeddings.where(fits), "vector", F.transform("embedding", in_steps))
+    return rows.select("vec_id", "vector")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.execution import materialize
 from loadlens.llm import (
     bpe,
+    byte_bpe,
+    conversations,
     fingerprints,
     language,
     near_duplicates,
@@ -15,12 +18,15 @@ from loadlens.llm import (
     secret_scan,
     token_files,
     warc,
+    whitening,
 )
 from loadlens.llm.production import (
+    BYTE_RANKS,
     LEAST_QUALITY,
     STORED_END_ID,
     WORD_TOKENIZER,
     corpus_quality_model,
+    fixed_point_vectors,
     packed_pieces,
 )
 from loadlens.llm.secret_examples import starter_findings
@@ -116,3 +122,50 @@ def score_quality(spark: SparkSession, source: str) -> DataFrame:
         "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def encode_bytes_and_decode(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Count each document's byte-level tokens, with digests of its ids and of their bytes."""
+    docs = read_corpus_table(spark, source, "documents")
+    return byte_bpe.round_trip(docs, tokenizer_file(BYTE_RANKS, tokenizers)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repair_turns(spark: SparkSession, source: str) -> DataFrame:
+    """Rewrite every conversation as alternating user and assistant turns, by the cheapest edits."""
+    turns = read_corpus_table(spark, source, "conversations")
+    return conversations.repaired_turns(materialize(conversations.repair_conversations(turns)))
+
+
+def whiten_embeddings(spark: SparkSession, source: str, components: int = 8) -> DataFrame:
+    """Give each embedding its whitened coordinate on each of the leading components.
+
+    Every row also tells the ``n`` vectors fitted, its vector's squared ``deviation`` from their
+    mean times ``n`` squared (null beyond a bigint), the share of variance that the component has
+    ``explained``, and the ``identity_error`` of the whole result's covariance. Unusable vectors
+    and directions without variance give no rows.
+    """
+    rows = fixed_point_vectors(read_corpus_table(spark, source, "embeddings"))
+    vector = F.col("vector")
+    whitener = whitening.fit_whitener(rows, vector, components)
+    explained = F.lit(whitener.explained.tolist()).cast("array<double>")
+    projected = rows.select(
+        "vec_id",
+        whitening.scaled_deviation(vector, whitener.moments).alias("deviation"),
+        whitening.whiten(vector, whitener).alias("coordinates"),
+    )
+    return projected.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitener.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(rows, vector, whitener)).alias("identity_error"),
+    )
