@@ -3,12 +3,12 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Each member is first tried
 against one central *hub*, which connects a family of near copies with one check per member. Only
 members that are then still in different groups are compared, in tiles of a bounded size, and only
-the likeliest pairs leave their task. Those usually join the groups, which settles the rest.
+the likeliest pairs leave their task. Those usually join the groups, which settles the rest. Buckets
+with many such members are split by :mod:`loadlens.llm.crowds` first.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -96,20 +96,20 @@ def hub_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(
-    members: DataFrame, sketches: DataFrame, index: Index, least_percent: int, quota: int
+    members: DataFrame, sketches: DataFrame, least_percent: int, quota: int
 ) -> DataFrame:
     """``one`` and ``other`` for nodes of different groups that share a bucket and may be similar.
 
-    ``members`` has ``key``, ``node`` and ``group``. ``sketches`` has each node's ``signature``, and
-    the ``size`` and :func:`parity` of its set. A tile gives ``quota`` pairs per member at most.
-    If it has more, its pairs name their bucket as ``unsettled``.
+    ``members`` has ``key``, ``node``, ``group`` and ``is_guest``; two guests need not be compared.
+    ``sketches`` has the ``size`` and :func:`parity` of each node's set. A tile gives ``quota``
+    pairs per member at most. If it has more, its pairs name their bucket as ``unsettled``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _compare_tiles(batch, index, least_percent, quota)
+            yield from _compare_tiles(batch, least_percent, quota)
 
-    entry = F.struct("slice", "node", "group", "size", "signature", "parity")
+    entry = F.struct("slice", "node", "group", "size", "parity")
     tiles = (
         look_up(_tile_places(members), sketches, ["node"])
         .groupBy("key", "low", "high")
@@ -154,18 +154,20 @@ def _parcels(
 
 
 def _tile_places(members: DataFrame) -> DataFrame:
-    """Cut each bucket of several groups into slices, and list the pairs of slices to compare.
+    """Cut each bucket of several sides into slices, and list the pairs of slices to compare.
 
-    A bucket's main group needs no comparing with itself, so the work grows only with the number
-    of outsiders. Their slices come first. Of buckets with the same members, one is enough.
+    A side is a group, or all the guests. The main side needs no comparing with itself, so the work
+    grows only with the number of outsiders. Their slices come first, and a small bucket is a single
+    slice. Of buckets with the same members, one is enough.
     """
-    groups = members.groupBy("key", "group").agg(
-        F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    members = members.withColumn("side", F.when(~F.col("is_guest"), F.col("group")))
+    sides = members.groupBy("key", "side").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("node", "is_guest")).alias("roster")
     )
     mixed = (
-        groups.groupBy("key")
+        sides.groupBy("key")
         .agg(
-            F.max(F.struct("count", "group")).alias("main"),
+            F.max(F.struct("count", "side")).alias("main"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
             F.bit_xor("roster").alias("roster"),
         )
@@ -173,8 +175,10 @@ def _tile_places(members: DataFrame) -> DataFrame:
         .groupBy("main", "outsiders", "roster")
         .agg(F.min("key").alias("key"))
     )
-    outer, inner = (F.ceil(F.col(count) / _TILE_SIDE) for count in ("outsiders", "main.count"))
-    is_outsider, draw = F.col("group") != F.col("main.group"), F.xxhash64("node")
+    is_small = F.col("outsiders") + F.col("main.count") <= _TILE_SIDE
+    outer = F.ceil(F.col("outsiders") / _TILE_SIDE)
+    inner = F.when(is_small, 0).otherwise(F.ceil(F.col("main.count") / _TILE_SIDE))
+    is_outsider, draw = is_small | ~F.col("side").eqNullSafe(F.col("main.side")), F.xxhash64("node")
     own_slice = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
     placed = look_up(members, mixed, ["key"]).select(
@@ -184,14 +188,11 @@ def _tile_places(members: DataFrame) -> DataFrame:
     return placed.select("key", "node", "group", "slice", low.alias("low"), high.alias("high"))
 
 
-def _compare_tiles(
-    tiles: pa.RecordBatch, index: Index, percent: int, quota: int
-) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(tiles: pa.RecordBatch, percent: int, quota: int) -> Iterator[pa.RecordBatch]:
     entries = pa.RecordBatch.from_struct_array(pc.list_flatten(tiles["entries"]))
     slices, nodes, groups, sizes = (np.asarray(column) for column in entries.columns[:4])
-    signatures = index.signatures(entries["signature"])
     parities = Ragged.from_binary(entries["parity"], np.uint64)
-    lengths, most_distance = parities.lengths, _hopeless_distance(percent)
+    lengths = parities.lengths
     counts = np.asarray(pc.list_value_length(tiles["entries"]))
     rows_by_tile = Ragged.of_lengths(np.arange(len(entries)), counts)
 
@@ -202,8 +203,6 @@ def _compare_tiles(
         on_left, on_right = np.nonzero(differ.outer(groups[left], groups[right]))
         one, other = left[on_left], right[on_right]
 
-        distances = (signatures[one] != signatures[other]).sum(axis=1, dtype=np.uint8)
-        one, other = one[distances <= most_distance], other[distances <= most_distance]
         unshared = _parity_distances(parities, lengths, one, other)
         total = sizes[one] + sizes[other]
         chosen = np.flatnonzero(unshared * (100 + percent) <= total * (100 - percent))
@@ -224,12 +223,6 @@ def _turns(values: np.ndarray) -> np.ndarray:
     return turns
 
 
-def _hopeless_distance(percent: int) -> int:
-    """Seven standard deviations above the signature distance of sets right at the threshold."""
-    share = percent / 100
-    return math.ceil(SYMBOLS * (1 - share) + 7 * math.sqrt(SYMBOLS * share * (1 - share)))
-
-
 def _parity_distances(
     parities: Ragged, lengths: np.ndarray, one: np.ndarray, other: np.ndarray
 ) -> np.ndarray:

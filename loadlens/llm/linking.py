@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.execution import materialize, materialize_outcome
-from loadlens.llm import buckets, components
+from loadlens.llm import buckets, components, crowds
 from loadlens.llm.batches import Ragged, rows_to_binary, text_slices
 from loadlens.llm.shingles import min_hashes, shingle_sets, word_hashes
 from loadlens.operators.joins import look_up
@@ -72,24 +72,27 @@ def _forest(
 ) -> DataFrame:
     shared = materialize(buckets.shared_buckets(nodes, index))
     candidates = nodes.join(shared.select("node").distinct(), "node", "left_semi")
-    sets = materialize(_sets(docs, materialize(candidates.drop("digest")), width))
+    sets = materialize(_sets(docs, materialize(candidates.select("node", "origin")), width))
 
     spokes = _confirmed(buckets.hub_pairs(shared), sets, least_percent)
     forest = components.flatten(spokes.toDF("node", "parent"))
 
+    def in_groups(members: DataFrame) -> DataFrame:
+        alone = members.withColumn("group", F.col("node"))
+        return materialize(components.to_roots(alone, forest, "group"))
+
     # A bucket is looked at again, with a larger quota, until none of its pairs is held back.
-    unsettled, quota = shared, _FIRST_QUOTA
+    mixed = crowds.split_crowded(in_groups(shared), sets, least_percent)
+    unsettled, quota = mixed, _FIRST_QUOTA
     while True:
-        members = components.to_roots(unsettled.withColumn("group", F.col("node")), forest, "group")
-        pairs = materialize(
-            buckets.remaining_pairs(materialize(members), sets, index, least_percent, quota)
-        )
+        members = in_groups(unsettled)
+        pairs = materialize(buckets.remaining_pairs(members, sets, least_percent, quota))
         links = _confirmed(pairs.select("one", "other").distinct(), sets, least_percent)
         forest = components.connect(forest, links)
         open_keys = pairs.select(F.col("unsettled").alias("key")).dropna()
         if open_keys.isEmpty():
             return forest
-        unsettled, quota = look_up(shared, open_keys.distinct(), ["key"], "left_semi"), 4 * quota
+        unsettled, quota = look_up(mixed, open_keys.distinct(), ["key"], "left_semi"), 4 * quota
 
 
 def _signed(docs: DataFrame, index: buckets.Index, width: int) -> DataFrame:
@@ -119,7 +122,6 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "node": part["node"],
-                    "signature": part["signature"],
                     "size": sets.lengths,
                     "parity": list(map(buckets.parity, sets)),
                     "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists(),
@@ -128,7 +130,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     texts = _sieved(docs.select(origin().alias("origin"), "text"), nodes)
     wanted = texts.dropDuplicates(["origin"]).join(nodes, "origin").drop("origin")
-    schema = "node bigint, signature binary, size bigint, parity binary, shingles array<bigint>"
+    schema = "node bigint, size bigint, parity binary, shingles array<bigint>"
     return wanted.mapInArrow(shingle, schema)
 
 

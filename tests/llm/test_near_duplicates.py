@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loadlens.llm import buckets, components, linking
+from loadlens.llm import buckets, components, crowds, linking
 from loadlens.llm.near_duplicates import drop_duplicates, duplicate_classes, hamming_index
 from loadlens.llm.shingles import fixed_draws
 from tests.comparing import assert_rows, rows_of
@@ -83,14 +85,15 @@ def test_tiles_cover_all_pairs_of_different_groups_that_could_be_similar(spark,
     groups = [0] * 30 + [1] * 5 + [2, 3, 4, 5]
     # The sets differ in the length of their parity, and the last is too far from all others.
     sets = [fixed_draws(120 + node % 16) for node in range(38)] + [fixed_draws(160)[40:]]
-    members = table(spark, "node bigint, group bigint", enumerate(groups)).selectExpr("*", "1 key")
+    members = table(spark, "node bigint, group bigint", enumerate(groups))
+    members = members.selectExpr("*", "1 AS key", "false AS is_guest")
     sketches = table(
         spark,
-        "node bigint, signature binary, size bigint, parity binary",
-        [(node, bytes(128), len(each), buckets.parity(each)) for node, each in enumerate(sets)],
+        "node bigint, size bigint, parity binary",
+        [(node, len(each), buckets.parity(each)) for node, each in enumerate(sets)],
     )
     expected = [pair for pair in combinations(range(38), 2) if groups[pair[0]] != groups[pair[1]]]
-    found = buckets.remaining_pairs(members, sketches, hamming_index(31), 80, quota=9)
+    found = buckets.remaining_pairs(members, sketches, 80, quota=9)
     assert rows_of(found) == [(*pair, None) for pair in expected]
 
 
@@ -112,6 +115,55 @@ def test_a_crowd_without_a_centre_is_settled_without_checking_all_its_links(spar
     assert len(checked) > 2 and sum(checked) < links / 3
 
 
+def one_crowded_bucket(spark, sets: list[set[int]], groups: list[int]):
+    rows = [(node, groups[node], len(each), sorted(each)) for node, each in enumerate(sets)]
+    nodes = table(spark, "node bigint, group bigint, size bigint, shingles array<bigint>", rows)
+    members = nodes.selectExpr("1L AS key", "node", "group")
+    return crowds.split_crowded(members, nodes.drop("group"), 80).join(members.drop("key"), "node")
+
+
+def test_splitting_a_crowded_bucket_loses_no_similar_pair(spark):
+    draw = random.Random(0)
+    changes = (draw.sample(range(70), draw.randrange(14)) for _ in range(300))
+    sets = [set(range(50)).symmetric_difference(each) for each in changes]
+    groups = [node if node % 3 else 0 for node in range(300)]
+    met = defaultdict(list)
+    for row in one_crowded_bucket(spark, sets, groups).orderBy("node").collect():
+        met[row.key].append(row)
+    compared = {
+        (one.node, other.node)
+        for bucket in met.values()
+        for one, other in combinations(bucket, 2)
+        if not (one.is_guest and other.is_guest)
+    }
+    similar = {
+        (one, other)
+        for one, other in combinations(range(300), 2)
+        if groups[one] != groups[other]
+        and 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+    }
+    assert len(similar) > 5000 and similar <= compared
+
+
+def test_the_tiles_of_a_family_with_outsiders_grow_no_faster_than_the_family(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "_TILE_SIDE", 16)
+
+    def tile_rows(count: int) -> int:
+        # With more than 11 of 100 shingles changed a text is an outsider. Each has one look-alike.
+        draws = [random.Random(node // 2) for node in range(count)]
+        changed = [draw.sample(range(100), draw.randrange(24)) for draw in draws]
+        sets = [
+            {each + 100 * (node // 2 + 1) * (each in changed[node]) for each in range(100)}
+            for node in range(count)
+        ]
+        groups = [node if len(changed[node]) > 11 else -1 for node in range(count)]
+        rows = buckets._tile_places(one_crowded_bucket(spark, sets, groups)).count()
+        assert rows == len(set(groups)) - 1
+        return rows
+
+    assert tile_rows(4000) < 2.1 * tile_rows(2000)
+
+
 def test_a_long_shuffled_path_becomes_one_component(spark):
     path = np.random.default_rng(0).permutation(60).tolist()
     links = table(spark, PAIRS, [*zip(path, path[1:]), (100, 101), (7, 7)])
