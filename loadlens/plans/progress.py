@@ -18,16 +18,18 @@ def phase_outcomes(
 ) -> DataFrame:
     """Add each planned phase's ``job_id``, and the ``reason`` if it gave no client results.
 
-    A phase that was launched more than once is judged by the job that got furthest.
+    A phase that was launched more than once is judged by the job that got furthest, and among
+    those by the one created last.
     """
     finished = finished_jobs(jobs, polls).select("job_id", F.lit(True).alias("finished"))
     logged = logs.select("job_id", F.lit(True).alias("logged")).distinct()
     stages_passed = F.when(F.isnull("finished"), 1).when(F.isnull("logged"), 2).otherwise(3)
+    progress = F.struct(stages_passed.alias("passed"), "created_at", "job_id")
     launches = (
         jobs.join(finished, "job_id", "left")
         .join(logged, "job_id", "left")
         .groupBy(*PHASE_KEY)
-        .agg(F.max(F.struct(stages_passed.alias("passed"), "job_id")).alias("furthest"))
+        .agg(F.max(progress).alias("furthest"))
     )
     return planned.join(launches, list(PHASE_KEY), "left").select(
         *planned.columns,
