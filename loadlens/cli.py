@@ -37,6 +37,12 @@ _OPTION_HELP = {
     "step_s": "seconds from one window to the next (default: %(default)s)",
     "patience_s": "seconds by which a sample may be late (default: %(default)s)",
     "namespace": "keep to this test bed",
+    "namespaces": "keep to these test beds",
+    "runs": "keep to the run folders of these names",
+    "labels": "folder that holds the table sequence_labels (default: the source)",
+    "max_age_s": "seconds after which a live row no longer holds (default: %(default)s)",
+    "timeout_s": "seconds for which a job may be silent (default: %(default)s)",
+    "wait_s": "seconds by which a reply may be apart from its poll (default: %(default)s)",
     "since": "the first UTC time to include, such as 2025-03-03T12:00",
     "until": "the first UTC time to leave out",
     "compacted": "read the samples from this output of compact_samples",

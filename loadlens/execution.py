@@ -42,6 +42,14 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
         return materialize(outcome)
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Free, on leaving, all that this thread has materialized within."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, not at some garbage collection.

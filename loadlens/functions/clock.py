@@ -50,14 +50,24 @@ def time_block(ts: Column | str, width_s: int = BLOCK_SECONDS) -> Column:
     return F.floor(epoch_second(ts) / width_s)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Exact microseconds since 1970."""
+    return micros_between(_epoch(), ts)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return _epoch() + _microsecond() * micros
+
+
 def to_instant(ts: Column | str) -> Column:
     """Read a time as UTC. Watermarks only take timestamps with a zone."""
-    return F.timestamp_micros(micros_between(_epoch(), ts))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def from_instant(instant: Column | str) -> Column:
     """The inverse of :func:`to_instant`."""
-    return _epoch() + _microsecond() * F.unix_micros(instant)
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def _elapsed(start: Column | str, end: Column | str) -> Column:

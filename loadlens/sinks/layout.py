@@ -27,6 +27,12 @@ class Layout:
     def partition_by(self) -> tuple[str, ...]:
         return self.folder[:1] if self.folder else ()
 
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The names of the folders that ``rows`` fall in. Their values must need no escaping."""
+        name, expression = self.folder
+        values = rows.select(F.expr(expression).cast("string")).distinct().collect()
+        return [f"{name}={value}" for (value,) in values]
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shape ``rows`` for writing. Rebalancing splits a hot cluster into files of even size."""
         if self.folder:

@@ -9,12 +9,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, urlencode
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.sinks.layout import UNSORTED, Layout
+from loadlens.sinks.table_files import read_folders
 from loadlens.storage import Location, scratch_location
 
 # Some clusters turn the marker file off, but here it tells whole writes from broken ones.
@@ -87,17 +88,26 @@ class Output:
         pending.move_to(self.staging_folder())
 
     def append_missing(
-        self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout = UNSORTED
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        layout: Layout = UNSORTED,
+        folders: Iterable[str] | None = None,
     ) -> DataFrame:
         """Add the rows whose ``key`` the table lacks, and return the whole table.
 
         Files appear whole or not at all, so calling this again completes a write that was cut off.
+        If the keys can only be in some ``folders``, no others are searched.
         """
         missing = rows
         if self.exists(name):
             # Hadoop would publish the finished tasks of a killed write along with this one's.
             self.retire(f"{name}/_temporary")
-            stored = self.read_like(name, rows.select(*key))
+            if folders is None:
+                stored = self.read_like(name, rows.select(*key))
+            else:
+                stored = read_folders(self.root / name, rows.select(*key).schema, folders)
             missing = rows.join(stored, list(key), "left_anti").select(*rows.columns)
         _write(missing, self.root / name, layout, mode="append")
         return self.read_like(name, rows)
@@ -125,11 +135,23 @@ class Output:
         if not self.exists(table) or _checksum(self.read_like(table, rows)) != _checksum(rows):
             self.replace(table, rows)
 
+    def keep_to(self, name: str, **options: object) -> None:
+        """Refuse to carry on a table with other options than those it was begun with."""
+        noted, wanted = self.root / "_options" / name, urlencode(options)
+        for earlier in noted.names():
+            if earlier != wanted:
+                raise ValueError(f"{self.root / name} was begun with {earlier}")
+        (noted / wanted).make_folder()
+
     def retire(self, name: str) -> None:
         """Move a table or one of its folders, if it exists, to ``_replaced/``."""
         if self.exists(name):
-            edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            (self.root / name).move_to(self.root / "_replaced" / name / edition)
+            (self.root / name).move_to(self.retiring_folder(name))
+
+    def retiring_folder(self, name: str) -> Location:
+        """An unused place under ``_replaced/``, for an edition of ``name`` that is outdated."""
+        edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return self.root / "_replaced" / name / edition
 
     def staging_folder(self) -> Location:
         """An unused place under ``_staged/``, for what is not part of any table yet."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loadlens.storage import Location
 
@@ -12,6 +14,12 @@ BATCHES_BETWEEN_MERGES = 32
 _SMALL_FILE_BYTES = 16 * 2**20
 
 
+def read_folders(table: Location, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+    """A scan of those ``folders`` that the table has. Its other folders are not even listed."""
+    paths = ((table / folder).path for folder in folders if (table / folder).exists())
+    return table.spark.read.schema(schema).parquet(*paths)
+
+
 def files_with_keys(table: Location, stored: DataFrame, keys: DataFrame) -> set[str]:
     """The files in which ``stored``, a scan of ``table``, has a row of ``keys``.
 
@@ -22,12 +30,25 @@ def files_with_keys(table: Location, stored: DataFrame, keys: DataFrame) -> set[
     return {_within_table(unquote(path), table) for (path,) in found.collect()}
 
 
-def small_files(table: Location, batch_no: int | None) -> set[str]:
+def parquet_files(table: Location, folders: Iterable[str] | None = None) -> dict[str, int]:
+    """The size of each file in some folders of a table, or in a table that has no folders."""
+    prefixes = [""] if folders is None else [f"{folder}/" for folder in folders]
+    return {
+        prefix + name: size
+        for prefix in prefixes
+        for name, size in (table / prefix).file_sizes().items()
+        if name.endswith(".parquet")
+    }
+
+
+def small_files(
+    table: Location, batch_no: int | None, folders: Iterable[str] | None = None
+) -> set[str]:
     """The small files that this batch of a stream should merge; for most batches none."""
     if not batch_no or batch_no % BATCHES_BETWEEN_MERGES:
         return set()
-    sizes = table.file_sizes()
-    return {name for name in sizes if name.endswith(".parquet") and sizes[name] < _SMALL_FILE_BYTES}
+    sizes = parquet_files(table, folders)
+    return {file for file in sizes if sizes[file] < _SMALL_FILE_BYTES}
 
 
 def _within_table(path: str, table: Location) -> str:

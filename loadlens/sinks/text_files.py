@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from loadlens.execution import shuffle_tasks
 from loadlens.sinks.output import Output
+from loadlens.sources.folders import bytes_of
 from loadlens.storage import task_file_system
 
 _PIECE = "file string, spool string, start bigint, length bigint"
@@ -49,6 +50,37 @@ def write_csv_files(lines: DataFrame, output: Output, name: str, order: Sequence
     )
 
 
+def put_files(files: DataFrame, output: Output, name: str) -> DataFrame:
+    """Give each ``path`` in the folder ``name`` its ``content``, or take it away if that is null.
+
+    This happens when the result is computed, which has the files as they read back. A file that is
+    right already is left alone, and one that is taken away moves to ``_replaced/``.
+    """
+    folders = (output.root / name).qualified(), output.retiring_folder(name).qualified()
+    spread = files.repartition(shuffle_tasks(output.spark), "path")
+    return spread.mapInPandas(partial(_put_files, *folders), "path string, content string")
+
+
+def _put_files(root: str, retired: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    (file_system, base), (_, retired_base) = task_file_system(root), task_file_system(retired)
+
+    def put(file: str, content: str | None) -> str | None:
+        path = _below(base, file)
+        present = bytes_of(file_system, path)
+        if content is None:
+            if present is not None:
+                file_system.create_dir(posixpath.dirname(f"{retired_base}/{file}"))
+                file_system.move(path, f"{retired_base}/{file}")
+            return None
+        if present != content.encode():
+            _write_file(file_system, path, [content.encode()])
+            present = bytes_of(file_system, path)
+        return present.decode()
+
+    for batch in filter(len, batches):
+        yield batch.assign(content=list(map(put, batch.path, batch.content)))
+
+
 def _spool_lines(spools: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Write a task's lines to a spool of its own, and tell where each file's pieces lie in it."""
     file_system, folder = task_file_system(spools)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadlens.execution import materialize
 from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.sinks.output import Output
-from loadlens.sinks.table_files import files_with_keys, small_files
+from loadlens.sinks.table_files import files_with_keys, read_folders, small_files
 
 # A change with this column set to true takes its key out of the table.
 WITHDRAWN = "withdrawn"
@@ -28,19 +28,30 @@ _ROUNDING = 1e-12
 class UpsertTable:
     """A keyed table in an output. A stop during a change is made good by the next call.
 
-    If a column of the key is named as ``time``, a change skips the files outside its own times.
+    If a column of the key is named as ``time``, a change joins only stored keys of its own times.
+    If the key ``decides_folder``, a change opens only its own folders. With a ``schema``, the table
+    is read as just those columns, even while it has no file.
     """
 
     name: str
     key: tuple[str, ...]
     layout: Layout = UNSORTED
     time: str | None = None
-
-    def apply(self, output: Output, changes: DataFrame, batch_no: int | None = None) -> None:
+    decides_folder: bool = False
+    schema: str | None = None
+
+    def apply(
+        self,
+        output: Output,
+        changes: DataFrame,
+        batch_no: int | None = None,
+        within: Column | str = "true",
+    ) -> None:
         """Put ``changes`` in place of the stored rows with their keys. Doing so twice is harmless.
 
         A stream gives its ``batch_no``. An earlier batch than the last is then refused, and the
-        small files that batches leave are merged from time to time.
+        small files that batches leave are merged from time to time. ``within`` must hold for all
+        stored rows with these keys, and spares searching the rest.
         """
         if batch_no is not None:
             self._note_batch(output, batch_no)
@@ -56,21 +67,32 @@ class UpsertTable:
         computed = changes if WITHDRAWN in changes.columns else reader.parquet(staged[0].path)
         keys = computed.select(*self.key)
 
-        stored = reader.parquet(table.path)
+        if self.decides_folder:
+            folders = self.layout.folders_of(computed)
+            stored = read_folders(table, additions.schema, folders).where(within)
+        else:
+            folders, stored = None, reader.parquet(table.path).where(within)
         if self.time:
             span = keys.agg(*(end(self.time).cast("string") for end in (F.min, F.max))).first()
             first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
             stored = stored.where(F.col(self.time).between(first, last))
-        outdated = files_with_keys(table, stored, keys) | small_files(table, batch_no)
+        outdated = files_with_keys(table, stored, keys) | small_files(table, batch_no, folders)
         if outdated:
-            earlier = reader.parquet(*((table / file).path for file in outdated))
+            paths = ((table / file).path for file in outdated)
+            earlier = reader.option("basePath", table.path).parquet(*paths)
             carried = earlier.join(keys, list(self.key), "left_anti").select(*additions.columns)
             staged.append(output.stage(carried, self.layout))
         elif keys.isEmpty():
             return
         output.replace_files(self.name, outdated, staged)
 
-    def merge(self, output: Output, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+    def merge(
+        self,
+        output: Output,
+        rows: DataFrame,
+        among: Column | str = "true",
+        within: Column | str = "true",
+    ) -> DataFrame:
         """:meth:`apply` just the rows that differ from what is stored, and return the table.
 
         ``among`` narrows the stored rows that could be the same, to spare reading the rest.
@@ -78,15 +100,16 @@ class UpsertTable:
         model = _standing(rows)
         if not self.exists(output):
             return output.replace(self.name, model, self.layout)
-        stored = output.read_like(self.name, self.layout.arrange(model)).where(among).alias("old")
-        same = [_same(name, kind, name in self.key) for name, kind in model.dtypes]
+        stored = output.read_like(self.name, self.layout.arrange(model))
+        stored = stored.where(among).where(within).alias("old")
+        same = [same_value(name, kind, name in self.key) for name, kind in model.dtypes]
         changes = model.alias("new").join(stored, same, "left_anti")
         if WITHDRAWN in rows.columns:
             gone = rows.where(WITHDRAWN).join(stored, list(self.key), "left_semi")
             changes = changes.withColumn(WITHDRAWN, F.lit(False)).unionByName(gone)
         changes = materialize(changes)
         if not changes.isEmpty():
-            self.apply(output, changes)
+            self.apply(output, changes, within=within)
         return output.read_like(self.name, model)
 
     def exists(self, output: Output) -> bool:
@@ -96,7 +119,9 @@ class UpsertTable:
     def read(self, output: Output) -> DataFrame:
         if not self.exists(output):
             raise FileNotFoundError(f"nothing has been stored in {output.root / self.name} yet")
-        return output.read(self.name)
+        if self.schema is None:
+            return output.read(self.name)
+        return output.read_like(self.name, output.spark.createDataFrame([], self.schema))
 
     def _note_batch(self, output: Output, batch_no: int) -> None:
         notes = output.root / "_last_batch" / self.name
@@ -115,7 +140,8 @@ def _standing(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
 
 
-def _same(name: str, kind: str, is_key: bool) -> Column:
+def same_value(name: str, kind: str, is_key: bool) -> Column:
+    """Whether a column is the same, but for rounding, in the tables named ``new`` and ``old``."""
     new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
     if is_key:
         return new == old

@@ -1,4 +1,4 @@
-"""Trees of small files, listed and read by the executors.
+"""Trees of files, listed and read by the executors.
 
 Spark's file sources list a tree in one process and pass over empty files and names that start with
 a dot or an underscore. Here an empty log or results file is a finding, so nothing may go missing.
@@ -6,47 +6,65 @@ a dot or an underscore. Here an empty log or results file is a finding, so nothi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from loadlens.execution import materialize, shuffle_tasks
-from loadlens.functions.clock import from_instant
+from loadlens.functions.clock import from_epoch_micros
 from loadlens.storage import Location, task_file_system
 
 # This many levels are listed one by one, to share out the deeper ones among all tasks.
 _SHARED_LEVELS = 2
-_ENTRY = "path string, is_folder boolean, modified_us bigint"
+_ENTRY = "path string, is_folder boolean, modified_us bigint, size bigint"
 
 # A task hands on the files that it has read once they hold this much.
 BYTES_PER_BATCH = 16 * 2**20
 
+# A file that is read in pieces gets a task for every so many bytes.
+PIECE_BYTES = 8 * 2**20
 
-def read_folder(root: Location, path_pattern: str = "") -> DataFrame:
-    """Every file below ``root`` whose relative ``path`` matches the regular expression.
+Reader = Callable[..., bytes | None]
 
-    ``content`` holds its bytes, null if they can't be read. The files are read once, into Parquet,
-    so that all later steps see the same state of the folder.
-    """
+
+def list_folder(root: Location) -> DataFrame:
+    """The relative ``path``, ``modified_at`` and ``size`` of every file below ``root``."""
     if not root.exists():
         raise FileNotFoundError(f"the location {root} does not exist")
     address, tasks = root.qualified(), shuffle_tasks(root.spark)
-
-    entries = root.spark.sql("SELECT '' AS path, true AS is_folder, 0L AS modified_us")
+    entries = root.spark.sql("SELECT '' AS path, true AS is_folder, 0L AS modified_us, 0L AS size")
     for level in range(_SHARED_LEVELS + 1):
         descend = partial(_descend, address, level == _SHARED_LEVELS)
         entries = entries.mapInPandas(descend, _ENTRY).repartition(tasks, "path")
+    modified_at = from_epoch_micros(F.col("modified_us")).alias("modified_at")
+    return entries.where(~F.col("is_folder")).select("path", modified_at, "size")
 
-    files = entries.where(~F.col("is_folder") & F.col("path").rlike(path_pattern))
-    return materialize(
-        files.mapInPandas(partial(_load, address), f"{_ENTRY}, content binary").select(
-            "path", from_instant(F.timestamp_micros("modified_us")).alias("modified_at"), "content"
-        )
-    )
+
+def read_folder(root: Location, path_pattern: str = "") -> DataFrame:
+    """Every file below ``root`` whose relative ``path`` matches the regular expression.
+
+    ``content`` holds its bytes, null if they can't be read. The files are read once, into Parquet,
+    so that all later steps see the same state of the folder.
+    """
+    files = list_folder(root).where(F.col("path").rlike(path_pattern))
+    return _loaded(root, files.select("path", "modified_at"), bytes_of)
+
+
+def read_in_pieces(root: Location) -> DataFrame:
+    """Like :func:`read_folder`, with a row for every :data:`PIECE_BYTES` of a file of lines.
+
+    A row holds the whole lines that begin from ``start`` to before ``stop``.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(PIECE_BYTES))
+    pieces = list_folder(root).select("path", "modified_at", F.explode(starts).alias("start"))
+    spread = pieces.repartition(shuffle_tasks(root.spark), "path", "start")
+    return _loaded(root, spread.withColumn("stop", F.col("start") + PIECE_BYTES), _lines_between)
 
 
 def _descend(
@@ -63,6 +81,7 @@ def _descend(
                     info.path[len(base) + 1 :],
                     info.type == FileType.Directory,
                     (info.mtime_ns or 0) // 1000,
+                    info.size or 0,
                 )
                 for info in file_system.get_file_info(selector)
             ]
@@ -70,22 +89,39 @@ def _descend(
                 yield pd.DataFrame(found, columns=batch.columns)
 
 
-def _load(address: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _loaded(root: Location, files: DataFrame, read: Reader) -> DataFrame:
+    schema = StructType([*files.schema, StructField("content", BinaryType())]).toNullable()
+    return materialize(files.mapInPandas(partial(_load, root.qualified(), read), schema))
+
+
+def _load(address: str, read: Reader, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     file_system, base = task_file_system(address)
     for batch in batches:
         contents, size = [], 0
-        for end, path in enumerate(batch.path, start=1):
-            contents.append(_bytes_of(file_system, f"{base}/{path}"))
+        for end, (path, _, *span) in enumerate(batch.itertuples(index=False), start=1):
+            contents.append(read(file_system, f"{base}/{path}", *span))
             size += len(contents[-1] or b"")
             if size >= BYTES_PER_BATCH or end == len(batch):
                 yield batch.iloc[end - len(contents) : end].assign(content=contents)
                 contents, size = [], 0
 
 
-def _bytes_of(file_system: FileSystem, path: str) -> bytes | None:
+def bytes_of(file_system: FileSystem, path: str) -> bytes | None:
     """Null for a file that is gone or forbidden. Other errors may pass, so the task is retried."""
     try:
         with file_system.open_input_stream(path, compression=None) as stream:
             return stream.read()
     except (FileNotFoundError, PermissionError):
         return None
+
+
+def _lines_between(file_system: FileSystem, path: str, start: int, stop: int) -> bytes | None:
+    try:
+        with io.BufferedReader(file_system.open_input_file(path)) as file:
+            if start:
+                file.seek(start - 1)
+                file.readline(stop - start + 1)
+            content = file.read(stop - file.tell())
+            return content + file.readline() if content[-1:] not in (b"", b"\n") else content
+    except (FileNotFoundError, PermissionError):
+        return None
