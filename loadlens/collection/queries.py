@@ -11,9 +11,9 @@ from loadlens.collection.export import export_files, planned_files
 from loadlens.collection.live import live_rows, recomputed_live_rows
 from loadlens.collection.results import client_results, collect_results, resume_results
 from loadlens.collection.summary import split_jobs_by_plan, summarise_sequences
-from loadlens.collection.tables import LIVE, RECOMPUTED_LIVE, RESULTS
+from loadlens.collection.tables import LIVE, RECOMPUTED_LIVE, RESULTS, among_runs_of
 from loadlens.collection.validity import judge_jobs
-from loadlens.execution import cached, together
+from loadlens.execution import cached, freeing_scratch, materialize, together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.queries import poll_measures
 from loadlens.measures.replies import decode_replies, rejected_replies
@@ -25,6 +25,9 @@ from loadlens.timeseries.proxy import DEFAULT_RELEASE
 from loadlens.timeseries.retention import keep_unusable
 from loadlens.timeseries.selection import Selection
 
+# How long before and after its poll a listing can have been made.
+_LISTING_SLACK_SECONDS = 60, 60
+
 
 def run_to_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Go from the plans to each sequence's latency and GPU utilisation: the main job.
@@ -102,17 +105,25 @@ def live_metrics_from_samples(
 
     Updates ``recomputed_live_metrics`` and ``rejected/metric_samples``. A late sample can change,
     add or remove a row, and a rerun does just that. It can keep to the polls of one ``namespace``
-    or from ``since`` to before ``until``, and read a ``compacted`` table of samples.
+    or from ``since`` to before ``until``, and read a ``compacted`` table of samples. With a time
+    range it reads only that range of each table, and the listings within a minute of it.
     """
     chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
     store, scraped = Output(spark, output), chosen.scraped(spark, source, range_s + step_s)
-    jobs, polls, roles = _jobs_polls_and_roles(spark, source)
-    live = recomputed_live_rows(
-        chosen.in_namespace(jobs), chosen.in_time(polls, "ts"), roles, scraped, release, window
-    )
-    stored, _ = together(
-        lambda: RECOMPUTED_LIVE.merge(store, live), lambda: keep_unusable(scraped, store)
-    )
+    jobs = chosen.in_namespace(read_table(spark, source, "client_jobs"))
+    polls = chosen.recorded(spark, source, "job_polls")
+    roles = pod_roles(chosen.recorded(spark, source, "pod_snapshots", *_LISTING_SLACK_SECONDS))
+    with freeing_scratch():
+        within = chosen.is_in_time("ts")
+        if chosen.is_timed:
+            # Each measure scans just its own metrics, but a range is worth picking out only once.
+            scraped = materialize(scraped)
+            within &= among_runs_of(jobs.join(polls, "job_id", "left_semi"))
+        live = recomputed_live_rows(jobs, polls, roles, scraped, release, window)
+        stored, _ = together(
+            lambda: RECOMPUTED_LIVE.merge(store, live, within=within),
+            lambda: keep_unusable(scraped, store),
+        )
     return stored
 
 

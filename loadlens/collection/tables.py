@@ -33,6 +33,11 @@ def runs_between(first: int, last: int) -> Column:
     return F.col("run_block").between(*blocks) & F.col("run_id").between(first, last)
 
 
+def among_runs_of(jobs: DataFrame) -> Column:
+    """A filter on ``run_id`` that skips the files with none of the runs of these jobs."""
+    return F.col("run_id").between(*jobs.agg(F.min("run_id"), F.max("run_id")).first())
+
+
 def read_run(
     output: Output,
     table: str,

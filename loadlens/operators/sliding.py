@@ -40,17 +40,18 @@ class SlidingWindow:
         block = F.floor(F.floor(epoch_second("ts") / self.step_s) / self._block_size)
         return replace(self, wanted_blocks=moments.withColumn("block", block).drop("ts").distinct())
 
+    def ends_around(self, moments: DataFrame) -> DataFrame:
+        """The ``window_end`` of each window that covers a moment's ``ts``, perhaps repeatedly."""
+        ranges = self._with_window_range(moments).drop("ts").distinct()
+        numbers = F.explode(F.sequence("_first_window", "_last_window"))
+        others = (name for name in moments.columns if name != "ts")
+        return ranges.withColumn("window_no", numbers).select(*others, self.end())
+
     def into_blocks(self, rows: DataFrame) -> DataFrame:
         """One row per ``block``, of one or two, that has a window around the row's ``ts``."""
-        second = epoch_second("ts")
         first, last = F.col("_first_window"), F.col("_last_window")
         blocks = F.sequence(F.floor(first / self._block_size), F.floor(last / self._block_size))
-        blocked = rows.withColumns(
-            {
-                "_first_window": F.floor(second / self.step_s) + 1,
-                "_last_window": F.floor((second + self.range_s) / self.step_s),
-            }
-        ).withColumn("block", F.explode(blocks))
+        blocked = self._with_window_range(rows).withColumn("block", F.explode(blocks))
         if self.wanted_blocks is None:
             return blocked
         return blocked.join(self.wanted_blocks, self.wanted_blocks.columns, "left_semi")
@@ -75,6 +76,15 @@ class SlidingWindow:
         """Like :meth:`in_stream`, for the equal stretches of time that no window's edge cuts."""
         return F.window(event_time, f"{math.gcd(self.range_s, self.step_s)} seconds")
 
+    def _with_window_range(self, rows: DataFrame) -> DataFrame:
+        second = epoch_second("ts")
+        return rows.withColumns(
+            {
+                "_first_window": F.floor(second / self.step_s) + 1,
+                "_last_window": F.floor((second + self.range_s) / self.step_s),
+            }
+        )
+
     @property
     def _block_size(self) -> int:
         return _RANGES_PER_BLOCK * self.range_s // self.step_s

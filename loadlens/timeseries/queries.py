@@ -7,15 +7,19 @@ window job can keep to one ``namespace`` and to the windows that end from ``sinc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.execution import together
+from loadlens.execution import freeing_scratch, together
+from loadlens.operators.slices import each_slice
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sources.tables import read_table
 from loadlens.timeseries import counters, gpu, health, proxy, retention, sketches
+from loadlens.timeseries.history import MeasureHistory
 from loadlens.timeseries.samples import is_counter, samples
 from loadlens.timeseries.selection import Selection
 
@@ -141,6 +145,35 @@ def compact_samples(spark: SparkSession, source: str, output: str | None = None)
     return stored.drop(proxy.LISTENER_LABEL)
 
 
+def refresh_window_measures(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    namespaces: Sequence[str] | None = None,
+    since: str | None = None,
+    until: str | None = None,
+    release: str = proxy.DEFAULT_RELEASE,
+    range_s: int = DEFAULT_WINDOW.range_s,
+    step_s: int = DEFAULT_WINDOW.step_s,
+) -> DataFrame:
+    """Keep a history of the three window measures current, redoing only what a load touches.
+
+    The source's rows are taken in loads of bounded size, in order of arrival. Updates ``samples``,
+    ``window_measures`` and ``rejected/metric_samples``, and returns the selected windows. With a
+    time range, it merges the rows that the range needs and redoes just the windows that end in it.
+    """
+    chosen, window = Selection(namespaces, since, until), SlidingWindow(range_s, step_s)
+    scraped = chosen.scraped(spark, source, range_s)
+    history = MeasureHistory(Output(spark, output), release, window)
+    take_in = history.merge if chosen.is_timed else history.load
+    with freeing_scratch():
+        for load in each_slice(scraped, "received_at"):
+            take_in(load)
+    if chosen.is_timed:
+        history.refresh(chosen)
+    return history.read(chosen)
+
+
 def downsample_samples(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Shrink every series to one row per minute, keeping its extremes and its growth.
 
