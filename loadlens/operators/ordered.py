@@ -52,29 +52,44 @@ def with_running(
     order: Sequence[str],
     block: Column,
 ) -> DataFrame:
-    """Add ``name``: ``value`` combined over the group's earlier rows, null for its first row.
+    """Add ``name``: ``value`` combined over the group's earlier rows, null for its first row."""
+    return with_running_totals(rows, {name: (combiner, value)}, keys=keys, order=order, block=block)
 
-    Each block gets one extra row that carries the total of the blocks before it. That row sorts
+
+def with_running_totals(
+    rows: DataFrame,
+    totals: Mapping[str, RowMeasure],
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+) -> DataFrame:
+    """Add several columns as :func:`with_running` adds one, in the same pass.
+
+    Each block gets one extra row that carries the totals of the blocks before it. That row sorts
     first because its ``order`` columns are null, which those of the real rows must never be.
     """
     earlier = (Window.unboundedPreceding, -1)
     across_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
     within_block = Window.partitionBy("_block", *keys).orderBy(*order).rowsBetween(*earlier)
-    total = combiner.rows("_value")
+    values = {f"_value_{name}": value for name, (_, value) in totals.items()}
+    combined = {term: how.rows(term) for term, (how, _) in zip(values, totals.values())}
 
-    blocked = rows.withColumns({"_block": block, "_value": value})
+    blocked = rows.withColumns({"_block": block, **values})
     # If both branches need the same columns, Spark computes their common input only once.
     others = (F.first(other).alias(other) for other in rows.columns if other not in (*keys, *order))
     carried = (
         blocked.groupBy(*keys, "_block")
-        .agg(total.alias("_value"), *others)
-        .withColumns({"_value": total.over(across_blocks), "_carried": F.lit(True)})
+        .agg(*(total.alias(term) for term, total in combined.items()), *others)
+        .withColumns({term: total.over(across_blocks) for term, total in combined.items()})
+        .withColumn("_carried", F.lit(True))
     )
+    running = {name: total.over(within_block) for name, total in zip(totals, combined.values())}
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, total.over(within_block))
+        .withColumns(running)
         .where(F.isnull("_carried"))
-        .drop("_block", "_value", "_carried")
+        .drop("_block", "_carried", *values)
     )
 
 

@@ -13,7 +13,8 @@ from loadlens.performance.jobs import (
     performance_by_phase,
     stragglers,
 )
-from loadlens.reports.figures import client_reports
+from loadlens.performance.tails import pooled_percentiles
+from loadlens.reports.figures import client_reports, log_figures
 from loadlens.sources.tables import read_pod_logs, read_table
 
 
@@ -22,6 +23,11 @@ def job_performance(spark: SparkSession, source: str) -> DataFrame:
     return performance_by_job(*_jobs_and_reports(spark, source))
 
 
+def pooled_tail_latency(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate each job's latency percentiles over all its requests, with bounds that must hold."""
+    return pooled_percentiles(log_figures(read_pod_logs(spark, source)))
+
+
 def phase_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each phase on its own, since a sequence's mean is ruled by its busiest phase."""
     stats = response_stats(read_table(spark, source, "metric_responses"))
