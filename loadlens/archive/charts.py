@@ -7,41 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.archive.files import identify, typed_rows
+from loadlens.archive.files import identify
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, RUN
 from loadlens.archive.summaries import folder_summaries, of_sequences
 from loadlens.functions.clock import floor_time, seconds
+from loadlens.operators.as_of import latest_at_ticks
 from loadlens.operators.joins import look_up
+from loadlens.performance.repetitions import mean_and_spread
 from loadlens.plans.names import Naming, describe_sequences
 
 # Room that the charts leave for their legends: above and right of the data, and before its start.
 HEADROOM = 1.2
 LEAD_IN_MINUTES = 7
 
-GPU_PANEL = "gpu_percent"
+LATENCY_PANEL, GPU_PANEL = "latency_ms", "gpu_percent"
 
 
-def panel_series(files: DataFrame) -> DataFrame:
-    """One row per live line and panel, in folders that have a results file. Nulls stay as gaps."""
-    lines = look_up(typed_rows(files, LIVE), _charted_folders(files), FOLDER, "left_semi")
-    points = (
-        F.struct(F.lit(panel).alias("panel"), "ts", value.alias("value"))
-        for panel, value in _panel_values().items()
+def panel_series(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per live line and panel, in folders that have a results file. Nulls stay as gaps.
+
+    ``lines`` are the typed rows of the live files. Of ``files`` only the paths are needed.
+    """
+    return _charted_lines(files, lines).select(*FILE, "line_no", _by_panel())
+
+
+def mean_curves(files: DataFrame, lines: DataFrame, step_s: int, max_age_s: int) -> DataFrame:
+    """Each folder's panels on one clock, with the mean and spread of its repetitions at each tick.
+
+    A repetition's clock starts at its first line, and its latest line holds until ``max_age_s``
+    has passed. A gap in that line stays a gap: no earlier line stands in.
+    """
+    held = latest_at_ticks(_charted_lines(files, lines), FILE, "line_no", step_s, max_age_s)
+    return (
+        held.select(*FOLDER, "elapsed_s", _by_panel())
+        .where(F.isnotnull("value"))
+        .groupBy(*FOLDER, "panel", "elapsed_s")
+        .agg(F.count("*").alias("repetitions"), *mean_and_spread("value", "value"))
     )
-    return lines.select(*FILE, "line_no", F.inline(F.array(*points)))
 
 
-def panel_limits(files: DataFrame) -> DataFrame:
+def panel_limits(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The axis limits of each folder's four panels, over all its repetitions."""
     values = _panel_values()
-    extents = (
-        typed_rows(files, LIVE)
-        .groupBy(*FOLDER)
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("ts").alias("earliest"),
-            *(F.max(value).alias(panel) for panel, value in values.items()),
-        )
+    extents = lines.groupBy(*FOLDER).agg(
+        F.count("*").alias("lines"),
+        F.min("ts").alias("earliest"),
+        *(F.max(value).alias(panel) for panel, value in values.items()),
     )
     peaks = (F.struct(F.lit(panel).alias("panel"), F.col(panel).alias("peak")) for panel in values)
     y_max = (
@@ -95,11 +106,24 @@ def _panel_values() -> dict[str, Column]:
     return {
         "clients": F.col("running_clients").cast("double"),
         "servers": F.col("running_servers").cast("double"),
-        "latency_ms": F.col("total_latency"),
+        LATENCY_PANEL: F.col("total_latency"),
         GPU_PANEL: F.col("gpu_util") * 100,
     }
 
 
+def _by_panel() -> Column:
+    """A live line as a row of ``panel``, ``ts`` and ``value`` for each panel."""
+    points = (
+        F.struct(F.lit(panel).alias("panel"), "ts", value.alias("value"))
+        for panel, value in _panel_values().items()
+    )
+    return F.inline(F.array(*points))
+
+
+def _charted_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return look_up(lines, _charted_folders(files), FOLDER, "left_semi")
+
+
 def _charted_folders(files: DataFrame) -> DataFrame:
     """The folders with files of both kinds, usable or not. Only paths are read."""
     has_results, has_live = (F.bool_or(F.col("kind") == f.kind) for f in (RESULTS, LIVE))

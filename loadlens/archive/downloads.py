@@ -1,7 +1,8 @@
 """A store of the newest copy of every downloaded file.
 
 The time of each path's first copy is a table of its own. An older copy that arrives late changes
-only that, so merging it doesn't read or rewrite stored content.
+only that, so merging it doesn't read or rewrite stored content. Both are filed by the day in the
+run's name, so a batch opens only the days of its own runs.
 """
 
 from __future__ import annotations
@@ -10,12 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.archive.files import latest_copies
+from loadlens.archive.runs import run_day
 from loadlens.execution import together
+from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
+from loadlens.sinks.table_files import read_folders
 from loadlens.sinks.upserts import UpsertTable
 
-CURRENT_FILES = UpsertTable("current_files", key=("path",))
-FIRST_COPIES = UpsertTable("first_copies", key=("path",))
+_OF_PATHS = {
+    "key": ("path",),
+    "layout": Layout(("path",), ("run_day",), ("run_day", run_day("split_part(path, '/', 2)"))),
+    "decides_folder": True,
+}
+_COPY = "path string, copied_at timestamp_ntz"
+_CONTENT = "content string, size_bytes bigint, sha256 string"
+
+CURRENT_FILES = UpsertTable("current_files", **_OF_PATHS, schema=f"{_COPY}, {_CONTENT}")
+FIRST_COPIES = UpsertTable("first_copies", **_OF_PATHS, schema=_COPY)
 
 
 def merge_copies(copies: DataFrame, output: Output) -> None:
@@ -41,7 +53,8 @@ def inventory(output: Output) -> DataFrame:
 def _store_winners(table: UpsertTable, rows: DataFrame, wins: Column, output: Output) -> None:
     """Store the rows whose path is new, or that win against the time stored for it."""
     if table.exists(output):
-        stored = table.read(output).select("path", F.col("copied_at").alias("stored_at"))
+        folders = table.layout.folders_of(rows)
+        stored = read_folders(output.root / table.name, _COPY, folders).toDF("path", "stored_at")
         compared = rows.join(stored, "path", "left")
         rows = compared.where(F.isnull("stored_at") | wins).drop("stored_at")
     table.apply(output, rows)

@@ -43,23 +43,38 @@ def inspect(files: DataFrame) -> DataFrame:
     size = F.size("_lines")
     data_lines = F.slice("_lines", 2, F.greatest(size, F.lit(0)))
     width = F.coalesce(*(F.when(F.col("kind") == f.kind, len(f.fields)) for f in FORMATS))
-    status = (
-        F.when(F.col("kind") == OTHER, "ignored")
-        .when(F.isnull("content"), "unreadable")
-        .when(size == 0, "empty")
-        .when(size == 1, "header_only")
-        .when(F.exists(data_lines, lambda line: F.size(F.split(line, ",")) > width), "malformed")
-        .otherwise(USABLE)
-    )
+    is_malformed = F.exists(data_lines, lambda line: is_wider(line, width))
+    judged = verdict(F.isnull("content"), size, is_malformed)
+    status = F.when(F.col("kind") == OTHER, "ignored").otherwise(judged)
     return (
         identify(files)
-        .transform(with_costly_column, "_lines", F.array_remove(F.split("content", r"\r?\n"), ""))
+        .transform(with_costly_column, "_lines", content_lines())
         .transform(with_costly_column, "status", status)
         .withColumn("lines", F.when(F.col("status") == USABLE, data_lines))
         .drop("_lines")
     )
 
 
+def content_lines() -> Column:
+    """The lines of ``content`` that aren't empty."""
+    return F.array_remove(F.split("content", r"\r?\n"), "")
+
+
+def is_wider(line: Column, width: Column | int) -> Column:
+    return F.size(F.split(line, ",")) > width
+
+
+def verdict(is_unreadable: Column, lines: Column, is_malformed: Column) -> Column:
+    """The status of a results or live file with that many ``lines``, its header included."""
+    return (
+        F.when(is_unreadable, "unreadable")
+        .when(lines == 0, "empty")
+        .when(lines == 1, "header_only")
+        .when(is_malformed, "malformed")
+        .otherwise(USABLE)
+    )
+
+
 def data_rows() -> Column:
     """The number of data lines of an inspected file; 0 if it is unusable."""
     return F.zeroifnull(F.array_size("lines")).cast("bigint").alias("data_rows")
@@ -80,9 +95,13 @@ def unusable_files(audited: DataFrame) -> DataFrame:
 def typed_rows(files: DataFrame, file_format: FileFormat) -> DataFrame:
     """One row per data line of the usable files of a format. A field that doesn't fit is null."""
     current = inspect(latest_copies(of_format(files, file_format)))
-    lines = current.select(*FILE, F.posexplode("lines").alias("index", "line")).select(
-        *FILE, (F.col("index") + 1).alias("line_no"), F.split("line", ",").alias("fields")
-    )
+    lines = current.select(*FILE, F.posexplode("lines").alias("index", "line"))
+    return typed_lines(lines.withColumn("line_no", F.col("index") + 1), file_format)
+
+
+def typed_lines(numbered: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The file, ``line_no`` and typed fields of each ``line``."""
+    lines = numbered.select(*FILE, "line_no", F.split("line", ",").alias("fields"))
     fields = (
         read_field(F.get("fields", position), data_type).alias(name)
         for position, (name, data_type) in enumerate(file_format.fields.items())

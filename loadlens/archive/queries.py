@@ -12,18 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.archive import charts, comparisons, downloads, legacy, summaries
-from loadlens.archive.files import audit, identify, of_format, typed_rows, unusable_files
+from loadlens.archive import (
+    charts,
+    comparisons,
+    downloads,
+    jobs,
+    legacy,
+    reports,
+    studies,
+    summaries,
+)
+from loadlens.archive.files import OTHER, audit, identify
 from loadlens.archive.formats import FILE, FOLDER, LIVE, RESULTS, FileFormat
-from loadlens.archive.runs import latest_runs, run_contents
+from loadlens.archive.runs import latest_runs, of_runs, run_contents
+from loadlens.archive.scans import Scan, scan_copies, scan_pieces
 from loadlens.domain import AUTOSCALED, RUN_PREFIX
 from loadlens.execution import cached, materialize, together
 from loadlens.operators.slices import each_slice
+from loadlens.operators.sliding import DEFAULT_WINDOW
 from loadlens.performance.repetitions import summarise_repetitions
 from loadlens.plans.names import FIXED_PREFIX, Naming
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
-from loadlens.sources.tables import read_optional_table, read_result_files
+from loadlens.sources.tables import (
+    read_optional_table,
+    read_result_files,
+    read_result_pieces,
+    read_table,
+    table_location,
+)
 
 _BY_LINE = Layout(sort_by=(*FILE, "line_no"))
 
@@ -45,9 +62,8 @@ def scan_result_rows(
 
     Writes ``result_rows`` and ``rejected/results_files``.
     """
-    files = read_result_files(spark, source, namespace)
-    rows = typed_rows(files, RESULTS)
-    return _store_lines(Output(spark, output), "result_rows", rows, files, RESULTS)
+    scan = _scan(spark, source, RESULTS, namespace)
+    return _store_lines(Output(spark, output), "result_rows", scan.rows, scan.skipped, RESULTS)
 
 
 def scan_live_rows(
@@ -57,8 +73,8 @@ def scan_live_rows(
 
     Writes ``live_rows`` and ``rejected/live_files``.
     """
-    files = read_result_files(spark, source, namespace)
-    return _store_lines(Output(spark, output), "live_rows", typed_rows(files, LIVE), files, LIVE)
+    scan = _scan(spark, source, LIVE, namespace)
+    return _store_lines(Output(spark, output), "live_rows", scan.rows, scan.skipped, LIVE)
 
 
 def repetition_summary(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
@@ -90,6 +106,61 @@ def summarise_result_folders(
     return summary
 
 
+def publish_run_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    namespace: str | None = None,
+    runs: Sequence[str] | None = None,
+    sequences: Sequence[str] | None = None,
+    fixed_prefix: str = FIXED_PREFIX,
+    autoscaled_name: str = AUTOSCALED,
+    labels: str | None = None,
+) -> DataFrame:
+    """Store each run's chart points, time panels and axis limits, and give an overview of them.
+
+    Replaces those runs' rows in ``reports/chart_points``, ``reports/panel_series``,
+    ``reports/axis_limits`` and ``rejected/report_files``. Labels come from the table
+    ``sequence_labels`` in the folder ``labels``, or in the source if it has one.
+    """
+    every_file = read_result_files(spark, source, namespace)
+    files = of_runs(every_file, runs)
+    fitting = identify(summaries.of_sequences(files, sequences)).where(F.col("kind") != OTHER)
+    if fitting.isEmpty() and not every_file.isEmpty():
+        raise FileNotFoundError(f"{source} has no results or live file of these runs and sequences")
+    read_labels = read_optional_table if labels is None else read_table
+    shown = read_labels(spark, labels or source, "sequence_labels")
+    naming = Naming(fixed_prefix, autoscaled_name)
+    return reports.publish(files, shown, naming, Output(spark, output), sequences)
+
+
+def import_archived_jobs(
+    spark: SparkSession, source: str, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Recover the single load jobs from results files, so that old runs can be studied by phase.
+
+    Updates ``archived_jobs``, ``imported_copies``, ``rejected/archived_files`` and
+    ``rejected/archived_lines`` for the files that have a newer copy.
+    """
+    return jobs.import_jobs(read_result_files(spark, source, namespace), Output(spark, output))
+
+
+def assemble_study(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    namespace: str | None = None,
+    runs: Sequence[str] | None = None,
+) -> DataFrame:
+    """Gather each namespace's newest usable attempt at every repetition into one run folder.
+
+    The files go to ``studies/NAMESPACE/multiseq_study/``, and ``studies`` can be the source of any
+    report. ``study_repetitions`` tells where each came from, ``rejected/study_attempts`` why not.
+    """
+    files = of_runs(read_result_files(spark, source, namespace), runs)
+    return studies.add_runs(files, Output(spark, output))
+
+
 def report_latest_run(
     spark: SparkSession,
     source: str,
@@ -127,9 +198,9 @@ def timeline_panels(
 
     Writes ``panel_series`` and ``rejected/live_files``.
     """
-    files = _of_run(read_result_files(spark, source, namespace), run_name, sequences)
-    series = charts.panel_series(files)
-    return _store_lines(Output(spark, output), "panel_series", series, files, LIVE)
+    scan = _scan(spark, source, LIVE, namespace, run_name, sequences)
+    series = charts.panel_series(scan.paths, scan.rows)
+    return _store_lines(Output(spark, output), "panel_series", series, scan.skipped, LIVE)
 
 
 def panel_bounds(
@@ -140,8 +211,8 @@ def panel_bounds(
     sequences: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give each time panel its axis limits."""
-    files = _of_run(read_result_files(spark, source, namespace), run_name, sequences)
-    return charts.panel_limits(files)
+    scan = _scan(spark, source, LIVE, namespace, run_name, sequences)
+    return charts.panel_limits(scan.paths, scan.rows)
 
 
 def thin_panel_series(
@@ -152,8 +223,22 @@ def thin_panel_series(
     sequences: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce the curves to one row per minute, so that long runs draw quickly."""
-    files = _of_run(read_result_files(spark, source, namespace), run_name, sequences)
-    return charts.thin(charts.panel_series(files))
+    scan = _scan(spark, source, LIVE, namespace, run_name, sequences)
+    return charts.thin(charts.panel_series(scan.paths, scan.rows))
+
+
+def align_repetitions(
+    spark: SparkSession,
+    source: str,
+    namespace: str | None = None,
+    run_name: str | None = None,
+    sequences: Sequence[str] | None = None,
+    step_s: int = DEFAULT_WINDOW.step_s,
+    max_age_s: int = DEFAULT_WINDOW.range_s,
+) -> DataFrame:
+    """Lay each sequence's repetitions on one clock, and give their mean curves and the spread."""
+    scan = _scan(spark, source, LIVE, namespace, run_name, sequences)
+    return charts.mean_curves(scan.paths, materialize(scan.rows), step_s, max_age_s)
 
 
 def pair_files_by_position(
@@ -200,7 +285,7 @@ def load_response_table(
     spark: SparkSession, source: str, namespace: str | None = None
 ) -> DataFrame:
     """Relate latency and GPU utilisation to the clients and servers actually running."""
-    live = typed_rows(read_result_files(spark, source, namespace), LIVE)
+    live = _scan(spark, source, LIVE, namespace).rows
     needed = ("namespace", "running_clients", "running_servers", "total_latency", "gpu_util")
     return comparisons.response_by_load(materialize(live.select(*needed)))
 
@@ -218,10 +303,18 @@ def merge_downloaded_results(
     return downloads.inventory(store)
 
 
-def _of_run(files: DataFrame, run_name: str | None, sequences: Sequence[str] | None) -> DataFrame:
-    if run_name is not None:
-        files = identify(files).where(F.col("run_name") == run_name).select(*files.columns)
-    return summaries.of_sequences(files, sequences)
+def _scan(
+    spark: SparkSession,
+    source: str,
+    file_format: FileFormat,
+    namespace: str | None,
+    run_name: str | None = None,
+    sequences: Sequence[str] | None = None,
+) -> Scan:
+    is_table = table_location(spark, source, "result_files").exists()
+    read, scan = (read_result_files, scan_copies) if is_table else (read_result_pieces, scan_pieces)
+    files = of_runs(read(spark, source, namespace), None if run_name is None else [run_name])
+    return scan(summaries.of_sequences(files, sequences), file_format)
 
 
 def _positional_pairs(spark: SparkSession, source: str, namespace: str | None) -> DataFrame:
@@ -230,9 +323,8 @@ def _positional_pairs(spark: SparkSession, source: str, namespace: str | None) -
 
 
 def _store_lines(
-    store: Output, name: str, rows: DataFrame, files: DataFrame, file_format: FileFormat
+    store: Output, name: str, rows: DataFrame, skipped: DataFrame, file_format: FileFormat
 ) -> DataFrame:
-    skipped = unusable_files(audit(of_format(files, file_format)))
     stored, _ = together(
         lambda: store.replace(name, rows, _BY_LINE),
         lambda: store.set_aside(f"{file_format.kind}_files", skipped),

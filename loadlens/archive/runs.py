@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,47 @@ from loadlens.archive.formats import RUN
 from loadlens.domain import RUN_PREFIX
 from loadlens.functions.fields import read_field
 from loadlens.operators.joins import look_up
+from loadlens.sinks.layout import Layout
+from loadlens.sinks.output import Output
 
 _STAMPED_NAME = rf"\A{RUN_PREFIX}(\d\d\d\d)(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)(?:_\d+)?\z"
 
 
+def run_day(run_name: str = "run_name") -> str:
+    """SQL for the day that a run's name states, or 0. New runs so go to new folders of a table."""
+    return f"zeroifnull(try_cast(regexp_extract({run_name}, '^{RUN_PREFIX}([0-9]{{8}})') AS INT))"
+
+
+def by_run_day(*within_run: str) -> Layout:
+    """A folder for each :func:`run_day`, with files that are sorted by run and these columns."""
+    folder = "run_day", run_day()
+    return Layout(folder=folder, cluster_by=folder[:1], sort_by=(*RUN, *within_run))
+
+
+def read_stored_run(
+    output: Output, table: str, namespace: str, run_name: str, sequence: str | None = None
+) -> DataFrame:
+    """One run's or sequence's rows of a table that is laid out :func:`by_run_day`."""
+    (day,) = output.spark.sql(f"SELECT {run_day()} FROM VALUES (?) t(run_name)", [run_name]).first()
+    is_wanted = (F.col("namespace") == namespace) & (F.col("run_name") == run_name)
+    rows = output.read(table).where((F.col("run_day") == day) & is_wanted).drop("run_day")
+    return rows if sequence is None else rows.where(F.col("sequence") == sequence)
+
+
+def with_run(files: DataFrame) -> DataFrame:
+    """Add the run in whose folder a file lies, stray or not. Outside any, both names are empty."""
+    segments = F.split("path", "/")
+    names = F.when(F.size(segments) > len(RUN), segments).otherwise(F.lit([""] * len(RUN)))
+    return files.withColumns({name: F.get(names, depth) for depth, name in enumerate(RUN)})
+
+
+def of_runs(files: DataFrame, runs: Sequence[str] | None) -> DataFrame:
+    """The files in the run folders of these names, or all files."""
+    if runs is None:
+        return files
+    return with_run(files).where(F.col("run_name").isin(*runs)).select(*files.columns)
+
+
 def latest_runs(files: DataFrame) -> DataFrame:
     """The ``run_name`` of each namespace's newest run folder, whatever that folder holds."""
     dated = _in_run_folders(files).where(F.col("run_name").startswith(RUN_PREFIX))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ def describe_sequences(rows: DataFrame, labels: DataFrame, naming: Naming) -> Da
     is_fixed = name.startswith(naming.fixed_prefix)
     is_autoscaled = name == naming.autoscaled
     family = F.when(is_fixed, "fixed").when(is_autoscaled, AUTOSCALED).otherwise("other")
-    stated = F.regexp_extract(name, rf"\Q{naming.fixed_prefix}\E(\d+)", 1).try_cast("int")
+    stated = F.regexp_extract(name, rf"{re.escape(naming.fixed_prefix)}(\d+)", 1).try_cast("int")
     return rows.join(labels, "sequence", "left").select(
         *rows.columns,
         family.alias("family"),

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.domain import RUN_PREFIX
-from loadlens.sources.folders import read_folder
+from loadlens.sources.folders import read_folder, read_in_pieces
 from loadlens.sources.schemas import SCHEMAS
 from loadlens.storage import Location
 
 _LOG_FILE = r"\A(-?\d+)/([^/]+)\.log\z"
-_RUN_FILE = r"\A([^/]+/){3}[^/]+_rep\d+\.csv\z"
 
 _logger = logging.getLogger(__name__)
 
@@ -78,20 +77,31 @@ def read_result_files(spark: SparkSession, source: str, namespace: str | None =
     if table_location(spark, source, "result_files").exists():
         files = read_table(spark, source, "result_files")
         return files.where(F.col("path").startswith(f"{namespace}/")) if namespace else files
+    return _run_files(Location(spark, source), namespace, read_folder)
 
-    root, prefix = Location(spark, source), f"{namespace}/" if namespace else ""
+
+def read_result_pieces(spark: SparkSession, source: str, namespace: str | None = None) -> DataFrame:
+    """The files of real run folders as :func:`read_result_files` finds them, cut between lines."""
+    return _run_files(Location(spark, source), namespace, read_in_pieces)
+
+
+def _run_files(
+    root: Location, namespace: str | None, read: Callable[[Location], DataFrame]
+) -> DataFrame:
+    """How deep the files lie tells a namespace's results folder from a single run of any name."""
     if namespace and (root / namespace).exists():
         root = root / namespace
-    elif namespace and root.name.startswith(RUN_PREFIX):
-        prefix += f"{root.name}/"
-    files = read_folder(root).select(
-        F.concat(F.lit(prefix), "path").alias("path"),
-        F.col("modified_at").alias("copied_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    files = read(root)
+    for missing in ([namespace], [namespace, root.name]) if namespace else ([],):
+        fits = F.col("path").rlike(rf"\A([^/]+/){{{3 - len(missing)}}}[^/]+_rep\d+\.csv\z")
+        if not files.where(fits).isEmpty():
+            return files.withColumnRenamed("modified_at", "copied_at").withColumns(
+                {
+                    "path": F.concat_ws("/", *map(F.lit, missing), "path"),
+                    "content": F.try_validate_utf8(F.col("content").cast("string")),
+                }
+            )
+    raise FileNotFoundError(
+        f"{root} holds no file NAMESPACE/RUN/SEQUENCE/*_repN.csv;"
+        " give a namespace to read one test bed's results folder or one run folder"
     )
-    if files.where(F.col("path").rlike(_RUN_FILE)).isEmpty():
-        raise FileNotFoundError(
-            f"{source} holds no file NAMESPACE/RUN/SEQUENCE/*_repN.csv;"
-            " give a namespace to read one test bed's results folder or one run folder"
-        )
-    return files
