@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.cluster.balance import job_spans, load_balance, server_utilisation
 from loadlens.cluster.interference import job_overlaps, lingering_pods
 from loadlens.cluster.pods import listing_counts, pod_histories, pod_roles
 from loadlens.cluster.servers import repetition_costs, scaling_reactions
@@ -47,6 +48,12 @@ def autoscale_reaction(spark: SparkSession, source: str) -> DataFrame:
     return scaling_reactions(*read_tables(spark, source, *_LISTING_TABLES))
 
 
+def server_load_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Show how evenly each job's work was spread over its servers, which their mean hides."""
+    jobs, polls, scraped = read_tables(spark, source, "client_jobs", "job_polls", "metric_samples")
+    return load_balance(server_utilisation(job_spans(jobs, polls), scraped))
+
+
 def gpu_time_cost(spark: SparkSession, source: str) -> DataFrame:
     """Charge each repetition the GPU seconds it held, in all and per 1000 requests."""
     planned = planned_phases(*read_tables(spark, source, "load_runs", "run_plans"))

@@ -1,16 +1,45 @@
-"""Overlaps between time intervals, found without comparing all pairs."""
+"""What lies within time intervals, and where they overlap, found without comparing all pairs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.clock import epoch_second, seconds_between, time_block
+from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import SUM, with_running
 
 # The cells of each grid are this many times as wide as those of the grid below.
 _GRID_RATIO = 8
 
+# Points far outnumber intervals, so they get few grids, and an interval may cover many cells.
+_FINEST_POINT_CELL_S = 64
+_POINT_GRID_RATIO = 1024
+
+
+def points_in_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each point with every interval of the same ``keys`` that has ``start <= ts < end``.
+
+    The join is on the keys and a cell of time, so a busy key spreads over many tasks and a point
+    meets only the intervals near it. Cells are about a minute wide. An interval of days or more is
+    laid on a coarser grid, and points are then looked up in that one too.
+    """
+    finest_cells = F.greatest(seconds_between("start", "end") / _FINEST_POINT_CELL_S, F.lit(1.0))
+    level = F.floor(F.log(float(_POINT_GRID_RATIO), finest_cells))
+    cell_s = (_FINEST_POINT_CELL_S * F.pow(F.lit(_POINT_GRID_RATIO), level)).cast("bigint")
+    sized = intervals.where(F.col("start") < F.col("end")).withColumn("cell_s", cell_s)
+    covered = sized.withColumn("cell", F.explode(F.sequence(_cell_of("start"), _cell_of("end"))))
+    placed = (
+        points.withColumn("cell_s", sized.agg(F.collect_set("cell_s")).scalar())
+        .withColumn("cell_s", F.explode("cell_s"))
+        .withColumn("cell", _cell_of("ts"))
+    )
+    is_inside = (F.col("start") <= F.col("ts")) & (F.col("ts") < F.col("end"))
+    near = look_up(placed, covered, [*keys, "cell_s", "cell"])
+    return near.where(is_inside).drop("cell_s", "cell")
+
 
 def overlapping_pairs(intervals: DataFrame) -> DataFrame:
     """Pair the intervals of one ``scope`` and different ``owner`` that share some time.

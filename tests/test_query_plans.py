@@ -78,3 +78,9 @@ def test_a_time_range_reaches_the_files(plan_of):
     (pushed,) = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan)
     assert "GreaterThanOrEqual(ts,2025-03-02T23:59:30)" in pushed and "LessThan(ts," in pushed
     assert "EqualTo(namespace,shared-gpu)" in pushed
+
+
+def test_samples_meet_their_jobs_by_namespace_and_time(plan_of):
+    plan = plan_of("server_load_balance")
+    assert re.search(r"Join.* \[namespace#\d+, cell_s#\d+L, cell#\d+L\]", plan)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
