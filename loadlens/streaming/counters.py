@@ -8,13 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.functions.clock import seconds, time_block
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow, sliding_increase
+from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.history import History
 from loadlens.streaming.writers import for_each_batch
 from loadlens.timeseries.samples import SERIES, is_counter, samples
 
-INCREASES = UpsertTable("counter_increases", key=(*SERIES, "window_end"), time="window_end")
+INCREASES = UpsertTable(
+    "counter_increases",
+    key=(*SERIES, "window_end"),
+    layout=Layout(folder=("day", "to_date(window_end)"), cluster_by=("day",)),
+    time="window_end",
+    decides_folder=True,
+    schema="""
+        namespace string, metric string, label_set string, window_end timestamp_ntz,
+        samples bigint, increase double
+    """,
+)
 
 _SAMPLES = History("counter_samples")
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.archive.files import OTHER, identify, latest_copies, unusable_files
 from loadlens.archive.formats import FOLDER
+from loadlens.archive.runs import by_run_day, run_day
 from loadlens.archive.summaries import copy_digests, repetition_means
 from loadlens.execution import together
 from loadlens.performance.repetitions import summarise_repetitions
@@ -16,7 +17,17 @@ from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
-FOLDER_SUMMARIES = UpsertTable("streamed_folder_summary", key=FOLDER)
+FOLDER_SUMMARIES = UpsertTable(
+    "streamed_folder_summary",
+    key=FOLDER,
+    layout=by_run_day("sequence"),
+    decides_folder=True,
+    schema="""
+        namespace string, run_name string, sequence string, repetitions bigint,
+        avg_latency_ms_mean double, avg_latency_ms_std double,
+        gpu_util_percent_mean double, gpu_util_percent_std double
+    """,
+)
 
 _DIGESTS = History("file_digests")
 
@@ -25,7 +36,7 @@ def follow_folders(copies: DataFrame, output: Output) -> list[DataStreamWriter]:
     """Keep :data:`FOLDER_SUMMARIES` current. Each copy is parsed once, as it arrives."""
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        history = _DIGESTS.add(output, batch, F.xxhash64(*FOLDER), batch_no)
+        history = _DIGESTS.add(output, batch, F.xxhash64(*FOLDER), batch_no, period=run_day())
         arrived = history.where("is_new")
         repetitions = repetition_means(latest_copies(touched(history, *FOLDER)))
         revised = (

@@ -5,9 +5,11 @@ input for ever. It is kept in a Parquet table instead, and a batch reads back on
 hold one of its keys. A batch that runs twice stores its rows twice, so what is computed from a
 history must not mind repeats.
 
-Keys may come in any order. Each row has a narrow *bucket* of its key's hash, by which files are
-sorted, so the search for a batch's keys skips the files and pages without any of their buckets.
-For a batch with keys in most buckets, the search reads just those two columns.
+Keys may come in any order. Where a key decides a *period*, such as the day on which a job was
+created, rows are filed by it and a batch searches only its own periods, however long the history.
+Within a period, each row has a narrow *bucket* of its key's hash, by which files are sorted, so the
+search skips the files and pages without any of the batch's buckets. For a batch with keys in most
+buckets, it reads just those two columns.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadlens.operators.joins import look_up
+from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
-from loadlens.sinks.table_files import files_with_keys, small_files
+from loadlens.sinks.table_files import files_with_keys, parquet_files, read_folders, small_files
 
 _BUCKETS = 2**12
 
@@ -38,10 +41,12 @@ class History:
         key: Column,
         batch_no: int,
         nearby: Sequence[Column] = (),
+        period: str = "0",
     ) -> DataFrame:
         """Store a batch, and return at least all rows with its keys, marked if ``is_new``.
 
-        ``nearby`` gives further keys whose rows a new row needs.
+        ``nearby`` gives further keys whose rows a new row needs. ``period`` is SQL that has the
+        same value for all rows with one of those keys.
         """
         name, seen = f"_history/{self.name}", Observation()
         table, wanted = output.root / name, [each.cast("bigint") for each in (key, *nearby)]
@@ -49,23 +54,25 @@ class History:
             {"_key": wanted[0], "_bucket": _bucket(wanted[0]), "_batch": F.lit(batch_no)}
         )
         reader = output.spark.read.schema(filed.schema)
+        layout = Layout(folder=("period", period), sort_by=("_bucket",))
 
         def read(files: set[str]) -> DataFrame:
             return reader.parquet(*((table / file).path for file in files))
 
-        output.finish_replacing(name)
-        if small := small_files(table, batch_no):
-            merged = read(small).hint("rebalance").sortWithinPartitions("_bucket")
-            output.replace_files(name, small, [output.stage(merged)])
-
         buckets = F.array_distinct(F.concat(*(F.collect_set(_bucket(each)) for each in wanted)))
         listed = F.array_join(buckets.cast("array<string>"), ",").alias("buckets")
-        staged = output.stage(filed.sortWithinPartitions("_bucket").observe(seen, listed))
-        files = {file for file in staged.names() if file.endswith(".parquet")}
-        if table.exists() and seen.get["buckets"]:
+        staged = output.stage(filed.observe(seen, listed), layout)
+        periods = [folder for folder in staged.names() if "=" in folder]
+
+        output.finish_replacing(name)
+        if small := small_files(table, batch_no, periods):
+            output.replace_files(name, small, [output.stage(read(small).hint("rebalance"), layout)])
+        files = set(parquet_files(staged, periods))
+        if any((table / folder).exists() for folder in periods):
             keys = reader.parquet(staged.path).select(F.explode(F.array(*wanted)).alias("_key"))
-            earlier = reader.parquet(table.path).where(f"_bucket IN ({seen.get['buckets']})")
-            files |= files_with_keys(table, earlier, keys)
+            earlier = read_folders(table, filed.schema, periods)
+            in_buckets = earlier.where(f"_bucket IN ({seen.get['buckets']})")
+            files |= files_with_keys(table, in_buckets, keys)
         output.replace_files(name, set(), [staged])
         return read(files).select(*rows.columns, (F.col("_batch") == batch_no).alias("is_new"))
 

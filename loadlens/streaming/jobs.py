@@ -7,20 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.status import of_unknown_jobs, status_board
-from loadlens.collection.tables import RESULTS
 from loadlens.domain import CONFIGURATION, REPETITION_KEY
 from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings, sample_stats
 from loadlens.measures.replies import decode_replies, rejected_replies
 from loadlens.operators.joins import look_up
 from loadlens.reports.figures import FIGURES, LOG_KEY, log_figures
+from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
-JOB_BOARD = UpsertTable("job_board", key=("job_id",))
+# Ids come in no order, but a batch's jobs were created on a few days, and rows are filed by those.
+_BY_DAY = Layout(folder=("day", "day"), cluster_by=("day",), sort_by=("job_id",))
+
+JOB_BOARD = UpsertTable(
+    "job_board",
+    key=("job_id",),
+    layout=_BY_DAY,
+    decides_folder=True,
+    schema="""
+        job_id bigint, status string, succeeded int, failed int,
+        finished_at timestamp_ntz, last_poll_at timestamp_ntz
+    """,
+)
 JOB_STATS = UpsertTable("job_stats", key=("job_id",))
 REPORT_TABLE = "client_reports"
 
@@ -32,9 +44,10 @@ def follow_status(jobs: CurrentTable, polls: DataFrame, output: Output) -> list[
     """Keep :data:`JOB_BOARD` current by judging each job with a new poll again."""
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        history = _TELLING_POLLS.add(output, _telling_polls(batch), F.col("job_id"), batch_no)
         launched = jobs()
-        board = status_board(launched, touched(history, "job_id"))
+        telling = _with_creation_day(_telling_polls(batch), launched)
+        history = _TELLING_POLLS.add(output, telling, F.col("job_id"), batch_no, period="day")
+        board = status_board(launched, touched(history, "job_id"), F.max("day").alias("day"))
         strays = of_unknown_jobs(batch, launched)
         together(
             lambda: JOB_BOARD.apply(output, board, batch_no),
@@ -74,16 +87,21 @@ def follow_reports(jobs: CurrentTable, logs: DataFrame, output: Output) -> list[
 
     def append(batch: DataFrame, batch_no: int) -> None:
         launched = jobs()
-        rows = described_reports(launched, batch)
+        rows = _with_creation_day(described_reports(launched, batch), launched)
+        days = _BY_DAY.folders_of(_with_creation_day(batch, launched))
         strays = of_unknown_jobs(batch.drop("log_text"), launched)
         together(
-            lambda: output.append_missing(REPORT_TABLE, rows, LOG_KEY, RESULTS.layout),
+            lambda: output.append_missing(REPORT_TABLE, rows, LOG_KEY, _BY_DAY, days),
             lambda: output.append_batch("rejected/client_report_logs", strays, batch_no),
         )
 
     return [for_each_batch(logs, REPORT_TABLE, output, append)]
 
 
+def _with_creation_day(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    return look_up(rows, jobs.select("job_id", F.to_date("created_at").alias("day")), ["job_id"])
+
+
 def _telling_polls(polls: DataFrame) -> DataFrame:
     """Of a job's polls with the same counts, only the first and the last can ever decide."""
     moment = F.struct("ts", "poll_id")

@@ -6,10 +6,21 @@ Without one it replays the tables recorded in ``source``. It returns the stored
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
-from loadlens.streaming import closed_windows, counters, folders, jobs, live, servers
+from loadlens.streaming import (
+    closed_windows,
+    counters,
+    folders,
+    jobs,
+    live,
+    missing_replies,
+    servers,
+    stalls,
+)
 from loadlens.streaming.feed import Feed
 from loadlens.timeseries.proxy import DEFAULT_RELEASE
 
@@ -106,7 +117,7 @@ def stream_increase(
 ) -> DataFrame:
     """Publish counter increases at once, and correct them when late samples come."""
     feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
-    feed.keep_to(counters.INCREASES.name, range_s=range_s, step_s=step_s)
+    feed.output.keep_to(counters.INCREASES.name, range_s=range_s, step_s=step_s)
     feed.run(counters.follow_increases(feed.stream("metric_samples"), feed.output, window))
     return counters.INCREASES.read(feed.output)
 
@@ -124,9 +135,11 @@ def stream_overhead(
 ) -> DataFrame:
     """Publish each window's proxy overhead for good, ``patience_s`` after the window ends."""
     feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
-    scraped, table = feed.stream("metric_samples"), closed_windows.OVERHEAD_TABLE
-    feed.keep_to(table, release=release, range_s=range_s, step_s=step_s, patience_s=patience_s)
-    feed.run(closed_windows.follow_overhead(scraped, feed.output, release, window, patience_s))
+    table, lengths = closed_windows.OVERHEAD_TABLE, {"range_s": range_s, "step_s": step_s}
+    feed.output.keep_to(table, release=release, **lengths, patience_s=patience_s)
+    follow = partial(closed_windows.follow_overhead, release=release, window=window)
+    timeline = closed_windows.in_arrival_order(table, patience_s)
+    feed.run_in_order(timeline, partial(follow, patience_s=patience_s))
     return feed.output.read(table).drop("batch")
 
 
@@ -142,7 +155,40 @@ def stream_gpu_util(
 ) -> DataFrame:
     """Publish each window's GPU utilisation for good, ``patience_s`` after the window ends."""
     feed, window = Feed(spark, source, output, inbox, every_s), SlidingWindow(range_s, step_s)
-    scraped, table = feed.stream("metric_samples"), closed_windows.GPU_TABLE
-    feed.keep_to(table, range_s=range_s, step_s=step_s, patience_s=patience_s)
-    feed.run(closed_windows.follow_utilisation(scraped, feed.output, window, patience_s))
+    table = closed_windows.GPU_TABLE
+    feed.output.keep_to(table, range_s=range_s, step_s=step_s, patience_s=patience_s)
+    follow = partial(closed_windows.follow_utilisation, window=window, patience_s=patience_s)
+    feed.run_in_order(closed_windows.in_arrival_order(table, patience_s), follow)
+    return feed.output.read(table).drop("batch")
+
+
+def stream_missing_replies(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    inbox: str | None = None,
+    every_s: int | None = None,
+    wait_s: int = missing_replies.WAIT_SECONDS,
+) -> DataFrame:
+    """Report for good each reply of the metrics server that hasn't come ``wait_s`` after a poll."""
+    feed, table = Feed(spark, source, output, inbox, every_s), missing_replies.MISSING_TABLE
+    timeline = missing_replies.polls_and_replies(feed.table("client_jobs"), wait_s)
+    feed.output.keep_to(table, wait_s=wait_s)
+    feed.run_in_order(timeline, partial(missing_replies.follow_missing_replies, wait_s=wait_s))
+    return feed.output.read(table).drop("batch")
+
+
+def stream_stalled_jobs(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    inbox: str | None = None,
+    every_s: int | None = None,
+    timeout_s: int = stalls.TIMEOUT_SECONDS,
+) -> DataFrame:
+    """Report once each job that goes silent for more than ``timeout_s`` without having ended."""
+    feed, table = Feed(spark, source, output, inbox, every_s), stalls.STALL_TABLE
+    timeline = stalls.signs_of_life(feed.table("client_jobs"), timeout_s)
+    feed.output.keep_to(table, timeout_s=timeout_s)
+    feed.run_in_order(timeline, partial(stalls.follow_stalls, timeout_s=timeout_s))
     return feed.output.read(table).drop("batch")

@@ -10,13 +10,22 @@ from loadlens.cluster.pods import server_sightings
 from loadlens.functions.clock import time_block
 from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import with_previous
+from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
 from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
-SERVER_CHANGES = UpsertTable("server_changes", key=("poll_id",))
+_POLL_DAY = "to_date(ts)"
+
+SERVER_CHANGES = UpsertTable(
+    "server_changes",
+    key=("poll_id",),
+    layout=Layout(folder=("day", _POLL_DAY)),
+    decides_folder=True,
+    schema="poll_id bigint, run_id bigint, ts timestamp_ntz, servers_before int, servers_after int",
+)
 
 _SIGHTINGS = History("server_sightings")
 _COUNTS = History("server_counts")
@@ -32,15 +41,15 @@ def follow_server_changes(
     """
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        sightings = _SIGHTINGS.add(output, server_sightings(batch), F.col("poll_id"), batch_no)
-        listings = (
+        polled = look_up(polls(), batch.select("poll_id").distinct(), ["poll_id"], "left_semi")
+        placed = look_up(polled, jobs(), ["job_id"]).select("poll_id", "run_id", "ts").distinct()
+        seen = look_up(server_sightings(batch), placed, ["poll_id"])
+        sightings = _SIGHTINGS.add(output, seen, F.col("poll_id"), batch_no, period=_POLL_DAY)
+        recounted = (
             touched(sightings, "poll_id")
-            .groupBy("poll_id")
+            .groupBy("poll_id", "run_id", "ts")
             .agg(F.count_distinct("server").cast("int").alias("servers"))
         )
-        polled = look_up(polls().select("poll_id", "job_id", "ts"), listings, ["poll_id"])
-        placed = look_up(polled.distinct(), jobs(), ["job_id"])
-        recounted = placed.select("poll_id", "servers", "run_id", "ts")
         counts = touched(_COUNTS.add(output, recounted, F.col("run_id"), batch_no), "run_id")
         SERVER_CHANGES.apply(output, _revised_changes(counts), batch_no)
 

@@ -36,7 +36,12 @@ from tests.recordings import (
 )
 from tests.untidy import untidy_tables
 
-NEED_ARRIVAL_ORDER = {"stream_overhead", "stream_gpu_util"}
+NEED_ARRIVAL_ORDER = {
+    "stream_overhead": ["metric_samples"],
+    "stream_gpu_util": ["metric_samples"],
+    "stream_missing_replies": ["job_polls", "metric_responses"],
+    "stream_stalled_jobs": ["job_polls"],
+}
 
 
 @pytest.fixture
@@ -50,6 +55,10 @@ def deliver(spark, source, inbox, output):
     return lambda job, **rows: job(spark, source.path, output.root.path, inbox.add(**rows))
 
 
+def third_of(rows: list, third: int) -> list:
+    return rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave things as after a crash between writing a batch and recording that it is done."""
     for commits in output.glob("_checkpoints/*/commits"):
@@ -64,15 +73,14 @@ def test_scrambled_batches_and_a_crash_change_nothing(spark, source, tmp_path, s
     source.add(**tables)
 
     def check(name):
-        streams = {table: list(tables[table]) for table in ARRIVAL_TIME}
-        if name in NEED_ARRIVAL_ORDER:
-            streams["metric_samples"].sort(key=lambda row: row["received_at"])
         inbox, output = Source(tmp_path / name / "inbox"), tmp_path / name / "output"
+        ordered = NEED_ARRIVAL_ORDER.get(name, [])
+        arrivals = [(table, row) for table in ordered for row in tables[table]]
+        arrivals.sort(key=lambda each: each[1][ARRIVAL_TIME[each[0]]])
         for third in range(3):
-            batch = {
-                table: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
-                for table, rows in streams.items()
-            }
+            batch = {table: third_of(tables[table], third) for table in ARRIVAL_TIME}
+            for table in ordered:
+                batch[table] = [row for own, row in third_of(arrivals, third) if own == table]
             stored = jobs_of("streaming")[name](spark, source.path, str(output), inbox.add(**batch))
             if third == 1:
                 forget_last_commit(output)
@@ -184,7 +192,7 @@ def test_unusable_input_is_set_aside(source, output, deliver, name, table, reaso
 
 
 def test_a_table_is_not_carried_on_with_other_windows(spark, source, output):
-    Feed(spark, source.path, output.root.path).keep_to("counter_increases", range_s=60, step_s=5)
+    output.keep_to("counter_increases", range_s=60, step_s=5)
     with pytest.raises(ValueError, match="begun with range_s=60"):
         queries.stream_increase(spark, source.path, output.root.path)
 
@@ -240,25 +248,52 @@ def test_a_batch_reads_no_more_as_history_grows_although_ids_are_shuffled(spark,
     assert len(output.read("_history/pieces").inputFiles()) <= 3
 
 
-def test_a_backlog_is_taken_in_bounded_batches_in_order(spark, source, inbox, output, monkeypatch):
+@pytest.mark.parametrize(
+    ("stream", "batch", "table"),
+    [
+        (queries.stream_overhead, window_overhead, closed_windows.OVERHEAD_TABLE),
+        (queries.stream_gpu_util, window_gpu_util, closed_windows.GPU_TABLE),
+    ],
+)
+def test_a_backlog_of_overlapping_files_is_cut_by_time_and_loses_nothing(
+    spark, source, inbox, output, monkeypatch, stream, batch, table
+):
     monkeypatch.setattr("loadlens.streaming.feed.BATCH_BYTES_PER_TASK", 1)
-    for start in (0, 50, 100):
-        seconds = range(start, start + 50, 10)
+    monkeypatch.setattr("loadlens.streaming.timeline.ROWS_PER_TASK", 30)
+    for writer in range(4):
+        seconds = range(5 * writer, 160, 20)
         rows = [row for n in seconds for row in twins("down", n, n * n, n) + twins("up", n, n, n)]
+        rows += [gauge(n, n / 200) for n in seconds]
         source.add(metric_samples=rows)
         inbox.add(metric_samples=rows)
     inbox.add(metric_samples=[sample("closes_all_windows", 500, None)])
-    for age, file in enumerate(sorted(inbox.root.glob("metric_samples.parquet/*"), reverse=True)):
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    expected = rows_of(batch(spark, source.path))
+    assert_same_rows(rows_of(stream(session, source.path, output.root.path, inbox.path)), expected)
+    assert output.read(table).select("batch").distinct().count() == 3
+
+    inbox.add(metric_samples=[gauge(469.5, 1.0), gauge(470, 1.0)])
+    assert_same_rows(rows_of(stream(session, source.path, output.root.path, inbox.path)), expected)
+    assert_rows(output.read(f"rejected/{table}_input"), "ts reason", [(at(469.5), "overtaken")])
+
+
+def test_other_streams_take_a_backlog_file_by_file(spark, source, inbox, output, monkeypatch):
+    monkeypatch.setattr("loadlens.streaming.feed.BATCH_BYTES_PER_TASK", 1)
+    for poll_id in range(3):
+        inbox.add(job_polls=[poll(poll_id, 0)])
+    for age, file in enumerate(sorted(inbox.root.glob("job_polls.parquet/*"), reverse=True)):
         os.utime(file, (file.stat().st_mtime - age,) * 2)
 
-    streamed = queries.stream_overhead(spark, source.path, output.root.path, inbox.path)
-    assert_same_rows(rows_of(streamed), rows_of(window_overhead(spark, source.path)))
-    # Each file is a batch, and a batch closes windows by the watermark of the one before.
-    assert_rows(
-        output.read("overhead_windows").groupBy("batch").agg(F.max("window_end").alias("last")),
-        "batch last",
-        [(3, at(60)), (4, at(110)), (5, at(160))],
-    )
+    def note(batch, _batch_no):
+        batches.append(rows_of(batch, "poll_id"))
+
+    feed, batches = Feed(spark, source.path, output.root.path, inbox.path), []
+    feed.run([for_each_batch(feed.stream("job_polls"), "polls", output, note)])
+    assert batches == [[], [(0,)], [(1,)], [(2,)]]
 
 
 def test_a_reading_is_in_the_state_once(spark, source, inbox, output):
