@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 # What is derived from this much text still fits a core's cache.
 SLICE_BYTES = 2**18
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 Tool = TypeVar("Tool")
 
 
@@ -89,6 +91,16 @@ def rows_to_binary(matrix: np.ndarray) -> pa.Array:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has a bound of its own.
+
+    A batch is held by the JVM and by the worker, and Spark's default lets it grow to many times
+    this. The setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.batches import Ragged, enumerate_runs, text_slices
+from loadlens.llm.batches import Ragged, enumerate_runs, rows_to_binary, text_slices
 from loadlens.llm.tables import ids_and_texts
+from loadlens.llm.word_memory import WordMemory
 
 # The pattern that the public rank files were made with.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -174,7 +175,9 @@ class Coder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = WORD_PATTERN) -> None:
         self._vocabulary, self._pattern = vocabulary, regex.compile(pattern)
-        self._forget()
+        # A word that is itself a token is never taken apart.
+        own_ids = rows_to_binary(vocabulary.ranks[:, None])
+        self._memory = WordMemory(_REMEMBERED_BYTES, vocabulary.tokens, own_ids)
         # Spark already runs a task on every core.
         self._database = duckdb.connect(config={"threads": 1})
         self._database.from_arrow(vocabulary.merges).create("merges")
@@ -194,7 +197,10 @@ class Coder:
         as_seen = pc.replace_substring_regex(texts, _NEWER, _UNASSIGNED)
         split = list(map(self._words, texts.to_pylist(), as_seen.to_pylist()))
         words = pa.concat_arrays(split).dictionary_encode()
-        ids = Ragged.from_binary(self._look_up(words.dictionary).take(words.indices), np.int32)
+        packed = self._memory.look_up(
+            words.dictionary, lambda new: self.contract(Ragged.from_binary(new)).to_binary()
+        )
+        ids = Ragged.from_binary(packed.take(words.indices), np.int32)
         return Ragged(ids.values, ids.offsets[np.cumsum([0, *map(len, split)])])
 
     def contract(self, words: Ragged) -> Ragged:
@@ -243,25 +249,6 @@ class Coder:
         is_bridged[words.offsets] = False
         return ~is_bridged[:-1]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words. A word that is itself a token is never taken apart."""
-        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        met = np.asarray(pc.index_in(self._known_words, words).fill_null(-1))
-        places = np.full(len(words), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        new_ids = self.contract(Ragged.from_binary(new)).to_binary()
-        self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(places)
-
-    def _forget(self) -> None:
-        ranks = self._vocabulary.ranks
-        self._known_words = self._vocabulary.tokens
-        self._known_ids = Ragged(ranks, np.arange(len(ranks) + 1)).to_binary()
-
 
 def _encoded(docs: DataFrame, ranks_path: str, pattern: str, with_decoded: bool) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))

@@ -21,9 +21,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import materialize
 from loadlens.llm.buckets import SYMBOLS, Index
 from loadlens.llm.linking import link_documents, origin
 from loadlens.llm.shingles import fixed_draws, scramble
+from loadlens.operators.joins import look_up
 
 _CHUNK_SYMBOLS = 8
 _CHUNKS = SYMBOLS // _CHUNK_SYMBOLS
@@ -56,9 +58,16 @@ def drop_duplicates(
     It is the one with the smallest id. If that row is repeated, it stays once.
     """
     linked = link_documents(docs, hamming_index(sure_distance), width, least_percent)
-    leaders = linked.where(F.col("origin") == F.col("leader")).select("origin").distinct()
+    stays = (F.col("origin") == F.col("leader")).alias("stays")
+    counted = linked.groupBy("origin", stays).count()
+    # Only the rows that go or repeat are listed, so that Spark can often broadcast the list.
+    affected = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     rows = docs.select(origin().alias("origin"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["origin"]).join(leaders, "origin").select("row.*")
+    kept, repeated = look_up(rows, affected, ["origin"], "left_anti"), affected.where("stays")
+    if not repeated.isEmpty():
+        copies = look_up(rows, repeated, ["origin"], "left_semi")
+        kept = kept.union(copies.dropDuplicates(["origin"]))
+    return kept.select("row.*")
 
 
 def hamming_index(sure_distance: int) -> Index:

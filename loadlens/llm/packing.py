@@ -31,6 +31,7 @@ def pack_documents(
     capacity: int = 1024,
     most_padding: float = 0.01,
     pool_bytes: int = TOKENIZING_SLICE_BYTES,
+    has_fixed_order: bool = False,
 ) -> DataFrame:
     """Lay the ids of each ``text``, and then ``end_id``, into sequences of ``capacity`` at most.
 
@@ -39,9 +40,10 @@ def pack_documents(
     unsigned 32-bit integers. Sequence ids are unique but not consecutive.
 
     Each task packs its own rows in pools of about ``pool_bytes`` of text, so nothing is shuffled.
-    It sorts them first, and so packs them alike if it has to run again. A document fills as many
-    whole sequences as it can. Its rest is cut further only if the pool would otherwise need a share
-    of ``most_padding`` more sequences than its tokens fill.
+    To pack them alike if it has to run again it sorts them first, unless ``docs`` already
+    ``has_fixed_order``, as a scan of files does. A document fills as many whole sequences as it
+    can. Its rest is cut further only if the pool would otherwise need a share of ``most_padding``
+    more sequences than its tokens fill.
 
     A null text counts as empty and is one ``end_id``. Repeated rows and rows without an id are
     packed like any other. Other columns are ignored, and an empty table gives no rows.
@@ -59,7 +61,8 @@ def pack_documents(
             yield _pieces(pool["doc_id"], ids, lengths, windows, first_id)
             packed += len(windows)
 
-    ordered = ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
+    rows = ids_and_texts(docs)
+    ordered = rows if has_fixed_order else rows.sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import with_costly_column
 from loadlens.llm import packing, quality_classifier, whitening
+from loadlens.llm.batches import bound_batches
 from loadlens.llm.tables import fold, read_corpus_table
 from loadlens.llm.tokenizing import tokenizer_file
 
@@ -29,8 +30,10 @@ def corpus_quality_model(spark: SparkSession, source: str) -> quality_classifier
 
 
 def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 1,024 tokens, with their ids and a checksum."""
-    pieces = packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER, tokenizers), PACKED_END_ID)
+    """The pieces of a stored table in sequences of 1,024 tokens, with their ids and a checksum."""
+    bound_batches(docs.sparkSession)
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizers)
+    pieces = packing.pack_documents(docs, tokenizer, PACKED_END_ID, has_fixed_order=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

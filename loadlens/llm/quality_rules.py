@@ -43,14 +43,17 @@ def judge_documents(docs: DataFrame, reach: float = 3.0, fewest_docs: int = 50)
     ``fewest_docs`` takes the limits of its language, or failing that of the corpus. Columns other
     than ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
     """
-    return _verdicts(docs, reach, fewest_docs).select("identity.doc_id", "*").drop("identity")
+    return _verdicts(docs, F.col("doc_id"), reach, fewest_docs)
 
 
 def filter_documents(docs: DataFrame, reach: float = 3.0, fewest_docs: int = 50) -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, reach, fewest_docs).where(~F.col("kept")).select("identity")
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    return look_up(rows, rejected.distinct(), ["identity"], "left_anti").select("row.*")
+    """The rows that :func:`judge_documents` keeps, with all their columns unchanged.
+
+    The rows are stored with their measures and meet only the table of limits, so while that is
+    small enough to broadcast, no text is shuffled.
+    """
+    judged = _verdicts(docs, F.struct("*").alias("row"), reach, fewest_docs)
+    return judged.where("kept").select("row.*")
 
 
 def measures(text: Column) -> Column:
@@ -118,21 +121,13 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 
 
-def _identity() -> Column:
-    """All that a verdict depends on. In a struct, nulls equal each other."""
-    return F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash"))
-
-
-def _verdicts(docs: DataFrame, reach: float, fewest_docs: int) -> DataFrame:
+def _verdicts(docs: DataFrame, carried: Column, reach: float, fewest_docs: int) -> DataFrame:
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n_words
-    counted = docs.select(_identity().alias("identity"), F.inline(F.array(measures(F.col("text")))))
-    measured = materialize(counted).withColumns(
-        {
-            "base_failed": (n_words < FEWEST_WORDS) | too_repetitive,
-            "group": F.struct("identity.lang", "identity.source"),
-        }
-    )
+    # In a struct, nulls equal each other.
+    group = F.struct("lang", "source").alias("group")
+    counted = materialize(docs.select(carried, group, F.inline(F.array(measures(F.col("text"))))))
+    measured = counted.withColumn("base_failed", (n_words < FEWEST_WORDS) | too_repetitive)
     limits = _limits(measured.where(~F.col("base_failed")), reach, fewest_docs)
     exceeded = (F.when(_signal(name) > F.col("limits")[name], name) for name in SIGNALS)
     return (

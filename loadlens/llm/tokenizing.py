@@ -16,19 +16,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from loadlens.llm.batches import Ragged, per_worker
+from loadlens.llm.word_memory import WordMemory
 
 ID_TYPE = np.dtype("<u4")
 
 # Large slices hold few distinct chunks for their size.
 TOKENIZING_SLICE_BYTES = 2**22
 
-_MEMORY_BYTES = 160 * 2**20
-_BYTES_PER_ENTRY = 120
+_MEMORY_BYTES = 32 * 2**20
 
 # Latin, Greek and Cyrillic, whose letters never merge with their neighbours when normalised.
 _ALPHABETS = range(0x530)
@@ -75,15 +74,14 @@ class ChunkedEncoder:
     def __init__(self, definition: dict, encode_chunk: Callable[[str], list[int]]) -> None:
         self._roles = _byte_roles(definition) if _works_word_by_word(definition) else bytes(256)
         self._encode_chunk = encode_chunk
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._memory = WordMemory(_MEMORY_BYTES)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, with no special tokens added. A null counts as an empty text."""
         texts = Ragged.from_binary(texts)
         edges = self._edges(texts)
         chunks = Ragged(texts.values, edges).to_binary().dictionary_encode()
-        ids_of_distinct = self._look_up(chunks.dictionary)
+        ids_of_distinct = self._memory.look_up(chunks.dictionary, self._encode_new)
         ids = Ragged.from_binary(ids_of_distinct.take(chunks.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, texts.offsets)])
 
@@ -99,19 +97,10 @@ class ChunkedEncoder:
         is_edge[texts.offsets] = True
         return np.flatnonzero(is_edge)
 
-    def _look_up(self, chunks: pa.Array) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = pa.array(list(map(self._known.get, _as_bytes(chunks))), pa.large_binary())
-        new = _as_bytes(chunks.filter(found.is_null()))
-        filling = pa.array(list(map(self._learn, new)), found.type)
-        self._known_bytes += filling.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return pc.replace_with_mask(found, found.is_null(), filling)
-
-    def _learn(self, chunk: bytes) -> bytes:
-        ids = self._encode_chunk(chunk.decode("utf-8", "replace"))
-        packed = self._known[chunk] = array("I", ids).tobytes()
-        return packed
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        texts = (chunk.decode("utf-8", "replace") for chunk in _as_bytes(chunks))
+        ids = (array("I", self._encode_chunk(text)) for text in texts)
+        return pa.array([each.tobytes() for each in ids], pa.binary())
 
 
 def _build_library_encoder(definition: str) -> ChunkedEncoder:

@@ -90,10 +90,11 @@ def test_ranks_in_no_order_of_training(tmp_path, seed):
         assert ids_of(own, texts) == list(map(library_for(path, r"(\w)+").encode_ordinary, texts))
 
 
-def test_forgetting_words_changes_nothing(coder, library, monkeypatch):
+def test_forgetting_words_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 0)
-    for text in (prose(1, 500), prose(2, 500), prose(1, 500)):
-        assert ids_of(coder, [text]) == [library.encode_ordinary(text)]
+    with byte_bpe.Coder(byte_bpe.read_vocabulary(RANKS)) as forgetful:
+        for text in (prose(1, 500), prose(2, 500), prose(1, 500)):
+            assert ids_of(forgetful, [text]) == [library.encode_ordinary(text)]
 
 
 def test_odd_rows_are_coded_alone_and_without_a_shuffle(spark, library):
