@@ -6,7 +6,8 @@ of one stage at most. All stages but the last return the columns that they were
 
 Null, empty and very short texts go in the first stage, though every stage accepts them. Nulls in
 other columns pass through, long texts are taken whole, a repeated row stays once, and no documents
-give no sequences.
+give no sequences. A value or score right at its limit passes, and of equally good copies the one
+with the smallest id stays. Further columns pass through a stage whatever their names.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.execution import materialize_outcome
 from loadlens.llm import near_duplicates, production, quality_classifier, quality_rules, secret_scan
+from loadlens.llm.batches import bound_batches
 from loadlens.llm.secret_examples import starter_findings
 from loadlens.llm.tables import read_corpus_table
 
@@ -29,12 +31,14 @@ def drop_low_scores(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     It learns from the source's documents, since the rules have left too few bad ones in ``docs``.
     """
+    bound_batches(spark)
     model = production.corpus_quality_model(spark, sf_dir)
     return quality_classifier.filter_documents(docs, model, production.LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80 percent of their five-word shingles."""
+    bound_batches(spark)
     return near_duplicates.drop_duplicates(docs)
 
 
