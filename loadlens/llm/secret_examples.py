@@ -21,7 +21,7 @@ _SECRET_LEADS = (
     "?access_token=",
     "and the key is ",
 )
-_PASSWORD_LEADS = ('password = "', "DB_PASSWORD=", "passwd: ", "'pwd': '")
+_PASSWORD_LEADS = ('password = "', "DB_PASSWORD=", "passwd: ", "'pwd': '", "pass\t=>  '")
 _LOGIN_LEADS = ("postgres://app:", "https://deploy:")
 _IDENTIFIER_LEADS = ("commit ", "sha256: ", 'checksum = "', "request_id=", "ETag: ", ";base64,")
 _NEUTRAL_LEADS = ('name = "', "Note: ", "license: ", "path=", '"type": "', "mailto:")
@@ -71,12 +71,18 @@ def _cases() -> list[Column]:
     identifiers = hexadecimal, F.upper(hexadecimal), uuid
     opaque = _cut("mixed", 20, 24, 32, 48), _cut("base64", 40, 64)
     passwords = _cut("mixed", 8, 10, 14), _joined(F.initcap(_cut("prose", 5, 8)), _cut("digits", 3))
+    sign = _one_of("sign", *"!#$%&(*,;?@^~")
+    passwords += (
+        _joined(_cut("mixed", 3, 5, 9), sign, F.right("mixed", F.lit(6))),
+        _joined(F.initcap(_cut("prose", 4, 9)), _cut("digits", 2, 4), sign),
+    )
     issued = (
         _joined("AKIA", F.upper(_cut("mixed", 16))),
         _joined(_one_of("issuer", "ghp_", "sk_live_", "AIza", "glpat-"), _cut("mixed", 24, 36)),
         _joined("xoxb-", _cut("digits", 12), "-", _cut("mixed", 24)),
         _joined("eyJ", _cut("mixed", 30), ".eyJ", F.reverse("mixed"), ".", _cut("mixed", 43)),
         _joined("-----BEGIN PRIVATE KEY-----\n", F.col("base64"), "\n-----END PRIVATE KEY-----"),
+        _joined("-----BEGIN PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n", F.repeat("base64", 9)),
     )
     masked = _joined("ghp_", "x" * 36), _joined("AKIA", "X" * 16), _joined("sk_live_your_key_here")
     names = (
@@ -86,6 +92,11 @@ def _cases() -> list[Column]:
         F.array_join(F.transform("words", lambda word: F.initcap(word)), ""),
         F.array_join(F.slice("words", 1, 2), "."),
     )
+    variable = F.left(F.array_join("words", "_"), _one_of("length", 5, 8, 14))
+    templates = (
+        *(F.format_string(form, F.upper(variable)) for form in ("${%s}", "$%s", "%%%s%%")),
+        *(F.format_string(form, variable) for form in ("{{%s}}", "<%s>", "%s()")),
+    )
     word = _cut("prose", 7, 16, 17, 19, 22, 27)
     words = word, F.initcap(word), F.upper(word)
     numbers = _cut("digits", 8, 16, 19), _joined(F.initcap(_cut("prose", 3, 6)), "-2.0")
@@ -94,7 +105,7 @@ def _cases() -> list[Column]:
     return [
         _case(True, identifiers, credential_leads),
         _case(True, opaque, credential_leads),
-        _case(True, issued, _SECRET_LEADS + ordinary_leads),
+        _case(True, issued, (*_SECRET_LEADS, *ordinary_leads, "key_id = ", '"keyId": "')),
         _case(True, passwords, _PASSWORD_LEADS, _PLAIN_PATHS + _SENSITIVE_PATHS),
         _case(True, passwords + opaque, _LOGIN_LEADS, trails=("@db.host:5432/app",)),
         _case(True, opaque, _NEUTRAL_LEADS, _SENSITIVE_PATHS),
@@ -103,7 +114,9 @@ def _cases() -> list[Column]:
         _case(False, identifiers + opaque, _IDENTIFIER_LEADS),
         _case(False, identifiers + numbers, ordinary_leads),
         _case(False, (*_PLACEHOLDERS, *masked, *names), credential_leads),
+        _case(False, templates, _PASSWORD_LEADS + credential_leads),
         _case(False, ("password", "secret", "${PASS}"), _LOGIN_LEADS, trails=("@localhost/db",)),
+        _case(False, (F.array_join("words", " "), word, F.initcap(word)), credential_leads),
         _case(False, names + masked, ordinary_leads),
         _case(False, words, ordinary_leads),
     ]

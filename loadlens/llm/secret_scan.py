@@ -46,14 +46,32 @@ _ISSUER_PREFIXES = (
     "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN"
 )
 
-_CANDIDATE_SHAPES = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+"
-    r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    r"""(?<=:)[^\s"':@/]{4,}+(?=@)""",
-    r"""(?<=[=:] ?["']?)(?!//)[^\s"',;&]{6,}+""",
-    r"""[\w+/-]{16,}+(?:\.[\w-]{10,}+){0,2}(?:==?+(?!["']?[\w$<{]))?""",
+# A private key may have headers, and its line breaks may be escaped or lie between quoted lines.
+# It needs a body, and without an END line it reaches only as far as lines of base64 do.
+_KEY_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_BASE64, _BREAK = "[A-Za-z0-9+/=]", r"""(?:[\s"']|\\[nr]|[,+](?=\s))"""
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}{_BREAK}*+(?:[A-Za-z-]++: [^\n\\]*+{_BREAK}++)*+{_BASE64}{{24,}}+"
+    rf"(?:(?:{_BREAK}++{_BASE64}{{24,}}+)*+(?:{_BREAK}++{_BASE64}++){{0,2}}{_BREAK}*+"
+    rf"-----END {_KEY_LABEL}|(?:{_BREAK}++{_BASE64}{{24,}}+)*+(?:{_BREAK}++{_BASE64}++(?<==))?)"
 )
-_CANDIDATE = rf"(?<![\w+/-])(?:{'|'.join(_CANDIDATE_SHAPES)})"
+
+# A value is taken whole only after a name that suggests a credential. Any other may be a URL or a
+# command with a credential somewhere inside.
+_NAMED = rf"""[=:](?<=(?i:{_SECRET_WORDS}|{_PASSWORD_WORDS})["'\]]{{0,2}}\h{{0,40}}[=:])[=>]?\h*+"""
+_IS_PLAIN = r"(?!-----BEGIN|(?i:bearer|basic|token) |\w*:?//)"
+
+# A match is a candidate, with the operator, blanks and quote that lead up to it if it is a value.
+_SHAPES = (
+    _PRIVATE_KEY,
+    r""":[^\s"':@/]{4,}+(?=@)""",
+    *(rf"{_NAMED}{end}{_IS_PLAIN}(?:[^{end}\\\n]|\\.){{6,}}+(?={end})" for end in "\"'"),
+    rf"""{_NAMED}{_IS_PLAIN}(?:[^\s"',;&]|[,;&](?![\w ]{{1,30}}=|[\s"']|\z)){{6,}}+""",
+    rf"""[=:][=>]?+\h*+["']?{_IS_PLAIN}(?![\w-]++[=:]\h*+["']?\w)[^\s"',;&]{{6,}}+""",
+    r"""(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{10,}+){0,2}(?:==?+(?!\h*+["']|[\w$<{]))?""",
+)
+_MATCH = rf"(?:(?<![\w+/-])|(?=[=:]))(?:{'|'.join(_SHAPES)})"
+_LEAD = r"""\A(?:[=:][=>]?\h*["']?)?"""
 _CHARACTER_RUNS = "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 
 
@@ -139,9 +157,10 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
             "hex_digits": share("[0-9a-fA-F-]"),
             "punctuation": share("[^A-Za-z0-9]"),
             "dictionary_coverage": share(f"(?i){'|'.join(DICTIONARY)}"),
-            "is_template": value.rlike(r"^[$<{\[%*]|[(\[]"),
+            "is_template": value.rlike(r"^(?:[<{\[*]|[$%](?:[{(]|[A-Z_]+%?\z)|[A-Za-z_.]+[(\[])"),
+            "blanks": share(" "),
             "issuer_prefix": value.rlike(f"^(?:{_ISSUER_PREFIXES})"),
-            "is_assigned": lead.rlike(r"""[=:] ?["']?\z"""),
+            "is_assigned": lead.rlike(r"""[=:]>? ?["']?\z"""),
             "in_url_login": lead.rlike(r"://[^\s/:]*:\z") & finding["after"].startswith("@"),
             "after_secret_word": follows(_SECRET_WORDS),
             "after_password_word": follows(_PASSWORD_WORDS),
@@ -154,7 +173,7 @@ def features(candidate: Column, before: Column, after: Column, path: Column) ->
 
     parts = {
         "value": candidate,
-        "before": F.right(before, F.lit(CONTEXT_CHARS)),
+        "before": F.regexp_replace(F.right(before, F.lit(2 * CONTEXT_CHARS)), r"\h+", " "),
         "after": F.left(after, F.lit(CONTEXT_CHARS)),
         "path": path,
     }
@@ -178,10 +197,15 @@ def _scored(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
         before = F.concat_ws("", F.get(candidates, at - 1), gaps[at])
         return features(candidate, before, gaps[at + 1], F.col("path"))
 
+    def with_lead(gap: Column, at: Column) -> Column:
+        return F.concat_ws("", gap, F.regexp_extract(F.get("matches", at), _LEAD, 0))
+
     # A text is its gaps with a candidate between each and the next.
+    unmatched = F.when(F.size("matches") > 0, F.split(text, _MATCH)).otherwise(F.array(text))
     steps = {
-        "candidates": F.regexp_extract_all(text, F.lit(_CANDIDATE), 0),
-        "gaps": F.when(F.size(candidates) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text)),
+        "matches": F.regexp_extract_all(text, F.lit(_MATCH), 0),
+        "candidates": F.transform("matches", lambda each: F.regexp_replace(each, _LEAD, "")),
+        "gaps": F.transform(unmatched, with_lead),
         "features": F.transform(candidates, measure),
         "scores": F.expr(f"transform(features, each -> {forest.to_sql('each')})"),
     }
