@@ -5,6 +5,12 @@ several *signals*, for all of which more is worse. A signal's limit lies far abo
 quartile of the document's own language and source. So long words are normal where most documents
 have them, and a clean group loses nothing, as it would under a fixed percentile.
 
+How far above is counted in *spreads*, which come from the sketches too. A spread is the group's
+interquartile range, but that is zero for something rare. So it is at least the *noise* of a share
+in one of the group's short documents, which falls with the root of their words. It also covers the
+corpus's tail up to the 99th percentile, as far as the noise of the signal's own denominator could
+explain it. A longer tail than that is the junk itself.
+
 A null text has no words and fails. A null language or source is a group like any other. Texts of
 any length are measured whole. Repeated rows count each time and share their verdict, and a value
 that equals its limit passes. An empty table gives no rows.
@@ -24,24 +30,24 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
-# Each signal's numerator, its denominator, and the least spread that it is taken to have, because
-# the quartiles of something rare are both zero.
+# Each signal's numerator and denominator.
 SIGNALS = {
-    "long_words": ("word_chars", "n_words", 0.6),
-    "symbols": ("n_symbols", "n_words", 0.04),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.17),
-    "capitals": ("n_capitals", "word_chars", 0.1),
-    "letterless_words": ("n_letterless_words", "n_words", 0.1),
-    "doubled_words": ("n_doubled_words", "n_words", 0.07),
+    "long_words": ("word_chars", "n_words"),
+    "symbols": ("n_symbols", "n_words"),
+    "repeated_lines": ("n_dup_lines", "n_lines"),
+    "capitals": ("n_capitals", "word_chars"),
+    "letterless_words": ("n_letterless_words", "n_words"),
+    "doubled_words": ("n_doubled_words", "n_words"),
 }
+QUANTILES = {"lower": 0.25, "upper": 0.75, "tail": 0.99}
 
 
 def judge_documents(docs: DataFrame, reach: float = 3.0, fewest_docs: int = 50) -> DataFrame:
     """Each row's ``doc_id``, its measures, ``base_failed``, ``kept`` and the ``exceeded`` signals.
 
-    A limit is the upper quartile plus ``reach`` interquartile ranges. A group with fewer than
-    ``fewest_docs`` takes the limits of its language, or failing that of the corpus. Columns other
-    than ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
+    A limit is the upper quartile plus ``reach`` spreads. A group with fewer than ``fewest_docs``
+    takes the limits of its language, or failing that of the corpus. Columns other than ``doc_id``,
+    ``text``, ``lang`` and ``source`` are ignored.
     """
     return _verdicts(docs, F.col("doc_id"), reach, fewest_docs)
 
@@ -139,32 +145,46 @@ def _verdicts(docs: DataFrame, carried: Column, reach: float, fewest_docs: int)
 
 
 def _signal(name: str) -> Column:
-    numerator, denominator, _ = SIGNALS[name]
-    return F.try_divide(numerator, denominator)
+    return F.try_divide(*SIGNALS[name])
 
 
 def _limits(measured: DataFrame, reach: float, fewest_docs: int) -> DataFrame:
     """Each ``group``'s ``limits`` by signal."""
-    names = F.lit(list(SIGNALS))
-    signals = F.map_from_arrays(names, F.array(*map(_signal, SIGNALS)))
-    values = measured.select("group", F.explode(signals).alias("signal", "value"))
-    sketches = materialize(quantile_sketch.sketch(values, ["group", "signal"], F.col("value")))
-    sketches = sketches.withColumn("language", F.struct("group.lang"))
 
-    least_spreads = F.map_from_arrays(names, F.lit([spread for *_, spread in SIGNALS.values()]))
-    spread = F.greatest(F.col("upper") - F.col("lower"), least_spreads[F.col("signal")])
+    def limit(name: str) -> Column:
+        profile, (_, denominator) = F.col("profile"), SIGNALS[name]
+        lower, upper, tail = (profile[name][part] for part in ("lower", "upper", "corpus_tail"))
+
+        def noise(count: str) -> Column:
+            return F.greatest(upper, F.lit(1.0)) / F.sqrt(profile[count]["lower"])
+
+        spread = F.greatest(upper - lower, noise("n_words"), F.least(tail, noise(denominator)))
+        return (upper + reach * spread).alias(name)
+
+    limits = F.struct(*map(limit, SIGNALS)).alias("limits")
+    return materialize(_profiles(measured, fewest_docs).select("group", limits))
+
+
+def _profiles(measured: DataFrame, fewest_docs: int) -> DataFrame:
+    """Each ``group``'s ``profile``: the quantiles of every signal and denominator, by name."""
+    sketched = {name: _signal(name) for name in SIGNALS}
+    sketched |= {denominator: F.col(denominator) for _, denominator in SIGNALS.values()}
+    by_name = F.map_from_arrays(F.lit(list(sketched)), F.array(*sketched.values()))
+    values = measured.select("group", F.explode(by_name).alias("name", "value"))
+    sketches = materialize(quantile_sketch.sketch(values, ["group", "name"], F.col("value")))
+    sketches = sketches.withColumn("language", F.struct("group.lang"))
 
-    def limits_by(keys: list[str], name: str, fewest: int) -> DataFrame:
-        limit = F.when(F.col("count") >= fewest, F.col("upper") + reach * spread)
-        quartiles = quantile_sketch.quantiles(sketches, keys, {"lower": 0.25, "upper": 0.75})
-        return quartiles.select(*keys, limit.alias(name))
+    def quantiles_by(keys: list[str], level: str, fewest: int) -> DataFrame:
+        found = F.when(F.col("count") >= fewest, F.struct(*QUANTILES)).alias(level)
+        return quantile_sketch.quantiles(sketches, keys, QUANTILES).select(*keys, found)
 
-    levels = limits_by(["group", "language", "signal"], "own", fewest_docs)
-    for keys, name, fewest in (
-        (["language", "signal"], "of_language", fewest_docs),
-        (["signal"], "of_corpus", 0),
+    levels = quantiles_by(["group", "language", "name"], "own", fewest_docs)
+    for keys, level, fewest in (
+        (["language", "name"], "of_language", fewest_docs),
+        (["name"], "of_corpus", 0),
     ):
-        levels = look_up(levels, limits_by(keys, name, fewest), keys)
-    entry = F.struct("signal", F.coalesce("own", "of_language", "of_corpus"))
-    by_signal = F.map_from_entries(F.collect_list(entry))
-    return materialize(levels.groupBy("group").agg(by_signal.alias("limits")))
+        levels = look_up(levels, quantiles_by(keys, level, fewest), keys)
+    usual = F.coalesce("own", "of_language", "of_corpus")
+    tail = F.col("of_corpus.tail") - F.col("of_corpus.upper")
+    entries = F.collect_list(F.struct("name", usual.withField("corpus_tail", tail)))
+    return levels.groupBy("group").agg(F.map_from_entries(entries).alias("profile"))

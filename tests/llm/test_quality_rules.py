@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadlens.llm import quantile_sketch
-from loadlens.llm.quality_rules import filter_documents, judge_documents
+from loadlens.llm.quality_rules import SIGNALS, filter_documents, judge_documents
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, table, words_of
 
@@ -65,13 +65,51 @@ def test_limits_follow_the_language_and_source(spark):
     assert_rows(judge_documents(docs), "doc_id exceeded kept", expected)
 
 
+def exceeded_by_hand(row, peers: list, corpus: list) -> str:
+    """The signals beyond their limits, from sorted values rounded up as a sketch rounds them."""
+
+    def quantile(rows: list, share: float, numerator: str, denominator: str | None = None) -> float:
+        values = [each[numerator] / (each[denominator] if denominator else 1) for each in rows]
+        exact = max(np.quantile(values, share, method="inverted_cdf"), quantile_sketch.SMALLEST)
+        return 1.02 ** np.ceil(np.log(exact) / np.log(1.02))
+
+    def limit(signal: tuple[str, str]) -> float:
+        lower, upper = (quantile(peers, share, *signal) for share in (0.25, 0.75))
+        tail = quantile(corpus, 0.99, *signal) - quantile(corpus, 0.75, *signal)
+        noises = [max(upper, 1) / quantile(peers, 0.25, n) ** 0.5 for n in ("n_words", signal[1])]
+        return upper + 3 * max(upper - lower, noises[0], min(tail, noises[1]))
+
+    return ",".join(name for name, of in SIGNALS.items() if row[of[0]] / row[of[1]] > limit(of))
+
+
+def test_verdicts_are_those_of_exact_quantiles_and_differ_by_group(spark):
+    def spoilt(seed: int, words: int) -> str:
+        share = seed % 5 == 0 and seed / 100
+        return prose(seed, words).replace(" ", "# ", int(share * words)) + "\nmore" * (seed % 7)
+
+    groups = {"short": 40, "long": 900}
+    texts = [(spoilt(seed, groups[name]), "en", name) for name in groups for seed in range(60)]
+    docs = documents(spark, [(number, *row) for number, row in enumerate(texts)])
+    judged = judge_documents(docs).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    for peers in (judged[:60], judged[60:]):
+        assert all(row.exceeded == exceeded_by_hand(row, peers, judged) for row in peers)
+    # Both have a symbol in three words of ten, which only among short texts may be chance.
+    assert judged[30].kept and not judged[90].kept
+
+
+def test_a_value_at_its_limit_passes(spark):
+    docs = documents(spark, enumerate([prose(0, 30).replace(" ", "# ") + "#"] * 9))
+    assert_rows(judge_documents(docs, reach=0), "n_words n_symbols kept", [(30, 30, True)] * 9)
+
+
 def test_filtering_keeps_columns_and_repeats_and_runs_no_python(spark):
     stay = [(1, prose(1, 20)), (1, prose(1, 20)), (None, prose(2, 60_000))]
     go = [(1, prose(1, 19)), (None, None), (3, "")]
     kept = filter_documents(documents(spark, stay + go, "identity", "row"))
     assert_rows(kept, "doc_id text identity row", [(*row, "mine", "mine") for row in stay])
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Pandas", plan)
+    assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan)
 
 
 def test_an_empty_table(spark):
