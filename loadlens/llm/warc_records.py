@@ -14,9 +14,6 @@ _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _END = b"\r\n\r\n"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
-# What has more fields, or a longer one, is not taken for a header.
-_MOST_FIELDS, _LONGEST_LINE = 256, 2**24
-
 
 class Record(NamedTuple):
     """Header fields by lower-case name, the block, and where the next record would begin."""
@@ -71,8 +68,8 @@ def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     """The fields up to the blank line; none if anything else comes first."""
     fields: dict[str, str] = {}
     name = ""
-    for _ in range(_MOST_FIELDS):
-        line = stream.readline(_LONGEST_LINE).decode(errors="replace")
+    while True:
+        line = stream.readline().decode(errors="replace")
         if line == "\r\n":
             return fields
         if name and line.startswith((" ", "\t")):
@@ -82,8 +79,7 @@ def _parse_fields(stream: BinaryIO) -> dict[str, str]:
             name = name.lower()
             fields[name] = value.strip(" \t\r\n")
         else:
-            break
-    return {}
+            return {}
 
 
 def _inflate_member(archive: BinaryIO) -> tuple[bytes, int]:
