@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadlens.llm import language, queries
@@ -50,6 +51,28 @@ def test_too_few_languages_to_tell_apart(spark, rows, expected):
     assert rows_of(found, "lang_pred", "score") == [expected]
 
 
+def test_probabilities_are_those_of_a_plain_convolution():
+    model = language._untrained(("aa", "bb", "cc"), 2, np.random.default_rng(2))
+    text = f"ABC {sample('cc', 0, 30)}"
+    data, expected = text.encode().lower(), np.zeros(3)
+    embedded = model.embedding[[*data, *[256] * 2 * language.WINDOW]]
+    for start in range(0, len(data), language.WINDOW):
+        pooled = []
+        for weights, width in zip(model.filters.T, np.repeat(language.WIDTHS, 2)):
+            runs = (embedded[start + at :][:width].ravel() for at in range(language.WINDOW))
+            pooled.append(max(run @ weights[: len(run)] for run in runs))
+        odds = np.exp(np.maximum(pooled + model.filter_bias, 0) @ model.output + model.output_bias)
+        expected += odds / odds.sum() * len(data[start:][: language.WINDOW]) / len(data)
+    assert language._probabilities(model, pa.array([text]))[0] == pytest.approx(expected, rel=1e-5)
+
+
+def test_equally_likely_languages_go_to_the_first(spark):
+    model = language._untrained(("aa", "bb"), 2, np.random.default_rng(2))
+    model.output[:] = 0
+    found = language.identify_language(documents(spark, [(1, "word")]), model)
+    assert rows_of(found, "lang_pred", "score") == [("aa", 0.5)]
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     start = language._untrained(("aa", "bb"), 2, random)

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from loadlens.llm.packing import balance, fill_windows, pack_documents
+from loadlens.llm.queries import pack_sequences
 from tests.llm.corpora import BYTE_BPE, documents, odd_rows, prose
 
 
@@ -39,6 +43,26 @@ def test_windows_hold_each_piece_once_and_differ_by_one_piece_at_most(lengths, c
     assert len(windows) == count and max(windows)[0] - min(windows)[0] <= max(lengths)
 
 
+@pytest.mark.parametrize("count", [2, 3, 7])
+def test_loads_are_those_of_differencing_full_lists(count):
+    for lengths in np.random.default_rng(count).integers(1, 10**12, (20, 30)).tolist():
+        partials = [[0] * (count - 1) + [length] for length in lengths]
+        while len(partials) > 1:
+            *partials, one, other = sorted(partials, key=lambda loads: loads[-1] - loads[0])
+            partials.append(sorted(map(sum, zip(one, reversed(other)))))
+        assert sorted(load for load, _ in balance(lengths, count)) == partials[0]
+
+
+def test_the_jobs_checksums_are_those_of_the_librarys_ids(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pylist()
+    library = Tokenizer.from_file(BYTE_BPE)
+    ids = {doc["doc_id"]: np.array([*library.encode(doc["text"]).ids, 0], "<u4") for doc in docs}
+    pieces = pack_sequences(spark, str(data_root / "sf0.001")).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+
+
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark):
     docs = documents(spark, odd_rows(), "offset", "ids", "length")
     pieces = pack_documents(docs, BYTE_BPE, end_id=0, capacity=64, pool_bytes=5000).collect()

@@ -23,6 +23,20 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert found == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
+def test_slopes_match_finite_differences():
+    random = np.random.default_rng(0)
+    machine, labels = FactorizationMachine(random.standard_normal((4, 5)) / 2), np.array([0, 1])
+    rows = SparseRows(np.array([0, 2, 3, 1, 2, 4]), random.random(6), np.array([0, 3, 6]))
+
+    def loss() -> float:
+        return -np.log(np.abs(1 - labels - machine.probabilities(rows))).sum()
+
+    (_, slopes), before = machine.slopes(rows, labels), loss()
+    nudge = 1e-7 * random.standard_normal(slopes.shape)
+    machine.weights[:] += nudge
+    assert loss() - before == pytest.approx((slopes * nudge).sum(), rel=1e-4)
+
+
 def test_what_is_good_may_depend_on_the_metadata(spark):
     # Capitals are good in one source and bad in the other, which no linear model can learn.
     def row(number: int) -> tuple:
