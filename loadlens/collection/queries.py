@@ -13,6 +13,7 @@ from loadlens.collection.results import client_results, collect_results, resume_
 from loadlens.collection.summary import split_jobs_by_plan, summarise_sequences
 from loadlens.collection.tables import LIVE, RECOMPUTED_LIVE, RESULTS, among_runs_of
 from loadlens.collection.validity import judge_jobs
+from loadlens.domain import LISTING_SLACK_SECONDS
 from loadlens.execution import cached, freeing_scratch, materialize, together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.queries import poll_measures
@@ -25,9 +26,6 @@ from loadlens.timeseries.proxy import DEFAULT_RELEASE
 from loadlens.timeseries.retention import keep_unusable
 from loadlens.timeseries.selection import Selection
 
-# How long before and after its poll a listing can have been made.
-_LISTING_SLACK_SECONDS = 60, 60
-
 
 def run_to_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Go from the plans to each sequence's latency and GPU utilisation: the main job.
@@ -112,7 +110,8 @@ def live_metrics_from_samples(
     store, scraped = Output(spark, output), chosen.scraped(spark, source, range_s + step_s)
     jobs = chosen.in_namespace(read_table(spark, source, "client_jobs"))
     polls = chosen.recorded(spark, source, "job_polls")
-    roles = pod_roles(chosen.recorded(spark, source, "pod_snapshots", *_LISTING_SLACK_SECONDS))
+    slack_s = LISTING_SLACK_SECONDS
+    roles = pod_roles(chosen.recorded(spark, source, "pod_snapshots", slack_s, slack_s))
     with freeing_scratch():
         within = chosen.is_in_time("ts")
         if chosen.is_timed:

@@ -11,6 +11,9 @@ BARE = "bare"
 # What is asked of the metrics server at every poll.
 MEASURES = ("envoy_overhead", "gpu_util", "total_latency")
 
+# The pods are listed within this long of their poll.
+LISTING_SLACK_SECONDS = 60
+
 SEQUENCE_KEY = ("run_id", "sequence")
 REPETITION_KEY = (*SEQUENCE_KEY, "repetition")
 PHASE_KEY = (*REPETITION_KEY, "phase_no")

@@ -9,12 +9,13 @@ gradients over DataFrames.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.domain import CONFIGURATION
-from loadlens.execution import materialize
+from loadlens.execution import materialize, materialize_outcome
 from loadlens.operators.joins import look_up
 
 # Iteration stops when the configurations' mean log residuals are about this small.
@@ -36,7 +37,8 @@ def two_way_effects(performance: DataFrame, most_steps: int = 500) -> DataFrame:
             F.count("*").alias("jobs"), F.avg(F.log("latency_ms")).alias("log_ms")
         )
     )
-    known = look_up(cells, _configuration_effects(cells, most_steps), ["configuration"])
+    solve = partial(_configuration_effects, cells, most_steps)
+    known = look_up(cells, materialize_outcome(cells.sparkSession, solve), ["configuration"])
     residual = _mean_over_jobs(F.col("log_ms") - F.col("effect"))
     factor = F.exp(F.col("namespace_effect") - F.col("group_level"))
     typical = F.exp(F.col("effect") + F.col("group_level"))

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadlens.execution import freeing_scratch, materialize, together
 from loadlens.operators.joins import look_up
@@ -71,14 +70,9 @@ class GroupedTable:
 
     def _differing_groups(self, new: DataFrame, old: DataFrame) -> DataFrame:
         same = [same_value(name, kind, name in self.group + self.key) for name, kind in new.dtypes]
-        sides = [[F.col(f"{side}.{name}") for side in ("new", "old")] for name in self.group]
-        return (
-            new.alias("new")
-            .join(old.alias("old"), same, "full")
-            .where(sides[0][0].isNull() | sides[0][1].isNull())
-            .select(*(F.coalesce(*both).alias(name) for name, both in zip(self.group, sides)))
-            .distinct()
-        )
+        new, old = new.alias("new"), old.alias("old")
+        added, gone = new.join(old, same, "left_anti"), old.join(new, same, "left_anti")
+        return added.select(*self.group).union(gone.select(*self.group)).distinct()
 
 
 def replace_together(

@@ -35,8 +35,8 @@ def files_between(scan: DataFrame, column: str, since: datetime, until: datetime
             yield batch.filter(list(map(may_overlap, batch["file"].to_pylist())))
 
     spark, files = scan.sparkSession, scan.inputFiles()
-    if any(f"/{name}=" in file for file in files[:1] for name in scan.columns):
-        # Single files would lack the columns that their folders state.
+    # Files that are read one by one would lack the columns that their folders state.
+    if not files or any(f"/{name}=" in files[0] for name in scan.columns):
         return scan
     listed = spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
     kept = listed.repartition(shuffle_tasks(spark)).mapInArrow(sift, listed.schema).collect()

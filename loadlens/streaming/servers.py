@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadlens.cluster.pods import server_sightings
+from loadlens.domain import LISTING_SLACK_SECONDS
 from loadlens.functions.clock import time_block
 from loadlens.operators.joins import look_up
 from loadlens.operators.ordered import with_previous
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
+from loadlens.sources.time_ranges import files_between
 from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
 _POLL_DAY = "to_date(ts)"
+_LISTING_SLACK = timedelta(seconds=LISTING_SLACK_SECONDS)
 
 SERVER_CHANGES = UpsertTable(
     "server_changes",
@@ -41,7 +46,7 @@ def follow_server_changes(
     """
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        polled = look_up(polls(), batch.select("poll_id").distinct(), ["poll_id"], "left_semi")
+        polled = _polls_of(batch, polls())
         placed = look_up(polled, jobs(), ["job_id"]).select("poll_id", "run_id", "ts").distinct()
         seen = look_up(server_sightings(batch), placed, ["poll_id"])
         sightings = _SIGHTINGS.add(output, seen, F.col("poll_id"), batch_no, period=_POLL_DAY)
@@ -56,6 +61,16 @@ def follow_server_changes(
     return [for_each_batch(snapshots, SERVER_CHANGES.name, output, revise)]
 
 
+def _polls_of(listings: DataFrame, polls: DataFrame) -> DataFrame:
+    """The polls of some listings. Files of other times are read only if some are still missing."""
+    listed = listings.select("poll_id").distinct()
+    first, last = listings.agg(F.min("ts"), F.max("ts")).first()
+    if first is not None:
+        near = files_between(polls, "ts", first - _LISTING_SLACK, last + _LISTING_SLACK)
+        polls = near if listed.join(near, "poll_id", "left_anti").isEmpty() else polls
+    return look_up(polls, listed, ["poll_id"], "left_semi")
+
+
 def _revised_changes(counts: DataFrame) -> DataFrame:
     # A listing only gains pods, so its greatest count is its latest.
     listings = counts.groupBy("run_id", "ts", "poll_id").agg(

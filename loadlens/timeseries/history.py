@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.execution import freeing_scratch, materialize, together
-from loadlens.functions.clock import seconds
+from loadlens.functions.clock import BLOCK_SECONDS, from_epoch_second, seconds, time_block
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.sinks.groups import GroupedTable
 from loadlens.sinks.layout import Layout
@@ -82,15 +82,20 @@ class MeasureHistory:
     def _recompute(self, windows: DataFrame) -> None:
         with freeing_scratch():
             windows = materialize(windows.distinct())
-            ends = windows.withColumnRenamed("window_end", "ts")
-            start = F.col("ts") - seconds(self.window.range_s)
-            last_second = F.col("ts") - seconds(1)
-            days = F.explode(F.sequence(F.to_date(start), F.to_date(last_second)))
-            samples = retention.read_as_scraped(self.output, ends.select(days.alias("day")))
-            measures = window_measures(samples, self.release, self.window.only_at(ends))
+            measures = window_measures(self._samples_near(windows), self.release, self.window)
             current = measures.join(windows, list(WINDOW_KEY), "left_semi")
             WINDOW_MEASURES.replace(self.output, windows, current)
 
+    def _samples_near(self, windows: DataFrame) -> DataFrame:
+        """The stored samples of each namespace in the stretches of time that its windows reach."""
+        edges = (F.col("window_end") - seconds(back) for back in (self.window.range_s, 1))
+        reached = F.explode(F.sequence(*map(time_block, edges))).alias("stretch")
+        stretches = materialize(windows.select("namespace", reached).distinct())
+        day = F.to_date(from_epoch_second(F.col("stretch") * BLOCK_SECONDS)).alias("day")
+        samples = retention.read_as_scraped(self.output, stretches.select(day))
+        placed = samples.withColumn("stretch", time_block("ts"))
+        return placed.join(stretches, stretches.columns, "left_semi")
+
 
 def window_measures(scraped: DataFrame, release: str, window: SlidingWindow) -> DataFrame:
     """The three measures of each window that has a busy proxy pod or a GPU, even an idle one."""

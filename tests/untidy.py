@@ -23,7 +23,8 @@ LOG_LINES = (
     "Batch size: {n}",
     "Throughput:\r\n {n}.5 infer/sec",
     "Avg latency: {n} usec (spread {n}. usec)",
-    "p50 latency: {n} usec\np90 latency: 500 usec\np95 latency:\x0b700 usec\np99 latency: {n} usec",
+    "p50 latency: {n} usec\np90 latency: 500 usec\np95 latency:\x0b700 usec"
+    "\np99 latency: {n}0 usec",
     "Avg request latency: {n} usec (overhead 1 usec + queue {n} usec + compute input 9 usec"
     " + compute infer 400 usec + compute output 2 usec)",
 )
