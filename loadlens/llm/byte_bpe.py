@@ -1,6 +1,6 @@
 """Byte-level BPE by the ranks of a ``.tiktoken`` file, as DuckDB queries within each partition.
 
-A text is split into *words* by a pattern. The words that a partition has not met yet become rows
+A text is split into *words* by a pattern. The words that a worker has not met yet become rows
 of one token per position. A recursive query joins neighbouring rows with the merge table and
 contracts each word's leftmost pair of least rank, until no pair is left. An ordered aggregation
 decodes. Nothing is shuffled, and the ids are those of the ``tiktoken`` library.
@@ -46,8 +46,8 @@ _NEWER_CHARACTERS = """
 _NEWER = "[%s]" % regex.sub(r"\s*(\w+)\s*", lambda at: chr(int(at[1], 16)), _NEWER_CHARACTERS)
 _UNASSIGNED = "\uffff"
 
-_SLICE_BYTES = 2**21
-_REMEMBERED_BYTES = 2**24
+_SLICE_BYTES = 2**22
+_REMEMBERED_BYTES = 48 * 2**20
 _IDS_PER_QUERY = 2**18
 
 # A row is a token and the bytes from `start` to before `stop` that it stands for. Where ranks never
@@ -110,6 +110,10 @@ class Vocabulary:
     bridges: tuple[np.ndarray, np.ndarray]
     ranks_never_fall: bool = False
 
+    def new_memory(self) -> WordMemory:
+        """A memory that begins with the tokens, because a word that is one is never taken apart."""
+        return WordMemory(_REMEMBERED_BYTES, self.tokens, rows_to_binary(self.ranks[:, None]))
+
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its ``text``."""
@@ -173,11 +177,11 @@ def read_vocabulary(ranks_path: str) -> Vocabulary:
 class Coder:
     """A partition's in-process database, and a bounded memory of the words that it has encoded."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = WORD_PATTERN) -> None:
+    def __init__(
+        self, vocabulary: Vocabulary, pattern: str = WORD_PATTERN, memory: WordMemory | None = None
+    ) -> None:
         self._vocabulary, self._pattern = vocabulary, regex.compile(pattern)
-        # A word that is itself a token is never taken apart.
-        own_ids = rows_to_binary(vocabulary.ranks[:, None])
-        self._memory = WordMemory(_REMEMBERED_BYTES, vocabulary.tokens, own_ids)
+        self._memory = memory or vocabulary.new_memory()
         # Spark already runs a task on every core.
         self._database = duckdb.connect(config={"threads": 1})
         self._database.from_arrow(vocabulary.merges).create("merges")
@@ -251,10 +255,12 @@ class Coder:
 
 
 def _encoded(docs: DataFrame, ranks_path: str, pattern: str, with_decoded: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(ranks_path))
+    # A worker keeps a broadcast value from one task to the next, and with it the words it has met.
+    read = read_vocabulary(ranks_path)
+    shared = docs.sparkSession.sparkContext.broadcast((read, pattern, read.new_memory()))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with Coder(shared.value, pattern) as coder:
+        with Coder(*shared.value) as coder:
             for part in text_slices(batches, _SLICE_BYTES):
                 ids = coder.encode(part["text"])
                 decoded = {"decoded": coder.decode(ids)} if with_decoded else {}
