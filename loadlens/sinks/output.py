@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.sinks.layout import UNSORTED, Layout
-from loadlens.sinks.table_files import read_folders
+from loadlens.sinks.table_files import folders_in, read_folders
 from loadlens.storage import Location, scratch_location
 
 # Some clusters turn the marker file off, but here it tells whole writes from broken ones.
@@ -58,7 +58,7 @@ class Output:
         if not self.exists(name):
             return self.replace(name, rows, layout)
         staged = self.stage(rows, layout)
-        self.replace_files(name, [folder for folder in staged.names() if "=" in folder], [staged])
+        self.replace_files(name, folders_in(staged), [staged])
         return self.read_like(name, rows)
 
     def replace_files(self, name: str, outdated: Iterable[str], staged: Sequence[Location]) -> None:

@@ -14,6 +14,11 @@ BATCHES_BETWEEN_MERGES = 32
 _SMALL_FILE_BYTES = 16 * 2**20
 
 
+def folders_in(table: Location) -> list[str]:
+    """The names of a table's partition folders."""
+    return [name for name in table.names() if "=" in name]
+
+
 def read_folders(table: Location, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
     """A scan of those ``folders`` that the table has. Its other folders are not even listed."""
     paths = ((table / folder).path for folder in folders if (table / folder).exists())

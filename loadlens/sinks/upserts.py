@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadlens.execution import materialize
 from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.sinks.output import Output
-from loadlens.sinks.table_files import files_with_keys, read_folders, small_files
+from loadlens.sinks.table_files import files_with_keys, folders_in, read_folders, small_files
 
 # A change with this column set to true takes its key out of the table.
 WITHDRAWN = "withdrawn"
@@ -68,7 +68,8 @@ class UpsertTable:
         keys = computed.select(*self.key)
 
         if self.decides_folder:
-            folders = self.layout.folders_of(computed)
+            is_all_staged = WITHDRAWN not in changes.columns
+            folders = folders_in(staged[0]) if is_all_staged else self.layout.folders_of(computed)
             stored = read_folders(table, additions.schema, folders).where(within)
         else:
             folders, stored = None, reader.parquet(table.path).where(within)

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from loadlens.operators.joins import look_up
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
-from loadlens.sinks.table_files import files_with_keys, parquet_files, read_folders, small_files
+from loadlens.sinks.table_files import (
+    files_with_keys,
+    folders_in,
+    parquet_files,
+    read_folders,
+    small_files,
+)
 
 _BUCKETS = 2**12
 
@@ -62,7 +68,7 @@ class History:
         buckets = F.array_distinct(F.concat(*(F.collect_set(_bucket(each)) for each in wanted)))
         listed = F.array_join(buckets.cast("array<string>"), ",").alias("buckets")
         staged = output.stage(filed.observe(seen, listed), layout)
-        periods = [folder for folder in staged.names() if "=" in folder]
+        periods = folders_in(staged)
 
         output.finish_replacing(name)
         if small := small_files(table, batch_no, periods):

@@ -13,13 +13,24 @@ from loadlens.collection.live import live_rows, running_only
 from loadlens.execution import together
 from loadlens.measures.polls import measures_by_poll, reply_readings
 from loadlens.measures.replies import decode_replies, rejected_replies
+from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.feed import CurrentTable
 from loadlens.streaming.history import History, touched
 from loadlens.streaming.writers import for_each_batch
 
-LIVE_ROWS = UpsertTable("streamed_live_metrics", key=("poll_id",))
+LIVE_ROWS = UpsertTable(
+    "streamed_live_metrics",
+    key=("poll_id",),
+    layout=Layout(folder=("day", "to_date(ts)"), cluster_by=("day",)),
+    decides_folder=True,
+    schema="""
+        poll_id bigint, job_id bigint, run_id bigint, sequence string, repetition int,
+        ts timestamp_ntz, running_clients int, running_servers int,
+        envoy_overhead double, gpu_util double, total_latency double
+    """,
+)
 
 _PIECES = History("poll_pieces")
 
