@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.execution import materialize
+from loadlens.execution import freeing_scratch, materialize
 from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.table_files import files_with_keys, folders_in, read_folders, small_files
@@ -40,6 +40,7 @@ class UpsertTable:
     decides_folder: bool = False
     schema: str | None = None
 
+    @freeing_scratch()
     def apply(
         self,
         output: Output,
@@ -87,6 +88,7 @@ class UpsertTable:
             return
         output.replace_files(self.name, outdated, staged)
 
+    @freeing_scratch()
     def merge(
         self,
         output: Output,
@@ -96,7 +98,8 @@ class UpsertTable:
     ) -> DataFrame:
         """:meth:`apply` just the rows that differ from what is stored, and return the table.
 
-        ``among`` narrows the stored rows that could be the same, to spare reading the rest.
+        ``among`` narrows the stored rows that could be the same, to spare reading the rest. Unlike
+        ``within``, it may leave out rows that are sure to change.
         """
         model = _standing(rows)
         if not self.exists(output):
