@@ -38,9 +38,13 @@ def parse_record(archive: BinaryIO, offset: int, size: int, with_block: bool) ->
     """The well-formed record at ``offset`` of an archive of ``size`` bytes, if there is one."""
     archive.seek(offset)
     is_member = archive.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    archive.seek(offset)
     if not is_member:
-        return _parse_plain(archive, size, with_block)
+        # A record follows a blank line. So no header holds the start of another, and however many
+        # look-alikes a payload has, none of its lines is read twice.
+        archive.seek(max(offset - len(_END), 0))
+        may_begin = not offset or archive.read(len(_END)) == _END
+        return _parse_plain(archive, size, with_block) if may_begin else None
+    archive.seek(offset)
     content, successor = _inflate_member(archive)
     record = _parse_plain(io.BytesIO(content), len(content), with_block)
     if record is None or record.successor != len(content):
