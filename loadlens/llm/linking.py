@@ -50,6 +50,20 @@ def link_documents(
     return materialize_outcome(docs.sparkSession, steps)
 
 
+def sieve(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose ``origin`` may be ``listed``, and those that surely aren't.
+
+    The sieve is a bitmap of at most ``_SIEVE_WORDS`` rows, whatever the corpus. The fuller it is,
+    the more it leaves to an exact join.
+    """
+    word = F.pmod(F.xxhash64("origin"), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("origin"), F.lit(64)))
+    bitmap = listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    tested = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return tested.where(is_set).select(*rows.columns), tested.where(~is_set).select(*rows.columns)
+
+
 def _linked(docs: DataFrame, index: buckets.Index, width: int, least_percent: int) -> DataFrame:
     signed = materialize(_signed(docs, index, width))
     nodes = materialize(
@@ -128,25 +142,12 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    texts = _sieved(docs.select(origin().alias("origin"), "text"), nodes)
+    texts, _ = sieve(docs.select(origin().alias("origin"), "text"), nodes)
     wanted = texts.dropDuplicates(["origin"]).join(nodes, "origin").drop("origin")
     schema = "node bigint, size bigint, parity binary, shingles array<bigint>"
     return wanted.mapInArrow(shingle, schema)
 
 
-def _sieved(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, texts whose ``origin`` is surely not wanted.
-
-    The sieve is a bitmap of at most ``_SIEVE_WORDS`` rows, whatever the corpus. The fuller it is,
-    the more it lets through to the exact join.
-    """
-    word = F.pmod(F.xxhash64("origin"), F.lit(_SIEVE_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("origin"), F.lit(64)))
-    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    sieved = texts.select("*", word).join(F.broadcast(sieve), "word")
-    return sieved.where(F.col("bits").bitwiseAND(bit) != 0).select(*texts.columns)
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """The pairs of ``one`` and ``other`` whose full sets reach the threshold."""
     for side in ("one", "other"):

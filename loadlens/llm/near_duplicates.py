@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import materialize
 from loadlens.llm.buckets import SYMBOLS, Index
-from loadlens.llm.linking import link_documents, origin
+from loadlens.llm.linking import link_documents, origin, sieve
 from loadlens.llm.shingles import fixed_draws, scramble
 from loadlens.operators.joins import look_up
 
@@ -55,19 +55,17 @@ def drop_duplicates(
 ) -> DataFrame:
     """One row of each of the :func:`duplicate_classes`, with all its columns unchanged.
 
-    It is the one with the smallest id. If that row is repeated, it stays once.
+    It is the one with the smallest id. If that row is repeated, it stays once. Rows that a sieve
+    shows to neither go nor repeat are not shuffled.
     """
     linked = link_documents(docs, hamming_index(sure_distance), width, least_percent)
     stays = (F.col("origin") == F.col("leader")).alias("stays")
     counted = linked.groupBy("origin", stays).count()
-    # Only the rows that go or repeat are listed, so that Spark can often broadcast the list.
     affected = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     rows = docs.select(origin().alias("origin"), F.struct("*").alias("row"))
-    kept, repeated = look_up(rows, affected, ["origin"], "left_anti"), affected.where("stays")
-    if not repeated.isEmpty():
-        copies = look_up(rows, repeated, ["origin"], "left_semi")
-        kept = kept.union(copies.dropDuplicates(["origin"]))
-    return kept.select("row.*")
+    doubtful, unaffected = sieve(rows, affected)
+    staying = look_up(doubtful, affected.where(~F.col("stays")), ["origin"], "left_anti")
+    return unaffected.union(staying.dropDuplicates(["origin"])).select("row.*")
 
 
 def hamming_index(sure_distance: int) -> Index:
