@@ -3,9 +3,10 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loadlens.llm import queries
+from loadlens.llm import quality_classifier, queries
 from loadlens.llm.factorization_machine import FactorizationMachine, SparseRows
 from loadlens.llm.quality_classifier import filter_documents, score_documents, train_quality_model
 from loadlens.llm.tables import SCHEMAS
@@ -23,6 +24,16 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert found == pytest.approx([1 / (1 + np.exp(-logit))])
 
 
+def test_features_are_those_counted_by_hand():
+    batch = pa.record_batch({"text": ["Go 4 it, go 4 it,\n#"], "tags": [[200]]})
+    features, values, _ = quality_classifier._features(batch)
+    # Of 19 bytes: capitals, digits, punctuation, symbols, blanks and line feeds. Then the repeats.
+    shares = [1 / 19, 2 / 19, 2 / 19, 1 / 19, 5 / 19, 1 / 19, 3 / 7, 1 / 5]
+    dense = np.bincount(features, values)[: 1 + 9 * 8]
+    assert dense[1:].reshape(9, 8).mean(axis=1) == pytest.approx([3 / 16, *np.sqrt(shares)])
+    assert values[features >= 128].tolist() == [1, 0.5, 0.5, 0.5, 0.5]
+
+
 def test_slopes_match_finite_differences():
     random = np.random.default_rng(0)
     machine, labels = FactorizationMachine(random.standard_normal((4, 5)) / 2), np.array([0, 1])

@@ -26,6 +26,21 @@ def test_any_ids_come_back(ids):
     bits_per_id(ids)
 
 
+def test_each_lanes_code_is_that_of_a_scalar_coder_with_unbounded_numbers():
+    lanes = np.random.default_rng(0).zipf(1.3, (3, 400)).astype(np.int32) % 5000
+    model = range_coder._Mixture(int(lanes.max()) + 1, len(lanes))
+    shares = np.array([model.advance(column) for column in lanes.T]).transpose(2, 0, 1)
+    expected = []
+    for lane in shares.tolist():
+        low, width, words = 0, 2**64 - 1, 2
+        for start, size in lane:
+            low, width = low + (width >> 30) * start, (width >> 30) * size
+            if width < 2**32:
+                low, width, words = low << 32, width << 32, words + 1
+        expected += np.frombuffer(low.to_bytes(4 * words, "big"), ">u4").tolist()
+    assert range_coder.compress(lanes.ravel())[8 + 2 * 3 :] == np.array(expected, "<u4").tobytes()
+
+
 def test_each_order_of_the_model_saves_bits():
     random, count = np.random.default_rng(0), 200_001
     assert bits_per_id(random.integers(50_000, size=count)) < 19
