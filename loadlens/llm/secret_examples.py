@@ -61,11 +61,12 @@ def starter_findings(spark: SparkSession, count: int = 4000) -> DataFrame:
         F.array(*(_one_of(f"word{n}", *DICTIONARY) for n in range(4))).alias("words"),
         F.concat(*(_one_of(f"part{n}", *_SYLLABLES.split()) for n in range(14))).alias("prose"),
     )
-    return material.select(F.inline(F.array(_one_of("case", *_cases()))))
+    values = {kind: F.array(*map(F.lit, drawn)) for kind, drawn in _values().items()}
+    return material.withColumns(values).select(F.inline(F.array(_one_of("case", *_cases()))))
 
 
-def _cases() -> list[Column]:
-    """The kinds of findings, each as an expression that draws one."""
+def _values() -> dict[str, tuple[Column | str, ...]]:
+    """The kinds of values, each as expressions that draw one. Many cases share a kind."""
     uuid = F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     hexadecimal = _cut("hex", 32, 40, 64)
     identifiers = hexadecimal, F.upper(hexadecimal), uuid
@@ -100,37 +101,55 @@ def _cases() -> list[Column]:
     word = _cut("prose", 7, 16, 17, 19, 22, 27)
     words = word, F.initcap(word), F.upper(word)
     numbers = _cut("digits", 8, 16, 19), _joined(F.initcap(_cut("prose", 3, 6)), "-2.0")
+    return {
+        "identifiers": identifiers,
+        "opaque": opaque,
+        "passwords": passwords,
+        "issued": issued,
+        "placeholders": _PLACEHOLDERS,
+        "stock_logins": ("password", "secret", "${PASS}"),
+        "masked": masked,
+        "names": names,
+        "templates": templates,
+        "phrases": (F.array_join("words", " "), word, F.initcap(word)),
+        "long_words": words,
+        "numbers": numbers,
+    }
+
+
+def _cases() -> list[Column]:
+    """The kinds of findings, each as an expression that draws one."""
     credential_leads = _SECRET_LEADS + _PASSWORD_LEADS
     ordinary_leads = _PROSE_LEADS + _NEUTRAL_LEADS
     return [
-        _case(True, identifiers, credential_leads),
-        _case(True, opaque, credential_leads),
-        _case(True, issued, (*_SECRET_LEADS, *ordinary_leads, "key_id = ", '"keyId": "')),
-        _case(True, passwords, _PASSWORD_LEADS, _PLAIN_PATHS + _SENSITIVE_PATHS),
-        _case(True, passwords + opaque, _LOGIN_LEADS, trails=("@db.host:5432/app",)),
-        _case(True, opaque, _NEUTRAL_LEADS, _SENSITIVE_PATHS),
-        _case(False, opaque, ordinary_leads, _PLAIN_PATHS + _HARMLESS_PATHS),
-        _case(False, passwords, _PASSWORD_LEADS, _HARMLESS_PATHS, ('"  # dummy', " (example)")),
-        _case(False, identifiers + opaque, _IDENTIFIER_LEADS),
-        _case(False, identifiers + numbers, ordinary_leads),
-        _case(False, (*_PLACEHOLDERS, *masked, *names), credential_leads),
-        _case(False, templates, _PASSWORD_LEADS + credential_leads),
-        _case(False, ("password", "secret", "${PASS}"), _LOGIN_LEADS, trails=("@localhost/db",)),
-        _case(False, (F.array_join("words", " "), word, F.initcap(word)), credential_leads),
-        _case(False, names + masked, ordinary_leads),
-        _case(False, words, ordinary_leads),
+        _case(True, "identifiers", credential_leads),
+        _case(True, "opaque", credential_leads),
+        _case(True, "issued", (*_SECRET_LEADS, *ordinary_leads, "key_id = ", '"keyId": "')),
+        _case(True, "passwords", _PASSWORD_LEADS, _PLAIN_PATHS + _SENSITIVE_PATHS),
+        _case(True, "passwords opaque", _LOGIN_LEADS, trails=("@db.host:5432/app",)),
+        _case(True, "opaque", _NEUTRAL_LEADS, _SENSITIVE_PATHS),
+        _case(False, "opaque", ordinary_leads, _PLAIN_PATHS + _HARMLESS_PATHS),
+        _case(False, "passwords", _PASSWORD_LEADS, _HARMLESS_PATHS, ('"  # dummy', " (example)")),
+        _case(False, "identifiers opaque", _IDENTIFIER_LEADS),
+        _case(False, "identifiers numbers", ordinary_leads),
+        _case(False, "placeholders masked names", credential_leads),
+        _case(False, "templates", _PASSWORD_LEADS + credential_leads),
+        _case(False, "stock_logins", _LOGIN_LEADS, trails=("@localhost/db",)),
+        _case(False, "phrases", credential_leads),
+        _case(False, "names masked", ordinary_leads),
+        _case(False, "long_words", ordinary_leads),
     ]
 
 
 def _case(
     is_secret: bool,
-    values: tuple,
+    kinds: str,
     leads: tuple[str, ...],
     paths: tuple[str, ...] = _PLAIN_PATHS + _HARMLESS_PATHS + _SENSITIVE_PATHS,
     trails: tuple[str, ...] = ("", '"\n', " and so on", ", or"),
 ) -> Column:
     return F.struct(
-        _one_of("value", *values).alias("candidate"),
+        _drawn("value", F.concat(*kinds.split())).alias("candidate"),
         _one_of("lead", *leads).alias("before"),
         _one_of("trail", *trails).alias("after"),
         _one_of("path", *paths).alias("path"),
@@ -144,7 +163,11 @@ def _one_of(salt: str, *options: Column | str | int) -> Column:
         choices = F.split(F.lit("\0".join(options)), "\0")
     else:
         choices = F.array(*map(F.lit, options))
-    return choices[F.pmod(F.hash("id", F.lit(salt)), F.lit(len(options)))]
+    return _drawn(salt, choices, F.lit(len(options)))
+
+
+def _drawn(salt: str, choices: Column, count: Column | None = None) -> Column:
+    return choices[F.pmod(F.hash("id", F.lit(salt)), F.size(choices) if count is None else count)]
 
 
 def _cut(material: str, *lengths: int) -> Column:
