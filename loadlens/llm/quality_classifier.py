@@ -75,10 +75,10 @@ def train_quality_model(
             yield pa.record_batch([part["draw"], part["label"], *lists], names)
 
     schema = "draw bigint, label double, features array<int>, values array<float>"
-    table = examples.mapInArrow(featurize, schema).toArrow().sort_by("draw")
-    features, values = Ragged.from_lists(table["features"]), Ragged.from_lists(table["values"])
-    rows = SparseRows(features.values, values.values, features.offsets)
-    machine = FactorizationMachine.fit(rows, np.asarray(table["label"]), _FEATURES, rank, steps)
+    machine = _fitted(examples.mapInArrow(featurize, schema), rank, steps)
+    # The allocators would hold on to the room of the sample for as long as the process lives.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return QualityModel(machine, tuple(metadata))
 
 
@@ -92,6 +92,13 @@ def filter_documents(docs: DataFrame, model: QualityModel, least_score: float) -
     return docs.where(_score(docs, model) >= least_score)
 
 
+def _fitted(examples: DataFrame, rank: int, steps: int) -> FactorizationMachine:
+    table = examples.toArrow().sort_by("draw")
+    features, values = Ragged.from_lists(table["features"]), Ragged.from_lists(table["values"])
+    rows = SparseRows(features.values, values.values, features.offsets)
+    return FactorizationMachine.fit(rows, np.asarray(table["label"]), _FEATURES, rank, steps)
+
+
 def _score(docs: DataFrame, model: QualityModel) -> Column:
     machine = model.machine
 
