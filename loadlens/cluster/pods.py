@@ -18,11 +18,11 @@ RUNNING = "Running"
 PENDING = "Pending"
 
 
-def pod_roles(snapshots: DataFrame) -> DataFrame:
+def pod_roles(snapshots: DataFrame, *kept: str) -> DataFrame:
     """Reduce each listed pod to what gets counted, so that label maps are never shuffled.
 
     ``client_of`` is the job name of a running client. A server is ``serving`` while it runs and
-    ``starting`` while it is pending.
+    ``starting`` while it is pending. Any ``kept`` columns follow.
     """
     labels, phase = F.col("labels"), F.col("phase")
     is_server = labels[COMPONENT_LABEL].eqNullSafe(SERVER_COMPONENT)
@@ -32,6 +32,7 @@ def pod_roles(snapshots: DataFrame) -> DataFrame:
         F.when(phase == RUNNING, labels[JOB_LABEL]).alias("client_of"),
         (is_server & phase.eqNullSafe(RUNNING)).alias("serving"),
         (is_server & phase.eqNullSafe(PENDING)).alias("starting"),
+        *kept,
     )
 
 

@@ -30,18 +30,18 @@ def reply_readings(replies: DataFrame) -> DataFrame:
     )
 
 
-def measures_by_poll(readings: DataFrame) -> DataFrame:
-    """One row per job and poll, with a column for each measure."""
+def measures_by_poll(readings: DataFrame, *further: Column) -> DataFrame:
+    """One row per job and poll, with a column for each measure and any ``further`` aggregates."""
     columns = (
         F.max(F.when(F.col("measure") == name, F.col("reading"))).alias(name) for name in MEASURES
     )
-    return readings.groupBy("job_id", "poll_id").agg(*columns)
+    return readings.groupBy("job_id", "poll_id").agg(*columns, *further)
 
 
-def sample_stats(measures: DataFrame) -> DataFrame:
+def sample_stats(measures: DataFrame, *further: Column) -> DataFrame:
     """Each job's number, mean and population deviation of the non-zero values of two measures.
 
-    An infinite value leaves an infinite mean and no deviation.
+    An infinite value leaves an infinite mean and no deviation. Any ``further`` aggregates follow.
     """
     counts, moments = [], []
     for name in SAMPLED_MEASURES:
@@ -49,7 +49,7 @@ def sample_stats(measures: DataFrame) -> DataFrame:
         counts.append(F.count(sample).alias(f"{name}_n"))
         moments.append(nan_to_null(F.avg(sample)).alias(f"{name}_avg"))
         moments.append(nan_to_null(F.stddev_pop(sample)).alias(f"{name}_std"))
-    return measures.groupBy("job_id").agg(*counts, *moments)
+    return measures.groupBy("job_id").agg(*counts, *moments, *further)
 
 
 def response_stats(responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ the older rows that are carried over, because the next change is likeliest to co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,12 +48,14 @@ class UpsertTable:
         changes: DataFrame,
         batch_no: int | None = None,
         within: Column | str = "true",
+        folders: Sequence[str] | None = None,
     ) -> None:
         """Put ``changes`` in place of the stored rows with their keys. Doing so twice is harmless.
 
         A stream gives its ``batch_no``. An earlier batch than the last is then refused, and the
         small files that batches leave are merged from time to time. ``within`` must hold for all
-        stored rows with these keys, and spares searching the rest.
+        stored rows with these keys, and spares searching the rest. Where a row can move from one
+        folder to another, so does naming all ``folders`` in which these keys may be stored.
         """
         if batch_no is not None:
             self._note_batch(output, batch_no)
@@ -71,9 +74,10 @@ class UpsertTable:
         if self.decides_folder:
             is_all_staged = WITHDRAWN not in changes.columns
             folders = folders_in(staged[0]) if is_all_staged else self.layout.folders_of(computed)
-            stored = read_folders(table, additions.schema, folders).where(within)
+        if folders is None:
+            stored = reader.parquet(table.path).where(within)
         else:
-            folders, stored = None, reader.parquet(table.path).where(within)
+            stored = read_folders(table, additions.schema, folders).where(within)
         if self.time:
             span = keys.agg(*(end(self.time).cast("string") for end in (F.min, F.max))).first()
             first, last = (F.lit(end).cast("timestamp_ntz") for end in span)

@@ -5,8 +5,11 @@ input for ever. It is kept in a Parquet table instead, and a batch reads back on
 hold one of its keys. A batch that runs twice stores its rows twice, so what is computed from a
 history must not mind repeats.
 
-Keys may come in any order. Where a key decides a *period*, such as the day on which a job was
-created, rows are filed by it and a batch searches only its own periods, however long the history.
+Keys may come in any order. Rows are filed by a *period*, and a batch searches only the periods of
+its keys, however long the history. Where a key decides its period, such as the day on which a job
+was created, those are the batch's own. Where it doesn't, *signposts* among the rows name the
+others. :func:`days_of_keys` has the state store remember them, in one small entry for each key.
+
 Within a period, each row has a narrow *bucket* of its key's hash, by which files are sorted, so the
 search skips the files and pages without any of the batch's buckets. For a batch with keys in most
 buckets, it reads just those two columns.
@@ -32,6 +35,7 @@ from loadlens.sinks.table_files import (
 )
 
 _BUCKETS = 2**12
+_IS_SIGNPOST = "_is_signpost"
 
 
 @dataclass(frozen=True)
@@ -52,14 +56,16 @@ class History:
         """Store a batch, and return at least all rows with its keys, marked if ``is_new``.
 
         ``nearby`` gives further keys whose rows a new row needs. ``period`` is SQL that has the
-        same value for all rows with one of those keys.
+        same value for all rows with one of those keys, unless ``rows`` come :func:`with_signposts`.
         """
         name, seen = f"_history/{self.name}", Observation()
+        is_stored = ~F.col(_IS_SIGNPOST) if _IS_SIGNPOST in rows.columns else F.lit(True)
         table, wanted = output.root / name, [each.cast("bigint") for each in (key, *nearby)]
         filed = rows.withColumns(
             {"_key": wanted[0], "_bucket": _bucket(wanted[0]), "_batch": F.lit(batch_no)}
         )
-        reader = output.spark.read.schema(filed.schema)
+        schema = filed.drop(_IS_SIGNPOST).schema
+        reader = output.spark.read.schema(schema)
         layout = Layout(folder=("period", period), sort_by=("_bucket",))
 
         def read(files: set[str]) -> DataFrame:
@@ -67,20 +73,45 @@ class History:
 
         buckets = F.array_distinct(F.concat(*(F.collect_set(_bucket(each)) for each in wanted)))
         listed = F.array_join(buckets.cast("array<string>"), ",").alias("buckets")
-        staged = output.stage(filed.observe(seen, listed), layout)
+        named = F.array_join(F.collect_set(F.expr(period).cast("string")), ",").alias("periods")
+        observed = filed.observe(seen, listed, named)
+        staged = output.stage(observed.where(is_stored).drop(_IS_SIGNPOST), layout)
         periods = folders_in(staged)
+        searched = set(periods)
+        if periods:
+            searched.update(f"period={each}" for each in seen.get["periods"].split(","))
 
         output.finish_replacing(name)
         if small := small_files(table, batch_no, periods):
             output.replace_files(name, small, [output.stage(read(small).hint("rebalance"), layout)])
         files = set(parquet_files(staged, periods))
-        if any((table / folder).exists() for folder in periods):
+        if any((table / folder).exists() for folder in searched):
             keys = reader.parquet(staged.path).select(F.explode(F.array(*wanted)).alias("_key"))
-            earlier = read_folders(table, filed.schema, periods)
+            earlier = read_folders(table, schema, searched)
             in_buckets = earlier.where(f"_bucket IN ({seen.get['buckets']})")
             files |= files_with_keys(table, in_buckets, keys)
         output.replace_files(name, set(), [staged])
-        return read(files).select(*rows.columns, (F.col("_batch") == batch_no).alias("is_new"))
+        is_new = (F.col("_batch") == batch_no).alias("is_new")
+        return read(files).select(*rows.drop(_IS_SIGNPOST).columns, is_new)
+
+
+def with_signposts(rows: DataFrame, signposts: DataFrame) -> DataFrame:
+    """Add rows that a history doesn't store, but whose periods it searches too.
+
+    A signpost needs only the columns from which the key and the period are computed.
+    """
+    return rows.withColumn(_IS_SIGNPOST, F.lit(False)).unionByName(
+        signposts.withColumn(_IS_SIGNPOST, F.lit(True)), allowMissingColumns=True
+    )
+
+
+def days_of_keys(stream: DataFrame, key: str) -> DataFrame:
+    """For each key of a batch, every ``day`` on which it has had a ``ts`` so far.
+
+    The stream must be written in update mode. A batch then costs one look-up for each of its keys.
+    """
+    days = stream.groupBy(key).agg(F.collect_set(F.to_date("ts")).alias("days"))
+    return days.select(key, F.explode("days").alias("day"))
 
 
 def touched(history: DataFrame, *key: str) -> DataFrame:

@@ -17,10 +17,10 @@ from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.feed import CurrentTable
-from loadlens.streaming.history import History, touched
+from loadlens.streaming.history import History, days_of_keys, touched, with_signposts
 from loadlens.streaming.writers import for_each_batch
 
-# Ids come in no order, but a batch's jobs were created on a few days, and rows are filed by those.
+# Ids come in no order, but a batch's jobs began on a few days, and rows are filed by those.
 _BY_DAY = Layout(folder=("day", "day"), cluster_by=("day",), sort_by=("job_id",))
 
 JOB_BOARD = UpsertTable(
@@ -33,7 +33,15 @@ JOB_BOARD = UpsertTable(
         finished_at timestamp_ntz, last_poll_at timestamp_ntz
     """,
 )
-JOB_STATS = UpsertTable("job_stats", key=("job_id",))
+JOB_STATS = UpsertTable(
+    "job_stats",
+    key=("job_id",),
+    layout=_BY_DAY,
+    schema="""
+        job_id bigint, envoy_overhead_n bigint, gpu_util_n bigint, envoy_overhead_avg double,
+        envoy_overhead_std double, gpu_util_avg double, gpu_util_std double
+    """,
+)
 REPORT_TABLE = "client_reports"
 
 _TELLING_POLLS = History("telling_polls")
@@ -58,19 +66,24 @@ def follow_status(jobs: CurrentTable, polls: DataFrame, output: Output) -> list[
 
 
 def follow_statistics(responses: DataFrame, output: Output) -> list[DataStreamWriter]:
-    """Keep :data:`JOB_STATS` current. Each reply is parsed once and kept as a single number."""
+    """Keep :data:`JOB_STATS` current. Each reply is parsed once and kept as a single number.
+
+    A job's row is filed by the day of its earliest reply, and moves if a still earlier one comes.
+    """
+    first_day = F.min("day").alias("day")
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        history = _READINGS.add(output, batch, F.col("job_id"), batch_no)
-        stats = sample_stats(measures_by_poll(touched(history, "job_id")))
+        history = _READINGS.add(output, batch, F.col("job_id"), batch_no, period="day")
+        stats = sample_stats(measures_by_poll(touched(history, "job_id"), first_day), first_day)
         rejected = rejected_replies(history.where("is_new")).distinct()
         together(
-            lambda: JOB_STATS.apply(output, stats, batch_no),
+            lambda: JOB_STATS.apply(output, stats, batch_no, folders=_BY_DAY.folders_of(history)),
             lambda: output.append_batch("rejected/job_stats_responses", rejected, batch_no),
         )
 
-    readings = reply_readings(decode_replies(responses))
-    return [for_each_batch(readings, JOB_STATS.name, output, revise)]
+    readings = reply_readings(decode_replies(responses)).withColumn("day", F.to_date("ts"))
+    arrivals = with_signposts(readings, days_of_keys(responses, "job_id"))
+    return [for_each_batch(arrivals, JOB_STATS.name, output, revise).outputMode("update")]
 
 
 def described_reports(jobs: DataFrame, logs: DataFrame) -> DataFrame:

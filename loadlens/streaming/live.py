@@ -17,7 +17,7 @@ from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
 from loadlens.streaming.feed import CurrentTable
-from loadlens.streaming.history import History, touched
+from loadlens.streaming.history import History, days_of_keys, touched, with_signposts
 from loadlens.streaming.writers import for_each_batch
 
 LIVE_ROWS = UpsertTable(
@@ -40,30 +40,33 @@ def follow_live_rows(
 ) -> list[DataStreamWriter]:
     """Keep :data:`LIVE_ROWS` current by rebuilding the row of each poll that got a new piece.
 
-    A further piece can only add to a row, so none ever has to be withdrawn.
+    A further piece can only add to a row, so none ever has to be withdrawn. Pieces are filed by
+    their own day, which need not be that of their poll.
     """
     kinds = {
         "poll": polls,
-        "pod": running_only(pod_roles(snapshots)),
+        "pod": running_only(pod_roles(snapshots, "ts")),
         "reply": reply_readings(decode_replies(responses)),
     }
     pieces = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (rows.withColumn("piece", F.lit(kind)) for kind, rows in kinds.items()),
-    )
+    ).withColumn("day", F.to_date("ts"))
+    times = (rows.select("poll_id", "ts") for rows in (polls, snapshots, responses))
+    arrivals = with_signposts(pieces, days_of_keys(reduce(DataFrame.union, times), "poll_id"))
 
     def rebuild(batch: DataFrame, batch_no: int) -> None:
-        history = _PIECES.add(output, batch, F.col("poll_id"), batch_no)
+        history = _PIECES.add(output, batch, F.col("poll_id"), batch_no, period="day")
         known = touched(history, "poll_id")
         polled, roles, readings = (
             known.where(F.col("piece") == kind).select(*rows.columns)
             for kind, rows in kinds.items()
         )
-        rebuilt = live_rows(jobs(), polled, roles, measures_by_poll(readings))
+        rebuilt = live_rows(jobs(), polled, roles.drop("ts"), measures_by_poll(readings))
         rejected = rejected_replies(history.where("is_new")).distinct()
         together(
             lambda: LIVE_ROWS.apply(output, rebuilt, batch_no),
             lambda: output.append_batch("rejected/live_metric_responses", rejected, batch_no),
         )
 
-    return [for_each_batch(pieces, LIVE_ROWS.name, output, rebuild)]
+    return [for_each_batch(arrivals, LIVE_ROWS.name, output, rebuild).outputMode("update")]

@@ -18,9 +18,10 @@ from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import WITHDRAWN, UpsertTable
 from loadlens.sources.time_ranges import files_between
 from loadlens.streaming.feed import CurrentTable
-from loadlens.streaming.history import History, touched
+from loadlens.streaming.history import History, touched, with_signposts
 from loadlens.streaming.writers import for_each_batch
 
+_LISTING = ("poll_id", "run_id", "ts", "day")
 _POLL_DAY = "to_date(ts)"
 _LISTING_SLACK = timedelta(seconds=LISTING_SLACK_SECONDS)
 
@@ -42,21 +43,26 @@ def follow_server_changes(
     """Keep :data:`SERVER_CHANGES` current.
 
     Only the listings with new pods are counted again, and only those and their successors are
-    judged again.
+    judged again. A count is filed by the day on which its job was created, so a run's counts are
+    all found on the days of its jobs.
     """
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         polled = _polls_of(batch, polls())
-        placed = look_up(polled, jobs(), ["job_id"]).select("poll_id", "run_id", "ts").distinct()
+        launched = jobs().select("job_id", "run_id", F.to_date("created_at").alias("day"))
+        placed = look_up(polled, launched, ["job_id"]).select(*_LISTING).distinct()
         seen = look_up(server_sightings(batch), placed, ["poll_id"])
         sightings = _SIGHTINGS.add(output, seen, F.col("poll_id"), batch_no, period=_POLL_DAY)
         recounted = (
             touched(sightings, "poll_id")
-            .groupBy("poll_id", "run_id", "ts")
+            .groupBy(*_LISTING)
             .agg(F.count_distinct("server").cast("int").alias("servers"))
         )
-        counts = touched(_COUNTS.add(output, recounted, F.col("run_id"), batch_no), "run_id")
-        SERVER_CHANGES.apply(output, _revised_changes(counts), batch_no)
+        runs = sightings.where("is_new").select("run_id").distinct()
+        days = look_up(launched.drop("job_id"), runs, ["run_id"], "left_semi")
+        signposted = with_signposts(recounted, days)
+        counts = _COUNTS.add(output, signposted, F.col("run_id"), batch_no, period="day")
+        SERVER_CHANGES.apply(output, _revised_changes(touched(counts, "run_id")), batch_no)
 
     return [for_each_batch(snapshots, SERVER_CHANGES.name, output, revise)]
 

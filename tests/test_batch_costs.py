@@ -9,13 +9,28 @@ from loadlens.archive.queries import merge_downloaded_results
 from loadlens.catalog import all_jobs
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.upserts import UpsertTable
+from loadlens.streaming import queries
 from loadlens.streaming.history import History, touched
-from tests.recordings import Source, job, live_file, poll, report, results_file
+from tests.comparing import assert_rows
+from tests.recordings import Source, at, job, live_file, poll, reply, report, results_file, servers
 from tests.stores import out_of_bounds, stored_files
 
 DAY = 86_400
 
 
+@pytest.fixture
+def take_in(spark, source, output, tmp_path):
+    """Land rows in an inbox, start a stream on them, and return its table."""
+    inbox = Source(tmp_path / "inbox")
+    return lambda stream, **rows: stream(spark, source.path, output.root.path, inbox.add(**rows))
+
+
+def files_of_day(output, day: int) -> dict:
+    """What a stream has stored, in its table and its histories, for one day after the start."""
+    folder = f"*={at(day * DAY).date()}/*"
+    return stored_files(output, f"[!_]*/{folder}") | stored_files(output, f"_history/*/{folder}")
+
+
 def bytes_read(spark) -> int:
     counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
     return sum(each.getBytesRead() for each in counters)
@@ -65,3 +80,44 @@ def test_a_batch_opens_nothing_of_an_earlier_day(spark, source, output, tmp_path
         deliver(2, "20250102_000000")
         stored = deliver(3, "20250102_120000")
     assert stored.count() == (6 if run is merge_downloaded_results else 3)
+
+
+def test_the_pieces_of_a_poll_meet_across_days_and_no_other_day_is_opened(source, output, take_in):
+    source.add(client_jobs=[job()])
+    stream = queries.stream_live_metrics
+    take_in(stream, job_polls=[poll(1, 0)], pod_snapshots=servers(2, 3, second=9 * DAY))
+    with out_of_bounds(files_of_day(output, 0)):
+        take_in(stream, job_polls=[poll(2, 2 * DAY)])
+        stored = take_in(stream, metric_responses=[reply(2, "gpu_util", "0.5", ts=at(-5 * DAY))])
+    assert_rows(stored, "poll_id running_servers gpu_util", [(1, 0, None), (2, 3, 0.5)])
+
+
+def test_an_earlier_reply_moves_its_jobs_row_and_no_other_day_is_opened(output, take_in):
+    def busy(poll_id: int, job_id: int, day: int, share: str) -> dict:
+        return reply(poll_id, "gpu_util", share, job_id=job_id, ts=at(day * DAY))
+
+    stream = queries.stream_sample_stats
+    first = [busy(1, 1, 3, "0.5"), busy(2, 2, 5, "0.25"), busy(3, 3, 5, "1")]
+    take_in(stream, metric_responses=first)
+    with out_of_bounds(files_of_day(output, 3)):
+        take_in(stream, metric_responses=[busy(4, 2, 0, "0.75")])
+        stored = take_in(stream, metric_responses=[first[1], busy(5, 4, 7, "0")])
+    assert_rows(
+        stored,
+        "job_id gpu_util_n gpu_util_avg gpu_util_std",
+        [(1, 1, 0.5, 0.0), (2, 2, 0.5, 0.25), (3, 1, 1.0, 0.0), (4, 0, None, None)],
+    )
+
+
+def test_a_run_is_followed_over_its_own_days_and_no_other_is_opened(source, output, take_in):
+    source.add(
+        client_jobs=[job(1), job(2, created=DAY, run_id=2), job(3, created=2 * DAY)],
+        job_polls=[poll(n, (n - 1) * DAY, n) for n in (1, 2, 3)] + [poll(4, 5, 1)],
+    )
+    stream = queries.stream_server_changes
+    take_in(stream, pod_snapshots=servers(1, 1) + servers(2, 7, second=DAY))
+    with out_of_bounds(files_of_day(output, 1)):
+        stored = take_in(stream, pod_snapshots=servers(3, 2, second=2 * DAY))
+        assert_rows(stored, "poll_id servers_before servers_after", [(3, 1, 2)])
+        stored = take_in(stream, pod_snapshots=servers(4, 2, second=5))
+        assert_rows(stored, "poll_id servers_before servers_after", [(4, 1, 2)])
