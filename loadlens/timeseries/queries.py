@@ -36,7 +36,9 @@ def window_increase(
 ) -> DataFrame:
     """Measure every counter's growth in each sliding window, across restarts."""
     chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
-    counter_samples = samples(chosen.scraped(spark, source, range_s).where(is_counter()))
+    scraped = chosen.scraped(spark, source, range_s).where(is_counter())
+    window = window.sized_for(scraped)
+    counter_samples = samples(scraped, tasks=window.tasks)
     return chosen.in_time(counters.counter_increases(counter_samples, window))
 
 
@@ -53,8 +55,10 @@ def window_request_rate(
 ) -> DataFrame:
     """Estimate the requests per second that each proxy took in each sliding window."""
     chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
-    traffic = proxy.inference_traffic(chosen.scraped(spark, source, range_s), release)
-    requests = samples(traffic.where(F.col("metric") == proxy.DOWNSTREAM_REQUESTS))
+    is_requests = F.col("metric") == proxy.DOWNSTREAM_REQUESTS
+    scraped = chosen.scraped(spark, source, range_s).where(is_requests)
+    window = window.sized_for(scraped)
+    requests = samples(proxy.inference_traffic(scraped, release), tasks=window.tasks)
     return chosen.in_time(counters.request_rates(requests, window))
 
 
