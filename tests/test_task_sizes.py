@@ -46,3 +46,13 @@ def test_no_task_holds_a_large_share_of_the_windows(session, busy, windows):
     per_task = windows(session, busy).groupBy(F.spark_partition_id()).count().collect()
     sizes = [size for _, size in per_task]
     assert max(sizes) < sum(sizes) / 4
+
+
+def block_tasks(frame) -> list[int]:
+    """The number of tasks of each shuffle that brings the blocks of series together."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return sorted(map(int, re.findall(r"hashpartitioning\(block#.*label_set#.*, (\d+)\)", plan)))
+
+
+def test_the_overhead_gets_tasks_for_its_counters(session, busy):
+    assert block_tasks(queries.window_overhead(session, busy)) == [20]
