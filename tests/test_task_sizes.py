@@ -56,3 +56,9 @@ def block_tasks(frame) -> list[int]:
 
 def test_the_overhead_gets_tasks_for_its_counters(session, busy):
     assert block_tasks(queries.window_overhead(session, busy)) == [20]
+
+
+def test_live_rows_get_tasks_for_their_gauges_and_counters(session, busy):
+    names = "client_jobs", "job_polls", "pod_snapshots", "metric_samples"
+    jobs, polls, listed, scraped = read_tables(session, busy, *names)
+    assert block_tasks(recomputed_live_rows(jobs, polls, pod_roles(listed), scraped)) == [10, 20]
