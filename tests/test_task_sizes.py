@@ -62,3 +62,7 @@ def test_live_rows_get_tasks_for_their_gauges_and_counters(session, busy):
     names = "client_jobs", "job_polls", "pod_snapshots", "metric_samples"
     jobs, polls, listed, scraped = read_tables(session, busy, *names)
     assert block_tasks(recomputed_live_rows(jobs, polls, pod_roles(listed), scraped)) == [10, 20]
+
+
+def test_reconciling_gets_tasks_for_its_gauges_and_counters(session, busy):
+    assert block_tasks(reconcile_live_measures(session, busy)) == [10, 20]
