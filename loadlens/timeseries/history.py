@@ -93,7 +93,9 @@ class MeasureHistory:
         stretches = materialize(windows.select("namespace", reached).distinct())
         day = F.to_date(from_epoch_second(F.col("stretch") * BLOCK_SECONDS)).alias("day")
         samples = retention.read_as_scraped(self.output, stretches.select(day))
-        placed = samples.withColumn("stretch", time_block("ts"))
+        ends = stretches.agg(F.min("stretch"), F.max("stretch") + 1).first()
+        span = (from_epoch_second(F.lit(end).cast("bigint") * BLOCK_SECONDS) for end in ends)
+        placed = samples.where(F.col("ts").between(*span)).withColumn("stretch", time_block("ts"))
         return placed.join(stretches, stretches.columns, "left_semi")
 
 
