@@ -17,6 +17,7 @@ from loadlens.execution import freeing_scratch, materialize
 from loadlens.sinks.layout import UNSORTED, Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.table_files import files_with_keys, folders_in, read_folders, small_files
+from loadlens.sources.time_ranges import is_during
 
 # A change with this column set to true takes its key out of the table.
 WITHDRAWN = "withdrawn"
@@ -29,7 +30,7 @@ _ROUNDING = 1e-12
 class UpsertTable:
     """A keyed table in an output. A stop during a change is made good by the next call.
 
-    If a column of the key is named as ``time``, a change joins only stored keys of its own times.
+    If a column of the key is named as ``time``, only keys of times that both sides span are joined.
     If the key ``decides_folder``, a change opens only its own folders. With a ``schema``, the table
     is read as just those columns, even while it has no file.
     """
@@ -78,15 +79,15 @@ class UpsertTable:
             stored = reader.parquet(table.path).where(within)
         else:
             stored = read_folders(table, additions.schema, folders).where(within)
+        sought = keys
         if self.time:
-            span = keys.agg(*(end(self.time).cast("string") for end in (F.min, F.max))).first()
-            first, last = (F.lit(end).cast("timestamp_ntz") for end in span)
-            stored = stored.where(F.col(self.time).between(first, last))
-        outdated = files_with_keys(table, stored, keys) | small_files(table, batch_no, folders)
+            stored = stored.where(is_during(keys, self.time))
+            sought = keys.where(is_during(stored, self.time))
+        outdated = files_with_keys(table, stored, sought) | small_files(table, batch_no, folders)
         if outdated:
             paths = ((table / file).path for file in outdated)
             earlier = reader.option("basePath", table.path).parquet(*paths)
-            carried = earlier.join(keys, list(self.key), "left_anti").select(*additions.columns)
+            carried = earlier.join(sought, list(self.key), "left_anti").select(*additions.columns)
             staged.append(output.stage(carried, self.layout))
         elif keys.isEmpty():
             return

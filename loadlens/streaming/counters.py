@@ -11,14 +11,17 @@ from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow, sliding_in
 from loadlens.sinks.layout import Layout
 from loadlens.sinks.output import Output
 from loadlens.sinks.upserts import UpsertTable
+from loadlens.sources.time_ranges import is_during
 from loadlens.streaming.history import History
 from loadlens.streaming.writers import for_each_batch
-from loadlens.timeseries.samples import SERIES, is_counter, samples
+from loadlens.timeseries.samples import SERIES, is_counter, per_time, samples
 
 INCREASES = UpsertTable(
     "counter_increases",
     key=(*SERIES, "window_end"),
-    layout=Layout(folder=("day", "to_date(window_end)"), cluster_by=("day",)),
+    layout=Layout(
+        folder=("day", "to_date(window_end)"), cluster_by=("day",), cluster_part="hour(window_end)"
+    ),
     time="window_end",
     decides_folder=True,
     schema="""
@@ -37,14 +40,12 @@ def follow_increases(
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         own, *nearby = _stretches(window.range_s)
-        stored = _SAMPLES.add(output, samples(batch), own, batch_no, nearby)
+        sized = window.sized_for(batch)
+        stored = _SAMPLES.add(output, samples(batch, tasks=sized.tasks), own, batch_no, nearby)
         has_new = F.bool_or("is_new").alias("is_new")
-        merged = (
-            _near_new_samples(stored, window.range_s)
-            .groupBy(*SERIES, "ts")
-            .agg(F.max("value").alias("value"), has_new)
-        )
-        windows = sliding_increase(merged, SERIES, {"increase": "value"}, window, also=[has_new])
+        near = _near_new_samples(stored, window.range_s)
+        merged = per_time(near, SERIES, [F.max("value").alias("value"), has_new], sized.tasks)
+        windows = sliding_increase(merged, SERIES, {"increase": "value"}, sized, also=[has_new])
         INCREASES.apply(output, windows.where("is_new").drop("is_new"), batch_no)
 
     return [for_each_batch(scraped.where(is_counter()), INCREASES.name, output, revise)]
@@ -57,7 +58,13 @@ def _stretches(range_s: int) -> list[Column]:
 
 
 def _near_new_samples(stored: DataFrame, range_s: int) -> DataFrame:
-    """At least the rows within ``range_s`` of a new row of their series."""
+    """At least the rows within ``range_s`` of a new row of their series.
+
+    Only earlier rows are looked up, and of those only the ones around the new rows' times.
+    """
     own, *nearby = _stretches(range_s)
-    wanted = stored.where("is_new").select(*SERIES, F.explode(F.array(*nearby)).alias("block"))
-    return stored.withColumn("block", own).join(wanted.distinct(), [*SERIES, "block"], "left_semi")
+    new = stored.where("is_new")
+    earlier = stored.where(~F.col("is_new") & is_during(new, "ts", range_s))
+    wanted = new.select(*SERIES, F.explode(F.array(*nearby)).alias("block"))
+    near = earlier.withColumn("block", own).join(wanted.distinct(), [*SERIES, "block"], "left_semi")
+    return new.unionByName(near.drop("block"))

@@ -89,7 +89,7 @@ class History:
             keys = reader.parquet(staged.path).select(F.explode(F.array(*wanted)).alias("_key"))
             earlier = read_folders(table, schema, searched)
             in_buckets = earlier.where(f"_bucket IN ({seen.get['buckets']})")
-            files |= files_with_keys(table, in_buckets, keys)
+            files |= files_with_keys(table, in_buckets, keys.distinct())
         output.replace_files(name, set(), [staged])
         is_new = (F.col("_batch") == batch_no).alias("is_new")
         return read(files).select(*rows.drop(_IS_SIGNPOST).columns, is_new)
