@@ -101,7 +101,9 @@ class MeasureHistory:
 
 def window_measures(scraped: DataFrame, release: str, window: SlidingWindow) -> DataFrame:
     """The three measures of each window that has a busy proxy pod or a GPU, even an idle one."""
-    latencies = proxy.namespace_latencies(proxy.series_traffic(scraped, release, window))
+    sized = proxy.sized_for_counters(window, scraped)
+    traffic = proxy.series_traffic(scraped, release, sized)
+    latencies = proxy.namespace_latencies(traffic, sized.tasks)
     return (
         latencies.where(F.col("latency_pods") + F.col("overhead_pods") > 0)
         .join(gpu.sliding_utilisation(scraped, window), list(WINDOW_KEY), "full")

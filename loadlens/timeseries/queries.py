@@ -96,7 +96,9 @@ def window_total_latency(
     """Measure each namespace's latency per sliding window, summed and weighted by requests."""
     chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
     downstream = chosen.scraped(spark, source, range_s).where(proxy.is_downstream())
-    return chosen.in_time(proxy.total_latencies(proxy.series_traffic(downstream, release, window)))
+    window = proxy.sized_for_counters(window, downstream)
+    traffic = proxy.series_traffic(downstream, release, window)
+    return chosen.in_time(proxy.total_latencies(traffic, window.tasks))
 
 
 def window_overhead(
@@ -112,8 +114,10 @@ def window_overhead(
 ) -> DataFrame:
     """Measure the milliseconds that a namespace's proxies add in each sliding window."""
     chosen, window = Selection(namespace, since, until, compacted), SlidingWindow(range_s, step_s)
-    traffic = proxy.series_traffic(chosen.scraped(spark, source, range_s), release, window)
-    return chosen.in_time(proxy.overheads(traffic))
+    scraped = chosen.scraped(spark, source, range_s)
+    window = proxy.sized_for_counters(window, scraped)
+    traffic = proxy.series_traffic(scraped, release, window)
+    return chosen.in_time(proxy.overheads(traffic, window.tasks))
 
 
 def window_gpu_util(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,24 @@ def test_live_rows_get_tasks_for_their_gauges_and_counters(session, busy):
 
 def test_reconciling_gets_tasks_for_its_gauges_and_counters(session, busy):
     assert block_tasks(reconcile_live_measures(session, busy)) == [10, 20]
+
+
+def namespace_tasks(frame) -> set[int]:
+    """The numbers of tasks of the shuffles whose keys include the namespace."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return set(map(int, re.findall(r"hashpartitioning\(.*namespace#.*, (\d+)\)", plan)))
+
+
+@pytest.mark.parametrize("windows", [queries.window_overhead, queries.window_total_latency])
+def test_pods_and_namespaces_are_summed_in_the_tasks_of_their_counters(session, busy, windows):
+    assert namespace_tasks(windows(session, busy)) == {20}
+
+
+def test_the_overheads_of_one_namespace_spread_over_many_tasks(session, source):
+    scrapes = [(10 * n, f"pod-{pod}") for n in range(100) for pod in range(5)]
+    rows = [row for n, pod in scrapes for row in twins("down", n, 5 * n, n, pod=pod)]
+    rows += [row for n, pod in scrapes for row in twins("up", n, 2 * n, n, pod=pod)]
+    overheads = queries.window_overhead(session, source.add(metric_samples=rows))
+    found = overheads.withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.pods, row.envoy_overhead) for row in found] == [(5, 15.0)] * 200
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
