@@ -80,7 +80,7 @@ def measure_agreement(
     live, recomputed = F.col("live"), F.col("recomputed")
     has_live, has_recomputed = live.isNotNull(), recomputed.isNotNull()
     return (
-        with_recomputed_measures(polled, scraped)
+        with_recomputed_measures(polled, scraped, poll_count=polls.count())
         .select("job_id", F.inline(F.array(*pairs)))
         .groupBy("job_id", "measure")
         .agg(

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from loadlens.cluster.pods import role_tallies
 from loadlens.cluster.status import open_polls
 from loadlens.domain import AUTOSCALED, MEASURES, REPETITION_KEY
+from loadlens.execution import tasks_if_many
 from loadlens.functions.clock import floor_time, seconds_between
 from loadlens.operators.sliding import DEFAULT_WINDOW, SlidingWindow
 from loadlens.sinks.upserts import WITHDRAWN
 from loadlens.timeseries.gpu import sliding_utilisation
-from loadlens.timeseries.proxy import DEFAULT_RELEASE, namespace_latencies, series_traffic
+from loadlens.timeseries.proxy import (
+    DEFAULT_RELEASE,
+    namespace_latencies,
+    series_traffic,
+    sized_for_counters,
+)
 
 _POLL = ("poll_id", "job_id", *REPETITION_KEY, "ts")
 _VALUES = ("running_clients", "running_servers", *MEASURES)
@@ -60,7 +66,8 @@ def recomputed_live_rows(
     """
     polled = open_polls(jobs, polls)
     needed = window.only_at(polled.select("namespace", "ts"))
-    measured = with_recomputed_measures(_with_running_pods(polled, roles), scraped, release, needed)
+    counted = _with_running_pods(polled, roles)
+    measured = with_recomputed_measures(counted, scraped, release, needed, poll_count=polls.count())
     return measured.select(*_POLL, "window_end", *_VALUES, (~is_kept()).alias(WITHDRAWN))
 
 
@@ -74,11 +81,20 @@ def with_recomputed_measures(
     scraped: DataFrame,
     release: str = DEFAULT_RELEASE,
     window: SlidingWindow = DEFAULT_WINDOW,
+    poll_count: int | None = None,
 ) -> DataFrame:
-    """Add the three measures of the namespace's last window that had ended by each poll."""
+    """Add the three measures of the namespace's last window that had ended by each poll.
+
+    Spark brings the polls to the tasks that hold their windows, so there must be enough tasks for
+    either. A rough ``poll_count`` saves computing the polls once more just to count them.
+    """
     moment = ["namespace", "window_end"]
     placed = polls.withColumn("window_end", floor_time("ts", window.step_s))
-    latencies = namespace_latencies(series_traffic(scraped, release, window))
+    sized = sized_for_counters(window, scraped)
+    poll_count = polls.count() if poll_count is None else poll_count
+    needs = sized.roll_up_tasks, tasks_if_many(polls.sparkSession, poll_count)
+    tasks = max(filter(None, needs), default=None)
+    latencies = namespace_latencies(series_traffic(scraped, release, sized), tasks)
     utilisation = sliding_utilisation(scraped, window)
     return placed.join(
         latencies.select(*moment, "envoy_overhead", "total_latency"), moment, "left"

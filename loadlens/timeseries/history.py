@@ -103,7 +103,7 @@ def window_measures(scraped: DataFrame, release: str, window: SlidingWindow) ->
     """The three measures of each window that has a busy proxy pod or a GPU, even an idle one."""
     sized = proxy.sized_for_counters(window, scraped)
     traffic = proxy.series_traffic(scraped, release, sized)
-    latencies = proxy.namespace_latencies(traffic, sized.tasks)
+    latencies = proxy.namespace_latencies(traffic, sized.roll_up_tasks)
     return (
         latencies.where(F.col("latency_pods") + F.col("overhead_pods") > 0)
         .join(gpu.sliding_utilisation(scraped, window), list(WINDOW_KEY), "full")

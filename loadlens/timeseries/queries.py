@@ -98,7 +98,7 @@ def window_total_latency(
     downstream = chosen.scraped(spark, source, range_s).where(proxy.is_downstream())
     window = proxy.sized_for_counters(window, downstream)
     traffic = proxy.series_traffic(downstream, release, window)
-    return chosen.in_time(proxy.total_latencies(traffic, window.tasks))
+    return chosen.in_time(proxy.total_latencies(traffic, window.roll_up_tasks))
 
 
 def window_overhead(
@@ -117,7 +117,7 @@ def window_overhead(
     scraped = chosen.scraped(spark, source, range_s)
     window = proxy.sized_for_counters(window, scraped)
     traffic = proxy.series_traffic(scraped, release, window)
-    return chosen.in_time(proxy.overheads(traffic, window.tasks))
+    return chosen.in_time(proxy.overheads(traffic, window.roll_up_tasks))
 
 
 def window_gpu_util(

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from loadlens.cluster.pods import pod_roles
 from loadlens.collection.live import recomputed_live_rows
 from loadlens.collection.queries import reconcile_live_measures
+from loadlens.crosscheck import sql_for
 from loadlens.execution import tasks_for
 from loadlens.sources.tables import read_tables
 from loadlens.timeseries import queries
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.recordings import gauge, job, poll, twins
 
 
@@ -88,3 +90,40 @@ def test_the_overheads_of_one_namespace_spread_over_many_tasks(session, source):
     found = overheads.withColumn("task", F.spark_partition_id()).collect()
     assert [(row.pods, row.envoy_overhead) for row in found] == [(5, 15.0)] * 200
     assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
+def test_gpus_and_namespaces_are_averaged_in_the_tasks_of_their_gauges(session, busy):
+    assert namespace_tasks(queries.window_gpu_util(session, busy)) == {10}
+
+
+def test_polls_meet_their_windows_in_the_tasks_of_the_samples(session, busy):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert namespace_tasks(reconcile_live_measures(session, busy)) == {10, 20}
+
+
+def test_many_polls_among_few_samples_spread_over_many_tasks(session, source):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    polls = [poll(n, 5 * n) for n in range(3000)]
+    path = source.add(metric_samples=[gauge(0, 0.5)], client_jobs=[job()], job_polls=polls)
+    agreement = reconcile_live_measures(session, path)
+    plan = agreement._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(namespace#.*, (\d+)\).*\n.*job_id#", plan) == ["30"]
+    assert_rows(
+        agreement,
+        "measure only_recomputed neither",
+        [("envoy_overhead", 0, 3000), ("gpu_util", 6, 2994), ("total_latency", 0, 3000)],
+    )
+
+
+@pytest.mark.parametrize("windows", [queries.window_total_latency, queries.window_gpu_util])
+def test_the_windows_of_few_rows_end_in_one_task(spark, busy, windows):
+    places = windows(spark, busy).select(F.spark_partition_id()).collect()
+    assert set(places) == {(0,)}
+
+
+@pytest.mark.parametrize(
+    "measure", [queries.window_overhead, queries.window_gpu_util, reconcile_live_measures]
+)
+def test_measures_from_many_tasks_match_their_sql(spark, untidy, monkeypatch, measure):
+    monkeypatch.setattr("loadlens.execution._USUAL_ROWS", 700)
+    assert_matches_sql(measure(spark, untidy), untidy, sql_for(measure.__name__))
